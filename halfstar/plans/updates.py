@@ -13,6 +13,7 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.sources.tables import read_rated, read_table
 from halfstar.storage.keyed import KeyedTable
+from halfstar.storage.scratch import materialize_with, scratch_scope
 from halfstar.storage.store import Store
 
 PAIR = ["user_id", "movie_id"]
@@ -111,9 +112,12 @@ class FoldedUserEffects:
             .dropDuplicates(["event_id"])
             .join(self._store.read_all("folded_events", "event_id bigint"), "event_id", "left_anti")
         )
-        rows = lookup(fresh, self._model.effect_table(MOVIE).drop("n"), "movie_id", skew_of=events)
-        residual = self._model.residual(effects=[MOVIE])
-        self._store.write("folded_events", rows.selectExpr("event_id", "user_id", f"{residual} AS residual"))
+        with scratch_scope(self._store.spark):
+            fresh, found = materialize_with(fresh, events="count(*)")
+            if found["events"]:
+                rows = lookup(fresh, self._model.effect_table(MOVIE).drop("n"), "movie_id")
+                residual = self._model.residual(effects=[MOVIE])
+                self._store.write("folded_events", rows.selectExpr("event_id", "user_id", f"{residual} AS residual"))
         applied = self._store.latest(self._table.name).number
         for record in self._store.versions("folded_events")[applied:]:
             self._table.upsert(self._updated(record.table()), number=record.number + 1)

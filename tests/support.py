@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import math
+import zipfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.plans.shared_sql import TABLES
 from halfstar.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -32,12 +36,22 @@ def arrow_table(name: str, rows: Sequence[Sequence]) -> pa.Table:
 
 def write_data(folder: Path, **tables: Sequence[Sequence]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True)
+        pq.write_table(arrow_table(name, tables.get(name, [])), table / "0.parquet")
     return str(folder)
 
 
+def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
+    """The bytes of a zip archive."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", compression) as archive:
+        for name, text in members.items():
+            archive.writestr(name, text)
+    return content.getvalue()
+
+
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB in which each table of a data folder is a view."""
     connection = duckdb.connect()
@@ -47,6 +61,18 @@ def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rated_frame(data_dir: str, rows: str = "rated") -> pd.DataFrame:
+    """The on-scale ratings, or ``rated_probes``, with title, genres and year."""
+    return duck_views(data_dir).sql(f"WITH {TABLES} SELECT * FROM {rows}").df()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Sequence[Sequence]) -> list[tuple]:
     """A result's rows as tuples, in an order that rounding noise does not change."""
     if isinstance(result, DataFrame):
