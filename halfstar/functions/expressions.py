@@ -6,6 +6,8 @@ instead of one call per operator.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def stack(columns: str, rows: Iterable[str]) -> str:
+    """SQL that turns one wide row into several, given their column names and the values of each."""
+    rows = list(rows)
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+
+
 def finite(column: str) -> str:
     """SQL for a column as a double, with NaN and the infinities turned into null."""
     return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"

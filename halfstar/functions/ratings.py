@@ -1,4 +1,4 @@
-"""The rating scale."""
+"""The columns of a rating, and the rating scale."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double
 
+PAIR = ["user_id", "movie_id"]
+RATING_FIELDS = [*PAIR, "rating", "ts"]
+
 # Stars run from a half to five in half steps; four or more means that the user liked the movie.
 LOWEST_RATING = 0.5
 HIGHEST_RATING = 5.0

@@ -7,7 +7,7 @@ release year are fitted once each, in that order, on what the earlier ones leave
 
 A fit reads the ratings three times: for movie totals, for users, and for the cells of genres by
 year, from which the last two effects follow. Many *variants*, each with penalties of its own, can
-share those three passes as extra columns, which is what makes tuning cheap.
+share those three passes, which is what makes tuning cheap.
 """
 
 from __future__ import annotations
@@ -49,6 +49,9 @@ MOVIE_AND_USER = (MOVIE, USER)
 GENRES_AND_YEAR = (GENRES, YEAR)
 ALL_EFFECTS = (*MOVIE_AND_USER, *GENRES_AND_YEAR)
 
+# SQL for attached rows: true if the fit saw both the user and the movie, else null.
+KNOWN = "n_u > 0 AND n_m > 0"
+
 # A variant maps the names of its effects to their penalties. An effect that it does not name is 0.
 Variant = Mapping[str, float]
 
@@ -74,9 +77,14 @@ class EffectsModel:
         """The effects that have been fitted, in order."""
         return [effect for effect in ALL_EFFECTS if effect.name in self.tables]
 
+    @property
+    def indices(self) -> range:
+        """The variants' numbers."""
+        return range(len(self.variants))
+
     def column(self, effect: Effect, index: int = 0) -> str:
-        """The name of the column that holds an effect."""
-        return effect.column if len(self.variants) == 1 else f"{effect.column}_{index}"
+        """SQL for an effect's value: its column, which is an array if there are several variants."""
+        return effect.column if len(self.variants) == 1 else f"{effect.column}[{index}]"
 
     def attach(self, rows: DataFrame, catalogue: DataFrame | None = None, *, known_only: bool = False) -> DataFrame:
         """Add every effect and its count to ``rows``; both are null for a key that the fit never saw.
@@ -123,7 +131,8 @@ class EffectsModel:
     def load(cls, version: Version) -> EffectsModel:
         """Read a saved model."""
         info = version.info
-        return cls(info["mu"], info["n_train"], info["variants"], {name: version.table(name) for name in info["effects"]})
+        tables = {name: version.table(name) for name in info["effects"]}
+        return cls(info["mu"], info["n_train"], info["variants"], tables)
 
     @classmethod
     def once(cls, store: Store, fit: Callable[[], EffectsModel], name: str = "model") -> EffectsModel:
@@ -163,23 +172,14 @@ def fit_variants(
     )
     model = EffectsModel(overall["mean"] if mu is None else mu, overall["n"], variants, {})
     model = replace(model, tables={MOVIE.name: _with_movie_effects(totals, model)})
-    indices = range(len(variants))
-
-    def leftovers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        sums = {f"left_{index}": f"sum({model.residual(index)})" for index in indices}
-        return rows.groupBy(*keys).agg(*named(n="count(*)", **sums))
-
     if USER.name in wanted:
-        model = _with_effect(model, USER, leftovers(model.attach(ratings), [USER.key]))
+        model = _with_effect(model, USER, _leftovers(model, model.attach(ratings), [USER]))
     if last_effects := [effect for effect in GENRES_AND_YEAR if effect.name in wanted]:
-        keys = [effect.key for effect in last_effects]
-        cells = materialize(leftovers(model.attach(ratings, catalogue), keys))
+        cells = materialize(_leftovers(model, model.attach(ratings, catalogue), last_effects))
         for effect in last_effects:
-            sums = named(n="sum(n)", **{f"left_{index}": f"sum(left_{index})" for index in indices})
-            model = _with_effect(model, effect, cells.groupBy(effect.key).agg(*sums))
+            model = _with_effect(model, effect, cells)
             if effect != last_effects[-1]:
-                rest = (f"left_{index} - n * {model.column(effect, index)} AS left_{index}" for index in indices)
-                cells = lookup(cells, model.tables[effect.name], effect.key, null_safe=True).selectExpr(*keys, "n", *rest)
+                cells = _net_of(model, effect, cells)
     return model
 
 
@@ -205,19 +205,35 @@ def with_target_met(scores: DataFrame) -> DataFrame:
     return scores.withColumn("meets_target", F.col("rmse") < TARGET_RMSE)
 
 
-def _shrunk(model: EffectsModel, effect: Effect, index: int, total: str, count: str) -> str:
-    lam = model.variants[index].get(effect.name)
-    value = "0D" if lam is None else f"{total} / ({count} + {double(lam)})"
-    return f"{value} AS {model.column(effect, index)}"
+def _shrunk(model: EffectsModel, effect: Effect, totals: Sequence[str], count: str) -> Column:
+    """The column of an effect, given SQL for each variant's total and for the count."""
+    values = [
+        f"{total} / ({count} + {double(penalties[effect.name])})" if effect.name in penalties else "0D"
+        for total, penalties in zip(totals, model.variants, strict=True)
+    ]
+    # With a column per variant, the code generated for a join grows past what the JVM will compile.
+    return F.expr(values[0] if len(values) == 1 else f"array({', '.join(values)})").alias(effect.column)
 
 
 def _with_movie_effects(rows: DataFrame, model: EffectsModel) -> DataFrame:
     total = f"(sum_m - n_m * {double(model.mu)})"
-    return rows.selectExpr("*", *(_shrunk(model, MOVIE, index, total, "n_m") for index in range(len(model.variants))))
+    return rows.select("*", _shrunk(model, MOVIE, [total] * len(model.variants), "n_m"))
 
 
-def _with_effect(model: EffectsModel, effect: Effect, sums: DataFrame) -> EffectsModel:
-    """Extend the model by an effect, given each key's count and what the model leaves of its ratings."""
-    values = (_shrunk(model, effect, index, f"left_{index}", "n") for index in range(len(model.variants)))
-    table = materialize(sums.selectExpr(effect.key, f"n AS {effect.count}", *values))
+def _leftovers(model: EffectsModel, attached: DataFrame, effects: Sequence[Effect]) -> DataFrame:
+    """Per combination of the effects' keys, the count ``n`` and the total that each variant leaves."""
+    totals = {f"left_{index}": f"sum({model.residual(index)})" for index in model.indices}
+    return attached.groupBy(*(effect.key for effect in effects)).agg(*named(n="count(*)", **totals))
+
+
+def _with_effect(model: EffectsModel, effect: Effect, leftovers: DataFrame) -> EffectsModel:
+    """Extend the model by an effect that is fitted on its leftovers."""
+    values = _shrunk(model, effect, [f"sum(left_{index})" for index in model.indices], "sum(n)")
+    table = materialize(leftovers.groupBy(effect.key).agg(F.sum("n").alias(effect.count), values))
     return replace(model, tables={**model.tables, effect.name: table})
+
+
+def _net_of(model: EffectsModel, effect: Effect, leftovers: DataFrame) -> DataFrame:
+    """Take a newly fitted effect out of the leftovers."""
+    totals = {f"left_{index}": F.expr(f"left_{index} - n * {model.column(effect, index)}") for index in model.indices}
+    return lookup(leftovers, model.tables[effect.name], effect.key, null_safe=True).withColumns(totals)

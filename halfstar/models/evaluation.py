@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 import math
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named
-from halfstar.functions.times import plausible_time, utc_year
-from halfstar.models.effects import ALL_EFFECTS, fit_variants, variant
+from halfstar.functions.expressions import double, named, stack
+from halfstar.models.effects import ALL_EFFECTS, fit_effects, fit_variants, variant
 from halfstar.models.tuning import score_predictions
-from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import best_first, top_k
-from halfstar.storage.scratch import materialize
-from halfstar.storage.store import small_table
 
-BACKTEST_SCHEMA = "test_year int, n_train bigint, n_test bigint, rmse double, n_known bigint, rmse_known double"
 # The chances that a Poisson variable with mean 1 is at most 0, 1, 2 and so on.
 POISSON_CUMULATIVE = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
 
@@ -31,55 +26,26 @@ def ablate(train: DataFrame, test: DataFrame, catalogue: DataFrame | None, lam:
     return score_predictions(fit, test, catalogue, "left_out", residuals)
 
 
-def backtest_by_year(ratings: DataFrame, lam: float) -> DataFrame:
-    """Score each year's ratings with a movie and user model fitted on all earlier years.
+def paired_gains(train: DataFrame, test: DataFrame, catalogue: DataFrame | None, lam: float) -> DataFrame:
+    """How much each effect lowers the mean squared error of the model before it: ``effect``, ``n``, ``gain``, ``se``.
 
-    All the fits share their passes. A rating tests its own year's model and trains every later
-    one; per user and year, a few sums of both kinds give the user's effect and the squared error.
+    Both models are scored on the same rows, and the standard error treats a user's rows as one draw.
     """
-    dated = ratings.where(plausible_time()).select("user_id", "movie_id", "rating", utc_year().alias("year"))
-    movie_years = materialize(dated.groupBy("movie_id", "year").agg(*named(n="count(*)", total="sum(rating)")))
-    # Believable times span fewer than 130 years.
-    years = sorted(movie_years.groupBy("year").agg(*named(n="sum(n)", total="sum(total)")).collect())
-    if len(years) < 2:
-        return small_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
-
-    movie_effects, fits, n_train, total = {}, [], 0, 0.0
-    for last_trained, (year, _, _) in zip(years, years[1:]):
-        n_train, total = n_train + last_trained.n, total + last_trained.total
-        mu, before = double(total / n_train), f"FILTER (WHERE year < {year})"
-        movie_effects[f"b_{year}"] = f"sum(total - n * {mu}) {before} / (sum(n) {before} + {double(lam)})"
-        fits.append(f"{year}, {n_train}L, {mu}, b_{year}")
-    movies = materialize(movie_years.groupBy("movie_id").agg(*named(**movie_effects)))
-
-    scopes = {"train": "year < test_year", "test": "year = test_year", "known": "year = test_year AND b_m IS NOT NULL"}
-    moments = {
-        f"{scope}_{power}": f"coalesce(sum({term}) FILTER (WHERE {condition}), 0)"
-        for scope, condition in scopes.items()
-        for power, term in enumerate(["1", "error", "error * error"])
+    fit = fit_effects(train, catalogue, lam=lam)
+    squares = [f"pow({fit.residual(effects=ALL_EFFECTS[:depth])}, 2)" for depth in range(len(ALL_EFFECTS) + 1)]
+    gains = {
+        effect.name: f"sum({before} - {after})"
+        for effect, (before, after) in zip(ALL_EFFECTS, pairwise(squares), strict=True)
     }
-    users = (
-        lookup(dated, movies, "movie_id")
-        .selectExpr("user_id", "rating", "year", f"stack({len(fits)}, {', '.join(fits)}) AS (test_year, n_train, mu, b_m)")
-        .where("year <= test_year")
-        .withColumn("error", F.expr("rating - mu - coalesce(b_m, 0)"))
-        .groupBy("test_year", "n_train", "user_id")
-        .agg(*named(**moments))
-        .withColumn("b_u", F.expr(f"if(train_0 > 0, train_1 / (train_0 + {double(lam)}), 0)"))
-    )
+    users = fit.attach(test, catalogue, known_only=True).groupBy("user_id").agg(*named(n="count(*)", **gains))
 
-    def rmse(scope: str, which_users: str) -> str:
-        squares = f"sum({scope}_2 - 2 * b_u * {scope}_1 + b_u * b_u * {scope}_0) FILTER (WHERE {which_users})"
-        return f"sqrt(try_divide(abs({squares}), sum({scope}_0) FILTER (WHERE {which_users})))"
+    def measures(name: str) -> str:
+        own = f"`{name}`"
+        mean = f"(sum({own}) / sum(n))"
+        scatter = f"sum({own} * {own}) - 2 * {mean} * sum({own} * n) + pow({mean}, 2) * sum(pow(n, 2))"
+        return f"'{name}', coalesce(sum(n), 0), {mean}, sqrt(abs({scatter})) / sum(n)"
 
-    return users.groupBy("test_year", "n_train").agg(
-        *named(
-            n_test="sum(test_0)",
-            rmse=rmse("test", "true"),
-            n_known="sum(if(train_0 > 0, known_0, 0))",
-            rmse_known=rmse("known", "train_0 > 0"),
-        )
-    )
+    return users.selectExpr(stack("effect, n, gain, se", map(measures, gains)))
 
 
 def bootstrap_by_user(errors: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -100,7 +66,8 @@ def bootstrap_by_user(errors: DataFrame, resamples: int, seed: int) -> DataFrame
         .withColumn("uniform", F.expr(uniform))
         .withColumn("times", F.expr(f"if(resample = 0, 1, {poisson})"))
         .groupBy("resample")
-        .agg(*named(n="sum(times * n)", users="sum(times)", rmse="sqrt(try_divide(sum(times * squares), sum(times * n)))"))
+        .agg(*named(n="sum(times * n)", users="sum(times)", squares="sum(times * squares)"))
+        .withColumn("rmse", F.expr("sqrt(try_divide(squares, n))"))
         .withColumn("drawn_rmse", F.expr("if(resample > 0, rmse, NULL)"))
     )
     return resampled.agg(
@@ -122,7 +89,7 @@ def discounted_gain(scored: DataFrame, places: int) -> DataFrame:
         movie have nothing to order and are left out.
     """
 
-    def earned(order: list, name: str) -> DataFrame:
+    def earned(order: list[Column], name: str) -> DataFrame:
         return top_k(scored, ["user_id"], order, places).selectExpr("user_id", f"gain / log2(rank + 1) AS {name}")
 
     parts = (

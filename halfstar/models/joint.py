@@ -47,7 +47,8 @@ def backfit(ratings: DataFrame, catalogue: DataFrame, lam: float, iterations: in
         movies = materialize(_with_leftovers(movies, ratings, tables[USER.name], deviation))
         for effect, other in ((GENRES, YEAR), (YEAR, GENRES)):
             value = f"sum(leftover - n_m * (b_m + {other.column})) / (sum(n_m) + {penalty})"
-            table = materialize(movies.groupBy(effect.key).agg(*named(**{effect.count: "sum(n_m)", effect.column: value})))
+            columns = named(**{effect.count: "sum(n_m)", effect.column: value})
+            table = materialize(movies.groupBy(effect.key).agg(*columns))
             movies = lookup(movies.drop(effect.column), table.drop(effect.count), effect.key, null_safe=True)
             tables[effect.name] = table
 
@@ -95,14 +96,12 @@ def solve_least_squares(ratings: DataFrame, lam: float, tolerance: float, max_it
         if len(progress) >= max_iterations:
             raise NotConverged(f"the gap is still {gap:g} after {max_iterations} iterations; wanted {tolerance:g}")
 
-        movies = movies.withColumn("direction", F.expr(f"imbalance / {weight} + {double(size / size_before)} * direction"))
-        movies, along = materialize_with(
-            with_imbalance(movies, "change", "direction", "0D"), curvature="-sum(direction * change)"
-        )
+        direction = F.expr(f"imbalance / {weight} + {double(size / size_before)} * direction")
+        probed = with_imbalance(movies.withColumn("direction", direction), "change", "direction", "0D")
+        probed, along = materialize_with(probed, curvature="-sum(direction * change)")
         step, size_before = double(size / along["curvature"]), size
-        movies = movies.selectExpr(
-            "movie_id", "n_m", "direction", f"b_m + {step} * direction AS b_m", f"imbalance + {step} * change AS imbalance"
-        )
+        moved = named(b_m=f"b_m + {step} * direction", imbalance=f"imbalance + {step} * change")
+        movies = probed.select("movie_id", "n_m", "direction", *moved)
 
 
 def _user_effects(ratings: DataFrame, movies: DataFrame, offset: str, target: str, lam: float) -> DataFrame:

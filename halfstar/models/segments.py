@@ -43,7 +43,8 @@ def segment_users(counts: DataFrame, segments: int, seed: int = 1, max_iteration
         return Segmentation(small_table(spark, [], MEMBER_SCHEMA), small_table(spark, [], CENTRE_SCHEMA))
 
     mixes = materialize(_mixes(counts, genres)).withColumn("features", array_to_vector("mix"))
-    members = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="segment").fit(mixes).transform(mixes)
+    clustering = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="segment")
+    members = clustering.fit(mixes).transform(mixes)
     while True:
         centres = members.groupBy("segment").agg(F.count("*"), Summarizer.mean(F.col("features"))).collect()
         members = _with_distance(members, centres)

@@ -15,7 +15,7 @@ from numpy.polynomial.chebyshev import chebpts2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named
+from halfstar.functions.expressions import double, named, stack
 from halfstar.models.effects import ALL_EFFECTS, MOVIE, USER, EffectsModel, fit_variants, variant
 from halfstar.operators.ranking import top_k
 from halfstar.session import concurrently
@@ -38,8 +38,8 @@ def score_predictions(
     """
     sums = {f"sse_{place}": f"sum(pow({residual}, 2))" for place, residual in enumerate(residuals.values())}
     totals = model.attach(test, catalogue, known_only=True).agg(*named(n="count(*)", **sums))
-    cells = ", ".join(f"{values}, {name}" for values, name in zip(residuals, sums, strict=True))
-    scores = totals.selectExpr(f"stack({len(sums)}, {cells}) AS ({labels}, sse)", "n")
+    cells = (f"{values}, {name}" for values, name in zip(residuals, sums, strict=True))
+    scores = totals.selectExpr(stack(f"{labels}, sse", cells), "n")
     return scores.withColumn("rmse", F.expr("sqrt(try_divide(sse, n))")).drop("sse")
 
 
@@ -103,8 +103,8 @@ def leave_one_out_curve(ratings: DataFrame, grid: Sequence[float] = LAMBDA_GRID)
         weight = f"if(n > 1, 1 / (n - 1 + {double(lam)}), 0D)"
         return f"sum(n * (variance * pow(1 + {weight}, 2) + pow({offset} * (1 - (n - 1) * {weight}), 2)))"
 
-    cells = ", ".join(f"{double(lam)}, coalesce(sum(n), 0), sqrt({squared_error(lam)} / sum(n))" for lam in grid)
-    return movies.selectExpr(f"stack({len(grid)}, {cells}) AS (lam, n, rmse)")
+    points = (f"{double(lam)}, coalesce(sum(n), 0), sqrt({squared_error(lam)} / sum(n))" for lam in grid)
+    return movies.selectExpr(stack("lam, n, rmse", points))
 
 
 def two_way_grid(train: DataFrame, test: DataFrame, grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
@@ -127,7 +127,7 @@ def two_way_grid(train: DataFrame, test: DataFrame, grid: Sequence[float] = LAMB
     by_support = by_support.unionByName(train.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
     scale = "n_u / (n_u + lam_user)"
     scores = (
-        by_support.selectExpr("n_u", "n", f"stack({len(grid)}, {', '.join(cells)}) AS (lam_movie, ee, eb, bb)")
+        by_support.selectExpr("n_u", "n", stack("lam_movie, ee, eb, bb", cells))
         .withColumn("lam_user", F.expr(f"explode(array({', '.join(map(double, grid))}))"))
         .groupBy("lam_movie", "lam_user")
         .agg(*named(rmse=f"sqrt(abs(sum(ee - 2 * {scale} * eb + pow({scale}, 2) * bb)) / sum(n))"))

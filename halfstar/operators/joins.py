@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from halfstar.functions.expressions import double
 from halfstar.session import rows_per_task, shuffle_partitions
@@ -20,6 +20,10 @@ MOST_HOT_KEYS = 10_000
 # How often a key that just fills one task is expected to show up when key frequencies are estimated.
 SIGHTINGS_PER_TASK = 1_000
 
+# The partition number separates even identical rows, and is the same when a task is retried.
+_ONE_SALT = "spark_partition_id() % coalesce(_salts, 1)"
+_EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
 
 
@@ -51,14 +55,20 @@ def lookup(
     hot = hot_keys(rows if skew_of is None else skew_of, keys)
     if hot is None:
         return _join(rows, table, keys, how, null_safe)
+    dealt, copied = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
+    return _join(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return _join(side, F.broadcast(hot), keys, "left", True).withColumn("_salt", F.expr(salt)).drop("_salts")
 
-    # The partition number separates even identical rows, and is the same when a task is retried.
-    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    copied = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _join(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows together, those of a hot key in several pieces.
+
+    This pays ahead of an aggregation whose state is far wider than its input: narrow rows cross
+    the network instead of one wide partial result per key and partition.
+    """
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return rows.repartition(key)
+    return _salted(rows, hot, [key], _ONE_SALT).repartition(key, "_salt").drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -107,11 +117,17 @@ def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None
     return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
 
 
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    return _join(rows, F.broadcast(hot), keys, "left", True).withColumn("_salt", F.expr(salt)).drop("_salts")
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"8 + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0L)"
     # No nested value takes more than eight bytes per character of its JSON form.
     return f"8 + 8 * coalesce(octet_length(to_json(`{field.name}`)), 0L)"
 

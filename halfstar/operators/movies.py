@@ -55,5 +55,6 @@ def rank_genres(movies: DataFrame) -> DataFrame:
 
 def per_genre(rows: DataFrame, catalogue: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
     """Repeat each row for every distinct real ``genre`` of its movie; rows without one are left out."""
-    described = lookup(rows, catalogue.select("movie_id", genre_labels().alias("labels")), "movie_id", "inner", skew_of=skew_of)
+    labels = catalogue.select("movie_id", genre_labels().alias("labels"))
+    described = lookup(rows, labels, "movie_id", "inner", skew_of=skew_of)
     return described.withColumn("genre", F.explode("labels")).drop("labels")

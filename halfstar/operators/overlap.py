@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import gather, lookup
 from halfstar.storage.scratch import materialize
 
 HASHES_PER_BAND = 3
@@ -32,7 +32,9 @@ def overlapping_audiences(ratings: DataFrame, min_jaccard: float, min_audience:
 
     # Only the smaller audience is walked, so a huge one is never copied for each of its partners.
     walked = lookup(audiences, candidates, "movie_id", "inner")
-    shared = walked.join(audiences.toDF("other_id", "user_id"), ["other_id", "user_id"], "left_semi")
+    larger = candidates.select("other_id").distinct()
+    probed = lookup(audiences.toDF("other_id", "user_id"), larger, "other_id", "left_semi")
+    shared = lookup(walked, materialize(probed), ["other_id", "user_id"], "left_semi")
     return (
         shared.groupBy(candidates.columns)
         .agg(*named(common="count(*)"))
@@ -54,7 +56,8 @@ def _buckets(audiences: DataFrame, min_jaccard: float, min_audience: int) -> Dat
         for seed in range(bands * HASHES_PER_BAND)
     }
     signatures = (
-        audiences.withColumn("tag", F.expr(f"xxhash64(user_id) & {USER_TAG_MASK}"))
+        gather(audiences, "movie_id")
+        .withColumn("tag", F.expr(f"xxhash64(user_id) & {USER_TAG_MASK}"))
         .groupBy("movie_id")
         .agg(*named(size="count(*)", **minima))
         .where(f"size >= {min_audience}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from halfstar.functions.expressions import double, finite, named
+from halfstar.functions.expressions import double, finite, named, stack
 from halfstar.operators.joins import lookup
 from halfstar.operators.quantiles import exact_quantiles
 from halfstar.storage.scratch import materialize, materialize_with
@@ -40,7 +40,7 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str], numbers_from: Dat
         return ", ".join([f"'{column}'", "count(*)", f"count(*) - count({value})", *statistics])
 
     names = "column_name, n, n_missing, min_value, q1, median, mean, q3, max_value"
-    return rows.selectExpr(f"stack({len(columns)}, {', '.join(map(describe, columns))}) AS ({names})")
+    return rows.selectExpr(stack(names, map(describe, columns)))
 
 
 def frequencies(rows: DataFrame, column: str) -> DataFrame:
@@ -95,11 +95,11 @@ def place_in_boxes(counts: DataFrame, by: str) -> DataFrame:
 
 def box_statistics(placed: DataFrame, by: str, label: str) -> DataFrame:
     """Reduce the result of :func:`place_in_boxes` to one box per group, whose size is called ``label``."""
-    return placed.groupBy(by, "q1", "median", "q3").agg(
-        *named(
-            **{label: "count(*)"},
-            whisker_low="least(q1, min(n) FILTER (WHERE side IS NULL))",
-            whisker_high="greatest(q3, max(n) FILTER (WHERE side IS NULL))",
-            outliers="count(side)",
-        )
-    ).select(by, label, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+    box = ["q1", "median", "q3"]
+    measures = {
+        "whisker_low": "least(q1, min(n) FILTER (WHERE side IS NULL))",
+        "whisker_high": "greatest(q3, max(n) FILTER (WHERE side IS NULL))",
+        "outliers": "count(side)",
+    }
+    boxes = placed.groupBy(by, *box).agg(F.count("*").alias(label), *named(**measures))
+    return boxes.select(by, label, *box, *measures)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import named
+from halfstar.functions.expressions import named, stack
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, materialize_with
 
@@ -71,14 +71,17 @@ def first_unseen(
     :param seen: ``user_id`` and ``movie_id``; repeats are allowed.
     :return: the columns of ``users`` and of ``lists``, and ``rank`` from 1.
     """
-    places = materialize(running_totals(lists, order, by, _place="1").withColumn("_place", F.expr("_place - 1")))
+    # Nobody can have to read further than k places beyond the longest history.
+    reach = seen.groupBy("user_id").count().selectExpr(f"coalesce(max(count), 0) + {k}").scalar()
+    places = running_totals(lists, order, by, _place="1").withColumn("_place", F.expr("_place - 1"))
+    places = materialize(places.where(F.col("_place") < reach))
     readers = lookup(seen, users.select("user_id", *by), "user_id", "inner") if by else seen
     taken = lookup(readers, places.select(*by, "movie_id", "_place"), [*by, "movie_id"], "inner")
 
     size, ahead = PLACES_PER_BLOCK, math.ceil(k / PLACES_PER_BLOCK)
     around = [f"_place div {size}, shiftleft(1L, int(_place % {size}))"]
     around += [f"_place div {size} + {step + 1}, 0L" for step in range(ahead)]
-    marks = taken.selectExpr("user_id", f"stack({len(around)}, {', '.join(around)}) AS (block, mask)")
+    marks = taken.selectExpr("user_id", stack("block, mask", around))
     head = users.selectExpr("user_id", f"explode(sequence(0L, {ahead - 1}L)) AS block", "0L AS mask")
     blocks = marks.unionByName(head).groupBy("user_id", "block").agg(*named(mask="bit_or(mask)"))
 

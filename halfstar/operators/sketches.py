@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, finite, named
+from halfstar.functions.expressions import double, finite, named, stack
 
 # 2 ** 14 registers give a distinct count a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -29,7 +29,7 @@ def sketch_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"'{column}', count({value}), min({value}), max({value}), hll_sketch_estimate({sketch}), {quartiles}"
 
     names = "column_name, n, min_value, max_value, distinct_values, q"
-    profile = rows.selectExpr(f"stack({len(columns)}, {', '.join(map(describe, columns))}) AS ({names})")
+    profile = rows.selectExpr(stack(names, map(describe, columns)))
     return profile.selectExpr("* EXCEPT (q)", "q[0] AS q1", "q[1] AS median", "q[2] AS q3")
 
 

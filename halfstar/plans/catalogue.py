@@ -20,7 +20,8 @@ def release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pieces of each genres string with their place in it, leaving out the placeholder."""
-    pieces = read_table(spark, data_dir, "movies").select("movie_id", F.posexplode(genre_pieces()).alias("pos", "genre"))
+    movies = read_table(spark, data_dir, "movies")
+    pieces = movies.select("movie_id", F.posexplode(genre_pieces()).alias("pos", "genre"))
     return pieces.where(F.col("genre") != NO_GENRES).selectExpr("movie_id", "pos + 1 AS pos", "genre")
 
 

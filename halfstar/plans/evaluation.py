@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named, root_mean_square
-from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, fit_effects, with_target_met
-from halfstar.models.evaluation import ablate, backtest_by_year, bootstrap_by_user, discounted_gain
+from halfstar.functions.expressions import double, named, root_mean_square, stack
+from halfstar.models.backtest import backtest_by_year
+from halfstar.models.effects import DEFAULT_LAMBDA, KNOWN, MOVIE, MOVIE_AND_USER, fit_effects, with_target_met
+from halfstar.models.evaluation import ablate, bootstrap_by_user, discounted_gain, paired_gains
 from halfstar.operators.ranking import best_first, top_k
 from halfstar.operators.splits import flag_known
 from halfstar.sources.tables import read_catalogue, read_rated, read_table, read_train_and_test
@@ -22,7 +23,8 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the simplest model, which predicts the mean rating for everything."""
     train, test = read_train_and_test(spark, data_dir)
     n_train, mu = train.selectExpr("count(*)", "avg(rating)").first()
-    scores = named(n_train=f"{n_train}L", mu=double(mu), n_test="count(*)", rmse=root_mean_square(f"rating - {double(mu)}"))
+    rmse = root_mean_square(f"rating - {double(mu)}")
+    scores = named(n_train=f"{n_train}L", mu=double(mu), n_test="count(*)", rmse=rmse)
     return flag_known(test, train).where("known").agg(*scores)
 
 
@@ -33,13 +35,13 @@ def holdout_rmse(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA
     """
     (train, test), catalogue = read_train_and_test(spark, data_dir), read_catalogue(spark, data_dir)
     model = fit_effects(train, catalogue, lam=lam)
-    errors = model.attach(test, catalogue).select(*named(error=model.residual(strict=True), known="n_m > 0 AND n_u > 0"))
+    errors = model.attach(test, catalogue).select(*named(error=model.residual(strict=True), known=KNOWN))
 
     def measures(scope: str, condition: str) -> str:
         rows = f"FILTER (WHERE {condition})"
         return f"'{scope}', count(*) {rows}, count_if(error IS NULL AND {condition}), sqrt(avg(error * error) {rows})"
 
-    scopes = f"stack(2, {measures('all', 'true')}, {measures('known', 'known')}) AS (scope, n, n_unscored, rmse)"
+    scopes = stack("scope, n, n_unscored, rmse", [measures("all", "true"), measures("known", "known")])
     return with_target_met(errors.selectExpr(scopes).withColumn("rmse", F.expr("if(n_unscored = 0, rmse, NULL)")))
 
 
@@ -48,6 +50,15 @@ def effect_ablation(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM
     return ablate(*read_train_and_test(spark, data_dir), read_catalogue(spark, data_dir), lam)
 
 
+def effect_significance(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """Tell whether each added effect really lowers the squared error, or only by luck of the probe users.
+
+    ``significant`` means that the gain is more than two standard errors above zero.
+    """
+    gains = paired_gains(*read_train_and_test(spark, data_dir), read_catalogue(spark, data_dir), lam)
+    return gains.withColumn("significant", F.expr("gain > 2 * se"))
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Test the movie and user model as it would have been used: fit on all earlier years, predict the next."""
     return backtest_by_year(read_rated(spark, data_dir), lam)
@@ -73,11 +84,12 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = DEFA
     """Compare the four-effect model's predictions with the real ratings, in half-star bands of the prediction."""
     (train, test), catalogue = read_train_and_test(spark, data_dir), read_catalogue(spark, data_dir)
     model = fit_effects(train, catalogue, lam=lam)
+    rmse = root_mean_square("rating - pred")
     return (
         model.attach(test, catalogue, known_only=True)
         .selectExpr("rating", f"{model.prediction()} AS pred")
         .groupBy(F.expr("floor(2 * pred + 0.5D) / 2 AS band"))
-        .agg(*named(n="count(*)", mean_pred="avg(pred)", mean_rating="avg(rating)", rmse=root_mean_square("rating - pred")))
+        .agg(*named(n="count(*)", mean_pred="avg(pred)", mean_rating="avg(rating)", rmse=rmse))
     )
 
 
@@ -85,7 +97,8 @@ def worst_predicted_movies(
     spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA, top: int = 100, min_ratings: int = 5
 ) -> DataFrame:
     """List the movies whose probe ratings the movie and user model predicts worst."""
-    movies = _probe_errors(spark, data_dir, lam).groupBy("movie_id").agg(*named(n="count(*)", rmse=root_mean_square("error")))
+    errors = _probe_errors(spark, data_dir, lam)
+    movies = errors.groupBy("movie_id").agg(*named(n="count(*)", rmse=root_mean_square("error")))
     worst = top_k(movies.where(F.col("n") >= min_ratings), [], best_first("rmse", "movie_id"), top)
     described = worst.join(read_table(spark, data_dir, "movies"), "movie_id", "left")
     return described.select("movie_id", "rank", "title", "n", "rmse")

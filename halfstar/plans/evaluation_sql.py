@@ -30,9 +30,23 @@ WHERE user_id IN (SELECT user_id FROM rated) AND movie_id IN (SELECT movie_id FR
     )
 )
 
+EFFECT_SIGNIFICANCE = f"""
+WITH {FITTED},
+    steps AS (SELECT unnest(['movie', 'user', 'genres', 'year']) AS effect, unnest([1, 2, 3, 4]) AS step),
+    nested AS (
+        SELECT user_id, rating, [mu, mu + b_m, mu + b_m + b_u, pred - b_y, pred] AS preds
+        FROM {_FOUR_EFFECTS} WHERE {KNOWN}),
+    gains AS (
+        SELECT effect, user_id, pow(rating - preds[step], 2) - pow(rating - preds[step + 1], 2) AS saved
+        FROM steps LEFT JOIN nested ON true),
+    means AS (SELECT effect, count(saved) AS n, avg(saved) AS gain FROM gains GROUP BY effect),
+    users AS (SELECT effect, sum(saved - gain) AS excess FROM gains JOIN means USING (effect) GROUP BY effect, user_id)
+SELECT effect, n, gain, sqrt(sum(excess * excess)) / n AS se, gain > 2 * se AS significant
+FROM means JOIN users USING (effect) GROUP BY effect, n, gain"""
+
 YEARLY_BACKTEST = f"""
 WITH {TABLES},
-    dated AS (SELECT user_id, movie_id, rating, CAST(year({DAY}) AS INTEGER) AS given, 5 AS lam FROM rated WHERE {DATED}),
+    dated AS (SELECT *, CAST(year({DAY}) AS INTEGER) AS given, 5 AS lam FROM rated WHERE {DATED}),
     {fit("past", "(SELECT * FROM dated JOIN (SELECT DISTINCT given AS run FROM dated) ON given < run)", effects="mu")}
 SELECT run AS test_year, n_train, count(*) AS n_test, {RMSE} AS rmse, count(*) FILTER ({KNOWN}) AS n_known,
        sqrt(avg(pow(rating - pred, 2)) FILTER ({KNOWN})) AS rmse_known
@@ -47,7 +61,8 @@ FROM {_TWO_EFFECTS} GROUP BY 1, 2"""
 
 PREDICTION_CALIBRATION = f"""
 WITH {FITTED}
-SELECT floor(2 * pred + 0.5) / 2 AS band, count(*) AS n, avg(pred) AS mean_pred, avg(rating) AS mean_rating, {RMSE} AS rmse
+SELECT floor(2 * pred + 0.5) / 2 AS band, count(*) AS n, avg(pred) AS mean_pred, avg(rating) AS mean_rating,
+       {RMSE} AS rmse
 FROM {_FOUR_EFFECTS} WHERE {KNOWN} GROUP BY 1"""
 
 WORST_PREDICTED_MOVIES = f"""
@@ -58,7 +73,8 @@ FROM {_TWO_EFFECTS} WHERE {KNOWN} GROUP BY movie_id, title HAVING n >= 5 QUALIFY
 
 RANKING_QUALITY = f"""
 WITH {FITTED},
-    gains AS (SELECT user_id, movie_id, avg(rating) AS gain, coalesce(max(b_m), 0) AS b FROM {_TWO_EFFECTS} GROUP BY 1, 2),
+    gains AS (
+        SELECT user_id, movie_id, avg(rating) AS gain, coalesce(max(b_m), 0) AS b FROM {_TWO_EFFECTS} GROUP BY 1, 2),
     places AS (
         SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY round(b, 9) DESC, movie_id) AS place,
                row_number() OVER (PARTITION BY user_id ORDER BY gain DESC) AS ideal

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,7 +129,7 @@ def profile_tables(ratings: DataFrame, catalogue: DataFrame | None, row_order: S
         "year_box_outliers": lambda: _outliers(boxed),
         "genre_ranking": lambda: rank_genres(movies),
     }
-    return dict(zip(builders, concurrently(ratings.sparkSession, lambda build: build(), builders.values()), strict=True))
+    return dict(zip(builders, concurrently(ratings.sparkSession, call, builders.values()), strict=True))
 
 
 def _headlines(profile: Version) -> DataFrame:

@@ -16,7 +16,8 @@ FROM joined"""
 def _histogram(key: str, label: str) -> str:
     return f"""
 WITH points AS (SELECT log10(count(*)) AS x FROM ratings GROUP BY {key}),
-    widths AS (SELECT min(x) AS low, CASE WHEN max(x) > min(x) THEN (max(x) - min(x)) / 9 ELSE 0.1 END AS w FROM points),
+    widths AS (
+        SELECT min(x) AS low, CASE WHEN max(x) > min(x) THEN (max(x) - min(x)) / 9 ELSE 0.1 END AS w FROM points),
     axis AS (SELECT w, w / 2 + floor((low - w / 2) / w) * w AS o FROM widths),
     placed AS (SELECT CAST(greatest(1, ceil((x - o) / w - 1e-8)) AS INTEGER) AS bin FROM points, axis),
     bins AS (SELECT CAST(unnest(generate_series(1, max(bin))) AS INTEGER) AS bin FROM placed)
@@ -48,7 +49,8 @@ COLUMN_SUMMARY = f"WITH {TABLES}" + " UNION ALL ".join(
 )
 
 RATING_FREQUENCIES = """
-SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM ratings WHERE NOT isnan(rating) GROUP BY rating"""
+SELECT rating, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ratings WHERE NOT isnan(rating) GROUP BY rating"""
 
 DISTINCT_COUNTS = f"""
 WITH {TABLES}

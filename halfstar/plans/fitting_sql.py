@@ -64,7 +64,8 @@ WITH {TABLES}, {fit("sweep", per_penalty("rated"))},
         GROUP BY lam ORDER BY round({RMSE}, 12), lam LIMIT 1),
     kept AS (SELECT coalesce((SELECT lam FROM best), 0) AS lam, avg(rating) AS mu FROM rated),
     pooled AS (
-        SELECT *, 0 AS run, (SELECT lam FROM kept) AS lam FROM (SELECT * FROM rated UNION ALL SELECT * FROM rated_probes)),
+        SELECT *, 0 AS run, (SELECT lam FROM kept) AS lam
+        FROM (SELECT * FROM rated UNION ALL SELECT * FROM rated_probes)),
     {fit("refit", "pooled", mu="(SELECT mu FROM kept)")}
 SELECT * FROM ({levels("refit")}), kept"""
 

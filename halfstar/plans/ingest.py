@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import year_of
 from halfstar.functions.expressions import named
+from halfstar.functions.ratings import RATING_FIELDS, on_scale
 from halfstar.operators.joins import lookup
 from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, chunk_lines, chunk_problems, read_archives, unzip
@@ -16,7 +17,6 @@ from halfstar.sources.delimited import parse_movies, parse_ratings, read_lines
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
-RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 ARCHIVE_RATINGS_SCHEMA = (
     "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint, "
     "title string, genres string"
@@ -98,6 +98,27 @@ def archive_ingest(
     return loaded_ratings(store)
 
 
+def archive_load_report(spark: SparkSession, data_dir: str, output: str | None = None, **members: str) -> DataFrame:
+    """Load the archives as :func:`archive_ingest` does, and account for each: was it usable, and what did it give?
+
+    ``status`` is ``loaded`` or the reason for rejecting the archive. ``usable_ratings`` are on the
+    scale, and ``unlisted_ratings`` have no catalogue line in their archive.
+    """
+    store = Store(spark, output)
+    ratings = archive_ingest(spark, data_dir, store.root, **members).withColumn("usable", on_scale())
+    counts = named(ratings="count(*)", usable_ratings="count_if(usable)", unlisted_ratings="count_if(title IS NULL)")
+    rejected_lines = store.read_all("loads", "archive_id bigint", "rejected_lines")
+    rejected_archives = store.read_all("loads", "archive_id bigint, reason string", "rejected_archives")
+    return (
+        store.read_all("loads", "archive_id bigint, file_name string", "archives")
+        .join(rejected_archives.distinct().withColumnRenamed("reason", "status"), "archive_id", "left")
+        .join(ratings.groupBy("archive_id").agg(*counts), "archive_id", "left")
+        .join(rejected_lines.groupBy("archive_id").agg(*named(rejected_lines="count(*)")), "archive_id", "left")
+        .fillna({"status": "loaded"})
+        .fillna(0)
+    )
+
+
 def loaded_ratings(store: Store) -> DataFrame:
     """The ratings of all complete loads in an output folder of :func:`archive_ingest`."""
     return store.read_all("loads", ARCHIVE_RATINGS_SCHEMA, part="ratings")
@@ -114,11 +135,12 @@ def join_export(
     :param within: the columns that tell exports apart, if there are several.
     :return: the tables ``ratings``, ``rejected_lines`` and ``repeated_movies``.
     """
-    ratings = parse_ratings(rating_lines).withColumn("reason", F.expr("if(status IN ('bad_shape', 'bad_id'), status, NULL)"))
+    fatal_status = F.expr("if(status IN ('bad_shape', 'bad_id'), status, NULL)")
+    ratings = parse_ratings(rating_lines).withColumn("reason", fatal_status).drop("status")
     movies = parse_movies(movie_lines).withColumn("reason", F.expr("if(movie_id IS NULL, 'bad_id', NULL)"))
     ratings, movies = concurrently(
         rating_lines.sparkSession,
-        lambda parsed: materialize(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)")).drop("status")),
+        lambda parsed: materialize(parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))),
         [ratings, movies],
     )
 

@@ -5,7 +5,8 @@ from halfstar.plans.shared_sql import ON_SCALE, YEAR
 _WHOLE = "'^ *([0-9]{1,18}) *$'"
 _PARSED = f"""
     rating_fields AS (
-        SELECT line_id, CASE WHEN len(string_split(line, '::')) = 4 THEN string_split(line, '::') END AS f FROM rating_lines),
+        SELECT line_id, CASE WHEN len(string_split(line, '::')) = 4 THEN string_split(line, '::') END AS f
+        FROM rating_lines),
     parsed_ratings AS (
         SELECT line_id, f IS NULL AS misshapen,
                TRY_CAST(regexp_extract(f[1], {_WHOLE}, 1) AS BIGINT) AS user_id,

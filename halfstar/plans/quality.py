@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES
 from halfstar.functions.expressions import double, named
-from halfstar.functions.ratings import RATING_STEPS
+from halfstar.functions.ratings import PAIR, RATING_FIELDS, RATING_STEPS
 from halfstar.functions.times import plausible_time, utc_year
 from halfstar.operators.graph import dense_core, rating_components
 from halfstar.operators.joins import lookup
@@ -37,7 +37,7 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output: str | None
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_movies: int = 20, min_users: int = 20) -> DataFrame:
     """Keep the largest set of user and movie pairs in which everyone has enough partners to be modelled."""
-    pairs = read_rated(spark, data_dir).groupBy("user_id", "movie_id").agg(*named(n="count(*)", mean_rating="avg(rating)"))
+    pairs = read_rated(spark, data_dir).groupBy(PAIR).agg(*named(n="count(*)", mean_rating="avg(rating)"))
     return dense_core(pairs, min_movies, min_users)
 
 
@@ -70,7 +70,6 @@ def _with_first_ids(ratings: DataFrame) -> DataFrame:
         groups = rows.groupBy(keys).agg(F.min("rating_id").alias(name), F.count("*").alias("copies"))
         return materialize(groups.where("copies > 1").drop("copies"))
 
-    pair, whole_row = ["user_id", "movie_id"], ["user_id", "movie_id", "rating", "ts"]
-    rows = lookup(ratings, repeats(ratings, pair, "first_of_pair"), pair)
-    repeated_rows = repeats(rows.where("first_of_pair IS NOT NULL"), whole_row, "first_of_row")
-    return lookup(rows, repeated_rows, whole_row, null_safe=True, skew_of=ratings)
+    rows = lookup(ratings, repeats(ratings, PAIR, "first_of_pair"), PAIR)
+    repeated_rows = repeats(rows.where("first_of_pair IS NOT NULL"), RATING_FIELDS, "first_of_row")
+    return lookup(rows, repeated_rows, RATING_FIELDS, null_safe=True, skew_of=ratings)

@@ -22,9 +22,21 @@ SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY round(score, 9
        movie_id, title, n, r, score
 FROM scores JOIN labels USING (movie_id) QUALIFY rank <= 10"""
 
+SHRINKAGE_EXTREMES = f"""
+WITH {FITTED},
+    scores AS (
+        SELECT movie_id, title, count(*) AS n, unnest(['raw', 'shrunk']) AS basis,
+               unnest([avg(rating), max(pred)]) AS score
+        FROM {scored("fit", once("rated"), "m")} GROUP BY movie_id, title)
+SELECT basis, extreme, CAST(row_number() OVER chart AS INTEGER) AS rank, movie_id, title, n, score
+FROM scores, (VALUES ('best', -1), ('worst', 1)) ends(extreme, direction)
+WINDOW chart AS (PARTITION BY basis, extreme ORDER BY direction * round(score, 9), movie_id)
+QUALIFY rank <= 10"""
+
 SIMILAR_MOVIES = f"""
 WITH {FITTED},
-    cells AS (SELECT user_id, movie_id, avg(rating - pred) AS x FROM {scored("fit", once("rated"), "mu")} GROUP BY 1, 2),
+    cells AS (
+        SELECT user_id, movie_id, avg(rating - pred) AS x FROM {scored("fit", once("rated"), "mu")} GROUP BY 1, 2),
     norms AS (SELECT movie_id, sqrt(sum(x * x)) AS norm FROM cells GROUP BY movie_id HAVING norm > 0),
     units AS (SELECT user_id, movie_id, x / norm AS x FROM cells JOIN norms USING (movie_id)),
     pairs AS (

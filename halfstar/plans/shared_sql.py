@@ -52,7 +52,8 @@ def scored(name: str, rows: str, effects: Sequence[str] = "mugy") -> str:
     columns = "".join(f", n_{code}, b_{code}" for code in effects)
     terms = "".join(f" + coalesce(b_{code}, 0)" for code in effects)
     joins = "".join(
-        f" LEFT JOIN {name}_{code} {code} ON {code}.run = r.run AND {code}.{KEYS[code]} IS NOT DISTINCT FROM r.{KEYS[code]}"
+        f" LEFT JOIN {name}_{code} {code} ON {code}.run = r.run"
+        f" AND {code}.{KEYS[code]} IS NOT DISTINCT FROM r.{KEYS[code]}"
         for code in effects
     )
     return f"(SELECT r.*, mu, n_train{columns}, mu{terms} AS pred FROM {rows} r LEFT JOIN {name}_mu USING (run){joins})"
@@ -61,7 +62,8 @@ def scored(name: str, rows: str, effects: Sequence[str] = "mugy") -> str:
 def levels(name: str) -> str:
     """The four effect tables of a fit, stacked."""
     return " UNION ALL ".join(
-        f"SELECT '{effect}' AS effect, CAST({KEYS[code]} AS VARCHAR) AS level, n_{code} AS n, b_{code} AS b FROM {name}_{code}"
+        f"SELECT '{effect}' AS effect, CAST({KEYS[code]} AS VARCHAR) AS level,"
+        f" n_{code} AS n, b_{code} AS b FROM {name}_{code}"
         for code, effect in zip(KEYS, ("movie", "user", "genres", "year"), strict=True)
     )
 
@@ -72,7 +74,8 @@ def draw(name: str, rows: str, seed: int, share: float) -> str:
     {name}_strata AS (
         SELECT r.*, len(list_filter(quartiles, lambda q: q > lowest AND q < rating)) AS stratum
         FROM {rows} r, (
-            SELECT min(rating) AS lowest, list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS quartiles FROM {rows})),
+            SELECT min(rating) AS lowest, list_distinct(quantile_cont(rating, [0.25, 0.5, 0.75])) AS quartiles
+            FROM {rows})),
     {name}_drawn AS (
         SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY md5('{seed}:' || rating_id))
                   <= ceil(count(*) OVER (PARTITION BY stratum) * CAST({share} AS DOUBLE)) AS drawn

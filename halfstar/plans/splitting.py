@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.functions.ratings import on_scale
+from halfstar.functions.ratings import RATING_FIELDS, on_scale
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import stratified_draw
 from halfstar.operators.splits import HOLDOUT, TUNING, assign_sides, flag_known, rows_not_in, side_of, verify_coverage
@@ -17,8 +17,6 @@ from halfstar.storage.store import Store, small_table
 
 log = logging.getLogger(__name__)
 
-RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
-
 
 def stratified_sample(
     spark: SparkSession, data_dir: str, share: float = HOLDOUT.share, seed: int = HOLDOUT.seed
@@ -74,16 +72,14 @@ def repair_given_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings")
     probes = flag_known(read_table(spark, data_dir, "probe_ratings"), ratings)
     training = ratings.selectExpr("'ratings' AS origin", "rating_id AS row_id", *RATING_FIELDS, "'training' AS side")
-    return training.unionByName(
-        probes.selectExpr(
-            "'probe_ratings' AS origin", "probe_id AS row_id", *RATING_FIELDS, "if(known, 'holdout', 'training') AS side"
-        )
-    )
+    side = "if(known, 'holdout', 'training')"
+    return training.union(probes.selectExpr("'probe_ratings'", "probe_id", *RATING_FIELDS, side))
 
 
 def holdout_leak_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the probe rows that are copies of a training row and would flatter any model."""
-    return rows_not_in(read_table(spark, data_dir, "probe_ratings"), read_table(spark, data_dir, "ratings"), RATING_FIELDS)
+    probes, ratings = read_table(spark, data_dir, "probe_ratings"), read_table(spark, data_dir, "ratings")
+    return rows_not_in(probes, ratings, RATING_FIELDS)
 
 
 def unusable_ratings(ratings: DataFrame) -> DataFrame:

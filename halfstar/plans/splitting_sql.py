@@ -12,7 +12,8 @@ SELECT * EXCLUDE (stratum, held), CASE WHEN held THEN 'validation' ELSE 'develop
 
 TUNING_SPLIT = f"""
 WITH {TABLES}, {SPLITS}
-SELECT rating_id, user_id, movie_id, rating, CASE WHEN held THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END AS side
+SELECT rating_id, user_id, movie_id, rating,
+       CASE WHEN held THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END AS side
 FROM second_draw"""
 
 REPAIR_GIVEN_HOLDOUT = """

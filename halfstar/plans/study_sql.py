@@ -16,7 +16,7 @@ _STAGES = f"""{SPLITS},
     {fit("refit", "(SELECT * FROM development, chosen)", mu="(SELECT avg(rating) FROM train)")},
     validated AS {scored("refit", "(SELECT * FROM first_draw, chosen WHERE held)")}"""
 
-# The comparison, given a table ``rated`` with ``rating_id``, ``user_id``, ``movie_id``, ``rating``, ``genres`` and ``year``.
+# The comparison for any table ``rated`` of on-scale ratings with their genres and year.
 COMPARISON_OF_RATED = f"""{_STAGES}
 SELECT step, CASE WHEN step > 1 THEN lam END AS lam, rmse FROM steps LEFT JOIN best USING (step)
 UNION ALL
@@ -24,4 +24,6 @@ SELECT 6, max(lam), {RMSE} FROM validated"""
 
 MODEL_COMPARISON = f"WITH {TABLES}, {COMPARISON_OF_RATED}"
 
-VALIDATION_PREDICTIONS = f"WITH {TABLES}, {_STAGES} SELECT rating_id, user_id, movie_id, rating, lam, pred FROM validated"
+VALIDATION_PREDICTIONS = f"""
+WITH {TABLES}, {_STAGES}
+SELECT rating_id, user_id, movie_id, rating, lam, pred FROM validated"""

@@ -12,6 +12,7 @@ from halfstar.operators.movies import movie_summary, per_genre
 from halfstar.operators.ranking import running_totals
 from halfstar.operators.sketches import heavy_hitters, rolling_distinct, sketch_columns
 from halfstar.sources.tables import read_catalogue, read_rated, read_table
+from halfstar.storage.scratch import materialize_with
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,29 @@ def genre_decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.withColumn("decade", F.expr("explode(array(decade, NULL))")).groupBy("genre", "decade").agg(*means)
 
 
+def release_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare release years by ratings per movie and year of exposure, which is fair to recent movies.
+
+    A movie is exposed from its release, or from the first year with any rating if that is later,
+    through the last such year, and for at least one year. Unrated movies count too.
+    """
+    per_movie = named(n="count(*)", total="sum(rating)", first="year(min(month))", last="year(max(month))")
+    rated, span = materialize_with(
+        _dated_ratings(spark, data_dir).groupBy("movie_id").agg(*per_movie),
+        first="coalesce(min(first), 0)",
+        last="coalesce(max(last), 0)",
+    )
+    return (
+        read_catalogue(spark, data_dir)
+        .where("year IS NOT NULL")
+        .join(rated, "movie_id", "left")
+        .groupBy("year")
+        .agg(*named(movies="count(*)", n="coalesce(sum(n), 0)", mean_rating="sum(total) / sum(n)"))
+        .withColumn("years_exposed", F.expr(f"greatest(1, {span['last']} - greatest(year, {span['first']}) + 1)"))
+        .withColumn("yearly_rate", F.expr("n / movies / years_exposed"))
+    )
+
+
 def popularity_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all movies by their number of ratings, with the share of all ratings held down to each rank."""
     ratings = read_table(spark, data_dir, "ratings")

@@ -5,7 +5,8 @@ from halfstar.plans.shared_sql import DATED, DAY, TABLES
 MONTHLY_RATING_TREND = f"""
 WITH {TABLES},
     dated AS (
-        SELECT *, CAST(date_trunc('month', {DAY}) AS DATE) AS month, ts = min(ts) OVER (PARTITION BY user_id) AS earliest
+        SELECT *, CAST(date_trunc('month', {DAY}) AS DATE) AS month,
+               ts = min(ts) OVER (PARTITION BY user_id) AS earliest
         FROM rated WHERE {DATED})
 SELECT month, count(*) AS n, count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER (earliest) AS new_users,
        avg(rating) AS mean_rating,
@@ -24,6 +25,16 @@ SELECT genre, decade, count(*) AS movies, CAST(sum(n) AS BIGINT) AS n, avg(r) AS
        sum(n * r) / sum(n) AS r_by_rating
 FROM cells GROUP BY genre, decade"""
 
+RELEASE_YEAR_RATES = f"""
+WITH {TABLES},
+    dated AS (SELECT movie_id, rating, year({DAY}) AS given FROM rated WHERE {DATED}),
+    calendar AS (SELECT unnest(generate_series(min(given), max(given))) AS given FROM dated),
+    years AS (
+        SELECT year, count(DISTINCT movie_id) AS movies, count(rating) AS n, avg(rating) AS mean_rating,
+               CAST((SELECT greatest(1, count(*)) FROM calendar WHERE given >= year) AS INTEGER) AS years_exposed
+        FROM catalogue LEFT JOIN dated USING (movie_id) WHERE year IS NOT NULL GROUP BY year)
+SELECT *, n / movies / years_exposed AS yearly_rate FROM years"""
+
 POPULARITY_LONG_TAIL = """
 SELECT *, row_number() OVER by_count AS rank, n / sum(n) OVER () AS share,
        sum(n) OVER by_count / sum(n) OVER () AS cumulative_share

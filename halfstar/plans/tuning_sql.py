@@ -46,4 +46,5 @@ WITH {TABLES}, {fit("sweep", per_penalty("rated"), effects="m")},
         FROM {scored("sweep", per_penalty("rated_probes"), "m")} JOIN users USING (lam, user_id) WHERE n_m > 0)
 SELECT lam_movie, lam_user, sqrt(avg(pow(error - total / (size + lam_user), 2))) AS rmse,
        rmse IS NOT NULL AND row_number() OVER (ORDER BY round(rmse, 12), lam_movie, lam_user) = 1 AS best
-FROM {GRID} a(lam_movie) CROSS JOIN {GRID} b(lam_user) LEFT JOIN errors USING (lam_movie) GROUP BY lam_movie, lam_user"""
+FROM {GRID} a(lam_movie) CROSS JOIN {GRID} b(lam_user) LEFT JOIN errors USING (lam_movie)
+GROUP BY lam_movie, lam_user"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
-from halfstar.functions.ratings import on_scale
+from halfstar.functions.ratings import PAIR, on_scale
 from halfstar.functions.times import plausible_time
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, USER, EffectsModel, fit_effects
 from halfstar.operators.joins import lookup
@@ -16,10 +16,10 @@ from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.scratch import materialize_with, scratch_scope
 from halfstar.storage.store import Store
 
-PAIR = ["user_id", "movie_id"]
 
-
-def current_ratings_upsert(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+def current_ratings_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep each user's current rating of each movie, merging in new, changed and withdrawn ratings.
 
     The feed is merged in ``batches`` equal spans of its time of receipt. Stores ``current_ratings``.
@@ -133,4 +133,5 @@ class FoldedUserEffects:
         parts = stored.selectExpr("user_id", "n", "n_new", f"b_u * (n + {lam}) AS residual").unionByName(
             events.selectExpr("user_id", "1L AS n", "1L AS n_new", "residual")
         )
-        return parts.groupBy("user_id").agg(*named(n="sum(n)", n_new="sum(n_new)", b_u=f"sum(residual) / (sum(n) + {lam})"))
+        effect = f"sum(residual) / (sum(n) + {lam})"
+        return parts.groupBy("user_id").agg(*named(n="sum(n)", n_new="sum(n_new)", b_u=effect))

@@ -6,7 +6,8 @@ CURRENT_RATINGS_UPSERT = f"""
 WITH candidates AS (
         SELECT rating_id AS id, user_id, movie_id, rating, ts, 'ratings' AS origin FROM ratings WHERE {ON_SCALE}
         UNION ALL
-        SELECT event_id, user_id, movie_id, rating, ts, 'rating_feed' FROM rating_feed WHERE {ON_SCALE} OR rating IS NULL)
+        SELECT event_id, user_id, movie_id, rating, ts, 'rating_feed' FROM rating_feed
+        WHERE {ON_SCALE} OR rating IS NULL)
 SELECT user_id, movie_id, rating, ts, origin FROM candidates
 QUALIFY rating IS NOT NULL AND 1 = row_number() OVER (
     PARTITION BY user_id, movie_id

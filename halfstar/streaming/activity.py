@@ -70,7 +70,8 @@ def stream_daily_rating_shares(
     def set_aside(events: DataFrame, number: int) -> None:
         store.write("late_events", events, number=number)
 
-    feed.run(store, Sink("daily_shares", counts, update_days), Sink("late_events", feed.events(usable & late), set_aside))
+    latecomers = feed.events(usable & late)
+    feed.run(store, Sink("daily_shares", counts, update_days), Sink("late_events", latecomers, set_aside))
     return shares.read()
 
 

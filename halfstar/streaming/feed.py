@@ -60,7 +60,8 @@ class Feed:
         deliveries = _thin_out_copies(deliveries if wanted is None else deliveries.where(wanted))
         if self.forget_after:
             # Copies share their time of receipt, so one that comes after its id is forgotten is dropped as late.
-            return deliveries.withWatermark("received_at", self.forget_after).dropDuplicates(["event_id", "received_at"])
+            recent = deliveries.withWatermark("received_at", self.forget_after)
+            return recent.dropDuplicates(["event_id", "received_at"])
         return deliveries.dropDuplicates(["event_id"])
 
     def run(self, store: Store, *sinks: Sink) -> None:

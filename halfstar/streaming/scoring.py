@@ -44,8 +44,9 @@ def stream_movie_effect(
     totals = feed.events(on_scale()).groupBy("movie_id").agg(*named(n_new="count(*)", sum_new="sum(rating)"))
 
     def update_effects(changed: DataFrame, number: int) -> None:
-        movies = changed.join(model.tables[MOVIE.name], "movie_id", "left").withColumn("n", F.expr("n_new + coalesce(n_m, 0)"))
-        effect = f"(sum_new + coalesce(sum_m, 0) - n * {double(model.mu)}) / (n + {double(lam)})"
+        fitted = changed.join(model.tables[MOVIE.name], "movie_id", "left").fillna(0, ["n_m", "sum_m"])
+        movies = fitted.withColumn("n", F.expr("n_m + n_new"))
+        effect = f"(sum_m + sum_new - n * {double(model.mu)}) / (n + {double(lam)})"
         effects.upsert(movies.selectExpr("movie_id", "n", "n_new", f"{effect} AS b_m"), number)
 
     feed.run(store, Sink("movie_effects", totals, update_effects))
@@ -106,9 +107,9 @@ def stream_online_predictions(
         n_before = "(coalesce(n, 0) + n_so_far - 1)"
         user_effect = f"try_divide(coalesce(total, 0) + total_so_far - {model.residual()}, {n_before} + {double(lam)})"
         outcome = named(n_before=n_before, pred=f"{model.prediction()} + coalesce({user_effect}, 0)")
-        predictions = lookup(running, before, "user_id", skew_of=events).select("event_id", "user_id", "rating", *outcome)
+        informed = lookup(running, before, "user_id", skew_of=events)
         # The predictions go first: a replayed batch must not find its own events in the history.
-        store.write("online_predictions", predictions, number=number)
+        store.write("online_predictions", informed.select("event_id", "user_id", "rating", *outcome), number=number)
         after = before.unionByName(per_user(rows)).groupBy("user_id").agg(*named(n="sum(n)", total="sum(total)"))
         history.upsert(after, number)
 
@@ -137,7 +138,8 @@ def stream_weekly_refit(
         def score_week(monday: date) -> DataFrame:
             model = EffectsModel.once(store, lambda: fit_before(monday), f"models/{monday}")
             rows = model.attach(events.where(f"model_week = DATE '{monday}'"))
-            return rows.select("event_id", "rating", "model_week", *named(n_train=f"{model.n_train}L", pred=model.prediction()))
+            outcome = named(n_train=f"{model.n_train}L", pred=model.prediction())
+            return rows.select("event_id", "rating", "model_week", *outcome)
 
         store.write("arrived", events, number=number)
         if mondays := [row.model_week for row in events.select("model_week").distinct().collect()]:

@@ -6,7 +6,8 @@ _POOLED = """
     pooled AS (
         SELECT NULL AS event_id, user_id, movie_id, rating, NULL AS model_week FROM rated
         UNION ALL
-        SELECT event_id, user_id, movie_id, rating, CAST(date_trunc('week', make_timestamp(epoch_us(received_at))) AS DATE)
+        SELECT event_id, user_id, movie_id, rating,
+               CAST(date_trunc('week', make_timestamp(epoch_us(received_at))) AS DATE)
         FROM rated_events)"""
 
 STREAM_MOVIE_EFFECT = f"""

@@ -87,7 +87,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ratings = [rating(years) for _ in range(1200)] + [(7, 7, 4.0, None)] * 300
     ratings += [(100 + place, 100 + place // 2, chance.randint(1, 10) / 2, years[0]) for place in range(40)]
     chance.shuffle(ratings)
-    probes = [rating(years) for _ in range(300)] + ratings[:30] + [(999, 1, 3.0, 5), (1, 998, 3.0, 5), (999, 999, 1.0, 5)]
+    probes = [rating(years) for _ in range(300)] + ratings[:30]
+    probes += [(999, 1, 3.0, 5), (1, 998, 3.0, 5), (999, 999, 1.0, 5)]
     listed = [movie for movie in movie_ids if movie % 9] + [998]
 
     events = []
@@ -95,7 +96,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         received = FEED_START + timedelta(minutes=40 * event_id, microseconds=event_id % 2)
         now = int(received.timestamp())
         user, movie, stars, ts = rating(range(now - 172_800 - 1200, now + 600, chance.choice([600, 1200, 86_400])))
-        events.append((event_id * 3, user + (event_id % 50 == 0) * 900, movie + (event_id % 70 == 0) * 900, stars, ts, received))
+        new_user, new_movie = event_id % 50 == 0, event_id % 70 == 0
+        events.append((event_id * 3, user + 900 * new_user, movie + 900 * new_movie, stars, ts, received))
 
     return {
         "ratings": [(place * 7 - 50, *row) for place, row in enumerate(ratings)],

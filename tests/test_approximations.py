@@ -10,7 +10,7 @@ from halfstar.plans.evaluation import bootstrap_rmse
 from halfstar.plans.recommending import approx_audience_overlap
 from halfstar.plans.shared_sql import DATED, DAY, FITTED, KNOWN, TABLES, once, scored
 from halfstar.plans.trends import approx_column_profile, approx_most_rated_movies, approx_rolling_audience
-from tests.support import duck_views
+from tests.support import assert_same_rows, duck_views, rows_of
 
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
@@ -33,7 +33,7 @@ def test_column_profile(spark, data_dir):
 
 def test_most_rated_movies(spark, data_dir):
     exact = "SELECT movie_id, count(*) AS n, sum(n) OVER () AS total FROM ratings GROUP BY 1 QUALIFY n >= 0.002 * total"
-    assert sorted(approx_most_rated_movies(spark, data_dir).collect()) == sorted(duck_views(data_dir).sql(exact).fetchall())
+    assert_same_rows(approx_most_rated_movies(spark, data_dir), duck_views(data_dir).sql(exact).fetchall())
 
 
 def test_rolling_audience(spark, data_dir):
@@ -60,7 +60,7 @@ def test_audience_overlap(spark, data_dir, monkeypatch):
         SELECT a.movie_id, b.movie_id, count(*), count(*) / (a.size + b.size - count(*)) AS jaccard
         FROM audiences a JOIN audiences b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
         GROUP BY a.movie_id, b.movie_id, a.size, b.size HAVING jaccard >= 0.5""")
-    qualifying, found = set(exact.fetchall()), [tuple(row) for row in approx_audience_overlap(spark, data_dir).collect()]
+    qualifying, found = set(exact.fetchall()), rows_of(approx_audience_overlap(spark, data_dir))
     assert qualifying and len(set(found)) == len(found) and set(found) <= qualifying
     assert len(qualifying) - len(found) <= math.ceil(0.1 * len(qualifying))
 

@@ -29,7 +29,7 @@ def test_a_job_with_tables_of_its_own_gets_the_output_folder(spark, data_dir, tm
     assert_same_rows(failures, [(1, "unlisted_movie"), (2, "unlisted_movie"), (2, "missing_ts")])
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["movie_effect", "--set", "x=1"], ["movie_effect", "--set", "lam"]])
+@pytest.mark.parametrize("arguments", ["no_such_job", "movie_effect --set x=1", "movie_effect --set lam"])
 def test_mistakes_are_refused_before_anything_runs(data_dir, arguments):
     with pytest.raises(SystemExit, match="2"):
-        cli.main([*arguments, "--data", data_dir])
+        cli.main([*arguments.split(), "--data", data_dir])

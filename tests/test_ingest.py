@@ -4,7 +4,13 @@ import zipfile
 
 import pytest
 
-from halfstar.plans.ingest import archive_ingest, parse_rating_lines, scan_zip_member, text_export_ingest
+from halfstar.plans.ingest import (
+    archive_ingest,
+    archive_load_report,
+    parse_rating_lines,
+    scan_zip_member,
+    text_export_ingest,
+)
 from halfstar.sources import archives
 from halfstar.sources.delimited import parse_movies, parse_ratings, read_text_files
 from halfstar.storage.store import Store, small_table
@@ -64,7 +70,8 @@ def test_an_export_loads_from_text_folders_and_a_rerun_replaces_it(spark, tmp_pa
     load("header\n2::8::9.5::")
     stored = Store(spark, str(tmp_path / "out")).latest("export")
     assert_same_rows(stored.table("ratings"), [(2, 2, 8, 9.5, None, None, None, None)])
-    assert_same_rows(stored.table("rejected_lines"), [("ratings", 1, "header", "bad_shape"), ("movies", 3, "?", "bad_id")])
+    rejected = [("ratings", 1, "header", "bad_shape"), ("movies", 3, "?", "bad_id")]
+    assert_same_rows(stored.table("rejected_lines"), rejected)
     assert_same_rows(stored.table("repeated_movies").select("movie_id", "listings"), [(7, 2)])
 
 
@@ -72,10 +79,10 @@ def test_an_export_loads_from_text_folders_and_a_rerun_replaces_it(spark, tmp_pa
 def test_members_are_cut_at_every_kind_of_line_ending(spark, tmp_path, monkeypatch, chunk):
     monkeypatch.setattr(archives, "CHUNK_CHARACTERS", chunk)
     monkeypatch.setattr(archives, "CHUNKS_PER_BATCH", 2)
-    text = "ab\r\nc\rd\n\n é f \r\r\n".encode() + b"\xffg"
+    text = "ab\r\nc\rd\n\n é\u2028f \r\r\n".encode() + b"\xffg"
     content = zipped({RATINGS: text, MOVIES: "\n", f"backup/{RATINGS}": "ignored"})
     lines = scan_zip_member(spark, write_data(tmp_path, rating_archives=[(5, "a.zip", content)]))
-    expected = ["ab", "c", "d", "", " é f ", "", "�g"]
+    expected = ["ab", "c", "d", "", " é\u2028f ", "", "\ufffdg"]
     assert_same_rows(lines, [(5, MOVIES, 1, ""), *((5, RATINGS, *line) for line in enumerate(expected, 1))])
 
 
@@ -84,10 +91,9 @@ def test_unreadable_archives_are_reported_and_give_no_lines(spark, tmp_path):
     contents = [None, b"", b"no zip", EXPORT[:-30], stored.replace(b"1::2", b"9::9"), zipped({MOVIES: "only"})]
     data = write_data(tmp_path / "data", rating_archives=[(place, "a.zip", row) for place, row in enumerate(contents)])
     assert_same_rows(scan_zip_member(spark, data, str(tmp_path / "out")), [(5, MOVIES, 1, "only")])
-    assert_same_rows(
-        Store(spark, str(tmp_path / "out")).read("archive_problems").drop("file_name"),
-        [(0, None, "no_content"), *((n, None, "not_a_complete_zip") for n in range(1, 5)), (5, RATINGS, "missing_member")],
-    )
+    problems = Store(spark, str(tmp_path / "out")).read("archive_problems").drop("file_name")
+    damaged = [(archive, None, "not_a_complete_zip") for archive in range(1, 5)]
+    assert_same_rows(problems, [(0, None, "no_content"), *damaged, (5, RATINGS, "missing_member")])
 
 
 def test_each_archive_describes_its_own_movies(spark, tmp_path):
@@ -104,6 +110,18 @@ def test_each_archive_describes_its_own_movies(spark, tmp_path):
     )
 
 
+def test_the_load_report_accounts_for_every_archive(spark, tmp_path):
+    uploads = [(1, "good.zip", EXPORT), (2, "bare.zip", zipped({})), (3, "lost.zip", None)]
+    assert_same_rows(
+        archive_load_report(spark, write_data(tmp_path, rating_archives=uploads)),
+        [
+            (1, "good.zip", "loaded", 2, 1, 1, 2),
+            (2, "bare.zip", "missing_member", 0, 0, 0, 0),
+            (3, "lost.zip", "no_content", 0, 0, 0, 0),
+        ],
+    )
+
+
 def test_a_growing_folder_of_zip_files_is_loaded_once_despite_stops(spark, tmp_path, despite_stops):
     uploads = tmp_path / "rating_archives"
     uploads.mkdir()

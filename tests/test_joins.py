@@ -1,5 +1,7 @@
 """Lookups equal plain joins, broadcast only what is small, and spread hot keys otherwise."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def test_only_heavy_keys_are_salted(cramped):
 def test_identical_rows_of_a_hot_key_reach_several_tasks(cramped):
     copies = cramped.range(1200, numPartitions=12).selectExpr("7L AS key")
     joined = lookup(copies, cramped.range(10).toDF("key"), "key")
-    sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(joined.select(F.spark_partition_id()).collect()).values()
     assert sum(sizes) == 1200 and max(sizes) <= 600
 
 

@@ -75,7 +75,8 @@ def test_genres_and_year_beat_any_constant(request, spark, data):
         SELECT *, (SELECT avg(rating) FROM rated WHERE rated.movie_id = catalogue.movie_id) AS actual FROM catalogue"""
     listed = duck_views(data_dir).sql(query).df()
     movies = listed.merge(learning.new_movie_rating_model(spark, data_dir).toPandas(), how="left", validate="1:1")
-    assert movies.pred.between(0.5, 5).all() and movies.groupby(["genres", "year"], dropna=False).pred.nunique().max() == 1
+    assert movies.pred.between(0.5, 5).all()
+    assert movies.groupby(["genres", "year"], dropna=False).pred.nunique().max() == 1
     rated = movies[movies.n > 0]
     assert rmse(rated.actual - rated.pred) < rated.actual.std(ddof=0) and movies[movies.n == 0].actual.isna().all()
 
@@ -103,8 +104,8 @@ def test_personal_lists_are_unrated_ordered_and_beat_the_most_rated_movies(spark
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_segments_are_tight_and_users_sit_in_the_nearest(request, spark, tmp_path, data):
     data_dir = request.getfixturevalue(data)
-    counts = duck_views(data_dir).sql(f"WITH {TABLES} SELECT user_id, genre FROM rated JOIN labels USING (movie_id)").df()
-    mixes = counts.groupby("user_id").genre.value_counts(normalize=True).unstack(fill_value=0)
+    rows = rated_frame(data_dir, "rated JOIN labels USING (movie_id)")
+    mixes = rows.groupby("user_id").genre.value_counts(normalize=True).unstack(fill_value=0)
     members = learning.user_taste_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("user_id").sort_index()
     assert list(members.index) == list(mixes.index) and set(members.segment) == set(range(8))
 

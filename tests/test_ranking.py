@@ -48,13 +48,14 @@ def test_first_unseen_finds_the_first_free_places(request, session, k):
         8: movies[64:],
     }
     lists = {0: movies, 1: movies[::-1]}
+    pairs = [(user, movie) for user in seen for movie in seen[user]]
     found = first_unseen(
         session.createDataFrame([(user, user // 8) for user in seen], "user_id long, list int"),
         session.createDataFrame(
             [(name, movie, place) for name, order in lists.items() for place, movie in enumerate(order)],
             "list int, movie_id long, place int",
         ),
-        session.createDataFrame([(user, movie) for user in seen for movie in seen[user]], "user_id long, movie_id long"),
+        session.createDataFrame(pairs, "user_id long, movie_id long"),
         [F.asc("place")],
         k,
         ["list"],

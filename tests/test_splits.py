@@ -51,12 +51,14 @@ def test_the_only_rating_of_a_movie_is_never_held_out(spark, split, side):
 
 def test_a_user_and_a_movie_are_known_without_having_met(spark):
     schema = "user_id bigint, movie_id bigint"
-    training, rows = small_table(spark, [(1, 10), (2, 20)], schema), small_table(spark, [(1, 20), (1, 2), (10, 10)], schema)
+    training = small_table(spark, [(1, 10), (2, 20)], schema)
+    rows = small_table(spark, [(1, 20), (1, 2), (10, 10)], schema)
     assert_same_rows(flag_known(rows, training), [(1, 20, True), (1, 2, False), (10, 10, False)])
 
 
 def test_verification_notices_a_stranger(spark):
-    rows = small_table(spark, [(1, 10, "development"), (2, 10, "validation")], "user_id long, movie_id long, side string")
+    sides = [(1, 10, "development"), (2, 10, "validation")]
+    rows = small_table(spark, sides, "user_id long, movie_id long, side string")
     with pytest.raises(RuntimeError, match="1 users or movies"):
         verify_coverage(rows, HOLDOUT)
 

@@ -64,7 +64,8 @@ def test_a_late_event_joins_two_sittings_of_an_earlier_run(spark, tmp_path):
 def test_an_event_is_late_from_one_microsecond_after_two_days(spark, tmp_path):
     events = [event(1, NOW - 172_800), event(2, NOW - 172_800, received=NOW + 1e-6), event(3, NOW + 999_999)]
     data_dir = write_data(tmp_path / "data", rating_feed=events * 2)
-    assert [row.n for row in activity.stream_daily_rating_shares(spark, data_dir, str(tmp_path / "out")).collect()] == [1, 1]
+    shares = activity.stream_daily_rating_shares(spark, data_dir, str(tmp_path / "out"))
+    assert [row.n for row in shares.collect()] == [1, 1]
     assert_same_rows(Store(spark, str(tmp_path / "out")).read_all("late_events", "event_id bigint"), [(2,)])
 
 
@@ -72,7 +73,8 @@ def test_unusable_events_are_set_aside_and_forgotten_ids_still_count_once(spark,
     first = [event(1, 5), event(2, 5, rating=None), event(3, 5, rating=99.0)]
     data_dir = write_data(tmp_path / "data", rating_feed=first)
     deliver(data_dir, [event(4, 5, received=NOW + 10**6)], [event(5, 5, received=NOW + 10**6)], first)
-    ratings = activity.stream_ingest_ratings(spark, data_dir, str(tmp_path / "out"), files_per_batch=1, forget_after="1 day")
+    output = str(tmp_path / "out")
+    ratings = activity.stream_ingest_ratings(spark, data_dir, output, files_per_batch=1, forget_after="1 day")
     assert_same_rows(ratings.select("event_id"), [(1,), (4,), (5,)])
-    set_aside = Store(spark, str(tmp_path / "out")).read_all("ingested", "event_id bigint, reason string", "set_aside")
+    set_aside = Store(spark, output).read_all("ingested", "event_id bigint, reason string", "set_aside")
     assert_same_rows(set_aside, [(2, "withdrawal"), (3, "off_scale")])
