@@ -51,29 +51,21 @@ def overlapping_audiences(ratings: DataFrame, min_jaccard: float, min_audience:
 def _buckets(audiences: DataFrame, min_jaccard: float, min_audience: int) -> DataFrame:
     """Put every movie, with its audience ``size``, into one ``bucket`` per band of its signature."""
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - min_jaccard**HASHES_PER_BAND))
-    minima = {
-        f"h{seed}": f"min(xxhash64(user_id, {seed}) & {~USER_TAG_MASK} | tag)"
-        for seed in range(bands * HASHES_PER_BAND)
-    }
-    signatures = (
+    minima = (f"min(xxhash64(user_id, {seed}) & {~USER_TAG_MASK} | tag)" for seed in range(bands * HASHES_PER_BAND))
+    signatures = materialize(
         gather(audiences, "movie_id")
         .withColumn("tag", F.expr(f"xxhash64(user_id) & {USER_TAG_MASK}"))
         .groupBy("movie_id")
-        .agg(*named(size="count(*)", **minima))
+        .agg(*named(size="count(*)", signature=f"array({', '.join(minima)})"))
         .where(f"size >= {min_audience}")
     )
 
-    def bucket(band: int) -> str:
-        first, *others = (f"h{band * HASHES_PER_BAND + place}" for place in range(HASHES_PER_BAND))
-        key = f"xxhash64({band}, {first}, {', '.join(others)})"
-        if min_jaccard * min_audience < HASHES_PER_BAND:
-            return key
+    first, *others = (f"signature[band * {HASHES_PER_BAND} + {place}]" for place in range(HASHES_PER_BAND))
+    banded = signatures.withColumn("band", F.expr(f"explode(sequence(0, {bands - 1}))"))
+    if min_jaccard * min_audience >= HASHES_PER_BAND:
         # A band that one user fills alone would pair up everything that this user has rated.
-        one_user = " AND ".join(f"({first} ^ {other}) & {USER_TAG_MASK} = 0" for other in others)
-        return f"if({one_user}, NULL, {key})"
-
-    keyed = signatures.selectExpr("movie_id", "size", f"array({', '.join(map(bucket, range(bands)))}) AS buckets")
-    return materialize(keyed).selectExpr("movie_id", "size", "explode(buckets) AS bucket").where("bucket IS NOT NULL")
+        banded = banded.where(" OR ".join(f"({first} ^ {other}) & {USER_TAG_MASK} != 0" for other in others))
+    return banded.selectExpr("movie_id", "size", f"xxhash64(band, {first}, {', '.join(others)}) AS bucket")
 
 
 def _candidates(buckets: DataFrame, min_jaccard: float) -> DataFrame:
