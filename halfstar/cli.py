@@ -1,4 +1,4 @@
-"""The command line: ``python -m halfstar JOB --data DIR [--output DIR] [--set NAME=VALUE ...]``."""
+"""The command line: ``python -m halfstar JOB --data DIR [--output DIR] [--set NAME=VALUE] [--conf NAME=VALUE]``."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    spark = create_session(f"halfstar {options.job}")
+    spark = create_session(f"halfstar {options.job}", dict(options.conf))
     result = job(spark, options.data, **settings)
     if options.output and not stores_tables:
         result = Store(spark, options.output).write(options.job, result)
@@ -72,9 +72,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, metavar="DIR", help="the folder with the input tables")
     parser.add_argument("--output", metavar="DIR", help="the folder to keep the job's tables in")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    parser.add_argument(
-        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="an argument of the job"
-    )
+    for option, meaning in {"--set": "an argument of the job", "--conf": "a Spark setting"}.items():
+        parser.add_argument(option, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning)
     return parser
 
 

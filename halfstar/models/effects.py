@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
@@ -96,9 +96,9 @@ class EffectsModel:
         # Two totals stand in for the movie effects of all variants until the shuffles are over.
         result = lookup(rows, self.tables[MOVIE.name].select(MOVIE.key, MOVIE.count, "sum_m"), MOVIE.key, how)
         if catalogue is not None:
-            result = lookup(result, catalogue.select(MOVIE.key, GENRES.key, YEAR.key), MOVIE.key, skew_of=rows)
+            result = lookup(result, catalogue.select(MOVIE.key, GENRES.key, YEAR.key), MOVIE.key, origin=rows)
         if USER.name in self.tables:
-            result = lookup(result, self.tables[USER.name], USER.key, how, skew_of=rows)
+            result = lookup(result, self.tables[USER.name], USER.key, how, origin=rows)
         for effect in GENRES_AND_YEAR:
             if effect.name in self.tables:
                 result = lookup(result, self.tables[effect.name], effect.key, null_safe=True)

@@ -27,7 +27,7 @@ def dense_core(pairs: DataFrame, min_movies: int, min_users: int) -> DataFrame:
         survivors = survivors.select(key)
         settled = left["links"] in (0, links_before)
         if settled or 2 * left["links"] < stored["links"]:
-            remaining = lookup(with_live_partner, survivors, key, "left_semi", skew_of=pairs)
+            remaining = lookup(with_live_partner, survivors, key, "left_semi", origin=pairs)
             if settled:
                 return remaining
             pairs, stored = materialize(remaining), left
@@ -80,7 +80,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
         )
         moves.append(move)
         moved = lookup(edges, move.toDF("a", "new_a"), "a")
-        moved = lookup(moved, move.toDF("b", "new_b"), "b", skew_of=edges)
+        moved = lookup(moved, move.toDF("b", "new_b"), "b", origin=edges)
         edges, remaining = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = moves.pop() if moves else edges.toDF("node", "label")

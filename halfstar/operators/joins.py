@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
@@ -34,25 +34,29 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    skew_of: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``table``. The result equals a plain join's.
 
     A table that passes :func:`fits_broadcast` is broadcast. Otherwise both sides are shuffled: the
     rows of each hot key are dealt out over several tasks, and its table rows are copied to each.
+    If the rows are few, as in a micro-batch, a large table is first cut down to their keys.
 
     :param table: is measured before it is joined, so materialize it if it is costly to compute.
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param null_safe: whether a null key matches a null key.
-    :param skew_of: where to look for hot keys, if that is cheaper than computing ``rows``; in a
-        chain of lookups, the frame that the chain starts from.
+    :param origin: a frame with all the keys of ``rows`` that is cheaper to inspect; in a chain of
+        lookups, the one that the chain starts from.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
-    hot = hot_keys(rows if skew_of is None else skew_of, keys)
+    origin = rows if origin is None else origin
+    if _stored_small(wanted := origin.select(keys)):
+        table = _join(table, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe)
+    hot = hot_keys(origin, keys)
     if hot is None:
         return _join(rows, table, keys, how, null_safe)
     dealt, copied = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
@@ -77,10 +81,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     It is if its stored size is within ``spark.sql.autoBroadcastJoinThreshold``, or else if its
     rows, measured uncompressed, take at most 64 MiB. A negative threshold turns broadcasts off.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
+    if _broadcast_threshold(table.sparkSession) < 0:
         return False
-    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if _stored_small(table):
         return True
     row_bytes = " + ".join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
@@ -98,6 +101,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return known[tuple(keys)]
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _stored_small(table: DataFrame) -> bool:
+    """Tell, from the sizes of its files and without running a job, whether Spark itself would broadcast a table."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table.sparkSession)
+
+
 def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     capacity = rows_per_task(spark)

@@ -53,8 +53,8 @@ def rank_genres(movies: DataFrame) -> DataFrame:
     return ranked.withColumns({"rank": F.col("rank").cast("int"), "overall_mean": overall})
 
 
-def per_genre(rows: DataFrame, catalogue: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
+def per_genre(rows: DataFrame, catalogue: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Repeat each row for every distinct real ``genre`` of its movie; rows without one are left out."""
     labels = catalogue.select("movie_id", genre_labels().alias("labels"))
-    described = lookup(rows, labels, "movie_id", "inner", skew_of=skew_of)
+    described = lookup(rows, labels, "movie_id", "inner", origin=origin)
     return described.withColumn("genre", F.explode("labels")).drop("labels")

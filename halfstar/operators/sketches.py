@@ -42,7 +42,7 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     suspects = rows.freqItems([key], support=share / 2).first()[0]
     total = rows.count()
     counts = rows.where(f"{key} IN ({', '.join(map(str, suspects)) or 'NULL'})").groupBy(key).agg(*named(n="count(*)"))
-    return counts.where(f"n >= {double(share * total)}").withColumn("total", F.lit(total).cast("bigint"))
+    return counts.withColumn("total", F.lit(total).cast("bigint")).where(f"n / total >= {double(share)}")
 
 
 def rolling_distinct(rows: DataFrame, by: str, counted: str, months: int) -> DataFrame:

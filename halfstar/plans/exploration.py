@@ -114,7 +114,7 @@ def profile_tables(ratings: DataFrame, catalogue: DataFrame | None, row_order: S
     """
 
     def described(rows: DataFrame) -> DataFrame:
-        return rows if catalogue is None else lookup(rows, catalogue, "movie_id", skew_of=ratings)
+        return rows if catalogue is None else lookup(rows, catalogue, "movie_id", origin=ratings)
 
     movies = materialize(movie_summary(ratings, catalogue))
     boxed = _boxed_by_year(movies, CHARTED_AFTER)

@@ -26,7 +26,7 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output: str | None
     no_genres = F.coalesce(F.col("genres").isin("", NO_GENRES), F.lit(True))
     movies = read_catalogue(spark, data_dir).select("movie_id", "year", no_genres.alias("no_genres"))
     with scratch_scope(spark):
-        rows = lookup(_with_first_ids(ratings), movies, "movie_id", skew_of=ratings)
+        rows = lookup(_with_first_ids(ratings), movies, "movie_id", origin=ratings)
         outcomes = rows.select("rating_id", *(failed.alias(name) for name, failed in checks.items()))
         outcomes = outcomes.where(" OR ".join(checks)).unpivot("rating_id", list(checks), "check_name", "failed")
         failures = store.write("failures", outcomes.where("failed").drop("failed"))
@@ -72,4 +72,4 @@ def _with_first_ids(ratings: DataFrame) -> DataFrame:
 
     rows = lookup(ratings, repeats(ratings, PAIR, "first_of_pair"), PAIR)
     repeated_rows = repeats(rows.where("first_of_pair IS NOT NULL"), RATING_FIELDS, "first_of_row")
-    return lookup(rows, repeated_rows, RATING_FIELDS, null_safe=True, skew_of=ratings)
+    return lookup(rows, repeated_rows, RATING_FIELDS, null_safe=True, origin=ratings)

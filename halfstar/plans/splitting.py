@@ -43,7 +43,7 @@ def holdout_split(
     store.write("quarantine", unusable_ratings(ratings))
     with scratch_scope(spark):
         rated = ratings.where(on_scale())
-        sides = lookup(assign_sides(rated, split), read_catalogue(spark, data_dir), "movie_id", skew_of=rated)
+        sides = lookup(assign_sides(rated, split), read_catalogue(spark, data_dir), "movie_id", origin=rated)
         sides = sides.select(*ratings.columns, "title", "genres", "year", "drawn", "side")
         holdout = store.write("holdout", sides, partition_by="side")
     verify_coverage(holdout, split)

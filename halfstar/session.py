@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A megabyte of Parquet holds over a hundred thousand ratings, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # Lookups need not sort the ratings when every partition of the other side proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative fits come back to the same generated code many times.

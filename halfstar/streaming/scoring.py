@@ -107,7 +107,7 @@ def stream_online_predictions(
         n_before = "(coalesce(n, 0) + n_so_far - 1)"
         user_effect = f"try_divide(coalesce(total, 0) + total_so_far - {model.residual()}, {n_before} + {double(lam)})"
         outcome = named(n_before=n_before, pred=f"{model.prediction()} + coalesce({user_effect}, 0)")
-        informed = lookup(running, before, "user_id", skew_of=events)
+        informed = lookup(running, before, "user_id", origin=events)
         # The predictions go first: a replayed batch must not find its own events in the history.
         store.write("online_predictions", informed.select("event_id", "user_id", "rating", *outcome), number=number)
         after = before.unionByName(per_user(rows)).groupBy("user_id").agg(*named(n="sum(n)", total="sum(total)"))

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, write_data
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "create_session", lambda name: spark)
+    monkeypatch.setattr(cli, "create_session", lambda name, settings: spark)
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins
-from halfstar.operators.joins import fits_broadcast, hot_keys, lookup
+from halfstar.operators.joins import fits_broadcast, gather, hot_keys, lookup
 from tests.support import assert_same_rows, configured, plan_of
 
 
@@ -43,6 +43,23 @@ def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(*skewed(spark), "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_large_table_is_cut_down_to_the_keys_of_a_few_rows(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
+    rows = spark.range(-2, 3).selectExpr("nullif(id, 0) AS key")
+    table = spark.range(5000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1000}):
+        found = lookup(rows, table, "key", how, null_safe=True)
+        assert "LeftSemi, BuildRight" in plan_of(found)
+        assert_same_rows(found, rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key))
+
+
+def test_gathering_splits_only_hot_keys(cramped):
+    rows = cramped.range(1200, numPartitions=12).selectExpr("if(id % 2 = 0, -1, id % 100) AS key")
+    tasks = dict(gather(rows, "key").select("key", F.spark_partition_id()).distinct().groupBy("key").count().collect())
+    assert tasks.pop(-1) > 1 and set(tasks.values()) == {1}
+
+
 def test_size_is_measured_in_bytes_not_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
