@@ -16,6 +16,8 @@ from halfstar.storage import files
 from tests.awkward import awkward_tables
 from tests.support import write_data
 
+pytest_plugins = ["tests.side_by_side"]
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -68,31 +70,44 @@ def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def sessions(spark: SparkSession, cramped: SparkSession) -> dict[str, SparkSession]:
+    """The sessions by name, for parametrised tests."""
+    return {"roomy": spark, "cramped": cramped}
+
+
+@pytest.fixture(scope="session")
+def datasets(small_data: str, medium_data: str, awkward_data: str, empty_data: str) -> dict[str, str]:
+    """The data folders by name, for parametrised tests."""
+    return {"small": small_data, "medium": medium_data, "awkward": awkward_data, "empty": empty_data}
+
+
 class Stopped(Exception):
     """Stands in for the loss of the whole application."""
 
 
-@pytest.fixture
-def despite_stops(monkeypatch: pytest.MonkeyPatch) -> Callable[[Callable[[], DataFrame]], DataFrame]:
-    """Rerun a job until it finishes, while every second write is stopped just before it would count."""
-    write_text, writes = files.write_text, count(1)
+@pytest.fixture(scope="session")
+def despite_stops() -> Iterator[Callable[[Path, Callable[[], DataFrame]], DataFrame]]:
+    """Rerun a job until it finishes, while every second write under a folder is stopped just before it counts."""
+    write_text, writes_under = files.write_text, {}
 
-    def unreliable(*arguments: object) -> None:
-        if next(writes) % 2 == 0:
+    def unreliable(spark: SparkSession, path: str, text: str) -> None:
+        if any(next(writes_under[folder]) % 2 == 0 for folder in Path(path).parents if folder in writes_under):
             raise Stopped
-        write_text(*arguments)
-
-    def run(job: Callable[[], DataFrame]) -> DataFrame:
-        with monkeypatch.context() as patch:
-            patch.setattr(files, "write_text", unreliable)
-            for stops in range(50):
-                try:
-                    result = job()
-                except (Stopped, StreamingQueryException) as problem:
-                    assert Stopped.__name__ in f"{problem!r} {problem}"
-                else:
-                    assert stops > 0
-                    return result
+        write_text(spark, path, text)
+
+    def run(folder: Path, job: Callable[[], DataFrame]) -> DataFrame:
+        writes_under[folder] = count(1)
+        for stops in range(50):
+            try:
+                result = job()
+            except (Stopped, StreamingQueryException) as problem:
+                assert Stopped.__name__ in f"{problem!r} {problem}"
+            else:
+                assert stops > 0
+                return result
         pytest.fail("the job made no progress between stops")
 
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "write_text", unreliable)
+        yield run

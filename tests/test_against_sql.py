@@ -1,23 +1,16 @@
 """Every job with an exact result is compared with its DuckDB statement, and every job must survive empty tables."""
 
-from __future__ import annotations
-
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from halfstar.cli import find_jobs
 from tests.support import assert_same_rows, duck_views
 
+pytestmark = pytest.mark.side_by_side
+
 JOBS = find_jobs()
-# The fixtures that give each scenario its session and its data.
-SCENARIOS = {
-    "small": ("spark", "small_data"),
-    "awkward_and_cramped": ("cramped", "awkward_data"),
-    "empty": ("spark", "empty_data"),
-}
 
 
 def statement_of(name):
@@ -25,30 +18,16 @@ def statement_of(name):
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-CASES = [(scenario, name) for scenario in SCENARIOS for name in JOBS if statement_of(name) or scenario == "empty"]
-
-
-@pytest.fixture(scope="module")
-def results(request):
-    """Run the selected cases a few at a time, since on small data a job mostly waits for Spark to plan."""
-
-    def run(name, session, data_dir):
-        return JOBS[name](session, data_dir).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["scenario"], case["name"]): pool.submit(
-            run, case["name"], *map(request.getfixturevalue, SCENARIOS[case["scenario"]])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
+@pytest.mark.parametrize(("session", "data"), [("roomy", "small"), ("cramped", "awkward"), ("roomy", "empty")])
+def test_a_job_equals_its_statement(sessions, datasets, session, data, name):
+    actual = JOBS[name](sessions[session], datasets[data]).toArrow()
+    expected = duck_views(datasets[data]).sql(statement_of(name)).to_arrow_table()
+    assert actual.schema.types == expected.schema.types
+    assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize(("scenario", "name"), CASES)
-def test_job(request, results, scenario, name):
-    actual = results[scenario, name].result()
-    if statement := statement_of(name):
-        database = duck_views(request.getfixturevalue(SCENARIOS[scenario][1]))
-        assert_same_rows(actual, database.sql(statement).to_arrow_table())
+@pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
+def test_a_job_without_a_statement_survives_empty_tables(spark, empty_data, name):
+    fixed_rows = {"archive_to_model_report": 6, "approx_column_profile": 4, "bootstrap_rmse": 1, "lambda_search": 1}
+    assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)

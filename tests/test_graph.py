@@ -10,6 +10,8 @@ from halfstar.plans.quality import dense_rating_core, rating_graph_components
 from halfstar.storage.store import small_table
 from tests.support import assert_same_rows, rated_frame
 
+pytestmark = pytest.mark.side_by_side
+
 PAIRS = "user_id bigint, movie_id bigint"
 
 
@@ -32,13 +34,13 @@ def islands(pairs):
         yield *node, min(movies), len(members) - len(movies), len(movies)
 
 
-@pytest.mark.parametrize(("session", "data", "least"), [("spark", "small_data", 20), ("cramped", "awkward_data", 5)])
-def test_the_core_equals_plain_peeling(request, session, data, least):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.parametrize(("session", "data", "least"), [("roomy", "small", 20), ("cramped", "awkward", 5)])
+def test_the_core_equals_plain_peeling(sessions, datasets, session, data, least):
+    data_dir = datasets[data]
     pairs = rated_frame(data_dir).groupby(["user_id", "movie_id"]).rating.agg(list).to_dict()
     expected = [(*pair, len(pairs[pair]), sum(pairs[pair]) / len(pairs[pair])) for pair in peeled(set(pairs), least)]
     assert 0 < len(expected) < len(pairs)
-    assert_same_rows(dense_rating_core(request.getfixturevalue(session), data_dir, least, least), expected)
+    assert_same_rows(dense_rating_core(sessions[session], data_dir, least, least), expected)
 
 
 def test_removals_cascade_down_a_chain(spark):

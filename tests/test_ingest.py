@@ -139,4 +139,5 @@ def test_a_growing_folder_of_zip_files_is_loaded_once_despite_stops(spark, tmp_p
             load()
         return load()
 
-    assert_same_rows(despite_stops(add_and_load).groupBy("archive_id").count().drop("archive_id"), [(2,)] * 3)
+    loaded = despite_stops(tmp_path, add_and_load)
+    assert_same_rows(loaded.groupBy("archive_id").count().drop("archive_id"), [(2,)] * 3)

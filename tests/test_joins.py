@@ -20,9 +20,9 @@ def skewed(session):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_lookup_equals_a_plain_join(request, session, null_safe, how):
-    rows, table = skewed(request.getfixturevalue(session))
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_lookup_equals_a_plain_join(sessions, session, null_safe, how):
+    rows, table = skewed(sessions[session])
     equal = rows.key.eqNullSafe(table.key) if null_safe else rows.key == table.key
     assert_same_rows(lookup(rows, table, "key", how, null_safe=null_safe), rows.join(table, equal, how).drop(table.key))
 

@@ -9,6 +9,8 @@ from halfstar.plans.shared_sql import FITTED, TABLES, once, scored
 from halfstar.storage.store import Store, small_table
 from tests.support import duck_views, rated_frame
 
+pytestmark = pytest.mark.side_by_side
+
 
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
@@ -57,9 +59,9 @@ def test_a_neighbour_prediction_names_another_movie_of_the_user_or_is_the_baseli
 
 
 # The liked share of the 700 small probe rows has a standard error of 0.02, hence their wider margin.
-@pytest.mark.parametrize(("data", "ratio", "margin"), [("small_data", 0.96, 0.06), ("medium_data", 0.9, 0.03)])
-def test_liking_beats_the_liked_share_and_is_calibrated(request, spark, tmp_path, data, ratio, margin):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.parametrize(("data", "ratio", "margin"), [("small", 0.96, 0.06), ("medium", 0.9, 0.03)])
+def test_liking_beats_the_liked_share_and_is_calibrated(datasets, spark, tmp_path, data, ratio, margin):
+    data_dir = datasets[data]
     rows = beside_probes(data_dir, learning.liked_probability(spark, data_dir, str(tmp_path)))
     assert rows.p_liked.between(0, 1, inclusive="neither").all()
     rows, share = rows[rows.rating.between(0.5, 5)], (rated_frame(data_dir).rating >= 4).mean()
@@ -68,9 +70,9 @@ def test_liking_beats_the_liked_share_and_is_calibrated(request, spark, tmp_path
     assert tuple(report_of(spark, tmp_path)[0]) == pytest.approx((len(rows), own, baseline))
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_genres_and_year_beat_any_constant(request, spark, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_genres_and_year_beat_any_constant(datasets, spark, data):
+    data_dir = datasets[data]
     query = f"""WITH {TABLES}
         SELECT *, (SELECT avg(rating) FROM rated WHERE rated.movie_id = catalogue.movie_id) AS actual FROM catalogue"""
     listed = duck_views(data_dir).sql(query).df()
@@ -101,9 +103,9 @@ def test_personal_lists_are_unrated_ordered_and_beat_the_most_rated_movies(spark
     assert own[0] > baseline[0] and own[1] > baseline[1]
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_segments_are_tight_and_users_sit_in_the_nearest(request, spark, tmp_path, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_segments_are_tight_and_users_sit_in_the_nearest(datasets, spark, tmp_path, data):
+    data_dir = datasets[data]
     rows = rated_frame(data_dir, "rated JOIN labels USING (movie_id)")
     mixes = rows.groupby("user_id").genre.value_counts(normalize=True).unstack(fill_value=0)
     members = learning.user_taste_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("user_id").sort_index()

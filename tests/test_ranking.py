@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from halfstar.operators.ranking import best_first, first_unseen, running_totals, top_k
 from tests.support import assert_same_rows, plan_of
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_top_k_ignores_rounding_noise_and_breaks_ties_by_id(spark):
     rows = spark.createDataFrame([("g", 2, 0.1 + 0.2), ("g", 1, 0.3), ("g", 3, 0.2)], "g string, id int, score double")
@@ -21,11 +23,11 @@ def test_top_k_cuts_groups_down_before_the_shuffle(spark):
     assert "TakeOrderedAndProject" in plan_of(top_k(rows, [], ["g", "id"], 10))
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_running_totals_carry_across_ranges(request, session):
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_running_totals_carry_across_ranges(sessions, session):
     groups = {1: [3], 2: list(range(-20, 180)), 3: [1, 1, 1]}
     rows = [(group, place, value) for group, values in groups.items() for place, value in enumerate(values)]
-    frame = request.getfixturevalue(session).createDataFrame(rows[::-1], "g int, place int, value long")
+    frame = sessions[session].createDataFrame(rows[::-1], "g int, place int, value long")
     expected = [
         (group, place, values[place], place + 1, total)
         for group, values in groups.items()
@@ -34,9 +36,9 @@ def test_running_totals_carry_across_ranges(request, session):
     assert_same_rows(running_totals(frame, ["place"], ["g"], rank="1", total="value"), expected)
 
 
-@pytest.mark.parametrize(("session", "k"), [("spark", 10), ("cramped", 70)])
-def test_first_unseen_finds_the_first_free_places(request, session, k):
-    session, chance, movies = request.getfixturevalue(session), random.Random(1), list(range(900))
+@pytest.mark.parametrize(("session", "k"), [("roomy", 10), ("cramped", 70)])
+def test_first_unseen_finds_the_first_free_places(sessions, session, k):
+    session, chance, movies = sessions[session], random.Random(1), list(range(900))
     seen = {
         1: [],
         2: movies,

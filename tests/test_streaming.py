@@ -13,6 +13,8 @@ from halfstar.streaming import activity, activity_sql, scoring, scoring_sql
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, duck_views, write_data
 
+pytestmark = pytest.mark.side_by_side
+
 # Each stream, the statement of its final table, and whether it needs events to be delivered in order.
 STREAMS = {
     "ingest": (activity.stream_ingest_ratings, activity_sql.STREAM_INGEST_RATINGS, False),
@@ -49,7 +51,7 @@ def test_batches_redeliveries_and_stops_change_nothing(spark, tmp_path, despite_
         random.Random(1).shuffle(events)
     data_dir = write_data(tmp_path / "data", **(tables | {"rating_feed": events[:150]}))
     deliver(data_dir, events[150:330] + events[:40], events[330:] + events[100:200])
-    result = despite_stops(lambda: job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1))
+    result = despite_stops(tmp_path, lambda: job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1))
     assert_same_rows(result, duck_views(data_dir).sql(statement).to_arrow_table())
 
 

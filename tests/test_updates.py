@@ -1,5 +1,7 @@
 """Merging batches of events into stored tables."""
 
+import pytest
+
 from halfstar.models.effects import MOVIE_AND_USER, fit_effects
 from halfstar.plans.updates import CurrentRatings, FoldedUserEffects, current_ratings_upsert, fold_in_user_effects
 from halfstar.plans.updates_sql import CURRENT_RATINGS_UPSERT, FOLD_IN_USER_EFFECTS
@@ -8,6 +10,8 @@ from halfstar.storage.store import Store, small_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, duck_views, write_data
 
+pytestmark = pytest.mark.side_by_side
+
 EVENTS = "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
 
 
@@ -23,7 +27,7 @@ def test_an_older_event_never_revives_a_withdrawn_rating_and_a_replay_writes_not
 
 
 def test_current_ratings_survive_stops(spark, awkward_data, tmp_path, despite_stops):
-    result = despite_stops(lambda: current_ratings_upsert(spark, awkward_data, str(tmp_path), batches=1))
+    result = despite_stops(tmp_path, lambda: current_ratings_upsert(spark, awkward_data, str(tmp_path), batches=1))
     assert_same_rows(result, duck_views(awkward_data).sql(CURRENT_RATINGS_UPSERT).to_arrow_table())
 
 
@@ -38,5 +42,5 @@ def test_folding_in_needs_no_ratings_and_survives_stops(spark, awkward_data, tmp
     tables, output = awkward_tables(), str(tmp_path / "out")
     fold_in_user_effects(spark, write_data(tmp_path / "before", ratings=tables["ratings"]), output)
     feed_only = write_data(tmp_path / "after", rating_feed=tables["rating_feed"])
-    result = despite_stops(lambda: fold_in_user_effects(spark, feed_only, output))
+    result = despite_stops(tmp_path, lambda: fold_in_user_effects(spark, feed_only, output))
     assert_same_rows(result, duck_views(awkward_data).sql(FOLD_IN_USER_EFFECTS).to_arrow_table())
