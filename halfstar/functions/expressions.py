@@ -6,11 +6,14 @@ instead of one call per operator.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A vector shorter than this is rounding noise around zero and has no direction.
+ZERO_LENGTH = 1e-12
+
 
 def double(value: float | None) -> str:
     """Spell a finite number, or ``None``, as a SQL double. A bare ``0.25`` would be a decimal."""
@@ -33,6 +36,11 @@ def finite(column: str) -> str:
     return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"
 
 
+def dot(left: Sequence[str], right: Sequence[str]) -> str:
+    """SQL for the dot product of two vectors that have a column per dimension."""
+    return f"({' + '.join(f'{a} * {b}' for a, b in zip(left, right, strict=True))})"
+
+
 def root_mean_square(error: str) -> str:
     """SQL that aggregates an error to its root mean square, skipping nulls."""
     return f"sqrt(avg(pow({error}, 2)))"

@@ -92,13 +92,13 @@ class EffectsModel:
         :param catalogue: where to find ``genres`` and ``year``, if the rows do not carry them.
         :param known_only: drop the rows whose user or movie the fit never saw.
         """
-        how = "inner" if known_only else "left"
-        # Two totals stand in for the movie effects of all variants until the shuffles are over.
-        result = lookup(rows, self.tables[MOVIE.name].select(MOVIE.key, MOVIE.count, "sum_m"), MOVIE.key, how)
-        if catalogue is not None:
-            result = lookup(result, catalogue.select(MOVIE.key, GENRES.key, YEAR.key), MOVIE.key, origin=rows)
+        result = rows
+        for table in self._movie_tables(catalogue):
+            result = lookup(result, table, MOVIE.key, origin=rows)
+        if known_only:
+            result = result.where(f"{MOVIE.count} IS NOT NULL")
         if USER.name in self.tables:
-            result = lookup(result, self.tables[USER.name], USER.key, how, origin=rows)
+            result = lookup(result, self.tables[USER.name], USER.key, "inner" if known_only else "left", origin=rows)
         for effect in GENRES_AND_YEAR:
             if effect.name in self.tables:
                 result = lookup(result, self.tables[effect.name], effect.key, null_safe=True)
@@ -107,7 +107,9 @@ class EffectsModel:
     def prediction(self, index: int = 0, effects: Sequence[Effect] | None = None, *, strict: bool = False) -> str:
         """SQL for the unclipped prediction on attached rows. An unseen key adds 0, or null if ``strict``."""
         terms = [self.column(effect, index) for effect in (self.effects if effects is None else effects)]
-        return f"({' + '.join([double(self.mu), *(term if strict else f'coalesce({term}, 0D)' for term in terms)])})"
+        if not strict:
+            terms = [f"coalesce({term}, 0D)" for term in terms]
+        return f"({' + '.join([double(self.mu), *terms])})"
 
     def residual(self, index: int = 0, effects: Sequence[Effect] | None = None, *, strict: bool = False) -> str:
         """SQL for the rating minus :meth:`prediction`."""
@@ -142,6 +144,17 @@ class EffectsModel:
                 fit().save(store, name)
         return cls.load(store.latest(name))
 
+    def _movie_tables(self, catalogue: DataFrame | None) -> list[DataFrame]:
+        """What rows look up by movie. Two tables that would each shuffle the rows are merged first."""
+        # Two totals stand in for the movie effects of all variants until the shuffles are over.
+        totals = self.tables[MOVIE.name].select(MOVIE.key, MOVIE.count, "sum_m")
+        if catalogue is None:
+            return [totals]
+        traits = catalogue.select(MOVIE.key, GENRES.key, YEAR.key)
+        if fits_broadcast(totals):
+            return [totals, traits]
+        return [materialize(totals.join(traits, MOVIE.key, "full"))]
+
 
 def fit_effects(
     ratings: DataFrame,

@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.halfstar.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 250_000
+DEFAULT_ROWS_PER_TASK = 100_000
 CONCURRENT_ACTIONS = 6
 
 RECOMMENDED_SETTINGS = {

@@ -50,13 +50,24 @@ def test_factors_are_the_same_with_and_without_salting(spark, cramped, awkward_d
     assert dict(zip(salted.probe_id, salted.pred)) == pytest.approx(dict(zip(plain.probe_id, plain.pred)))
 
 
-def test_a_neighbour_prediction_names_another_movie_of_the_user_or_is_the_baseline(cramped, awkward_data):
-    rows = beside_probes(awkward_data, learning.neighbour_predictions(cramped, awkward_data))
+def test_a_neighbour_prediction_names_another_movie_of_the_user_or_is_the_baseline(cramped, awkward_data, tmp_path):
+    rows = beside_probes(awkward_data, learning.neighbour_predictions(cramped, awkward_data, str(tmp_path)))
     explained, plain, train = rows[rows.because_of.notna()], rows[rows.because_of.isna()], rated_frame(awkward_data)
     assert len(explained) and (explained.because_of != explained.movie_id).all()
     assert set(zip(explained.user_id, explained.because_of)) <= set(zip(train.user_id, train.movie_id))
     assert len(plain) and plain.pred.to_numpy() == pytest.approx(plain.baseline.clip(0.5, 5).to_numpy())
 
+    model = Store(cramped, str(tmp_path)).latest("model")
+    factors = model.table("factors").toPandas().set_index("movie_id")
+    residuals = model.table("residuals").toPandas().set_index(["user_id", "movie_id"]).value
+    for row in explained.itertuples():
+        others = residuals[row.user_id].drop(row.movie_id, errors="ignore")
+        similarity = factors @ factors.loc[row.movie_id]
+        influences = similarity[others.index] * others
+        evidence = np.square(similarity[others.index]).sum() / similarity[row.movie_id]
+        assert row.because_of == influences.abs().idxmax()
+        assert row.pred == pytest.approx(np.clip(row.baseline + influences.sum() / (evidence + 8), 0.5, 5))
+
 
 # The liked share of the 700 small probe rows has a standard error of 0.02, hence their wider margin.
 @pytest.mark.parametrize(("data", "ratio", "margin"), [("small", 0.96, 0.06), ("medium", 0.9, 0.03)])
