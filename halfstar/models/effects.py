@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
 from halfstar.storage.store import Store, Version
 

@@ -77,26 +77,31 @@ def first_unseen(
     places = materialize(places.where(F.col("_place") < reach))
     readers = lookup(seen, users.select("user_id", *by), "user_id", "inner") if by else seen
     taken = lookup(readers, places.select(*by, "movie_id", "_place"), [*by, "movie_id"], "inner")
+    free = _first_free_places(_block_masks(users, taken, k), k)
+    return lookup(free.join(users, "user_id"), places, [*by, "_place"], "inner").drop("_place")
+
 
-    size, ahead = PLACES_PER_BLOCK, math.ceil(k / PLACES_PER_BLOCK)
-    around = [f"_place div {size}, shiftleft(1L, int(_place % {size}))"]
-    around += [f"_place div {size} + {step + 1}, 0L" for step in range(ahead)]
-    marks = taken.selectExpr("user_id", stack("block, mask", around))
+def _block_masks(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """Each user's blocks that can hold one of their first ``k`` free places, with the taken places as ``mask``."""
+    block, bit = f"_place div {PLACES_PER_BLOCK}", f"int(_place % {PLACES_PER_BLOCK})"
+    ahead = math.ceil(k / PLACES_PER_BLOCK)
+    own_and_next = [f"{block}, shiftleft(1L, {bit})", *(f"{block} + {step + 1}, 0L" for step in range(ahead))]
+    marks = taken.selectExpr("user_id", stack("block, mask", own_and_next))
     head = users.selectExpr("user_id", f"explode(sequence(0L, {ahead - 1}L)) AS block", "0L AS mask")
-    blocks = marks.unionByName(head).groupBy("user_id", "block").agg(*named(mask="bit_or(mask)"))
+    return marks.unionByName(head).groupBy("user_id", "block").agg(*named(mask="bit_or(mask)"))
 
-    free_before = "sum(bit_count(~mask)) OVER (PARTITION BY user_id ORDER BY block) - bit_count(~mask)"
-    free = (
-        top_k(blocks.where("mask != -1"), ["user_id"], ["block"], k)
-        .selectExpr("user_id", "block", "mask", f"{free_before} AS free_before")
+
+def _first_free_places(blocks: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k`` places whose bit is clear. A place's ``rank`` counts the clear bits up to it."""
+    last_bit = PLACES_PER_BLOCK - 1
+    open_blocks = blocks.withColumn("free", F.expr("bit_count(~mask)")).where("free > 0")
+    return (
+        top_k(open_blocks, ["user_id"], ["block"], k)
+        .withColumn("free_before", F.expr("sum(free) OVER (PARTITION BY user_id ORDER BY block) - free"))
         .where(f"free_before < {k}")
-        .withColumn("bit", F.expr(f"explode(sequence(0, {size - 1}))"))
+        .withColumn("bit", F.expr(f"explode(sequence(0, {last_bit}))"))
         .where("getbit(mask, bit) = 0")
-        .selectExpr(
-            "user_id",
-            f"block * {size} + bit AS _place",
-            f"int(free_before + bit_count(shiftleft(~mask, {size - 1} - bit))) AS rank",
-        )
+        .withColumn("rank", F.expr(f"int(free_before + bit_count(shiftleft(~mask, {last_bit} - bit)))"))
         .where(f"rank <= {k}")
+        .selectExpr("user_id", f"block * {PLACES_PER_BLOCK} + bit AS _place", "rank")
     )
-    return lookup(free.join(users, "user_id"), places, [*by, "_place"], "inner").drop("_place")

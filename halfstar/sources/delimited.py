@@ -52,18 +52,14 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     A field that cannot be read is null. ``status`` is the first problem found, or ``ok``:
     ``bad_shape`` (not four fields), ``bad_id``, ``bad_rating`` (unreadable or off the scale), ``bad_ts``.
     """
-    pieces = F.split("line", DELIMITER, 5)
+    readers = {"user_id": whole_number, "movie_id": whole_number, "rating": decimal_number, "ts": whole_number}
     fields = F.col("_fields")
-    typed = lines.withColumn("_fields", F.when(F.size(pieces) == 4, pieces)).withColumns(
-        {
-            "user_id": whole_number(fields[0]),
-            "movie_id": whole_number(fields[1]),
-            "rating": decimal_number(fields[2]),
-            "ts": whole_number(fields[3]),
-        }
+    well_shaped = F.size(fields).eqNullSafe(len(readers))
+    typed = lines.withColumn("_fields", F.split("line", DELIMITER, len(readers) + 1)).withColumns(
+        {name: read(F.when(well_shaped, fields[place])) for place, (name, read) in enumerate(readers.items())}
     )
     status = (
-        F.when(fields.isNull(), "bad_shape")
+        F.when(~well_shaped, "bad_shape")
         .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
         .when(~on_scale(), "bad_rating")
         .when(F.isnull("ts"), "bad_ts")
