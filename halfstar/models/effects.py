@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
-from halfstar.operators.joins import fits_broadcast, lookup
+from halfstar.operators.joins import fits_broadcast, gather, lookup
 from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
 from halfstar.storage.store import Store, Version
 
@@ -186,7 +186,11 @@ def fit_variants(
     model = EffectsModel(overall["mean"] if mu is None else mu, overall["n"], variants, {})
     model = replace(model, tables={MOVIE.name: _with_movie_effects(totals, model)})
     if USER.name in wanted:
-        model = _with_effect(model, USER, _leftovers(model, model.attach(ratings), [USER]))
+        rows = lookup(ratings, totals, MOVIE.key)
+        if len(variants) > 1 and not fits_broadcast(totals):
+            # The lookup has scattered each user's rows, and a partial sum per variant would outweigh them.
+            rows = gather(rows, USER.key, origin=ratings)
+        model = _with_effect(model, USER, _leftovers(model, _with_movie_effects(rows, model), [USER]))
     if last_effects := [effect for effect in GENRES_AND_YEAR if effect.name in wanted]:
         cells = materialize(_leftovers(model, model.attach(ratings, catalogue), last_effects))
         for effect in last_effects:

@@ -63,13 +63,13 @@ def lookup(
     return _join(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def gather(rows: DataFrame, key: str) -> DataFrame:
+def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together, those of a hot key in several pieces.
 
     This pays ahead of an aggregation whose state is far wider than its input: narrow rows cross
-    the network instead of one wide partial result per key and partition.
+    the network instead of one wide partial result per key and partition. ``origin`` is as in :func:`lookup`.
     """
-    hot = hot_keys(rows, [key])
+    hot = hot_keys(rows if origin is None else origin, [key])
     if hot is None:
         return rows.repartition(key)
     return _salted(rows, hot, [key], _ONE_SALT).repartition(key, "_salt").drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import named, stack
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.storage.scratch import materialize, materialize_with
 
 # Scores are compared at this many decimals, so that the order of summation cannot decide a tie.
@@ -77,8 +77,11 @@ def first_unseen(
     places = materialize(places.where(F.col("_place") < reach))
     readers = lookup(seen, users.select("user_id", *by), "user_id", "inner") if by else seen
     taken = lookup(readers, places.select(*by, "movie_id", "_place"), [*by, "movie_id"], "inner")
-    free = _first_free_places(_block_masks(users, taken, k), k)
-    return lookup(free.join(users, "user_id"), places, [*by, "_place"], "inner").drop("_place")
+    picks = _first_free_places(_block_masks(users, taken, k), k).join(users, "user_id")
+    if not fits_broadcast(places):
+        # The search for hot places would otherwise compute the picks a second time.
+        picks = materialize(picks)
+    return lookup(picks, places, [*by, "_place"], "inner").drop("_place")
 
 
 def _block_masks(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:

@@ -21,18 +21,17 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output: str | None
 
     Stores ``failures``, with a row for every ``rating_id`` and check that it fails.
     """
-    store, checks = Store(spark, output), _checks()
-    ratings = read_table(spark, data_dir, "ratings")
+    store, ratings = Store(spark, output), read_table(spark, data_dir, "ratings")
     no_genres = F.coalesce(F.col("genres").isin("", NO_GENRES), F.lit(True))
     movies = read_catalogue(spark, data_dir).select("movie_id", "year", no_genres.alias("no_genres"))
     with scratch_scope(spark):
-        rows = lookup(_with_first_ids(ratings), movies, "movie_id", origin=ratings)
-        outcomes = rows.select("rating_id", *(failed.alias(name) for name, failed in checks.items()))
-        outcomes = outcomes.where(" OR ".join(checks)).unpivot("rating_id", list(checks), "check_name", "failed")
-        failures = store.write("failures", outcomes.where("failed").drop("failed"))
+        odd_values = _failures(lookup(ratings, movies, "movie_id"), _value_checks())
+        repeats = _failures(_rows_of_repeated_pairs(ratings), _repeat_checks())
+        failures = store.write("failures", odd_values.unionByName(repeats))
+    checks = [*_value_checks(), *_repeat_checks()]
     counts = failures.agg(*named(**{name: f"count_if(check_name = '{name}')" for name in checks}))
     share = F.expr(f"try_divide(n, {double(ratings.count())})")
-    return counts.unpivot([], list(checks), "check_name", "n").withColumn("share", share)
+    return counts.unpivot([], checks, "check_name", "n").withColumn("share", share)
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_movies: int = 20, min_users: int = 20) -> DataFrame:
@@ -46,7 +45,7 @@ def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_components(read_rated(spark, data_dir))
 
 
-def _checks() -> dict[str, Column]:
+def _value_checks() -> dict[str, Column]:
     """The conditions under which a row fails. ``no_genres`` is null exactly for an unlisted movie."""
     missing_rating = F.expr("rating IS NULL OR isnan(rating)")
     return {
@@ -58,18 +57,25 @@ def _checks() -> dict[str, Column]:
         "no_year": F.expr("no_genres IS NOT NULL AND year IS NULL"),
         "no_genres": F.col("no_genres"),
         "before_release": utc_year() < F.col("year"),
-        "repeated_pair": F.expr("rating_id > first_of_pair"),
-        "repeated_row": F.expr("rating_id > first_of_row"),
     }
 
 
-def _with_first_ids(ratings: DataFrame) -> DataFrame:
-    """Add the smallest ``rating_id`` of each repeated pair, and of each repeated row; null for the others."""
+def _repeat_checks() -> dict[str, Column]:
+    return {"repeated_pair": F.expr("rating_id > first_of_pair"), "repeated_row": F.expr("rating_id > first_of_row")}
+
+
+def _failures(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    outcomes = rows.select("rating_id", *(failed.alias(name) for name, failed in checks.items()))
+    failing = outcomes.where(" OR ".join(checks))
+    return failing.unpivot("rating_id", list(checks), "check_name", "failed").where("failed").drop("failed")
+
+
+def _rows_of_repeated_pairs(ratings: DataFrame) -> DataFrame:
+    """The rows whose user rated the movie more than once, with the first id of the pair and of any copies."""
 
     def repeats(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         groups = rows.groupBy(keys).agg(F.min("rating_id").alias(name), F.count("*").alias("copies"))
         return materialize(groups.where("copies > 1").drop("copies"))
 
-    rows = lookup(ratings, repeats(ratings, PAIR, "first_of_pair"), PAIR)
-    repeated_rows = repeats(rows.where("first_of_pair IS NOT NULL"), RATING_FIELDS, "first_of_row")
-    return lookup(rows, repeated_rows, RATING_FIELDS, null_safe=True, origin=ratings)
+    rows = materialize(lookup(ratings, repeats(ratings, PAIR, "first_of_pair"), PAIR, "inner"))
+    return lookup(rows, repeats(rows, RATING_FIELDS, "first_of_row"), RATING_FIELDS, null_safe=True)
