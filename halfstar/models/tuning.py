@@ -115,6 +115,7 @@ def two_way_grid(train: DataFrame, test: DataFrame, grid: Sequence[float] = LAMB
     those few sums rather than to the rows.
     """
     fit = fit_variants(train, [{**variant(lam, [MOVIE]), **variant(0, [USER])} for lam in grid])
+    # With the error e before the user effect b and the scale s, (e - s * b) ** 2 needs the sums of ee, eb and bb.
     sums, cells = {}, []
     for index, lam in enumerate(grid):
         error, effect = fit.residual(index, [MOVIE]), fit.column(USER, index)

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 
 from halfstar.functions.expressions import double
 from halfstar.session import rows_per_task, shuffle_partitions
+from halfstar.storage.files import stored_bytes
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 16
@@ -106,8 +107,8 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 
 
 def _stored_small(table: DataFrame) -> bool:
-    """Tell, from the sizes of its files and without running a job, whether Spark itself would broadcast a table."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(table.sparkSession)
+    """Tell whether Spark itself would broadcast a table."""
+    return stored_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
 def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

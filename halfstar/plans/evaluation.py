@@ -13,6 +13,7 @@ from halfstar.functions.expressions import double, named, root_mean_square, stac
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.effects import DEFAULT_LAMBDA, KNOWN, MOVIE, MOVIE_AND_USER, fit_effects, with_target_met
 from halfstar.models.evaluation import ablate, bootstrap_by_user, discounted_gain, paired_gains
+from halfstar.models.tuning import ERROR_DECIMALS
 from halfstar.operators.ranking import best_first, top_k
 from halfstar.operators.splits import flag_known
 from halfstar.sources.tables import read_catalogue, read_rated, read_table, read_train_and_test
@@ -56,7 +57,7 @@ def effect_significance(spark: SparkSession, data_dir: str, lam: float = DEFAULT
     ``significant`` means that the gain is more than two standard errors above zero.
     """
     gains = paired_gains(*read_train_and_test(spark, data_dir), read_catalogue(spark, data_dir), lam)
-    return gains.withColumn("significant", F.expr("gain > 2 * se"))
+    return gains.withColumn("significant", F.expr(f"round(gain - 2 * se, {ERROR_DECIMALS}) > 0"))
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA) -> DataFrame:

@@ -41,7 +41,7 @@ WITH {FITTED},
         FROM steps LEFT JOIN nested ON true),
     means AS (SELECT effect, count(saved) AS n, avg(saved) AS gain FROM gains GROUP BY effect),
     users AS (SELECT effect, sum(saved - gain) AS excess FROM gains JOIN means USING (effect) GROUP BY effect, user_id)
-SELECT effect, n, gain, sqrt(sum(excess * excess)) / n AS se, gain > 2 * se AS significant
+SELECT effect, n, gain, sqrt(sum(excess * excess)) / n AS se, round(gain - 2 * se, 12) > 0 AS significant
 FROM means JOIN users USING (effect) GROUP BY effect, n, gain"""
 
 YEARLY_BACKTEST = f"""

@@ -37,7 +37,7 @@ SIMILAR_MOVIES = f"""
 WITH {FITTED},
     cells AS (
         SELECT user_id, movie_id, avg(rating - pred) AS x FROM {scored("fit", once("rated"), "mu")} GROUP BY 1, 2),
-    norms AS (SELECT movie_id, sqrt(sum(x * x)) AS norm FROM cells GROUP BY movie_id HAVING norm > 0),
+    norms AS (SELECT movie_id, sqrt(sum(x * x)) AS norm FROM cells GROUP BY movie_id HAVING norm > 1e-12),
     units AS (SELECT user_id, movie_id, x / norm AS x FROM cells JOIN norms USING (movie_id)),
     pairs AS (
         SELECT a.movie_id, b.movie_id AS other_id, count(*) AS common, sum(a.x * b.x) AS similarity

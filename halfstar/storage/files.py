@@ -8,7 +8,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,10 +23,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """Name the folders directly under ``parent`` that hold a file called ``file_name``."""
-    system, pattern = locate(spark, f"{parent}/*/{file_name}")
-    return [match.getPath().getParent().getName() for match in system.globStatus(pattern) or ()]
+def stored_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a frame's size, which it derives from the sizes of its files without running a job."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Name what lies directly in a folder, which need not exist."""
+    system, location = locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -50,7 +50,7 @@ class KeyedTable:
 
     def _live_versions(self) -> list[Version]:
         live: list[Version] = []
-        for version in reversed(self.store.versions(self.name)):
+        for version in self.store.newest_first(self.name):
             live.insert(0, version)
             if version.info["snapshot"]:
                 break

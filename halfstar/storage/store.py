@@ -8,7 +8,8 @@ in one step, a stop leaves the earlier result usable, and nothing is ever overwr
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -23,6 +24,7 @@ from halfstar.session import concurrently
 from halfstar.storage import files
 from halfstar.storage.scratch import scratch_path, scratch_scope
 
+VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]+")
 MANIFEST = "_manifest.json"
 SETTINGS = "_settings.json"
 ROWS = "rows"
@@ -62,27 +64,30 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_path(spark, "output")
+        self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
 
-    def versions(self, name: str) -> list[Version]:
-        """The complete versions of a result, oldest first."""
+    def newest_first(self, name: str) -> Iterator[Version]:
+        """The complete versions of a result. Manifests are looked for only as far back as the caller reads."""
         parent = f"{self.root}/{name}"
-        found = [
-            Version(self.spark, int(folder[1:].partition("-")[0]), f"{parent}/{folder}")
-            for folder in files.folders_holding(self.spark, parent, MANIFEST)
-        ]
-        return sorted(found, key=lambda version: version.number)
+        folders = filter(None, map(VERSION_FOLDER.fullmatch, files.names_in(self.spark, parent)))
+        attempts = [Version(self.spark, int(folder["number"]), f"{parent}/{folder.string}") for folder in folders]
+        attempts.sort(key=lambda attempt: attempt.number, reverse=True)
+        return (attempt for attempt in attempts if files.exists(self.spark, f"{attempt.path}/{MANIFEST}"))
+
+    def versions(self, name: str) -> list[Version]:
+        """All complete versions of a result, oldest first."""
+        return list(self.newest_first(name))[::-1]
 
     def has(self, name: str) -> bool:
         """Tell whether a result has a complete version."""
-        return bool(self.versions(name))
+        return any(self.newest_first(name))
 
     def latest(self, name: str) -> Version:
         """The newest complete version of a result."""
-        versions = self.versions(name)
-        if not versions:
+        version = next(self.newest_first(name), None)
+        if version is None:
             raise FileNotFoundError(f"{self.root} holds no complete version of {name}")
-        return versions[-1]
+        return version
 
     def publish(
         self,
@@ -98,11 +103,12 @@ class Store:
         If ``number`` is given and that version exists, nothing is written. Numbering versions by
         micro-batch therefore makes the replay of a batch harmless.
         """
-        existing = {version.number: version for version in self.versions(name)}
+        not_later = (version for version in self.newest_first(name) if number is None or version.number <= number)
+        nearest = next(not_later, None)
         if number is None:
-            number = max(existing, default=-1) + 1
-        if number in existing:
-            return existing[number]
+            number = nearest.number + 1 if nearest else 0
+        elif nearest and nearest.number == number:
+            return nearest
 
         path = f"{self.root}/{name}/v{number:06d}-{uuid4().hex[:8]}"
         concurrently(
@@ -136,7 +142,7 @@ class Store:
 
     def resume(self, **settings: Any) -> Store:
         """Tie the folder to ``settings``, so that finished stages are never reused for another run."""
-        path, wanted = f"{self.root}/{SETTINGS}", json.dumps(settings, sort_keys=True)
+        path, wanted = f"{self.root}/{SETTINGS}", json.dumps(settings, sort_keys=True, default=str)
         if not files.exists(self.spark, path):
             files.write_text(self.spark, path, wanted)
         elif (found := files.read_text(self.spark, path)) != wanted:
