@@ -72,7 +72,8 @@ def _mixes(counts: DataFrame, genres: list[str]) -> DataFrame:
         .groupBy("user_id")
         .agg(*named(counts="map_from_entries(collect_list(struct(place, n)))", total="sum(n)"))
     )
-    mix = f"transform(sequence(0, {len(genres) - 1}), place -> coalesce(counts[place], 0) / total)"
+    # The map is handed to the lambda; named inside it, it would be rebuilt for every genre.
+    mix = f"transform(array_repeat(counts, {len(genres)}), (own, place) -> coalesce(own[place], 0) / total)"
     return per_user.selectExpr("user_id", f"{mix} AS mix")
 
 

@@ -5,6 +5,7 @@ A job fits its starting ``model`` on the ratings once, on its first run, and kee
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -25,6 +26,8 @@ from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
 from halfstar.streaming.feed import Feed, Sink
 
+log = logging.getLogger(__name__)
+
 EFFECTS_SCHEMA = "movie_id bigint, n bigint, n_new bigint, b_m double"
 DAILY_ERROR_SCHEMA = "day date, n bigint, n_scored bigint, squares double, rmse double, meets_target boolean"
 HISTORY_SCHEMA = "user_id bigint, n bigint, total double"
@@ -101,6 +104,7 @@ def stream_online_predictions(
         return rows.groupBy("user_id").agg(*named(n="count(*)", total=f"sum({model.residual()})"))
 
     def predict_and_learn(events: DataFrame, number: int) -> None:
+        _check_order(store, events, "event_id", number)
         before = materialize(history.read(matching=events.select("user_id")))
         rows = model.attach(events).select("event_id", "user_id", "rating", "b_m")
         running = running_totals(rows, ["event_id"], ["user_id"], n_so_far="1", total_so_far=model.residual())
@@ -141,7 +145,9 @@ def stream_weekly_refit(
             outcome = named(n_train=f"{model.n_train}L", pred=model.prediction())
             return rows.select("event_id", "rating", "model_week", *outcome)
 
+        _check_order(store, events, "unix_date(model_week)", number)
         store.write("arrived", events, number=number)
+        # This collects one date per calendar week that the batch touches.
         if mondays := [row.model_week for row in events.select("model_week").distinct().collect()]:
             predictions = reduce(DataFrame.unionByName, concurrently(spark, score_week, mondays))
             store.write("weekly_predictions", predictions, number=number)
@@ -149,3 +155,15 @@ def stream_weekly_refit(
     events = feed.events(on_scale()).withColumn("model_week", utc_week("received_at"))
     feed.run(store, Sink("weekly_predictions", events, score))
     return store.read_all("weekly_predictions", WEEKLY_SCHEMA)
+
+
+def _check_order(store: Store, events: DataFrame, position: str, number: int) -> None:
+    """Record in ``progress`` how far the feed has come, and warn if a batch reaches back behind that."""
+    first, last = events.selectExpr(f"min({position})", f"max({position})").first()
+    if first is None:
+        return
+    earlier = (version.info["reached"] for version in store.newest_first("progress") if version.number < number)
+    reached = next(earlier, first)
+    if first < reached:
+        log.warning("batch %d came out of order: earlier predictions were made without some of its events", number)
+    store.publish("progress", {}, {"reached": max(reached, last), "in_order": first >= reached}, number=number)

@@ -80,3 +80,14 @@ def test_unusable_events_are_set_aside_and_forgotten_ids_still_count_once(spark,
     assert_same_rows(ratings.select("event_id"), [(1,), (4,), (5,)])
     set_aside = Store(spark, output).read_all("ingested", "event_id bigint, reason string", "set_aside")
     assert_same_rows(set_aside, [(2, "withdrawal"), (3, "off_scale")])
+
+
+@pytest.mark.parametrize("job", [scoring.stream_online_predictions, scoring.stream_weekly_refit])
+def test_a_batch_out_of_order_is_still_scored_and_is_put_on_record(spark, tmp_path, job):
+    first, second, third = (event(week, 5, received=NOW + week * 604_800) for week in (1, 2, 3))
+    data_dir = write_data(tmp_path / "data", ratings=[(1, 1, 1, 3.0, 5)], rating_feed=[first])
+    deliver(data_dir, [third], [second])
+    predictions = job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
+    assert predictions.where("pred IS NOT NULL").count() == 3
+    progress = Store(spark, str(tmp_path / "out")).versions("progress")
+    assert [version.info["in_order"] for version in progress] == [True, True, False]
