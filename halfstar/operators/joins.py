@@ -55,13 +55,16 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     origin = rows if origin is None else origin
+    only_looks_small = _stored_small(table)
     if _stored_small(wanted := origin.select(keys)):
         table = _join(table, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe)
-    hot = hot_keys(origin, keys)
-    if hot is None:
-        return _join(rows, table, keys, how, null_safe)
-    dealt, copied = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
-    return _join(dealt, copied, [*keys, "_salt"], how, null_safe).drop("_salt")
+    if (hot := hot_keys(origin, keys)) is not None:
+        rows, table = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
+        keys = [*keys, "_salt"]
+    if only_looks_small:
+        # Left to itself, Spark would broadcast the table on the strength of its compressed size.
+        table = table.hint("merge")
+    return _join(rows, table, keys, how, null_safe).drop("_salt")
 
 
 def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
@@ -79,12 +82,13 @@ def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFr
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether ``table`` is small enough to copy to every executor.
 
-    It is if its stored size is within ``spark.sql.autoBroadcastJoinThreshold``, or else if its
-    rows, measured uncompressed, take at most 64 MiB. A negative threshold turns broadcasts off.
+    It is if its rows, measured uncompressed, take at most 64 MiB. The measuring is skipped only for
+    plain numbers stored within ``spark.sql.autoBroadcastJoinThreshold``; text and arrays can unpack
+    to any size. A negative threshold turns broadcasts off.
     """
     if _broadcast_threshold(table.sparkSession) < 0:
         return False
-    if _stored_small(table):
+    if all(isinstance(field.dataType, NumericType) for field in table.schema) and _stored_small(table):
         return True
     row_bytes = " + ".join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
@@ -141,6 +145,8 @@ def _field_bytes(field: StructField) -> str:
         return "8"
     if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
         return f"24 + 8 * coalesce(array_size(`{field.name}`), 0L)"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StringType):
+        return f"24 + coalesce(16L * array_size(`{field.name}`) + octet_length(array_join(`{field.name}`, '')), 0)"
     # No nested value takes more than eight bytes per character of its JSON form.
     return f"8 + 8 * coalesce(octet_length(to_json(`{field.name}`)), 0L)"
 

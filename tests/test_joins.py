@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import joins
 from halfstar.operators.joins import fits_broadcast, gather, hot_keys, lookup
+from halfstar.storage.files import stored_bytes
+from halfstar.storage.scratch import materialize
 from tests.support import assert_same_rows, configured, plan_of
 
 
@@ -67,6 +69,14 @@ def test_size_is_measured_in_bytes_not_rows(spark, monkeypatch):
         assert not fits_broadcast(spark.range(1000))
         assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
         assert not fits_broadcast(spark.range(2).selectExpr("array_repeat(0L, 700) AS numbers"))
+        assert not fits_broadcast(spark.range(2).selectExpr("array(repeat('x', 6000)) AS labels"))
+
+
+def test_text_that_only_compresses_well_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100_000)
+    table = materialize(spark.range(100, numPartitions=1).selectExpr("id AS key", "repeat('x', 5000) AS title"))
+    joined = lookup(skewed(spark)[0], table, "key")
+    assert stored_bytes(table) < 100_000 and "SortMergeJoin" in plan_of(joined) and joined.count() == 600
 
 
 def test_joins_that_salting_would_falsify_are_refused(spark):
