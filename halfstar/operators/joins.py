@@ -49,21 +49,33 @@ def lookup(
     :param origin: a frame with all the keys of ``rows`` that is cheaper to inspect; in a chain of
         lookups, the one that the chain starts from.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = _checked(keys, how)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     origin = rows if origin is None else origin
     only_looks_small = _stored_small(table)
     if _stored_small(wanted := origin.select(keys)):
         table = _join(table, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe)
-    if (hot := hot_keys(origin, keys)) is not None:
-        rows, table = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
-        keys = [*keys, "_salt"]
     if only_looks_small:
         # Left to itself, Spark would broadcast the table on the strength of its compressed size.
         table = table.hint("merge")
+    return salted_join(rows, table, keys, how, null_safe=null_safe, origin=origin)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    null_safe: bool = False,
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup`, for a table that is known to grow with the rows."""
+    keys = _checked(keys, how)
+    if (hot := hot_keys(rows if origin is None else origin, keys)) is not None:
+        rows, table = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
+        keys = [*keys, "_salt"]
     return _join(rows, table, keys, how, null_safe).drop("_salt")
 
 
@@ -106,6 +118,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return known[tuple(keys)]
 
 
+def _checked(keys: str | Sequence[str], how: str) -> list[str]:
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"a lookup cannot be a {how} join")
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -7,10 +7,12 @@ size. Each application makes one folder of its own there and removes it when it
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -20,8 +22,12 @@ from halfstar.functions.expressions import named
 from halfstar.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+_running_writes: Counter[SparkSession] = Counter()
+_setting_before: dict[SparkSession, str] = {}
+_setting_lock = Lock()
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
@@ -34,7 +40,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute ``frame`` once and return its stored copy, read by ``spark`` if that is given."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -58,6 +65,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, instead of at some later garbage collection."""
+    with _setting_lock:
+        if not _running_writes[spark]:
+            _setting_before[spark] = spark.conf.get(RELEASE_SHUFFLES)
+            spark.conf.set(RELEASE_SHUFFLES, "true")
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                spark.conf.set(RELEASE_SHUFFLES, _setting_before.pop(spark))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
