@@ -28,6 +28,12 @@ def stored_bytes(frame: DataFrame) -> int:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Sum up the name, length and modification time of every data file at or under ``path``, reading none."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in a folder, which need not exist."""
     system, location = locate(spark, folder)
