@@ -7,14 +7,13 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from halfstar.functions.expressions import double
 from halfstar.session import rows_per_task, shuffle_partitions
 from halfstar.storage.files import stored_bytes
+from halfstar.storage.sizes import known_bytes, unpacked_bytes
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-ROW_OVERHEAD_BYTES = 16
 
 # A key that is not among this many heaviest ones holds under a ten-thousandth of the rows.
 MOST_HOT_KEYS = 10_000
@@ -54,7 +53,7 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     origin = rows if origin is None else origin
     only_looks_small = _stored_small(table)
-    if _stored_small(wanted := origin.select(keys)):
+    if _stored_small(wanted := origin.select(keys)) and fits_broadcast(wanted):
         table = _join(table, F.broadcast(wanted.distinct()), keys, "left_semi", null_safe)
     if only_looks_small:
         # Left to itself, Spark would broadcast the table on the strength of its compressed size.
@@ -94,16 +93,14 @@ def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFr
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether ``table`` is small enough to copy to every executor.
 
-    It is if its rows, measured uncompressed, take at most 64 MiB. The measuring is skipped only for
-    plain numbers stored within ``spark.sql.autoBroadcastJoinThreshold``; text and arrays can unpack
-    to any size. A negative threshold turns broadcasts off.
+    It is if its rows, measured uncompressed, take at most 64 MiB. One that is stored in more than that
+    is refused unread. A negative ``spark.sql.autoBroadcastJoinThreshold`` turns broadcasts off.
     """
     if _broadcast_threshold(table.sparkSession) < 0:
         return False
-    if all(isinstance(field.dataType, NumericType) for field in table.schema) and _stored_small(table):
-        return True
-    row_bytes = " + ".join([str(ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_LIMIT_BYTES
+    if table not in known_bytes and _has_one_source(table) and stored_bytes(table) > BROADCAST_LIMIT_BYTES:
+        return False
+    return unpacked_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -128,6 +125,11 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _has_one_source(table: DataFrame) -> bool:
+    """Tell whether the planner's estimate rests on one table; for a join it multiplies sizes."""
+    return table._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def _stored_small(table: DataFrame) -> bool:
     """Tell whether Spark itself would broadcast a table."""
     return stored_bytes(table) <= _broadcast_threshold(table.sparkSession)
@@ -156,19 +158,6 @@ def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) ->
     return _join(rows, F.broadcast(hot), keys, "left", True).withColumn("_salt", F.expr(salt)).drop("_salts")
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length(`{field.name}`), 0)"
-    if isinstance(field.dataType, AtomicType):
-        return "8"
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0L)"
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StringType):
-        return f"24 + coalesce(16L * array_size(`{field.name}`) + octet_length(array_join(`{field.name}`, '')), 0)"
-    # No nested value takes more than eight bytes per character of its JSON form.
-    return f"8 + 8 * coalesce(octet_length(to_json(`{field.name}`)), 0L)"
-
-
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:
     twins = {key: f"_twin_{key}" for key in keys}
     equals = "<=>" if null_safe else "="

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from halfstar.functions.expressions import named
 from halfstar.storage import files
+from halfstar.storage.sizes import cheap_to_measure, known_bytes, total_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,18 +39,19 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
 
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return its stored copy, read by ``spark`` if that is given."""
-    spark = spark or frame.sparkSession
-    path = scratch_path(spark)
-    with _releasing_shuffles(frame.sparkSession):
-        frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write(frame, spark or frame.sparkSession, {})[0]
 
 
 def materialize_with(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and compute the named SQL aggregates over it in the same pass."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *named(**aggregates)))
-    return stored, observation.get
+    return _write(frame, frame.sparkSession, aggregates)
+
+
+def result_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and give back the space of all tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _write(build(), spark, {}, path)[0]
 
 
 @contextmanager
@@ -65,6 +67,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+def _write(
+    frame: DataFrame, spark: SparkSession, aggregates: dict[str, str], path: str | None = None
+) -> tuple[DataFrame, dict[str, Any]]:
+    path, schema, observation = path or scratch_path(spark), frame.schema, Observation()
+    measures = aggregates | ({"_bytes": total_bytes(schema)} if cheap_to_measure(schema) else {})
+    with _releasing_shuffles(frame.sparkSession):
+        (frame.observe(observation, *named(**measures)) if measures else frame).write.parquet(path)
+    stored, seen = spark.read.schema(schema).parquet(path), dict(observation.get) if measures else {}
+    if "_bytes" in seen:
+        known_bytes[stored] = seen.pop("_bytes")
+    return stored, seen
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, instead of at some later garbage collection."""
