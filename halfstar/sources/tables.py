@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.catalogue import year_of
 from halfstar.functions.ratings import on_scale
+from halfstar.storage.files import fingerprint
 
 SCHEMAS = {
     "ratings": "rating_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint",
@@ -23,6 +24,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """For each named table, a text that changes when one of its files is added, removed or rewritten."""
+    return {name: fingerprint(spark, table_path(data_dir, name)) for name in names}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as it is stored, dirty rows included."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -33,6 +39,11 @@ def read_rated(spark: SparkSession, data_dir: str, name: str = "ratings") -> Dat
     return read_table(spark, data_dir, name).where(on_scale())
 
 
+def read_rated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the feed's on-scale events, each once."""
+    return read_rated(spark, data_dir, "rating_feed").dropDuplicates(["event_id"])
+
+
 def read_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the on-scale rows of the ratings, to fit on, and of the probe ratings, to score on."""
     return read_rated(spark, data_dir), read_rated(spark, data_dir, "probe_ratings")

@@ -31,13 +31,19 @@ def stored_bytes(frame: DataFrame) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Sum up the name, length and modification time of every data file at or under ``path``, reading none."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return listing.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    count, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Name what lies directly in a folder, which need not exist."""
     system, location = locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    # The listing crosses from the JVM as one string, instead of in two calls per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

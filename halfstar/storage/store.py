@@ -42,6 +42,16 @@ class Version:
     def _manifest(self) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{self.path}/{MANIFEST}"))
 
+    @property
+    def folder(self) -> str:
+        """The name of the version's own folder."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def abandoned(self) -> list[str]:
+        """The folders of all earlier attempts that were never completed."""
+        return self._manifest["abandoned"]
+
     @property
     def info(self) -> dict[str, Any]:
         """The values published with the tables."""
@@ -68,15 +78,15 @@ class Store:
 
     def newest_first(self, name: str) -> Iterator[Version]:
         """The complete versions of a result. Manifests are looked for only as far back as the caller reads."""
-        parent = f"{self.root}/{name}"
-        folders = filter(None, map(VERSION_FOLDER.fullmatch, files.names_in(self.spark, parent)))
-        attempts = [Version(self.spark, int(folder["number"]), f"{parent}/{folder.string}") for folder in folders]
-        attempts.sort(key=lambda attempt: attempt.number, reverse=True)
-        return (attempt for attempt in attempts if files.exists(self.spark, f"{attempt.path}/{MANIFEST}"))
+        return (attempt for attempt in self._attempts(name) if files.exists(self.spark, f"{attempt.path}/{MANIFEST}"))
 
     def versions(self, name: str) -> list[Version]:
-        """All complete versions of a result, oldest first."""
-        return list(self.newest_first(name))[::-1]
+        """All complete versions of a result, oldest first. Only the newest manifest is read to tell which they are."""
+        newest = next(self.newest_first(name), None)
+        if newest is None:
+            return []
+        earlier = (attempt for attempt in reversed(self._attempts(name)) if attempt.number < newest.number)
+        return [*(attempt for attempt in earlier if attempt.folder not in newest.abandoned), newest]
 
     def has(self, name: str) -> bool:
         """Tell whether a result has a complete version."""
@@ -103,19 +113,24 @@ class Store:
         If ``number`` is given and that version exists, nothing is written. Numbering versions by
         micro-batch therefore makes the replay of a batch harmless.
         """
-        not_later = (version for version in self.newest_first(name) if number is None or version.number <= number)
-        nearest = next(not_later, None)
-        if number is None:
-            number = nearest.number + 1 if nearest else 0
-        elif nearest and nearest.number == number:
+        newest = next(self.newest_first(name), None)
+        following = newest.number + 1 if newest else 0
+        number = following if number is None else number
+        if number < following:
+            nearest = next((version for version in self.newest_first(name) if version.number <= number), None)
+            if nearest is None or nearest.number != number:
+                raise ValueError(f"{name} has reached version {newest.number}, so {number} cannot be added")
             return nearest
+        since = (attempt for attempt in self._attempts(name) if attempt.number >= following - 1 and attempt != newest)
+        abandoned = sorted({*(newest.abandoned if newest else []), *(attempt.folder for attempt in since)})
 
         path = f"{self.root}/{name}/v{number:06d}-{uuid4().hex[:8]}"
         concurrently(
             self.spark, lambda part: tables[part].write.parquet(f"{path}/{part}", partitionBy=partition_by), tables
         )
         schemas = {part: table.schema.jsonValue() for part, table in tables.items()}
-        files.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps({"info": dict(info or {}), "schemas": schemas}))
+        manifest = {"info": dict(info or {}), "schemas": schemas, "abandoned": abandoned}
+        files.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self.spark, number, path)
 
     def write(
@@ -149,6 +164,12 @@ class Store:
             raise ValueError(f"{self.root} holds a run with settings {found}; use a new folder for {wanted}")
         return self
 
+    def _attempts(self, name: str) -> list[Version]:
+        parent = f"{self.root}/{name}"
+        folders = filter(None, map(VERSION_FOLDER.fullmatch, files.names_in(self.spark, parent)))
+        attempts = (Version(self.spark, int(folder["number"]), f"{parent}/{folder.string}") for folder in folders)
+        return sorted(attempts, key=lambda attempt: attempt.number, reverse=True)
+
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """Make a table of a few values. The planner knows its size, so joins with an empty one fold away."""
