@@ -36,6 +36,11 @@ def finite(column: str) -> str:
     return f"if(abs(double({column})) < double('Infinity'), double({column}), NULL)"
 
 
+def strict_sum(value: str) -> str:
+    """SQL that aggregates a double to its sum, or to null if it is ever missing, where ``sum`` would skip it."""
+    return f"nanvl(sum(coalesce({value}, double('NaN'))), NULL)"
+
+
 def dot(left: Sequence[str], right: Sequence[str]) -> str:
     """SQL for the dot product of two vectors that have a column per dimension."""
     return f"({' + '.join(f'{a} * {b}' for a, b in zip(left, right, strict=True))})"

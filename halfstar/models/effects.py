@@ -5,24 +5,28 @@ release year are fitted once each, in that order, on what the earlier ones leave
 
     effect = sum(rating - mu - earlier effects) / (count + lam)
 
-A fit reads the ratings three times: for movie totals, for users, and for the cells of genres by
-year, from which the last two effects follow. Many *variants*, each with penalties of its own, can
-share those three passes, which is what makes tuning cheap.
+That fit reads the ratings three times: for movie totals, for users, and for what is left per movie,
+from which the last two effects follow. Many *variants*, each with penalties of its own, can share
+those passes, which is what makes tuning cheap. Any other list of effects can be fitted the same
+way, at one pass each. A missing rating makes the mean and every effect that depends on it null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named
+from halfstar.functions.expressions import double, named, strict_sum
+from halfstar.functions.times import EARLIEST_TS, LATEST_TS, SECONDS_PER_DAY
 from halfstar.operators.joins import fits_broadcast, gather, lookup
 from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
+from halfstar.storage.sizes import narrowed
 from halfstar.storage.store import Store, Version
 
 DEFAULT_LAMBDA = 5.0
@@ -32,18 +36,39 @@ TARGET_RMSE = 0.8649
 
 @dataclass(frozen=True)
 class Effect:
-    """One term of the model: the column it is keyed by, and the columns for its count and its value."""
+    """One term of the model: the column or columns it is keyed by, and the columns for its count and its value.
+
+    ``derived`` holds SQL for those key columns that are computed from the rows and the catalogue.
+    """
 
     name: str
-    key: str
+    key: str | Sequence[str] = field(hash=False)
     count: str
     column: str
+    derived: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    @classmethod
+    def on(cls, *columns: str, **derived: str) -> Effect:
+        """The effect of a combination of ``columns`` and of further ones given as ``name="SQL"``."""
+        keys = [*columns, *derived]
+        name = "_".join(keys)
+        return cls(name, keys, f"n_{name}", f"b_{name}", derived)
+
+    @property
+    def keys(self) -> list[str]:
+        """The key's columns."""
+        return [self.key] if isinstance(self.key, str) else list(self.key)
 
 
 MOVIE = Effect("movie", "movie_id", "n_m", "b_m")
 USER = Effect("user", "user_id", "n_u", "b_u")
 GENRES = Effect("genres", "genres", "n_g", "b_g")
 YEAR = Effect("year", "year", "n_y", "b_y")
+# How old the movie was, in years, when it was rated.
+AGE = Effect.on(
+    age=f"if(ts BETWEEN {EARLIEST_TS} AND {LATEST_TS}, year(date_from_unix_date(ts div {SECONDS_PER_DAY})), NULL)"
+    " - year"
+)
 
 MOVIE_AND_USER = (MOVIE, USER)
 GENRES_AND_YEAR = (GENRES, YEAR)
@@ -65,17 +90,17 @@ def variant(lam: float, effects: Sequence[Effect] = ALL_EFFECTS) -> Variant:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model: ``mu`` and one table per effect. Methods that take ``index`` speak of that variant."""
+    """A fitted model: ``mu`` and one table per effect. Methods that take ``index`` speak of that variant.
+
+    A fresh fit also keeps the stored ``movie_totals`` behind its first table, whose size it knows.
+    """
 
     mu: float | None
     n_train: int
     variants: Sequence[Variant]
-    tables: Mapping[str, DataFrame]
-
-    @property
-    def effects(self) -> list[Effect]:
-        """The effects that have been fitted, in order."""
-        return [effect for effect in ALL_EFFECTS if effect.name in self.tables]
+    effects: Sequence[Effect] = ()
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    movie_totals: DataFrame | None = None
 
     @property
     def indices(self) -> range:
@@ -92,17 +117,17 @@ class EffectsModel:
         :param catalogue: where to find ``genres`` and ``year``, if the rows do not carry them.
         :param known_only: drop the rows whose user or movie the fit never saw.
         """
-        result = rows
+        result, leads_with_movie = rows, MOVIE in self.effects[:1]
         for table in self._movie_tables(catalogue):
             result = lookup(result, table, MOVIE.key, origin=rows)
-        if known_only:
-            result = result.where(f"{MOVIE.count} IS NOT NULL")
-        if USER.name in self.tables:
-            result = lookup(result, self.tables[USER.name], USER.key, "inner" if known_only else "left", origin=rows)
-        for effect in GENRES_AND_YEAR:
-            if effect.name in self.tables:
-                result = lookup(result, self.tables[effect.name], effect.key, null_safe=True)
-        return _with_movie_effects(result, self)
+        for effect in self.effects:
+            if effect != MOVIE or not leads_with_movie:
+                origin = rows if set(effect.keys) <= set(rows.columns) - set(effect.derived) else None
+                result, table = _with_keys(result, effect), self.tables[effect.name]
+                result = lookup(result, table, effect.keys, null_safe=effect not in MOVIE_AND_USER, origin=origin)
+            if known_only and effect in MOVIE_AND_USER:
+                result = result.where(f"{effect.count} IS NOT NULL")
+        return _with_movie_effects(result, self) if leads_with_movie else result
 
     def prediction(self, index: int = 0, effects: Sequence[Effect] | None = None, *, strict: bool = False) -> str:
         """SQL for the unclipped prediction on attached rows. An unseen key adds 0, or null if ``strict``."""
@@ -118,23 +143,25 @@ class EffectsModel:
     def effect_table(self, effect: Effect) -> DataFrame:
         """One effect of the first variant: its key, the count ``n`` and its value."""
         return self.tables[effect.name].selectExpr(
-            effect.key, f"{effect.count} AS n", f"{self.column(effect)} AS {effect.column}"
+            *effect.keys, f"{effect.count} AS n", f"{self.column(effect)} AS {effect.column}"
         )
 
     def describe(self) -> dict[str, Any]:
         """Everything about the model that is not a table."""
-        return {"mu": self.mu, "n_train": self.n_train, "variants": list(self.variants), "effects": list(self.tables)}
+        effects = list(map(asdict, self.effects))
+        return {"mu": self.mu, "n_train": self.n_train, "variants": list(self.variants), "effects": effects}
 
-    def save(self, store: Store, name: str = "model") -> Version:
+    def save(self, store: Store, name: str = "model", number: int | None = None) -> Version:
         """Publish the model in one step; until that is complete, readers get the earlier one."""
-        return store.publish(name, self.tables, self.describe())
+        return store.publish(name, self.tables, self.describe(), number=number)
 
     @classmethod
     def load(cls, version: Version) -> EffectsModel:
         """Read a saved model."""
         info = version.info
-        tables = {name: version.table(name) for name in info["effects"]}
-        return cls(info["mu"], info["n_train"], info["variants"], tables)
+        effects = [Effect(**effect) for effect in info["effects"]]
+        tables = {effect.name: version.table(effect.name) for effect in effects}
+        return cls(info["mu"], info["n_train"], info["variants"], effects, tables)
 
     @classmethod
     def once(cls, store: Store, fit: Callable[[], EffectsModel], name: str = "model") -> EffectsModel:
@@ -146,14 +173,14 @@ class EffectsModel:
 
     def _movie_tables(self, catalogue: DataFrame | None) -> list[DataFrame]:
         """What rows look up by movie. Two tables that would each shuffle the rows are merged first."""
+        traits = [] if catalogue is None else [narrowed(catalogue, MOVIE.key, GENRES.key, YEAR.key)]
+        if MOVIE not in self.effects[:1]:
+            return traits
         # Two totals stand in for the movie effects of all variants until the shuffles are over.
-        totals = self.tables[MOVIE.name].select(MOVIE.key, MOVIE.count, "sum_m")
-        if catalogue is None:
-            return [totals]
-        traits = catalogue.select(MOVIE.key, GENRES.key, YEAR.key)
-        if fits_broadcast(totals):
-            return [totals, traits]
-        return [materialize(totals.join(traits, MOVIE.key, "full"))]
+        totals = self.movie_totals or narrowed(self.tables[MOVIE.name], MOVIE.key, MOVIE.count, "sum_m")
+        if not traits or fits_broadcast(totals):
+            return [totals, *traits]
+        return [materialize(totals.join(*traits, MOVIE.key, "full"))]
 
 
 def fit_effects(
@@ -164,39 +191,47 @@ def fit_effects(
     lam: float = DEFAULT_LAMBDA,
     mu: float | None = None,
 ) -> EffectsModel:
-    """Fit ``effects`` with the penalty ``lam``. See :func:`fit_variants` for the other arguments."""
-    return fit_variants(ratings, [variant(lam, effects)], catalogue, mu=mu)
+    """Fit ``effects``, in their order, with the penalty ``lam``. See :func:`fit_variants` for the other arguments."""
+    return fit_variants(ratings, [variant(lam, effects)], catalogue, effects=effects, mu=mu)
 
 
 def fit_variants(
-    ratings: DataFrame, variants: Sequence[Variant], catalogue: DataFrame | None = None, *, mu: float | None = None
+    ratings: DataFrame,
+    variants: Sequence[Variant],
+    catalogue: DataFrame | None = None,
+    *,
+    effects: Sequence[Effect] = ALL_EFFECTS,
+    mu: float | None = None,
 ) -> EffectsModel:
     """Fit several variants in the same passes over ``ratings``.
 
     :param catalogue: where to find ``genres`` and ``year``, if the ratings do not carry them. Null
         is a key like any other, and unlisted movies share it.
+    :param effects: all that the variants may name, in the order in which they are fitted.
     :param mu: a mean to keep instead of the mean of these ratings.
     """
     wanted = {name for penalties in variants for name in penalties}
-    totals, overall = materialize_with(
-        ratings.groupBy(MOVIE.key).agg(*named(n_m="count(*)", sum_m="sum(rating)")),
-        n="coalesce(sum(n_m), 0)",
-        mean="sum(sum_m) / sum(n_m)",
-    )
-    model = EffectsModel(overall["mean"] if mu is None else mu, overall["n"], variants, {})
-    model = replace(model, tables={MOVIE.name: _with_movie_effects(totals, model)})
-    if USER.name in wanted:
-        rows = lookup(ratings, totals, MOVIE.key)
-        if len(variants) > 1 and not fits_broadcast(totals):
-            # The lookup has scattered each user's rows, and a partial sum per variant would outweigh them.
-            rows = gather(rows, USER.key, origin=ratings)
-        model = _with_effect(model, USER, _leftovers(model, _with_movie_effects(rows, model), [USER]))
-    if last_effects := [effect for effect in GENRES_AND_YEAR if effect.name in wanted]:
-        cells = materialize(_leftovers(model, model.attach(ratings, catalogue), last_effects))
-        for effect in last_effects:
-            model = _with_effect(model, effect, cells)
-            if effect != last_effects[-1]:
-                cells = _net_of(model, effect, cells)
+    effects = [effect for effect in effects if effect.name in wanted]
+    if sorted(effect.name for effect in effects) != sorted(wanted):
+        raise ValueError(f"each of the effects {sorted(wanted)} must be listed once")
+    model = _first_pass(ratings, variants, MOVIE in effects[:1], mu)
+    for of_movie, run in groupby(effects[len(model.effects) :], GENRES_AND_YEAR.__contains__):
+        if of_movie:
+            run = list(run)
+            model = fit_on_cells(model, run, _cells(model, ratings, catalogue, run))
+        else:
+            for effect in run:
+                rows = _attached_for(effect, model, ratings, catalogue)
+                model = _with_effect(model, effect, _leftovers(model, rows, effect.keys))
+    return model
+
+
+def fit_on_cells(model: EffectsModel, effects: Sequence[Effect], cells: DataFrame) -> EffectsModel:
+    """Extend a model by effects, given the count ``n`` and each variant's total ``left_<index>`` by all their keys."""
+    for effect in effects:
+        model = _with_effect(model, effect, cells)
+        if effect != effects[-1]:
+            cells = _net_of(model, effect, cells)
     return model
 
 
@@ -205,13 +240,17 @@ def shrunk_mean(residual: str, lam: float) -> str:
     return f"sum({residual}) / (count(*) + {double(lam)})"
 
 
-def effect_levels(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack effect tables as ``effect``, ``level`` (the key as text), ``n`` and ``b``."""
+def effect_levels(tables: Mapping[str, DataFrame], effects: Sequence[Effect] = ALL_EFFECTS) -> DataFrame:
+    """Stack effect tables as ``effect``, ``level`` (the key as text, or as JSON if it has parts), ``n`` and ``b``."""
+
+    def level(keys: list[str]) -> str:
+        return f"string({keys[0]})" if len(keys) == 1 else f"to_json(struct({', '.join(keys)}))"
+
     levels = (
         tables[effect.name].select(
-            *named(effect=f"'{effect.name}'", level=f"string({effect.key})", n=effect.count, b=effect.column)
+            *named(effect=f"'{effect.name}'", level=level(effect.keys), n=effect.count, b=effect.column)
         )
-        for effect in ALL_EFFECTS
+        for effect in effects
         if effect.name in tables
     )
     return reduce(DataFrame.unionByName, levels)
@@ -237,20 +276,62 @@ def _with_movie_effects(rows: DataFrame, model: EffectsModel) -> DataFrame:
     return rows.select("*", _shrunk(model, MOVIE, [total] * len(model.variants), "n_m"))
 
 
-def _leftovers(model: EffectsModel, attached: DataFrame, effects: Sequence[Effect]) -> DataFrame:
-    """Per combination of the effects' keys, the count ``n`` and the total that each variant leaves."""
-    totals = {f"left_{index}": f"sum({model.residual(index)})" for index in model.indices}
-    return attached.groupBy(*(effect.key for effect in effects)).agg(*named(n="count(*)", **totals))
+def _first_pass(ratings: DataFrame, variants: Sequence[Variant], with_movies: bool, mu: float | None) -> EffectsModel:
+    """The model of the mean alone, or with the movie effect, which follows from the same totals."""
+    sums = named(n_m="count(*)", sum_m=strict_sum("rating"))
+    totals, overall = materialize_with(
+        ratings.groupBy(MOVIE.keys if with_movies else []).agg(*sums),
+        n="coalesce(sum(n_m), 0)",
+        mean=f"try_divide({strict_sum('sum_m')}, sum(n_m))",
+    )
+    model = EffectsModel(overall["mean"] if mu is None else mu, overall["n"], variants)
+    if not with_movies:
+        return model
+    return replace(model, effects=[MOVIE], tables={MOVIE.name: _with_movie_effects(totals, model)}, movie_totals=totals)
+
+
+def _with_keys(rows: DataFrame, effect: Effect) -> DataFrame:
+    if missing := set(effect.keys).difference(rows.columns, effect.derived):
+        raise ValueError(f"the effect {effect.name} needs the columns {sorted(missing)}, which the rows lack")
+    return rows.withColumns({name: F.expr(sql) for name, sql in effect.derived.items()}) if effect.derived else rows
+
+
+def _attached_for(effect: Effect, model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    """The ratings with the model so far and the key of the next effect; with the catalogue only if one needs it."""
+    if list(model.effects) == [MOVIE] and effect == USER:
+        rows = lookup(ratings, model.movie_totals, MOVIE.key)
+        if len(model.variants) > 1 and not fits_broadcast(model.movie_totals):
+            # The lookup has scattered each user's rows, and a partial sum per variant would outweigh them.
+            rows = gather(rows, USER.key, origin=ratings)
+        return _with_movie_effects(rows, model)
+    at_hand = all(key in ratings.columns for used in [*model.effects, effect] for key in used.keys)
+    return _with_keys(model.attach(ratings, None if at_hand else catalogue), effect)
+
+
+def _cells(model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None, effects: list[Effect]) -> DataFrame:
+    """The leftovers by genres and year. They are summed per movie first, so that no rating carries the text."""
+    keys = [effect.key for effect in effects]
+    if catalogue is None:
+        return materialize(_leftovers(model, reduce(_with_keys, effects, model.attach(ratings)), keys))
+    movies = _leftovers(model, _attached_for(MOVIE, model, ratings, catalogue), MOVIE.keys)
+    totals = {f"left_{index}": strict_sum(f"left_{index}") for index in model.indices}
+    return materialize(movies.join(catalogue, MOVIE.key, "left").groupBy(keys).agg(*named(n="sum(n)", **totals)))
+
+
+def _leftovers(model: EffectsModel, attached: DataFrame, keys: list[str]) -> DataFrame:
+    """Per combination of the keys, the count ``n`` and the total that each variant leaves."""
+    totals = {f"left_{index}": strict_sum(model.residual(index, strict=True)) for index in model.indices}
+    return attached.groupBy(keys).agg(*named(n="count(*)", **totals))
 
 
 def _with_effect(model: EffectsModel, effect: Effect, leftovers: DataFrame) -> EffectsModel:
     """Extend the model by an effect that is fitted on its leftovers."""
-    values = _shrunk(model, effect, [f"sum(left_{index})" for index in model.indices], "sum(n)")
-    table = materialize(leftovers.groupBy(effect.key).agg(F.sum("n").alias(effect.count), values))
-    return replace(model, tables={**model.tables, effect.name: table})
+    values = _shrunk(model, effect, [strict_sum(f"left_{index}") for index in model.indices], "sum(n)")
+    table = materialize(leftovers.groupBy(effect.keys).agg(F.sum("n").alias(effect.count), values))
+    return replace(model, effects=[*model.effects, effect], tables={**model.tables, effect.name: table})
 
 
 def _net_of(model: EffectsModel, effect: Effect, leftovers: DataFrame) -> DataFrame:
     """Take a newly fitted effect out of the leftovers."""
     totals = {f"left_{index}": F.expr(f"left_{index} - n * {model.column(effect, index)}") for index in model.indices}
-    return lookup(leftovers, model.tables[effect.name], effect.key, null_safe=True).withColumns(totals)
+    return lookup(leftovers, model.tables[effect.name], effect.keys, null_safe=True).withColumns(totals)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES, genre_labels, genre_pieces, year_of
-from halfstar.functions.expressions import named
+from halfstar.functions.expressions import named, strict_sum
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import SCORE_DECIMALS, running_totals
 
@@ -17,14 +17,16 @@ CHARTED_AFTER = 1958
 def movie_summary(ratings: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One row per rated movie: ``n`` rows, their rating ``total``, and its ``title``, ``genres`` and ``year``.
 
+    The total is null if any of the movie's ratings is.
+
     :param catalogue: where to find the last three. Without it the ratings must carry title and
         genres, and where a movie's rows disagree the smallest text is taken.
     """
-    sums = named(n="count(*)", total="sum(rating)")
+    sums = named(n="count(*)", total=strict_sum("rating"))
     if catalogue is not None:
         return ratings.groupBy("movie_id").agg(*sums).join(catalogue, "movie_id", "left")
     descriptions = ratings.groupBy("movie_id", "title", "genres").agg(*sums)
-    merged = named(n="sum(n)", total="sum(total)", title="min(title)", genres="min(genres)")
+    merged = named(n="sum(n)", total=strict_sum("total"), title="min(title)", genres="min(genres)")
     return descriptions.groupBy("movie_id").agg(*merged).withColumn("year", year_of("title"))
 
 
@@ -46,10 +48,10 @@ def rank_genres(movies: DataFrame) -> DataFrame:
         movies.select(F.explode(genre_pieces()).alias("genre"), F.expr("total / n AS r"))
         .where(F.col("genre") != NO_GENRES)
         .groupBy("genre")
-        .agg(*named(n="count(*)", r="avg(r)"))
+        .agg(*named(n="count(*)", r=f"{strict_sum('r')} / count(*)"))
     )
     ranked = running_totals(genres, [F.round("r", SCORE_DECIMALS), "genre"], rank="1")
-    overall = movies.selectExpr("sum(total) / sum(n)").scalar()
+    overall = movies.selectExpr(f"{strict_sum('total')} / sum(n)").scalar()
     return ranked.withColumns({"rank": F.col("rank").cast("int"), "overall_mean": overall})
 
 
