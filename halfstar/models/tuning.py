@@ -7,7 +7,6 @@ genres and year effects. Test rows count only if the fit saw both their user and
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 from numpy.polynomial import Chebyshev
@@ -16,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named, stack
-from halfstar.models.effects import ALL_EFFECTS, MOVIE, USER, EffectsModel, fit_variants, variant
+from halfstar.models.effects import ALL_EFFECTS, MOVIE, USER, Effect, EffectsModel, fit_variants, variant
 from halfstar.operators.ranking import top_k
-from halfstar.session import concurrently
 from halfstar.storage.scratch import materialize, materialize_with
 
 # Penalties from 0 to 5 in steps of a quarter.
@@ -59,11 +57,15 @@ def tuning_curves(
 
 
 def full_model_curve(
-    train: DataFrame, test: DataFrame, catalogue: DataFrame | None = None, grid: Sequence[float] = LAMBDA_GRID
+    train: DataFrame,
+    test: DataFrame,
+    catalogue: DataFrame | None = None,
+    grid: Sequence[float] = LAMBDA_GRID,
+    effects: Sequence[Effect] = ALL_EFFECTS,
 ) -> DataFrame:
-    """Like :func:`tuning_curves`, for the four-effect model alone."""
-    fit = fit_variants(train, [variant(lam) for lam in grid], catalogue)
-    residuals = {f"{FULL_MODEL}, {double(lam)}": fit.residual(index) for index, lam in enumerate(grid)}
+    """Like :func:`tuning_curves`, for the one model that has all ``effects``."""
+    fit = fit_variants(train, [variant(lam, effects) for lam in grid], catalogue, effects=effects)
+    residuals = {f"{1 + len(effects)}, {double(lam)}": fit.residual(index) for index, lam in enumerate(grid)}
     return score_predictions(fit, test, catalogue, "model, lam", residuals).withColumn("mu", F.expr(double(fit.mu)))
 
 
@@ -72,20 +74,6 @@ def lowest_points(curves: DataFrame) -> DataFrame:
     return top_k(curves, ["model"], _lowest_first("rmse", "lam"), 1).drop("rank")
 
 
-def cross_validate(
-    ratings: DataFrame, catalogue: DataFrame | None, folds: int, grid: Sequence[float] = LAMBDA_GRID
-) -> DataFrame:
-    """Score the four-effect model on each fold of ``rating_id``: ``lam``, ``mean_rmse``, ``sd_rmse`` and ``best``."""
-
-    def score_fold(fold: int) -> DataFrame:
-        held = f"pmod(rating_id, {folds}) = {fold}"
-        return full_model_curve(ratings.where(f"NOT {held}"), ratings.where(held), catalogue, grid)
-
-    curves = reduce(DataFrame.unionByName, concurrently(ratings.sparkSession, score_fold, range(folds)))
-    summary = curves.groupBy("lam").agg(*named(mean_rmse="avg(rmse)", sd_rmse="stddev_samp(rmse)"))
-    return _mark_best(summary, "mean_rmse", "lam")
-
-
 def leave_one_out_curve(ratings: DataFrame, grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
     """The error of predicting each rating from its movie's other ratings: ``lam``, ``n`` and ``rmse``.
 
@@ -133,7 +121,7 @@ def two_way_grid(train: DataFrame, test: DataFrame, grid: Sequence[float] = LAMB
         .groupBy("lam_movie", "lam_user")
         .agg(*named(rmse=f"sqrt(abs(sum(ee - 2 * {scale} * eb + pow({scale}, 2) * bb)) / sum(n))"))
     )
-    return _mark_best(scores, "rmse", "lam_movie", "lam_user")
+    return mark_best(scores, "rmse", "lam_movie", "lam_user")
 
 
 def search_penalty(
@@ -164,7 +152,7 @@ def _lowest_first(error: str, *penalties: str) -> list[Column | str]:
     return [F.round(error, ERROR_DECIMALS).asc_nulls_last(), *penalties]
 
 
-def _mark_best(scores: DataFrame, error: str, *penalties: str) -> DataFrame:
+def mark_best(scores: DataFrame, error: str, *penalties: str) -> DataFrame:
     """Add ``best`` to a table with one row per grid point, which is small enough to order as a whole."""
     first = F.row_number().over(Window.orderBy(*_lowest_first(error, *penalties))) == 1
     return scores.withColumn("best", first & F.isnotnull(error))

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models.tuning import (
     LAMBDA_GRID,
-    cross_validate,
     leave_one_out_curve,
     lowest_points,
     search_penalty,
     tuning_curves,
     two_way_grid,
 )
+from halfstar.models.validation import cross_validate
 from halfstar.sources.tables import read_catalogue, read_rated, read_train_and_test
-from halfstar.storage.scratch import scratch_scope
+from halfstar.storage.scratch import result_only, scratch_scope
 from halfstar.storage.store import Store
 
 
@@ -35,7 +35,8 @@ def cross_validated_lambda(
     spark: SparkSession, data_dir: str, folds: int = 5, grid: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """Choose the four-effect model's penalty by cross-validation, showing how much the folds disagree."""
-    return cross_validate(read_rated(spark, data_dir), read_catalogue(spark, data_dir), folds, grid)
+    ratings, catalogue = read_rated(spark, data_dir), read_catalogue(spark, data_dir)
+    return result_only(spark, lambda: cross_validate(ratings, catalogue, folds, grid))
 
 
 def leave_one_out_lambda(spark: SparkSession, data_dir: str, grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
