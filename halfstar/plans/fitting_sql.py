@@ -70,3 +70,24 @@ WITH {TABLES}, {fit("sweep", per_penalty("rated"))},
 SELECT * FROM ({levels("refit")}), kept"""
 
 BACKFIT_EFFECTS = f"WITH {TABLES}, {_backfitting(10)} {levels('last')}"
+
+
+def _custom_model(name: str, effects: str) -> str:
+    """One model's predictions, where the effect ``a`` is that of age and ``t`` that of user and genres together."""
+    keyed = f"user_id, movie_id, rating, genres, year, year({DAY}) - year AS age, to_json((user_id, genres)) AS taste"
+    return f"""(
+WITH {TABLES},
+    train AS (SELECT {keyed} FROM rated),
+    test AS (SELECT {keyed} FROM rated_probes),
+    {fit("sweep", per_penalty("train"), effects=effects)},
+    best AS (
+        SELECT lam FROM {scored("sweep", per_penalty("test"), effects)} WHERE {KNOWN}
+        GROUP BY lam ORDER BY round({RMSE}, 12), lam LIMIT 1),
+    chosen AS (SELECT 0 AS run, coalesce(max(lam), 0) AS lam FROM best),
+    pooled AS (FROM (FROM train UNION ALL FROM test), chosen),
+    {fit("refit", "pooled", mu="(SELECT avg(rating) FROM train)", effects=effects)}
+SELECT '{name}' AS model, event_id, lam, pred
+FROM {scored("refit", f"(SELECT event_id, {keyed}, run, lam FROM rated_events, chosen)", effects)})"""
+
+
+CUSTOM_EFFECTS_MODEL = f"{_custom_model('extended', 'mugya')} UNION ALL {_custom_model('reordered', 'ygumt')}"

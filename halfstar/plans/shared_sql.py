@@ -13,6 +13,7 @@ DAY = f"(CASE WHEN {DATED} THEN DATE '1970-01-01' + CAST(ts // 86400 AS INTEGER)
 YEAR = "TRY_CAST(regexp_extract(title, '(?s)([0-9]{4}).$', 1) AS INTEGER)"
 GRID = "(SELECT CAST(range AS DOUBLE) / 4 AS lam FROM range(21))"
 KEYS = {"m": "movie_id", "u": "user_id", "g": "genres", "y": "year"}
+_ALL_KEYS = {**KEYS, "a": "age", "t": "taste"}
 
 TABLES = f"""
     catalogue AS (SELECT *, {YEAR} AS year FROM movies),
@@ -42,8 +43,9 @@ def fit(name: str, rows: str, mu: str = "avg(rating)", effects: Sequence[str] =
     for place, code in enumerate(effects):
         tables.append(f"""
     {name}_{code} AS (
-        SELECT run, {KEYS[code]}, count(*) AS n_{code}, sum(rating - pred) / (count(*) + any_value(lam)) AS b_{code}
-        FROM {scored(name, rows, effects[:place])} GROUP BY run, {KEYS[code]})""")
+        SELECT run, {_ALL_KEYS[code]}, count(*) AS n_{code},
+               sum(rating - pred) / (count(*) + any_value(lam)) AS b_{code}
+        FROM {scored(name, rows, effects[:place])} GROUP BY run, {_ALL_KEYS[code]})""")
     return ",".join(tables)
 
 
@@ -53,7 +55,7 @@ def scored(name: str, rows: str, effects: Sequence[str] = "mugy") -> str:
     terms = "".join(f" + coalesce(b_{code}, 0)" for code in effects)
     joins = "".join(
         f" LEFT JOIN {name}_{code} {code} ON {code}.run = r.run"
-        f" AND {code}.{KEYS[code]} IS NOT DISTINCT FROM r.{KEYS[code]}"
+        f" AND {code}.{_ALL_KEYS[code]} IS NOT DISTINCT FROM r.{_ALL_KEYS[code]}"
         for code in effects
     )
     return f"(SELECT r.*, mu, n_train{columns}, mu{terms} AS pred FROM {rows} r LEFT JOIN {name}_mu USING (run){joins})"
@@ -86,10 +88,14 @@ def draw(name: str, rows: str, seed: int, share: float) -> str:
         FROM {name}_drawn)"""
 
 
-SPLITS = f"""{draw("first_draw", "rated", 1, 0.1)},
+def splits(seed: int, validation_share: float, test_share: float) -> str:
+    """Define the ``first_draw`` from ``rated``, the ``development`` rows, and the ``second_draw`` from those."""
+    return f"""{draw("first_draw", "rated", seed, validation_share)},
     development AS (SELECT * EXCLUDE (stratum, drawn, held) FROM first_draw WHERE NOT held),
-    {draw("second_draw", "development", 2, 0.15)}"""
+    {draw("second_draw", "development", seed + 1, test_share)}"""
 
+
+SPLITS = splits(1, 0.1, 0.15)
 FITTED = f"{TABLES}, {fit('fit', once('rated'))}"
 KNOWN = "n_m > 0 AND n_u > 0"
 RMSE = "sqrt(avg(pow(rating - pred, 2)))"
