@@ -1,71 +1,134 @@
-"""A stored table with one row per key that takes upserts without being rewritten each time."""
+"""A stored table with one row per key that takes upserts without being read or rewritten as a whole."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.storage.store import ROWS, Store, Version, small_table
+from halfstar.session import rows_per_task
+from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
+from halfstar.storage.store import ROWS, Store, small_table
 
 DELETED = "deleted"
+PART, WRITTEN = "part", "written"
+TASKS_PER_PART = 8
+# Beyond this many parts, they grow instead of multiplying, so that a manifest stays small.
+MOST_PARTS = 1 << 14
+
+
+class Layer(NamedTuple):
+    """What one version wrote to one part. A manifest leaves the ``folder`` of its own version empty."""
+
+    folder: str
+    rows: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot followed by sets of changed rows; of a key's rows, the newest is current.
+    """Rows divided into *parts* by a hash of their first key; the parts double as the table grows.
 
-    An upsert writes only its changes. Every ``snapshot_every``-th one writes a new snapshot
-    instead, so a reader never merges more than that many versions. Keys are never null.
+    A part is a stack of layers, and of a key's rows the newest is current. An upsert adds a layer
+    to the parts that it touches. Where a stack has reached ``most_layers``, its small top layers
+    are merged into the new one, so a row is rewritten only a logarithmic number of times.
+    Keys are never null.
     """
 
     store: Store
     name: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    most_layers: int = 16
+
+    def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those from before the upsert numbered ``before``.
+
+        :param matching: some key columns, the first among them. Only rows that equal one of its
+            rows are returned, and only their parts are read.
+        """
+        parts, stacks = self._layout(before)
+        if matching is not None and parts > 1:
+            stacks = {part: stacks[part] for part in self._rows_per_part(matching, parts) if part in stacks}
+
+        def stored(which: slice) -> DataFrame:
+            rows = self._layers({part: stack[which] for part, stack in stacks.items()})
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that equal a row of ``matching`` in its key columns."""
-        layers = [version.table() for version in self._live_versions()]
-        if matching is not None:
-            wanted = matching.distinct()
-            layers = [layer.join(wanted, wanted.columns, "left_semi").select(layer.columns) for layer in layers]
-        return self._merge(layers)
+        current = stored(slice(1))
+        if any(len(stack) > 1 for stack in stacks.values()):
+            changes = stored(slice(1, None))
+            untouched = current.join(changes, list(self.keys), "left_anti").select(current.columns)
+            current = untouched.unionByName(self._newest(changes))
+        return current.where(f"NOT {DELETED}").drop(DELETED, WRITTEN)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``, one per key; those with a true ``deleted`` column are removed.
 
-        An upsert whose ``number`` has been applied before changes nothing.
+        Nothing is published for no rows, or for a ``number`` that is not beyond all applied so far.
         """
+        following = next((version.number + 1 for version in self.store.newest_first(self.name)), 0)
+        number = following if number is None else number
+        if number < following:
+            return
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        live = self._live_versions()
-        compact = len(live) >= self.snapshot_every
-        if compact:
-            changes = self._merge([*(version.table() for version in live), changes]).withColumn(DELETED, F.lit(False))
-        self.store.publish(self.name, {ROWS: changes}, {"snapshot": compact or not live}, number=number)
-
-    def _live_versions(self) -> list[Version]:
-        live: list[Version] = []
+        changes = changes.withColumn(WRITTEN, F.lit(number)).to(self._layers({}).schema)
+        with scratch_scope(self.store.spark):
+            changes, seen = materialize_with(changes, rows="count(*)")
+            if seen["rows"]:
+                self._publish(changes, seen["rows"], number)
+
+    def _publish(self, changes: DataFrame, count: int, number: int) -> None:
+        parts, stacks = self._layout()
+        count += sum(layer.rows for stack in stacks.values() for layer in stack)
+        needed = min(math.ceil(count / (TASKS_PER_PART * rows_per_task(self.store.spark))), MOST_PARTS)
+        if needed > parts:
+            if stacks:
+                changes = materialize(self._newest(self._layers(stacks).unionByName(changes)).where(f"NOT {DELETED}"))
+            parts, stacks = 1 << (needed - 1).bit_length(), {}
+
+        absorbed: dict[int, list[Layer]] = {}
+        for part, rows in self._rows_per_part(changes, parts).items():
+            stack = stacks.setdefault(part, [])
+            while len(stack) >= self.most_layers or (part in absorbed and stack and stack[-1].rows <= 2 * rows):
+                rows += stack[-1].rows
+                absorbed.setdefault(part, []).append(stack.pop())
+            stack.append(Layer("", rows))
+        if absorbed:
+            changes = self._newest(self._layers(absorbed).unionByName(changes))
+        layer = changes.withColumn(PART, self._part(parts))
+        tables = {ROWS: layer.hint("rebalance", PART) if parts > 1 else layer}
+        layout = {"parts": parts, "stacks": stacks}
+        self.store.publish(self.name, tables, layout, number=number, partition_by=PART)
+
+    def _layout(self, before: int | None = None) -> tuple[int, dict[int, list[Layer]]]:
+        """The number of parts, and the layers of each part that has any, oldest first."""
         for version in self.store.newest_first(self.name):
-            live.insert(0, version)
-            if version.info["snapshot"]:
-                break
-        return live
-
-    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if not layers:
-            return small_table(self.store.spark, [], self.schema)
-        current, *later = layers
-        if later:
-            keys = list(self.keys)
-            changes = reduce(
-                DataFrame.unionByName, (layer.withColumn("_age", F.lit(-place)) for place, layer in enumerate(later))
-            )
-            values = [F.min_by(column, "_age").alias(column) for column in current.columns if column not in keys]
-            untouched = current.join(changes.select(keys), keys, "left_anti").select(current.columns)
-            current = untouched.unionByName(changes.groupBy(keys).agg(*values))
-        return current.where(f"NOT {DELETED}").drop(DELETED)
+            if before is None or version.number < before:
+                stacks = {
+                    int(part): [Layer(folder or version.folder, rows) for folder, rows in stack]
+                    for part, stack in version.info["stacks"].items()
+                }
+                return version.info["parts"], stacks
+        return 1, {}
+
+    def _layers(self, stacks: dict[int, list[Layer]]) -> DataFrame:
+        spark, schema = self.store.spark, f"{self.schema}, {DELETED} boolean, {WRITTEN} bigint"
+        root = f"{self.store.root}/{self.name}"
+        paths = [f"{root}/{layer.folder}/{ROWS}/{PART}={part}" for part, stack in stacks.items() for layer in stack]
+        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(column, WRITTEN).alias(column) for column in rows.columns if column not in self.keys]
+        return rows.groupBy(*self.keys).agg(*values)
+
+    def _part(self, parts: int) -> Column:
+        return F.expr(f"int(pmod(xxhash64(string({self.keys[0]})), {parts}))")
+
+    def _rows_per_part(self, rows: DataFrame, parts: int) -> dict[int, int]:
+        return dict(rows.groupBy(self._part(parts)).count().collect())

@@ -9,7 +9,14 @@ from pyspark.errors import SparkRuntimeException
 
 from halfstar.session import concurrently
 from halfstar.storage.keyed import KeyedTable
-from halfstar.storage.scratch import materialize, materialize_with, scratch_path, scratch_scope
+from halfstar.storage.scratch import (
+    RELEASE_SHUFFLES,
+    materialize,
+    materialize_with,
+    result_only,
+    scratch_path,
+    scratch_scope,
+)
 from halfstar.storage.store import Store, small_table
 from tests.support import assert_same_rows
 
@@ -54,9 +61,9 @@ def test_a_folder_is_not_resumed_with_other_settings(store):
         store.resume(lam=4)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store, snapshot_every):
-    table = KeyedTable(store, "table", "key int, value string", ["key"], snapshot_every)
+@pytest.mark.parametrize("most_layers", [2, 16])
+def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store, most_layers):
+    table = KeyedTable(store, "table", "key int, value string", ["key"], most_layers)
     assert table.read().count() == 0
     batches = [
         (0, [(1, "a", False), (2, "b", False), (3, "c", False), (5, "e", False)]),
@@ -71,6 +78,32 @@ def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store, s
     assert_same_rows(table.read(matching=small_table(spark, [(2,), (4,), (4,)], "key int")), [(4, "newer")])
 
 
+def test_a_small_upsert_reads_and_writes_only_its_own_part(cramped, tmp_path):
+    table = KeyedTable(Store(cramped, str(tmp_path)), "table", "key bigint, value bigint", ["key"], most_layers=3)
+    for rows in (100, 1000):
+        table.upsert(cramped.range(rows).selectExpr("id AS key", "0L AS value"))
+    for value in range(1, 5):
+        table.upsert(small_table(cramped, [(7, value)], table.schema))
+    assert [version.table().count() for version in table.store.versions("table")] == [100, 1000, 1, 1, 1, 1]
+    one, everything = table.read(matching=small_table(cramped, [(7,)], "key int")), table.read()
+    assert [len({Path(file).parent.name for file in rows.inputFiles()}) for rows in (one, everything)] == [1, 8]
+    assert_same_rows(one, [(7, 4)])
+    assert_same_rows(everything.selectExpr("count(*)", "sum(value)"), [(1000, 4)])
+    assert_same_rows(table.read(before=4).where("value > 0"), [(7, 2)])
+
+
+def test_only_the_result_of_a_job_stays_and_no_setting_changes(spark):
+    steps = []
+
+    def job():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("sum(id) AS total")
+
+    result = result_only(spark, job)
+    assert result.first().total == 3 and not first_file(steps[0]).exists()
+    assert spark.conf.get(RELEASE_SHUFFLES) == "false"
+
+
 def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     stored, seen = materialize_with(spark.range(5), total="sum(id)")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
