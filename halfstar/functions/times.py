@@ -32,9 +32,14 @@ def utc_year(ts: str = "ts") -> Column:
     return F.year(utc_day(ts))
 
 
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column."""
+    return F.expr(f"date_from_unix_date(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY}))")
+
+
 def utc_week(timestamp: str) -> Column:
     """The Monday that starts the UTC week of a timestamp column."""
-    return F.expr(f"trunc(date_from_unix_date(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})), 'week')")
+    return F.trunc(utc_date(timestamp), "week")
 
 
 def received_later_than(seconds: int, received_at: str = "received_at", ts: str = "ts") -> Column:

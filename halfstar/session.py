@@ -19,11 +19,6 @@ CONCURRENT_ACTIONS = 6
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The streams remember event ids, which is more state than the heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A megabyte of Parquet holds over a hundred thousand ratings, which is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
     # Lookups need not sort the ratings when every partition of the other side proves small.

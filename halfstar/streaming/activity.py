@@ -17,12 +17,13 @@ from halfstar.sources.tables import read_catalogue
 from halfstar.storage.keyed import DELETED, KeyedTable
 from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
-from halfstar.streaming.feed import Feed, Sink
+from halfstar.streaming.feed import Feed
 
 INGESTED_SCHEMA = (
     "event_id bigint, user_id bigint, movie_id bigint, rating double, ts bigint, title string, genres string, year int"
 )
 SHARES_SCHEMA = "day date, rating double, n bigint, share double"
+COUNTS_SCHEMA = "window_start date, movie_id bigint, n bigint, total double"
 CHART_SCHEMA = "window_start date, rank int, movie_id bigint, n bigint, mean_rating double"
 SESSIONS_SCHEMA = "user_id bigint, first_ts bigint, last_ts bigint, n bigint, total double"
 
@@ -44,7 +45,7 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, output: str | None
         }
         store.publish("ingested", tables, number=number)
 
-    feed.run(store, Sink("ingest", feed.events(), append))
+    feed.run(store, "ingested", append)
     return store.read_all("ingested", INGESTED_SCHEMA, part="ratings")
 
 
@@ -58,20 +59,17 @@ def stream_daily_rating_shares(
     """
     store, feed = Store(spark, output).resume(grace=grace), Feed(spark, data_dir, **delivery)
     shares = KeyedTable(store, "daily_shares", SHARES_SCHEMA, ["day", "rating"])
-    usable, late = on_scale() & plausible_time(), received_later_than(grace)
-    counts = feed.events(usable & ~late).groupBy(utc_day().alias("day"), "rating").agg(*named(n="count(*)"))
-
-    def update_days(changed: DataFrame, number: int) -> None:
-        stored = shares.read(matching=changed.select("day")).drop("share")
-        days = stored.unionByName(changed).groupBy("day", "rating").agg(*named(n="max(n)"))
-        totals = materialize(days.groupBy("day").agg(*named(total="sum(n)")))
+    late = received_later_than(grace)
+
+    def update_days(events: DataFrame, number: int) -> None:
+        store.write("late_events", events.where(late), number=number)
+        added = events.where(~late).select(utc_day().alias("day"), "rating", *named(n="1L"))
+        stored = shares.read(matching=added.select("day")).drop("share")
+        days = materialize(stored.unionByName(added).groupBy("day", "rating").agg(*named(n="sum(n)")))
+        totals = days.groupBy("day").agg(*named(total="sum(n)"))
         shares.upsert(lookup(days, totals, "day").selectExpr("day", "rating", "n", "n / total AS share"), number)
 
-    def set_aside(events: DataFrame, number: int) -> None:
-        store.write("late_events", events, number=number)
-
-    latecomers = feed.events(usable & late)
-    feed.run(store, Sink("daily_shares", counts, update_days), Sink("late_events", latecomers, set_aside))
+    feed.run(store, shares.name, update_days, on_scale() & plausible_time())
     return shares.read()
 
 
@@ -81,18 +79,24 @@ def stream_trending_movies(
     """Keep a chart of the most rated movies for every window of ``days`` days; one window starts each day.
 
     Counts only grow, so a window's new chart is found among its old chart and the movies whose
-    counts have just changed. Stores ``trending``.
+    counts have just changed. Stores ``trending`` and every movie's ``window_counts``.
     """
     store, feed = Store(spark, output).resume(days=days, top=top), Feed(spark, data_dir, **delivery)
     chart = KeyedTable(store, "trending", CHART_SCHEMA, ["window_start", "rank"])
-    counts = (
-        feed.events(on_scale() & plausible_time())
-        .withColumn("days_back", F.expr(f"explode(sequence(0, {days - 1}))"))
-        .groupBy(F.date_sub(utc_day(), "days_back").alias("window_start"), "movie_id")
-        .agg(*named(n="count(*)", mean_rating="avg(rating)"))
-    )
-
-    def update_chart(changed: DataFrame, number: int) -> None:
+    counts = KeyedTable(store, "window_counts", COUNTS_SCHEMA, ["window_start", "movie_id"])
+    sums = named(n="sum(n)", total="sum(total)")
+
+    def update_chart(events: DataFrame, number: int) -> None:
+        added = materialize(
+            events.groupBy(utc_day().alias("day"), "movie_id")
+            .agg(*named(n="count(*)", total="sum(rating)"))
+            .selectExpr(f"explode(sequence(0, {days - 1})) AS days_back", "*")
+            .selectExpr("date_sub(day, days_back) AS window_start", "movie_id", "n", "total")
+        )
+        stored = counts.read(matching=added.select(counts.keys), before=number)
+        totals = materialize(stored.unionByName(added).groupBy(counts.keys).agg(*sums))
+        counts.upsert(totals, number)
+        changed = totals.selectExpr(*counts.keys, "n", "total / n AS mean_rating")
         contenders = (
             chart.read(matching=changed.select("window_start"))
             .drop("rank")
@@ -103,7 +107,7 @@ def stream_trending_movies(
         leaders = top_k(contenders, ["window_start"], [F.desc("n"), "movie_id"], top)
         chart.upsert(leaders.select("window_start", "rank", "movie_id", "n", "mean_rating"), number)
 
-    feed.run(store, Sink("trending", counts, update_chart))
+    feed.run(store, chart.name, update_chart, on_scale() & plausible_time())
     return chart.read()
 
 
@@ -135,5 +139,5 @@ def stream_rating_sessions(
         absorbed = F.expr("first_ts != start").alias(DELETED)
         sessions.upsert(changes.select("user_id", "first_ts", "last_ts", "n", "total", absorbed), number)
 
-    feed.run(store, Sink("sessions", feed.events(on_scale() & plausible_time()), merge_sittings))
+    feed.run(store, sessions.name, merge_sittings, on_scale() & plausible_time())
     return sessions.read().withColumn("mean_rating", F.expr("total / n")).drop("total")

@@ -1,35 +1,19 @@
-"""Reading the rating feed as a stream in which every event occurs once, and running sinks on it."""
+"""Reading the rating feed as a stream in which every event occurs once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.session import concurrently
 from halfstar.sources.tables import SCHEMAS, table_path
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.ledger import EventLedger
+from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.store import Store
 
 FEED = "rating_feed"
-POLL_SECONDS = 1
-
-
-class Sink(NamedTuple):
-    """A stream and what to do with each batch of its new or changed rows.
-
-    ``apply`` gets the batch and its number, which counts from 1 and leaves 0 to a table's starting
-    state. After a stop it may get a batch again, so it must write under that number.
-    """
-
-    name: str
-    stream: DataFrame
-    apply: Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -39,65 +23,44 @@ class Feed:
     :param files_per_batch: how many files make a batch; by default, all that are waiting.
     :param every: an interval such as ``"1 minute"`` at which to keep looking for files. By default
         a run ends once it has caught up.
-    :param forget_after: an interval such as ``"3 days"`` by which the queue promises to make an
-        event's first delivery, counted in ``received_at``. Older ids are then forgotten, which
-        bounds the state. By default every id is remembered and no event is ever too late.
     """
 
     spark: SparkSession
     data_dir: str
     files_per_batch: int | None = None
     every: str | None = None
-    forget_after: str | None = None
 
-    def events(self, wanted: Column | None = None) -> DataFrame:
-        """Stream the events that meet ``wanted``, each ``event_id`` once however often it is delivered."""
-        reader = self.spark.readStream.schema(SCHEMAS[FEED])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The braces make the path a pattern, which unlike a plain path may also name a single file.
-        deliveries = reader.parquet(table_path(self.data_dir, f"{{{FEED}}}"))
-        deliveries = _thin_out_copies(deliveries if wanted is None else deliveries.where(wanted))
-        if self.forget_after:
-            # Copies share their time of receipt, so one that comes after its id is forgotten is dropped as late.
-            recent = deliveries.withWatermark("received_at", self.forget_after)
-            return recent.dropDuplicates(["event_id", "received_at"])
-        return deliveries.dropDuplicates(["event_id"])
+    def run(
+        self, store: Store, name: str, apply: Callable[[DataFrame, int], None], wanted: Column | None = None
+    ) -> None:
+        """Hand ``apply`` the events that meet ``wanted``, each once however often or late it is delivered.
+
+        The stream itself holds no state: its checkpoint and its ledger of ids lie in ``store`` under ``name``.
 
-    def run(self, store: Store, *sinks: Sink) -> None:
-        """Run the sinks side by side, with checkpoints in ``store``, until all have ended or one fails."""
-        with ExitStack() as cleanup:
-            running = []
-            for sink in sinks:
-                running.append(self._start(store, sink))
-                cleanup.callback(running[-1].stop)
-            while running:
-                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        :param apply: gets each batch and its number, which counts from 1 and leaves 0 to a table's
+            starting state. After a stop it may get a batch again, so it must write under that number.
+        """
+        ledger = EventLedger(store, f"ledgers/{name}")
 
-    def _start(self, store: Store, sink: Sink) -> StreamingQuery:
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch runs the stateful operators exactly once, even if the sink reads it twice or skips it.
+        def on_batch(deliveries: DataFrame, batch_id: int) -> None:
+            number = batch_id + 1
             with scratch_scope(self.spark):
-                sink.apply(materialize(batch, self.spark), batch_id + 1)
+                events = ledger.unseen(deliveries, before=number)
+                concurrently(self.spark, lambda step: step(events, number), [apply, ledger.record])
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
-            sink.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.root}/_checkpoints/{sink.name}")
-            .trigger(**trigger)
+        reader = self.spark.readStream.schema(SCHEMAS[FEED])
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # The braces make the path a pattern, which unlike a plain path may also name a single file.
+        stream = reader.parquet(table_path(self.data_dir, f"{{{FEED}}}"))
+        query = (
+            (stream if wanted is None else stream.where(wanted))
+            .writeStream.option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+            .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(on_batch)
             .start()
         )
-
-
-def _thin_out_copies(deliveries: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, so that a storm of redeliveries is not shuffled to one task.
-
-    Unlike an aggregation, streaming deduplication does no work of its own before its shuffle.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-    return deliveries.mapInArrow(first_of_each, deliveries.schema)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -1,39 +1,25 @@
-"""The additive model meets the feed: scoring arriving ratings and learning from them.
+"""The additive model meets the feed: keeping its movie effects current and watching its error.
 
 A job fits its starting ``model`` on the ratings once, on its first run, and keeps it in ``output``.
 """
 
 from __future__ import annotations
 
-import logging
-from datetime import date
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
 from halfstar.functions.ratings import on_scale
-from halfstar.functions.times import plausible_time, utc_day, utc_week
-from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, EffectsModel, fit_effects, with_target_met
-from halfstar.operators.joins import lookup
-from halfstar.operators.ranking import running_totals
-from halfstar.session import concurrently
+from halfstar.functions.times import plausible_time, utc_day
+from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, EffectsModel, fit_effects, with_target_met
 from halfstar.sources.tables import read_catalogue, read_rated
 from halfstar.storage.keyed import KeyedTable
-from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
-from halfstar.streaming.feed import Feed, Sink
+from halfstar.streaming.feed import Feed
 
-log = logging.getLogger(__name__)
-
-EFFECTS_SCHEMA = "movie_id bigint, n bigint, n_new bigint, b_m double"
+EFFECTS_SCHEMA = "movie_id bigint, n bigint, n_new bigint, total double, b_m double"
 DAILY_ERROR_SCHEMA = "day date, n bigint, n_scored bigint, squares double, rmse double, meets_target boolean"
-HISTORY_SCHEMA = "user_id bigint, n bigint, total double"
-ONLINE_SCHEMA = "event_id bigint, user_id bigint, rating double, n_before bigint, pred double"
-ARRIVED_SCHEMA = "user_id bigint, movie_id bigint, rating double, model_week date"
-WEEKLY_SCHEMA = "event_id bigint, rating double, model_week date, n_train bigint, pred double"
 
 
 def stream_movie_effect(
@@ -43,17 +29,18 @@ def stream_movie_effect(
     store, feed = Store(spark, output).resume(lam=float(lam)), Feed(spark, data_dir, **delivery)
     model = EffectsModel.once(store, lambda: fit_effects(read_rated(spark, data_dir), effects=[MOVIE], lam=lam))
     effects = KeyedTable(store, "movie_effects", EFFECTS_SCHEMA, ["movie_id"])
-    effects.upsert(model.effect_table(MOVIE).selectExpr("movie_id", "n", "0L AS n_new", "b_m"), number=0)
-    totals = feed.events(on_scale()).groupBy("movie_id").agg(*named(n_new="count(*)", sum_new="sum(rating)"))
+    fitted = model.tables[MOVIE.name].selectExpr("movie_id", "n_m AS n", "0L AS n_new", "sum_m AS total", "b_m")
+    effects.upsert(fitted, number=0)
 
-    def update_effects(changed: DataFrame, number: int) -> None:
-        fitted = changed.join(model.tables[MOVIE.name], "movie_id", "left").fillna(0, ["n_m", "sum_m"])
-        movies = fitted.withColumn("n", F.expr("n_m + n_new"))
-        effect = f"(sum_m + sum_new - n * {double(model.mu)}) / (n + {double(lam)})"
-        effects.upsert(movies.selectExpr("movie_id", "n", "n_new", f"{effect} AS b_m"), number)
+    def update_effects(events: DataFrame, number: int) -> None:
+        added = events.selectExpr("movie_id", "1L AS n", "1L AS n_new", "rating AS total")
+        parts = effects.read(matching=events.select("movie_id")).drop("b_m").unionByName(added)
+        effect = f"(sum(total) - sum(n) * {double(model.mu)}) / (sum(n) + {double(lam)})"
+        sums = named(n="sum(n)", n_new="sum(n_new)", total="sum(total)", b_m=effect)
+        effects.upsert(parts.groupBy("movie_id").agg(*sums), number)
 
-    feed.run(store, Sink("movie_effects", totals, update_effects))
-    return effects.read()
+    feed.run(store, effects.name, update_effects, on_scale())
+    return effects.read().drop("total")
 
 
 def stream_daily_rmse(
@@ -69,6 +56,7 @@ def stream_daily_rmse(
     daily = KeyedTable(store, "daily_error", DAILY_ERROR_SCHEMA, ["day"])
 
     def add_errors(events: DataFrame, number: int) -> None:
+        events = events.withColumn("day", utc_day())
         squares = f"pow({model.residual(strict=True)}, 2)"
         scored = model.attach(events, catalogue).select(
             "day", *named(n="1L", n_scored=f"bigint({squares} IS NOT NULL)", squares=squares)
@@ -82,88 +70,5 @@ def stream_daily_rmse(
         )
         daily.upsert(with_target_met(parts.groupBy("day").agg(*sums)), number)
 
-    events = feed.events(on_scale() & plausible_time()).withColumn("day", utc_day())
-    feed.run(store, Sink("daily_error", events, add_errors))
+    feed.run(store, daily.name, add_errors, on_scale() & plausible_time())
     return daily.read().drop("squares")
-
-
-def stream_online_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = DEFAULT_LAMBDA, **delivery: Any
-) -> DataFrame:
-    """Predict each arriving rating and then learn from it, so that a user's effect adapts at once.
-
-    A batch is worked through in ``event_id`` order, as running totals rather than a loop per user,
-    so one busy user does not hold up the rest. Across batches, events count in the order in which
-    they are delivered. Stores ``online_predictions`` and each user's ``history``.
-    """
-    store, feed = Store(spark, output).resume(lam=float(lam)), Feed(spark, data_dir, **delivery)
-    model = EffectsModel.once(store, lambda: fit_effects(read_rated(spark, data_dir), effects=[MOVIE], lam=lam))
-    history = KeyedTable(store, "history", HISTORY_SCHEMA, ["user_id"])
-
-    def per_user(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(*named(n="count(*)", total=f"sum({model.residual()})"))
-
-    def predict_and_learn(events: DataFrame, number: int) -> None:
-        _check_order(store, events, "event_id", number)
-        before = materialize(history.read(matching=events.select("user_id")))
-        rows = model.attach(events).select("event_id", "user_id", "rating", "b_m")
-        running = running_totals(rows, ["event_id"], ["user_id"], n_so_far="1", total_so_far=model.residual())
-        n_before = "(coalesce(n, 0) + n_so_far - 1)"
-        user_effect = f"try_divide(coalesce(total, 0) + total_so_far - {model.residual()}, {n_before} + {double(lam)})"
-        outcome = named(n_before=n_before, pred=f"{model.prediction()} + coalesce({user_effect}, 0)")
-        informed = lookup(running, before, "user_id", origin=events)
-        # The predictions go first: a replayed batch must not find its own events in the history.
-        store.write("online_predictions", informed.select("event_id", "user_id", "rating", *outcome), number=number)
-        after = before.unionByName(per_user(rows)).groupBy("user_id").agg(*named(n="sum(n)", total="sum(total)"))
-        history.upsert(after, number)
-
-    if not store.has(history.name):
-        history.upsert(per_user(model.attach(read_rated(spark, data_dir))), number=0)
-    feed.run(store, Sink("online_predictions", feed.events(on_scale()), predict_and_learn))
-    return store.read_all("online_predictions", ONLINE_SCHEMA)
-
-
-def stream_weekly_refit(
-    spark: SparkSession, data_dir: str, output: str | None = None, lam: float = DEFAULT_LAMBDA, **delivery: Any
-) -> DataFrame:
-    """Score each arriving rating with a movie and user model fitted on all that was received before its week.
-
-    A week's model is fitted when its first event is delivered, and is used only once it has been
-    saved whole. Stores ``weekly_predictions``, the ``arrived`` ratings and ``models/<monday>``.
-    """
-    store, feed = Store(spark, output).resume(lam=float(lam)), Feed(spark, data_dir, **delivery)
-
-    def fit_before(monday: date) -> EffectsModel:
-        arrived = store.read_all("arrived", ARRIVED_SCHEMA).where(f"model_week < DATE '{monday}'").drop("model_week")
-        training = read_rated(spark, data_dir).select(arrived.columns).unionByName(arrived)
-        return fit_effects(training, effects=MOVIE_AND_USER, lam=lam)
-
-    def score(events: DataFrame, number: int) -> None:
-        def score_week(monday: date) -> DataFrame:
-            model = EffectsModel.once(store, lambda: fit_before(monday), f"models/{monday}")
-            rows = model.attach(events.where(f"model_week = DATE '{monday}'"))
-            outcome = named(n_train=f"{model.n_train}L", pred=model.prediction())
-            return rows.select("event_id", "rating", "model_week", *outcome)
-
-        _check_order(store, events, "unix_date(model_week)", number)
-        store.write("arrived", events, number=number)
-        # This collects one date per calendar week that the batch touches.
-        if mondays := [row.model_week for row in events.select("model_week").distinct().collect()]:
-            predictions = reduce(DataFrame.unionByName, concurrently(spark, score_week, mondays))
-            store.write("weekly_predictions", predictions, number=number)
-
-    events = feed.events(on_scale()).withColumn("model_week", utc_week("received_at"))
-    feed.run(store, Sink("weekly_predictions", events, score))
-    return store.read_all("weekly_predictions", WEEKLY_SCHEMA)
-
-
-def _check_order(store: Store, events: DataFrame, position: str, number: int) -> None:
-    """Record in ``progress`` how far the feed has come, and warn if a batch reaches back behind that."""
-    first, last = events.selectExpr(f"min({position})", f"max({position})").first()
-    if first is None:
-        return
-    earlier = (version.info["reached"] for version in store.newest_first("progress") if version.number < number)
-    reached = next(earlier, first)
-    if first < reached:
-        log.warning("batch %d came out of order: earlier predictions were made without some of its events", number)
-    store.publish("progress", {}, {"reached": max(reached, last), "in_order": first >= reached}, number=number)

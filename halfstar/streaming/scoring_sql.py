@@ -1,8 +1,8 @@
 """DuckDB statements for the final tables of the jobs in :mod:`halfstar.streaming.scoring`."""
 
-from halfstar.plans.shared_sql import DATED, DAY, FITTED, KNOWN, TABLES, fit, once, scored
+from halfstar.plans.shared_sql import DATED, DAY, FITTED, KNOWN, TABLES, once, scored
 
-_POOLED = """
+POOLED = """
     pooled AS (
         SELECT NULL AS event_id, user_id, movie_id, rating, NULL AS model_week FROM rated
         UNION ALL
@@ -11,7 +11,7 @@ _POOLED = """
         FROM rated_events)"""
 
 STREAM_MOVIE_EFFECT = f"""
-WITH {TABLES}, {_POOLED}
+WITH {TABLES}, {POOLED}
 SELECT movie_id, count(*) AS n, count(event_id) AS n_new,
        sum(rating - (SELECT avg(rating) FROM rated)) / (count(*) + 5) AS b_m
 FROM pooled GROUP BY movie_id"""
@@ -21,20 +21,3 @@ WITH {FITTED}
 SELECT {DAY} AS day, count(*) AS n, count(*) FILTER ({KNOWN}) AS n_scored,
        sqrt(avg(pow(rating - pred, 2)) FILTER ({KNOWN})) AS rmse, rmse < 0.8649 AS meets_target
 FROM {scored("fit", once("rated_events"))} WHERE {DATED} GROUP BY 1"""
-
-STREAM_ONLINE_PREDICTIONS = f"""
-WITH {FITTED}, {_POOLED}
-SELECT event_id, user_id, rating, count(*) OVER history AS n_before,
-       base.pred + coalesce(sum(rating - base.pred) OVER history, 0) / (n_before + 5) AS pred
-FROM {scored("fit", once("pooled"), "m")} base
-WINDOW history AS (PARTITION BY user_id ORDER BY event_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-QUALIFY event_id IS NOT NULL"""
-
-STREAM_WEEKLY_REFIT = f"""
-WITH {TABLES}, {_POOLED},
-    training AS (
-        SELECT *, 5 AS lam FROM pooled
-        JOIN (SELECT DISTINCT model_week AS run FROM pooled) ON model_week IS NULL OR model_week < run),
-    {fit("weekly", "training", effects="mu")}
-SELECT event_id, rating, model_week, coalesce(n_train, 0) AS n_train, pred
-FROM {scored("weekly", "(SELECT *, model_week AS run FROM pooled WHERE event_id IS NOT NULL)", "mu")}"""

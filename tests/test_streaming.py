@@ -8,25 +8,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from halfstar.models.effects import EffectsModel
 from halfstar.storage.store import Store
-from halfstar.streaming import activity, activity_sql, scoring, scoring_sql
+from halfstar.streaming import activity, activity_sql, adapting, adapting_sql, alerts, alerts_sql, scoring, scoring_sql
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, duck_views, write_data
 
 pytestmark = pytest.mark.side_by_side
 
-# Each stream, the statement of its final table, and whether it needs events to be delivered in order.
+# Each stream and the statement of its final table.
 STREAMS = {
-    "ingest": (activity.stream_ingest_ratings, activity_sql.STREAM_INGEST_RATINGS, False),
-    "shares": (activity.stream_daily_rating_shares, activity_sql.STREAM_DAILY_RATING_SHARES, False),
-    "trending": (activity.stream_trending_movies, activity_sql.STREAM_TRENDING_MOVIES, False),
-    "sessions": (activity.stream_rating_sessions, activity_sql.STREAM_RATING_SESSIONS, False),
-    "movie_effect": (scoring.stream_movie_effect, scoring_sql.STREAM_MOVIE_EFFECT, False),
-    "daily_rmse": (scoring.stream_daily_rmse, scoring_sql.STREAM_DAILY_RMSE, False),
-    "online": (scoring.stream_online_predictions, scoring_sql.STREAM_ONLINE_PREDICTIONS, True),
-    "weekly": (scoring.stream_weekly_refit, scoring_sql.STREAM_WEEKLY_REFIT, True),
+    "ingest": (activity.stream_ingest_ratings, activity_sql.STREAM_INGEST_RATINGS),
+    "shares": (activity.stream_daily_rating_shares, activity_sql.STREAM_DAILY_RATING_SHARES),
+    "trending": (activity.stream_trending_movies, activity_sql.STREAM_TRENDING_MOVIES),
+    "sessions": (activity.stream_rating_sessions, activity_sql.STREAM_RATING_SESSIONS),
+    "movie_effect": (scoring.stream_movie_effect, scoring_sql.STREAM_MOVIE_EFFECT),
+    "daily_rmse": (scoring.stream_daily_rmse, scoring_sql.STREAM_DAILY_RMSE),
+    "online": (adapting.stream_online_predictions, adapting_sql.STREAM_ONLINE_PREDICTIONS),
+    "weekly": (adapting.stream_weekly_refit, adapting_sql.STREAM_WEEKLY_REFIT),
+    "shocks": (alerts.stream_rating_shocks, alerts_sql.STREAM_RATING_SHOCKS),
 }
 NOW = 1_736_000_000
+DAY, WEEK = 86_400, 604_800
 
 
 def deliver(data_dir, *batches):
@@ -44,15 +47,15 @@ def event(event_id, ts, rating=4.0, received=NOW):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_redeliveries_and_stops_change_nothing(spark, tmp_path, despite_stops, name):
-    job, statement, needs_order = STREAMS[name]
+    job, statement = STREAMS[name]
     tables = awkward_tables()
     events = sorted({row[0]: row for row in tables["rating_feed"]}.values())
-    if not needs_order:
-        random.Random(1).shuffle(events)
+    random.Random(1).shuffle(events)
     data_dir = write_data(tmp_path / "data", **(tables | {"rating_feed": events[:150]}))
     deliver(data_dir, events[150:330] + events[:40], events[330:] + events[100:200])
     result = despite_stops(tmp_path, lambda: job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1))
     assert_same_rows(result, duck_views(data_dir).sql(statement).to_arrow_table())
+    assert not list(tmp_path.glob("out/_checkpoints/*/state"))
 
 
 def test_a_late_event_joins_two_sittings_of_an_earlier_run(spark, tmp_path):
@@ -71,23 +74,48 @@ def test_an_event_is_late_from_one_microsecond_after_two_days(spark, tmp_path):
     assert_same_rows(Store(spark, str(tmp_path / "out")).read_all("late_events", "event_id bigint"), [(2,)])
 
 
-def test_unusable_events_are_set_aside_and_forgotten_ids_still_count_once(spark, tmp_path):
+def test_unusable_events_are_set_aside_and_the_latest_of_latecomers_counts_once(spark, tmp_path):
     first = [event(1, 5), event(2, 5, rating=None), event(3, 5, rating=99.0)]
     data_dir = write_data(tmp_path / "data", rating_feed=first)
-    deliver(data_dir, [event(4, 5, received=NOW + 10**6)], [event(5, 5, received=NOW + 10**6)], first)
+    deliver(data_dir, [event(4, 5, received=NOW + 10**6)], [event(5, 5, received=NOW + 10**6)], [*first, event(0, 5)])
     output = str(tmp_path / "out")
-    ratings = activity.stream_ingest_ratings(spark, data_dir, output, files_per_batch=1, forget_after="1 day")
-    assert_same_rows(ratings.select("event_id"), [(1,), (4,), (5,)])
+    ratings = activity.stream_ingest_ratings(spark, data_dir, output, files_per_batch=1)
+    assert_same_rows(ratings.select("event_id"), [(0,), (1,), (4,), (5,)])
     set_aside = Store(spark, output).read_all("ingested", "event_id bigint, reason string", "set_aside")
     assert_same_rows(set_aside, [(2, "withdrawal"), (3, "off_scale")])
 
 
-@pytest.mark.parametrize("job", [scoring.stream_online_predictions, scoring.stream_weekly_refit])
-def test_a_batch_out_of_order_is_still_scored_and_is_put_on_record(spark, tmp_path, job):
-    first, second, third = (event(week, 5, received=NOW + week * 604_800) for week in (1, 2, 3))
-    data_dir = write_data(tmp_path / "data", ratings=[(1, 1, 1, 3.0, 5)], rating_feed=[first])
+def out_of_order(folder):
+    """One fitted rating of 3, and ratings of 5, 1 and 4 from three weeks, the second of which comes last."""
+    first, second, third = (event(week, 5, rating, NOW + week * WEEK) for week, rating in enumerate([5.0, 1.0, 4.0], 1))
+    data_dir = write_data(folder / "data", ratings=[(1, 1, 1, 3.0, 5)], rating_feed=[first])
     deliver(data_dir, [third], [second])
-    predictions = job(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
-    assert predictions.where("pred IS NOT NULL").count() == 3
-    progress = Store(spark, str(tmp_path / "out")).versions("progress")
-    assert [version.info["in_order"] for version in progress] == [True, True, False]
+    return data_dir
+
+
+def test_a_late_event_corrects_the_predictions_that_should_have_known_it(spark, tmp_path):
+    predictions = adapting.stream_online_predictions(spark, out_of_order(tmp_path), files_per_batch=1)
+    assert_same_rows(predictions, [(1, 1, 5.0, 1, 3.0), (2, 1, 1.0, 2, 3 + 2 / 7), (3, 1, 4.0, 3, 3.0)])
+
+
+def test_every_week_has_a_saved_model_and_a_late_event_renews_only_later_ones(spark, tmp_path):
+    predictions = adapting.stream_weekly_refit(spark, out_of_order(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_same_rows(predictions.select("event_id", "n_train", "pred"), [(1, 1, 3.0), (2, 2, 4.0), (3, 3, 3.0)])
+    store = Store(spark, str(tmp_path / "out"))
+    saved = (store.versions(f"models/{row.model_week}") for row in sorted(predictions.collect()))
+    assert [[EffectsModel.load(version).n_train for version in versions] for versions in saved] == [[1], [2], [2, 3]]
+
+
+def test_late_events_join_split_and_cancel_alerts(spark, tmp_path):
+    # The model predicts 3 with a spread of a half, so a day's only rating is a shock from 1.5 stars off.
+    ratings, output = [(1, 1, 1, 2.5, 5), (2, 1, 1, 3.5, 5)], str(tmp_path / "out")
+    data_dir = write_data(tmp_path / "data", ratings=ratings)
+    for events, spells in [
+        ([event(1, DAY, 5.0), event(2, 3 * DAY, 5.0)], [(1, 1, "up"), (3, 3, "up")]),
+        ([event(3, 4 * DAY, 1.0)], [(1, 1, "up"), (3, 3, "up"), (4, 4, "down")]),
+        ([event(4, 2 * DAY, 5.0), event(5, 4 * DAY, 5.0)], [(1, 3, "up")]),
+        ([event(6, 2 * DAY, 1.0)], [(1, 1, "up"), (3, 3, "up")]),
+    ]:
+        deliver(data_dir, events)
+        found = alerts.stream_rating_shocks(spark, data_dir, output)
+        assert_same_rows(found.selectExpr("unix_date(first_day)", "unix_date(last_day)", "direction"), spells)
