@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from halfstar.functions.times import plausible_time
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, USER, EffectsModel, fit_effects
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
-from halfstar.sources.tables import read_rated, read_table
+from halfstar.sources.tables import read_rated, read_table, table_path
+from halfstar.storage.files import fingerprint
 from halfstar.storage.keyed import KeyedTable
-from halfstar.storage.scratch import materialize_with, scratch_scope
+from halfstar.storage.ledger import EventLedger
+from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.store import Store
 
 
@@ -22,17 +26,21 @@ def current_ratings_upsert(
 ) -> DataFrame:
     """Keep each user's current rating of each movie, merging in new, changed and withdrawn ratings.
 
-    The feed is merged in ``batches`` equal spans of its time of receipt. Stores ``current_ratings``.
+    The feed is merged in ``batches`` equal spans of its time of receipt. Stores ``current_ratings``,
+    and in ``merged_batches`` which spans of which feed files are finished, so that a rerun skips them.
     """
-    table = CurrentRatings(Store(spark, output))
+    store, feed = Store(spark, output), read_table(spark, data_dir, "rating_feed")
+    table, files = CurrentRatings(store), fingerprint(spark, table_path(data_dir, "rating_feed"))
     table.start_from(read_table(spark, data_dir, "ratings"))
-    feed = read_table(spark, data_dir, "rating_feed")
     first, last = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
     if first is not None:
         span = (last - first) // batches + 1
+        if store.has("merged_batches") and (progress := store.latest("merged_batches").info)["files"] == files:
+            first = progress["until"]
         for start in range(first, last + 1, span):
             received = f"received_at >= timestamp_micros({start}) AND received_at < timestamp_micros({start + span})"
             table.merge(feed.where(received))
+            store.publish("merged_batches", {}, {"files": files, "until": start + span})
     return table.read()
 
 
@@ -41,7 +49,8 @@ def fold_in_user_effects(
 ) -> DataFrame:
     """Add the feed's ratings to the saved user effects, leaving the mean and the movie effects as fitted.
 
-    The ratings are read only if ``output`` has no ``model`` yet. Stores that, ``user_effects`` and ``folded_events``.
+    The ratings are read only if ``output`` has no ``model`` yet. Stores that, ``user_effects``,
+    the ``folded_events`` and a ledger of their ids.
     """
     store = Store(spark, output).resume(lam=float(lam))
     model = EffectsModel.once(store, lambda: fit_effects(read_rated(spark, data_dir), effects=MOVIE_AND_USER, lam=lam))
@@ -100,33 +109,33 @@ class FoldedUserEffects:
     SCHEMA = "user_id bigint, n bigint, n_new bigint, b_u double"
 
     def __init__(self, store: Store, model: EffectsModel) -> None:
-        self._store, self._model = store, model
+        self._store, self._model, self._ledger = store, model, EventLedger(store, "ledgers/user_effects")
         self._table = KeyedTable(store, "user_effects", self.SCHEMA, ["user_id"])
         self._table.upsert(model.effect_table(USER).selectExpr("user_id", "n", "0L AS n_new", "b_u"), number=0)
 
     def fold_in(self, events: DataFrame) -> None:
         """Add the on-scale events that have not been added before."""
-        fresh = (
-            events.where(on_scale())
-            .select("event_id", *PAIR, "rating")
-            .dropDuplicates(["event_id"])
-            .join(self._store.read_all("folded_events", "event_id bigint"), "event_id", "left_anti")
-        )
+        self._apply_records()
         with scratch_scope(self._store.spark):
-            fresh, found = materialize_with(fresh, events="count(*)")
-            if found["events"]:
-                rows = lookup(fresh, self._model.effect_table(MOVIE).drop("n"), "movie_id")
-                residual = self._model.residual(effects=[MOVIE])
-                self._store.write("folded_events", rows.selectExpr("event_id", "user_id", f"{residual} AS residual"))
-        applied = self._store.latest(self._table.name).number
-        for record in self._store.versions("folded_events")[applied:]:
-            self._table.upsert(self._updated(record.table()), number=record.number + 1)
+            fresh = self._ledger.unseen(events.where(on_scale()).drop("ts"))
+            if not fresh.isEmpty():
+                rows = lookup(fresh, self._model.tables[MOVIE.name], "movie_id")
+                residual = f"{self._model.residual(effects=[MOVIE])} AS residual"
+                self._store.write("folded_events", rows.selectExpr("event_id", "received_at", "user_id", residual))
+        self._apply_records()
 
     def read(self) -> DataFrame:
         """Each user's count and effect, with the ``status`` ``kept``, ``updated`` or ``new``."""
         status = "CASE n_new WHEN 0 THEN 'kept' WHEN n THEN 'new' ELSE 'updated' END AS status"
         return self._table.read().selectExpr("user_id", "n", "b_u", status)
 
+    def _apply_records(self) -> None:
+        applied = next((version.number for version in self._store.newest_first(self._table.name)), 0)
+        waiting = takewhile(lambda record: record.number >= applied, self._store.newest_first("folded_events"))
+        for record in reversed(list(waiting)):
+            self._ledger.record(record.table(), record.number + 1)
+            self._table.upsert(self._updated(record.table()), record.number + 1)
+
     def _updated(self, events: DataFrame) -> DataFrame:
         lam = double(self._model.variants[0][USER.name])
         stored = self._table.read(matching=events.select("user_id"))

@@ -23,12 +23,15 @@ def test_an_older_event_never_revives_a_withdrawn_rating_and_a_replay_writes_not
     for batch in (changes, [(5, 1, 1, 5.0, 200), (6, 1, 2, 1.0, 10**12)], changes):
         table.merge(small_table(spark, batch, EVENTS))
         assert_same_rows(table.read(), [(1, 2, 4.0, 100, "rating_feed"), (1, 3, 2.0, None, "rating_feed")])
-    assert [version.table().count() for version in store.versions("current_ratings")] == [2, 3, 0, 0]
+    assert [version.table().count() for version in store.versions("current_ratings")] == [2, 3]
 
 
-def test_current_ratings_survive_stops(spark, awkward_data, tmp_path, despite_stops):
-    result = despite_stops(tmp_path, lambda: current_ratings_upsert(spark, awkward_data, str(tmp_path), batches=1))
+def test_current_ratings_survive_stops_and_a_rerun_adds_nothing(spark, awkward_data, tmp_path, despite_stops):
+    result = despite_stops(tmp_path, lambda: current_ratings_upsert(spark, awkward_data, str(tmp_path)))
     assert_same_rows(result, duck_views(awkward_data).sql(CURRENT_RATINGS_UPSERT).to_arrow_table())
+    stored = set(tmp_path.rglob("*"))
+    assert_same_rows(current_ratings_upsert(spark, awkward_data, str(tmp_path)), result)
+    assert set(tmp_path.rglob("*")) == stored and len(Store(spark, str(tmp_path)).versions("current_ratings")) == 4
 
 
 def test_overlapping_batches_are_folded_in_once(spark, awkward_data):
