@@ -11,6 +11,7 @@ from halfstar.functions.catalogue import year_of
 from halfstar.functions.expressions import named
 from halfstar.functions.ratings import RATING_FIELDS, on_scale
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import top_k
 from halfstar.session import concurrently
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, chunk_lines, chunk_problems, read_archives, unzip
 from halfstar.sources.delimited import parse_movies, parse_ratings, read_lines
@@ -21,6 +22,7 @@ ARCHIVE_RATINGS_SCHEMA = (
     "archive_id bigint, line_no bigint, user_id bigint, movie_id bigint, rating double, ts bigint, "
     "title string, genres string"
 )
+ATTEMPT_SCHEMA = "archive_id bigint, file_name string, checksum bigint, load bigint, status string"
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,41 +82,45 @@ def archive_ingest(
 ) -> DataFrame:
     """Load zipped exports as one table of ratings, each with the title and genres from its own archive.
 
-    Every run adds a version to ``loads`` with the archives that no complete load holds, so none is
-    loaded twice: ``archives``, ``ratings``, ``rejected_archives``, ``rejected_lines`` and ``repeated_movies``.
+    Every run adds a version to ``loads``: the ``archives`` that it tried with their ``status``, and
+    ``ratings``, ``rejected_archives``, ``rejected_lines`` and ``repeated_movies``. No archive is
+    loaded twice, and a rejected one is tried again once its content has changed.
     """
-    store = Store(spark, output)
-    loaded = store.read_all("loads", "archive_id bigint", part="archives")
-    archives = lookup(read_archives(spark, data_dir), loaded, "archive_id", "left_anti")
-    if not (store.has("loads") and archives.isEmpty()):
+    store, uploads = Store(spark, output), read_archives(spark, data_dir)
+    tried, number = store.read_all("loads", ATTEMPT_SCHEMA, part="archives"), len(store.versions("loads"))
+    archives = uploads.withColumn("checksum", F.xxhash64("content"))
+    if number:
+        archives = lookup(archives, tried.where("status = 'loaded'").select("archive_id"), "archive_id", "left_anti")
+        archives = archives.join(tried, ["archive_id", "checksum"], "left_anti")
+    if not (number and archives.isEmpty()):
         with scratch_scope(spark):
             chunks = materialize(unzip(archives, [ratings_member, movies_member]))
-            rejected = chunk_problems(chunks)
-            lines = chunk_lines(lookup(chunks, rejected.select("archive_id"), "archive_id", "left_anti"))
+            rejected, lines = chunk_problems(chunks), chunk_lines(chunks, fatal="problem IS NOT NULL")
             members = (lines.where(F.col("member") == name).drop("member") for name in (ratings_member, movies_member))
+            reasons = rejected.groupBy("archive_id").agg(*named(reason="max(reason)"))
+            attempts = archives.join(reasons, "archive_id", "left").selectExpr(
+                "archive_id", "file_name", "checksum", f"{number}L AS load", "coalesce(reason, 'loaded') AS status"
+            )
             tables = join_export(*members, position="line_no", within=["archive_id"])
-            tables |= {"archives": archives.select("archive_id", "file_name"), "rejected_archives": rejected}
-            store.publish("loads", tables)
+            store.publish("loads", tables | {"archives": attempts, "rejected_archives": rejected})
     return loaded_ratings(store)
 
 
 def archive_load_report(spark: SparkSession, data_dir: str, output: str | None = None, **members: str) -> DataFrame:
     """Load the archives as :func:`archive_ingest` does, and account for each: was it usable, and what did it give?
 
-    ``status`` is ``loaded`` or the reason for rejecting the archive. ``usable_ratings`` are on the
-    scale, and ``unlisted_ratings`` have no catalogue line in their archive.
+    ``status`` is ``loaded`` or why the archive was rejected at the latest attempt. ``usable_ratings``
+    are on the scale, and ``unlisted_ratings`` have no catalogue line in their archive.
     """
     store = Store(spark, output)
     ratings = archive_ingest(spark, data_dir, store.root, **members).withColumn("usable", on_scale())
     counts = named(ratings="count(*)", usable_ratings="count_if(usable)", unlisted_ratings="count_if(title IS NULL)")
     rejected_lines = store.read_all("loads", "archive_id bigint", "rejected_lines")
-    rejected_archives = store.read_all("loads", "archive_id bigint, reason string", "rejected_archives")
     return (
-        store.read_all("loads", "archive_id bigint, file_name string", "archives")
-        .join(rejected_archives.distinct().withColumnRenamed("reason", "status"), "archive_id", "left")
+        top_k(store.read_all("loads", ATTEMPT_SCHEMA, "archives"), ["archive_id"], [F.desc("load")], 1)
+        .select("archive_id", "file_name", "status")
         .join(ratings.groupBy("archive_id").agg(*counts), "archive_id", "left")
         .join(rejected_lines.groupBy("archive_id").agg(*named(rejected_lines="count(*)")), "archive_id", "left")
-        .fillna({"status": "loaded"})
         .fillna(0)
     )
 

@@ -56,11 +56,15 @@ _ZIP_ERRORS = (
 )
 
 
+def archives_path(spark: SparkSession, data_dir: str, name: str = "rating_archives") -> str:
+    """The table ``name`` if there is one, or else the folder ``name``."""
+    return table_path(data_dir, name) if files.exists(spark, table_path(data_dir, name)) else f"{data_dir}/{name}"
+
+
 def read_archives(spark: SparkSession, data_dir: str, name: str = "rating_archives") -> DataFrame:
     """Read archives from the table ``name``, or else from the zip files in the folder ``name``."""
-    if files.exists(spark, table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
-    return read_zip_files(spark, f"{data_dir}/{name}")
+    path = archives_path(spark, data_dir, name)
+    return read_table(spark, data_dir, name) if path == table_path(data_dir, name) else read_zip_files(spark, path)
 
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
@@ -78,14 +82,19 @@ def unzip(archives: DataFrame, members: Sequence[str]) -> DataFrame:
 
     A row has either ``text``, whose first line has the number ``first_line``, or a ``problem``:
     ``no_content`` and ``not_a_complete_zip`` for the archive, ``missing_member`` for one member.
+    Damage may show only at a member's end, so an archive's problem can follow some of its text.
     """
     columns = archives.select("archive_id", "file_name", "content")
     return columns.mapInArrow(partial(_unzip_batches, members=tuple(members)), CHUNK_SCHEMA).hint("rebalance")
 
 
-def chunk_lines(chunks: DataFrame) -> DataFrame:
-    """Cut the result of :func:`unzip` into ``archive_id``, ``member``, ``line_no`` and ``line``."""
-    lines = chunks.select("archive_id", "member", "first_line", F.posexplode(F.split("text", "\n")))
+def chunk_lines(chunks: DataFrame, fatal: str = "problem = 'not_a_complete_zip'") -> DataFrame:
+    """Cut the stored result of :func:`unzip` into ``archive_id``, ``member``, ``line_no`` and ``line``.
+
+    Archives with a problem that meets the SQL condition ``fatal`` give no lines.
+    """
+    sound = lookup(chunks, chunks.where(fatal).select("archive_id"), "archive_id", "left_anti")
+    lines = sound.select("archive_id", "member", "first_line", F.posexplode(F.split("text", "\n")))
     return lines.selectExpr("archive_id", "member", "first_line + pos AS line_no", "col AS line")
 
 
@@ -113,24 +122,13 @@ def _unzip_archive(content: bytes | None, members: Sequence[str]) -> Iterator[di
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        present = set(members).intersection(archive.namelist())
-        for member in present:
-            _verify_checksum(archive, member)
+        for member in members:
+            if member in archive.namelist():
+                yield from _member_chunks(archive, member)
+            else:
+                yield {"member": member, "problem": "missing_member"}
     except _ZIP_ERRORS:
         yield {"problem": "not_a_complete_zip"}
-        return
-    for member in members:
-        if member in present:
-            yield from _member_chunks(archive, member)
-        else:
-            yield {"member": member, "problem": "missing_member"}
-
-
-def _verify_checksum(archive: zipfile.ZipFile, member: str) -> None:
-    """Read a member to its end, where damage shows, before any of its lines is handed on."""
-    with archive.open(member) as stream:
-        while stream.read(CHUNK_CHARACTERS):
-            pass
 
 
 def _member_chunks(archive: zipfile.ZipFile, member: str) -> Iterator[dict]:

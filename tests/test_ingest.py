@@ -141,3 +141,19 @@ def test_a_growing_folder_of_zip_files_is_loaded_once_despite_stops(spark, tmp_p
 
     loaded = despite_stops(tmp_path, add_and_load)
     assert_same_rows(loaded.groupBy("archive_id").count().drop("archive_id"), [(2,)] * 3)
+
+
+def test_a_repaired_upload_is_loaded_exactly_once(spark, tmp_path):
+    (tmp_path / "rating_archives").mkdir()
+    outcomes = []
+    for content in (EXPORT[:40], EXPORT[:40], EXPORT, EXPORT, zipped({RATINGS: "1::1::1::1", MOVIES: ""})):
+        (tmp_path / "rating_archives/a.zip").write_bytes(content)
+        (row,) = archive_load_report(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        outcomes.append((row.status, row.ratings, len(Store(spark, str(tmp_path / "out")).versions("loads"))))
+    assert outcomes == [("not_a_complete_zip", 0, 1)] * 2 + [("loaded", 2, 2)] * 3
+
+
+def test_damage_at_the_end_of_a_long_member_takes_back_all_its_lines(spark, tmp_path):
+    content = zipped({RATINGS: "1::2::3::4\n" * 40_000 + "last", MOVIES: "2::a::b"}, zipfile.ZIP_STORED)
+    data = write_data(tmp_path, rating_archives=[(1, "a.zip", content.replace(b"last", b"lost"))])
+    assert scan_zip_member(spark, data).isEmpty()
