@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,14 +95,20 @@ def genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_genres(materialize(movie_summary(read_rated(spark, data_dir), read_catalogue(spark, data_dir))))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = HOLDOUT.seed,
+    validation_share: float = HOLDOUT.share,
+) -> DataFrame:
     """Profile the development rows, leaving the validation rows unseen, and return the headline findings.
 
     Stores ``profile``, which holds the table behind every chart.
     """
-    store = Store(spark, output)
+    store, split = Store(spark, output), replace(HOLDOUT, share=validation_share, seed=seed)
     with scratch_scope(spark):
-        development = materialize(side_of(assign_sides(read_rated(spark, data_dir), HOLDOUT), HOLDOUT.undrawn))
+        development = materialize(side_of(assign_sides(read_rated(spark, data_dir), split), split.undrawn))
         profile = store.publish("profile", profile_tables(development, read_catalogue(spark, data_dir), ["rating_id"]))
     return _headlines(profile)
 

@@ -7,12 +7,23 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.expressions import double, named, stack
 from halfstar.functions.ratings import RATING_FIELDS, on_scale
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import stratified_draw
-from halfstar.operators.splits import HOLDOUT, TUNING, assign_sides, flag_known, rows_not_in, side_of, verify_coverage
+from halfstar.operators.splits import (
+    HOLDOUT,
+    TUNING,
+    UNUSABLE,
+    assign_sides,
+    flag_known,
+    rows_not_in,
+    side_of,
+    two_splits,
+    verify_coverage,
+)
 from halfstar.sources.tables import read_catalogue, read_rated, read_table
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.scratch import materialize, materialize_with, result_only, scratch_scope
 from halfstar.storage.store import Store, small_table
 
 log = logging.getLogger(__name__)
@@ -36,30 +47,36 @@ def holdout_split(
     """Split the ratings into development and validation rows, with title, genres and year.
 
     A drawn row whose user or movie would otherwise be unknown goes back to development. Stores
-    ``holdout``, with one partition for each of the two tables, and the unusable rows in ``quarantine``.
+    ``holdout``, with one partition for each side, and the unusable rows with a reason in ``quarantine``.
     """
     store, split = Store(spark, output), replace(HOLDOUT, share=share, seed=seed)
     ratings = read_table(spark, data_dir, "ratings")
-    store.write("quarantine", unusable_ratings(ratings))
     with scratch_scope(spark):
-        rated = ratings.where(on_scale())
-        sides = lookup(assign_sides(rated, split), read_catalogue(spark, data_dir), "movie_id", origin=rated)
+        sides = lookup(assign_sides(ratings, split), read_catalogue(spark, data_dir), "movie_id", origin=ratings)
         sides = sides.select(*ratings.columns, "title", "genres", "year", "drawn", "side")
         holdout = store.write("holdout", sides, partition_by="side")
+    store.write("quarantine", unusable_ratings(side_of(holdout, UNUSABLE).select(ratings.columns)))
     verify_coverage(holdout, split)
-    return holdout
+    return holdout.where(f"side != '{UNUSABLE}'")
 
 
-def tuning_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tuning_split(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = HOLDOUT.seed,
+    validation_share: float = HOLDOUT.share,
+    test_share: float = TUNING.share,
+) -> DataFrame:
     """Split the development rows into train and test rows, dropping test rows that cannot be predicted.
 
     Stores ``tuning``, with one partition for each side, and the sides' row counts in ``tuning_sizes``.
     """
-    store = Store(spark, output)
+    store, (outer, inner) = Store(spark, output), two_splits(seed, validation_share, test_share)
     with scratch_scope(spark):
         rated = read_rated(spark, data_dir).drop("ts")
-        development = materialize(side_of(assign_sides(rated, HOLDOUT), HOLDOUT.undrawn))
-        tuning = store.write("tuning", assign_sides(development, TUNING).drop("drawn"), partition_by="side")
+        development = materialize(side_of(assign_sides(rated, outer), outer.undrawn))
+        tuning = store.write("tuning", assign_sides(development, inner).drop("drawn"), partition_by="side")
     sizes = dict.fromkeys([TUNING.undrawn, TUNING.covered, TUNING.uncovered], 0)
     sizes.update(tuning.groupBy("side").count().collect())
     store.write("tuning_sizes", small_table(spark, list(sizes.items()), "side string, n bigint"))
@@ -67,6 +84,32 @@ def tuning_split(spark: SparkSession, data_dir: str, output: str | None = None)
     return tuning
 
 
+def split_balance(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = HOLDOUT.seed,
+    validation_share: float = HOLDOUT.share,
+    test_share: float = TUNING.share,
+) -> DataFrame:
+    """Set each side's share of every rating value beside the overall one, with the total variation ``distance``."""
+    outer, inner = two_splits(seed, validation_share, test_share)
+    sides = [outer.covered, inner.undrawn, inner.covered, inner.uncovered]
+
+    def compare() -> DataFrame:
+        holdout = materialize(assign_sides(read_rated(spark, data_dir).drop("ts"), outer))
+        validation = holdout.where(f"side = '{outer.covered}'")
+        rows = assign_sides(side_of(holdout, outer.undrawn), inner).unionByName(validation)
+        counts = rows.groupBy("rating").agg(*named(overall="count(*)", **{s: f"count_if(side = '{s}')" for s in sides}))
+        counts, totals = materialize_with(counts, **{side: f"sum({side})" for side in ["overall", *sides]})
+        shares = {side: f"try_divide({side}, {double(total)})" for side, total in totals.items()}
+        overall = shares.pop("overall")
+        gaps = counts.agg(*named(**{side: f"sum(abs({shares[side]} - {overall})) / 2" for side in sides})).first()
+        cells = (f"'{side}', rating, {side}, {shares[side]}, {overall}, {double(gaps[side])}" for side in sides)
+        return counts.selectExpr(stack("side, rating, n, share, overall_share, distance", cells))
+
+    return result_only(spark, compare)
+
+
 def repair_given_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep as hold-out the probe rows whose user and movie are known, and add the rest to training."""
     ratings = read_table(spark, data_dir, "ratings")

@@ -16,6 +16,21 @@ SELECT rating_id, user_id, movie_id, rating,
        CASE WHEN held THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END AS side
 FROM second_draw"""
 
+SPLIT_BALANCE = f"""
+WITH {TABLES}, {SPLITS},
+    placed AS (
+        SELECT 'validation' AS side, rating, rating_id FROM first_draw WHERE held
+        UNION ALL
+        SELECT CASE WHEN held THEN 'test' WHEN drawn THEN 'dropped' ELSE 'train' END, rating, rating_id
+        FROM second_draw),
+    cells AS (
+        FROM (SELECT unnest(['validation', 'train', 'test', 'dropped']) AS side), (SELECT DISTINCT rating FROM rated)),
+    shares AS (
+        SELECT side, rating, count(rating_id) AS n, n / nullif(sum(n) OVER (PARTITION BY side), 0) AS share,
+               sum(n) OVER (PARTITION BY rating) / sum(n) OVER () AS overall_share
+        FROM cells LEFT JOIN placed USING (side, rating) GROUP BY side, rating)
+SELECT *, sum(abs(share - overall_share)) OVER (PARTITION BY side) / 2 AS distance FROM shares"""
+
 REPAIR_GIVEN_HOLDOUT = """
 SELECT 'ratings' AS origin, rating_id AS row_id, user_id, movie_id, rating, ts, 'training' AS side FROM ratings
 UNION ALL

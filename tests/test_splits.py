@@ -37,6 +37,13 @@ def test_the_lowest_hashes_are_drawn(spark, monkeypatch, rows, share, digits):
     assert drawn_ids(stratified_draw(ratings, share, seed=9)) == set(by_hash[: math.ceil(rows * share)])
 
 
+def test_a_stratum_too_small_for_the_expected_ticket_is_still_exact(spark):
+    rating = "CASE id WHEN 0 THEN 5D WHEN 1 THEN 1D ELSE 3D END AS rating"
+    ratings = spark.range(30_001).selectExpr("id AS rating_id", rating)
+    drawn = stratified_draw(ratings, 0.1, seed=1).where("drawn").groupBy("stratum").count()
+    assert_same_rows(drawn, [(0, 3000), (1, 1)])
+
+
 def test_a_draw_depends_on_the_seed_but_not_on_the_partitioning(spark):
     first = drawn_ids(stratified_draw(evenly_rated(spark, 500, partitions=1), 0.1, seed=1))
     assert drawn_ids(stratified_draw(evenly_rated(spark, 500).repartition(7), 0.1, seed=1)) == first
