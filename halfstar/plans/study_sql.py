@@ -1,8 +1,8 @@
 """DuckDB statements for the jobs in :mod:`halfstar.plans.study` that read no zip archives."""
 
-from halfstar.plans.shared_sql import RMSE, SPLITS, TABLES, fit, per_penalty, scored
+from halfstar.plans.shared_sql import RMSE, SPLITS, TABLES, fit, per_penalty, scored, splits
 
-_STAGES = f"""{SPLITS},
+_STAGES = f"""
     train AS (SELECT * FROM second_draw WHERE NOT drawn),
     {fit("sweep", per_penalty("train"))},
     steps AS (SELECT unnest([1, 2, 3, 4, 5]) AS step),
@@ -16,14 +16,21 @@ _STAGES = f"""{SPLITS},
     {fit("refit", "(SELECT * FROM development, chosen)", mu="(SELECT avg(rating) FROM train)")},
     validated AS {scored("refit", "(SELECT * FROM first_draw, chosen WHERE held)")}"""
 
-# The comparison for any table ``rated`` of on-scale ratings with their genres and year.
-COMPARISON_OF_RATED = f"""{_STAGES}
+_STEPS = f"""{_STAGES}
 SELECT step, CASE WHEN step > 1 THEN lam END AS lam, rmse FROM steps LEFT JOIN best USING (step)
 UNION ALL
 SELECT 6, max(lam), {RMSE} FROM validated"""
 
+# The comparison for any table ``rated`` of on-scale ratings with their genres and year.
+COMPARISON_OF_RATED = f"{SPLITS}, {_STEPS}"
+
 MODEL_COMPARISON = f"WITH {TABLES}, {COMPARISON_OF_RATED}"
 
+REPEATED_STUDY = " UNION ALL ".join(
+    f"SELECT {seed} AS seed, * FROM (WITH {TABLES}, {splits(seed, *shares)}, {_STEPS})"
+    for seed, *shares in [(1, 0.1, 0.15), (3, 0.1, 0.15), (5, 0.1, 0.15), (7, 0.2, 0.25)]
+)
+
 VALIDATION_PREDICTIONS = f"""
-WITH {TABLES}, {_STAGES}
+WITH {TABLES}, {SPLITS}, {_STAGES}
 SELECT rating_id, user_id, movie_id, rating, lam, pred FROM validated"""
