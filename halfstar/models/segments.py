@@ -1,4 +1,8 @@
-"""Segments of users with a similar mix of genres, by k-means."""
+"""Segments of users with a similar mix of genres, by k-means.
+
+Mixes and centres are tables with a row per genre that occurs, so there may be any number of genres.
+MLlib finds starting segments on mixes folded to a fixed width; exact iterations then finish them.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named
+from halfstar.functions.expressions import double, named, stack
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize
+from halfstar.operators.ranking import running_totals
+from halfstar.storage.scratch import materialize, materialize_with
 from halfstar.storage.store import small_table
 
-# Vectors and centres are dense, so a catalogue whose genres are really free text is refused.
-MOST_GENRES = 10_000
+FOLDED_WIDTH = 64
+# Distances that differ by less than this are the same but for rounding.
+SAME_DISTANCE = 1e-9
 MEMBER_SCHEMA = "user_id bigint, segment int, distance double"
 CENTRE_SCHEMA = "segment int, users bigint, genre string, share double"
 
@@ -29,55 +34,70 @@ class Segmentation:
     centres: DataFrame
 
 
-def segment_users(counts: DataFrame, segments: int, seed: int = 1, max_iterations: int = 30) -> Segmentation:
+def segment_users(counts: DataFrame, segments: int, seed: int = 1, unsettled: float = 0.02) -> Segmentation:
     """Cluster users, given their number of ratings ``n`` per ``user_id`` and ``genre``.
 
     A centre is exactly the mean of its users. No segment is empty if there are enough distinct mixes.
+
+    :param unsettled: iterations end once at most this share of the users is nearer to another centre.
     """
     spark = counts.sparkSession
-    counts = materialize(counts)
-    genres = sorted(row.genre for row in counts.select("genre").distinct().take(MOST_GENRES + 1))
-    if len(genres) > MOST_GENRES:
-        raise ValueError(f"users cannot be segmented by more than {MOST_GENRES} genres")
-    if not genres:
+    mixes = materialize(counts.selectExpr("user_id", "genre", "n / sum(n) OVER (PARTITION BY user_id) AS share"))
+    if mixes.isEmpty():
         return Segmentation(small_table(spark, [], MEMBER_SCHEMA), small_table(spark, [], CENTRE_SCHEMA))
 
-    mixes = materialize(_mixes(counts, genres)).withColumn("features", array_to_vector("mix"))
-    clustering = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3, predictionCol="segment")
-    members = clustering.fit(mixes).transform(mixes)
+    members = _starting_segments(mixes, segments, seed)
     while True:
-        centres = members.groupBy("segment").agg(F.count("*"), Summarizer.mean(F.col("features"))).collect()
-        members = _with_distance(members, centres)
-        vacant = set(range(segments)) - {segment for segment, _, _ in centres}
-        outlier = members.where("distance > 1e-9").orderBy(F.desc("distance"), "user_id").first() if vacant else None
-        if outlier is None:
+        members, counted = materialize_with(members, **{str(at): f"count_if(segment = {at})" for at in range(segments)})
+        sizes = {int(segment): users for segment, users in counted.items() if users}
+        centres, distances = _measure(mixes.join(members, "user_id"), sizes)
+        members, seen = materialize_with(distances, unsettled="avg(int(nearest != segment))", worst="max(distance)")
+        if len(sizes) < segments and seen["worst"] > SAME_DISTANCE:
+            # k-means can leave a segment empty; the user who fits their own segment worst then founds it.
+            founder = members.orderBy(F.desc("distance"), "user_id").first().user_id
+            moved = f"if(user_id = {founder}, {min(set(range(segments)) - set(sizes))}, segment)"
+        elif seen["unsettled"] > unsettled:
+            moved = "nearest"
+        else:
             break
-        # k-means can leave a segment empty; the mix that fits its own segment worst then founds it.
-        founders = F.col("mix") == F.lit(outlier.mix)
-        members = members.withColumn("segment", F.when(founders, min(vacant)).otherwise(F.col("segment")))
-
-    shares = [
-        (segment, users, genre, float(share))
-        for segment, users, centre in centres
-        for genre, share in zip(genres, centre.toArray(), strict=True)
-    ]
-    return Segmentation(members.select("user_id", "segment", "distance"), small_table(spark, shares, CENTRE_SCHEMA))
-
-
-def _mixes(counts: DataFrame, genres: list[str]) -> DataFrame:
-    """Each user's shares of ``genres``, as the array ``mix``."""
-    places = small_table(counts.sparkSession, list(enumerate(genres)), "place int, genre string")
-    per_user = (
-        lookup(counts, places, "genre")
-        .groupBy("user_id")
-        .agg(*named(counts="map_from_entries(collect_list(struct(place, n)))", total="sum(n)"))
+        members = members.selectExpr("user_id", f"{moved} AS segment")
+
+    shares = (f"{segment}, {users}L, genre, centre_{segment}" for segment, users in sizes.items())
+    return Segmentation(members.drop("nearest"), centres.selectExpr(stack("segment, users, genre, share", shares)))
+
+
+def _starting_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Cluster mixes in which the commonest genres have a place each, and rarer ones share those places."""
+    genres, seen = materialize_with(mixes.groupBy("genre").count(), genres="count(*)")
+    width = min(seen["genres"], FOLDED_WIDTH)
+    ranked = running_totals(genres, [F.desc("count"), "genre"], rank="1")
+    places = ranked.selectExpr("genre", f"rank % {width} AS place")
+    sums = ", ".join(f"sum(if(place = {place}, share, 0))" for place in range(width))
+    folded = materialize(lookup(mixes, places, "genre").groupBy("user_id").agg(*named(mix=f"array({sums})")))
+    folded = folded.withColumn("features", array_to_vector("mix"))
+    clustering = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
+    return clustering.fit(folded).transform(folded).select("user_id", "segment")
+
+
+def _measure(placed: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The centres by genre, and each user's ``distance`` to their own and the ``nearest`` one."""
+    means = {f"centre_{at}": f"sum(if(segment = {at}, share, 0)) / {users}" for at, users in sizes.items()}
+    centres, lengths = materialize_with(
+        placed.groupBy("genre").agg(*named(**means)), **{centre: f"sum({centre} * {centre})" for centre in means}
     )
-    # The map is handed to the lambda; named inside it, it would be rebuilt for every genre.
-    mix = f"transform(array_repeat(counts, {len(genres)}), (own, place) -> coalesce(own[place], 0) / total)"
-    return per_user.selectExpr("user_id", f"{mix} AS mix")
 
-
-def _with_distance(members: DataFrame, centres: list[Row]) -> DataFrame:
-    entries = ", ".join(f"{segment}, array({', '.join(map(double, centre))})" for segment, _, centre in centres)
-    squares = f"zip_with(mix, map({entries})[segment], (own, typical) -> pow(own - typical, 2))"
-    return members.withColumn("distance", F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"))
+    def distance(centre: str) -> str:
+        # The genres that a user lacks add what is left of the centre's squared length, unless that is rounding noise.
+        lacking = f"{double(lengths[centre])} - sum({centre} * {centre})"
+        return f"sqrt(sum(pow(share - {centre}, 2)) + if({lacking} > {double(lengths[centre] * 1e-14)}, {lacking}, 0))"
+
+    own = f"CASE segment {' '.join(f'WHEN {at} THEN to_{at}' for at in sizes)} END"
+    best = f"array_min(array({', '.join(f'struct(to_{at} AS distance, {at} AS segment)' for at in sizes)}))"
+    return centres, (
+        lookup(placed, centres, "genre")
+        .groupBy("user_id", "segment")
+        .agg(*named(**{f"to_{at}": distance(f"centre_{at}") for at in sizes}))
+        .selectExpr("user_id", "segment", f"{own} AS distance", f"{best} AS best")
+        .withColumn("nearest", F.expr(f"if(best.distance < distance - {double(SAME_DISTANCE)}, best.segment, segment)"))
+        .drop("best")
+    )

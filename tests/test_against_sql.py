@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from halfstar.cli import find_jobs
+from halfstar.models.selection import TRIALS
 from tests.support import assert_same_rows, duck_views
 
 pytestmark = pytest.mark.side_by_side
@@ -30,4 +31,5 @@ def test_a_job_equals_its_statement(sessions, datasets, session, data, name):
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
 def test_a_job_without_a_statement_survives_empty_tables(spark, empty_data, name):
     fixed_rows = {"archive_to_model_report": 6, "approx_column_profile": 4, "bootstrap_rmse": 1, "lambda_search": 1}
+    fixed_rows["learned_model_settings"] = len(TRIALS["content"].grid["penalty"])
     assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)

@@ -1,13 +1,18 @@
 """The learned models beat their baselines on ratings that they have not seen, and cope with awkward rows."""
 
+import json
+
 import numpy as np
 import pytest
 
+from halfstar.models.content import train_content
+from halfstar.models.convergence import has_settled
 from halfstar.models.segments import segment_users
 from halfstar.plans import learning
 from halfstar.plans.shared_sql import FITTED, TABLES, once, scored
 from halfstar.storage.store import Store, small_table
-from tests.support import duck_views, rated_frame
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, duck_views, rated_frame, write_data
 
 pytestmark = pytest.mark.side_by_side
 
@@ -39,6 +44,76 @@ def test_rating_models_beat_the_additive_baseline(spark, medium_data, tmp_path,
     own, baseline = rmse(rows.rating - rows.pred), rmse(rows.rating - rows.baseline)
     assert own <= ratio * baseline
     assert tuple(report_of(spark, tmp_path)[0]) == pytest.approx((len(rows), own, baseline))
+    training = Store(spark, str(tmp_path)).latest("model").info
+    assert training["iterations"] == len(training["losses"]) and (np.diff(training["losses"]) < 0).all()
+
+
+@pytest.mark.parametrize(
+    ("losses", "settled"),
+    [([9, 9], False), ([9, 9, 9], True), ([9, 8.999, 8.997], False), ([9, 5, 4], False), ([9, 5, 4.999], True)],
+)
+def test_training_stops_on_small_gains_unless_they_are_growing(losses, settled):
+    assert has_settled(losses, 1e-3) == settled
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        learning.latent_factor_predictions,
+        learning.neighbour_predictions,
+        learning.liked_probability,
+        learning.new_movie_rating_model,
+        learning.personal_recommendations,
+    ],
+)
+def test_tampered_probe_ratings_change_no_prediction(spark, awkward_data, tmp_path, job):
+    tables = awkward_tables()
+    tables["probe_ratings"] = [(probe, user, movie, 0.5, ts) for probe, user, movie, _, ts in tables["probe_ratings"]]
+    assert_same_rows(job(spark, write_data(tmp_path, **tables)), job(spark, awkward_data))
+
+
+@pytest.mark.parametrize(
+    ("model", "grid"),
+    [
+        ("content", {"penalty": [1e-3, 10]}),
+        ("liking", {"penalty": [1e-3, 3]}),
+        ("factors", {"bias_penalty": [1e6, 3], "iterations": [1]}),
+        ("neighbours", {"damping": [1e-3, 8], "iterations": [1]}),
+        ("audiences", {"groups": [32, 2], "iterations": [2]}),
+    ],
+)
+def test_settings_are_compared_on_ratings_kept_back(spark, small_data, model, grid):
+    trials = learning.learned_model_settings(spark, small_data, model, grid).collect()
+    assert len(trials) == 2
+    (best,) = (json.loads(row.settings) for row in trials if row.best)
+    assert best == {name: tried[-1] for name, tried in grid.items()}
+
+
+def test_with_much_data_lists_are_twice_as_varied_and_unrated_movies_beat_the_mean(spark, large_data, tmp_path):
+    learning.personal_recommendations(spark, large_data, str(tmp_path / "lists"))
+    popular, personal = sorted(report_of(spark, tmp_path / "lists"))
+    assert personal.hits >= popular.hits and personal.movies >= 2 * popular.movies
+
+    estimates = learning.new_movie_rating_model(spark, large_data, str(tmp_path / "movies")).where("n = 0").toPandas()
+    probes = rated_frame(large_data, "rated_probes").merge(estimates, on="movie_id")
+    own, baseline = rmse(probes.rating - probes.pred), rmse(probes.rating - rated_frame(large_data).rating.mean())
+    assert own <= 0.99 * baseline
+    (report,) = report_of(spark, tmp_path / "movies")
+    assert tuple(report) == pytest.approx((len(probes), probes.movie_id.nunique(), own, baseline))
+
+
+def test_every_trait_gets_a_weight_however_many_there_are(spark):
+    genres = "array_join(sequence(id * 1000, id * 1000 + 999), '|') AS genres"
+    movies = spark.range(263, numPartitions=2).selectExpr(genres, "2000 AS year", "double(id % 5) AS mean_rating")
+    assert train_content(movies).weights.count() == 263_001
+
+
+def test_users_are_segmented_by_over_ten_thousand_genres(spark):
+    rare = spark.range(10_001).selectExpr("id AS user_id", "string(id) AS genre", "1L AS n")
+    found = segment_users(rare.union(rare.selectExpr("user_id", "if(user_id % 2 = 0, 'even', 'odd')", "9L")), 2)
+    assert found.members.selectExpr("user_id % 2", "segment").distinct().count() == 2
+    assert found.centres.select("genre").distinct().count() == 10_003
+    assert found.members.where("user_id = 1").first().distance == pytest.approx(0.1 * (1 - 1 / 5000) ** 0.5)
 
 
 def test_factors_are_the_same_with_and_without_salting(spark, cramped, awkward_data):
