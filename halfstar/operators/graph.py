@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 
-from halfstar.functions.expressions import named
+from halfstar.functions.expressions import named, stack
+from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import materialize, materialize_with
 
@@ -14,24 +13,33 @@ from halfstar.storage.scratch import materialize, materialize_with
 def dense_core(pairs: DataFrame, min_movies: int, min_users: int) -> DataFrame:
     """The largest subset of the distinct user and movie ``pairs`` in which nobody has too few partners.
 
-    Users and movies are peeled in turn until a turn removes nothing. A turn writes only the ids
-    that survive it; the pairs are rewritten whenever half of them have gone.
+    Every user and movie keeps a count of its partners. A level of the cascade regroups only the links
+    of those that it removes, and subtracts them. The pairs are rewritten whenever half have gone.
     """
-    pairs, stored = materialize_with(pairs, links="count(*)")
-    turns = cycle([("user_id", min_movies), ("movie_id", min_users)])
-    with_live_partner, links_before = pairs, None
-    while True:
-        key, minimum = next(turns)
-        degrees = with_live_partner.groupBy(key).agg(*named(degree="count(*)")).where(f"degree >= {minimum}")
-        survivors, left = materialize_with(degrees, links="coalesce(sum(degree), 0)")
-        survivors = survivors.select(key)
-        settled = left["links"] in (0, links_before)
-        if settled or 2 * left["links"] < stored["links"]:
-            remaining = lookup(with_live_partner, survivors, key, "left_semi", origin=pairs)
-            if settled:
-                return remaining
-            pairs, stored = materialize(remaining), left
-        with_live_partner, links_before = lookup(pairs, survivors, key, "left_semi"), left["links"]
+    enough = f"degree >= if(key = 'user_id', {min_movies}, {min_users})"
+    progress = {"leaving": f"count_if(NOT {enough})", "links": "coalesce(sum(degree), 0) / 2"}
+
+    def links_of(rows: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
+        return lookup(rows, nodes.where(f"key = '{key}'").selectExpr(f"id AS {key}"), key, "left_semi", origin=pairs)
+
+    def among(nodes: DataFrame) -> DataFrame:
+        return links_of(links_of(pairs, nodes, "user_id"), nodes, "movie_id")
+
+    pairs = materialize(pairs)
+    ends = pairs.selectExpr(stack("key, id", (f"'{key}', {key}" for key in PAIR)))
+    nodes, seen = materialize_with(ends.groupBy("key", "id").agg(*named(degree="count(*)")), **progress)
+    stored_links = seen["links"]
+    while seen["leaving"]:
+        if 2 * seen["links"] < stored_links:
+            pairs, stored_links = materialize(among(nodes)), seen["links"]
+        movies, users = (
+            links_of(pairs, nodes.where(f"NOT {enough}"), key).selectExpr(f"'{other}' AS key", f"{other} AS id")
+            for key, other in (PAIR, PAIR[::-1])
+        )
+        staying = nodes.where(enough).join(movies.union(users).groupBy("key", "id").count(), ["key", "id"], "left")
+        lowered = staying.selectExpr("key", "id", "degree - coalesce(count, 0) AS degree")
+        nodes, seen = materialize_with(lowered, **progress)
+    return among(nodes)
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from halfstar.functions.times import plausible_time, utc_year
 from halfstar.operators.graph import dense_core, rating_components
 from halfstar.operators.joins import lookup
 from halfstar.sources.tables import read_catalogue, read_rated, read_table
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.scratch import materialize, result_only, scratch_scope
 from halfstar.storage.store import Store
 
 
@@ -37,12 +37,12 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output: str | None
 def dense_rating_core(spark: SparkSession, data_dir: str, min_movies: int = 20, min_users: int = 20) -> DataFrame:
     """Keep the largest set of user and movie pairs in which everyone has enough partners to be modelled."""
     pairs = read_rated(spark, data_dir).groupBy(PAIR).agg(*named(n="count(*)", mean_rating="avg(rating)"))
-    return dense_core(pairs, min_movies, min_users)
+    return result_only(spark, lambda: dense_core(pairs, min_movies, min_users))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands of users and movies that no rating links, whose effects cannot be compared."""
-    return rating_components(read_rated(spark, data_dir))
+    return result_only(spark, lambda: rating_components(read_rated(spark, data_dir)))
 
 
 def _value_checks() -> dict[str, Column]:
