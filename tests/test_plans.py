@@ -2,9 +2,12 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
-from halfstar.plans import exploration, fitting, recommending, splitting, tuning
-from tests.support import plan_of
+from halfstar.plans import exploration, fitting, quality, recommending, splitting, study, tuning
+from halfstar.storage import sizes
+from halfstar.streaming import adapting
+from tests.support import configured, plan_of
 
 
 @pytest.fixture
@@ -40,8 +43,45 @@ def test_a_fit_pushes_the_scale_filter_down_and_reads_only_its_columns(plans_of)
 
 
 def test_a_stratified_sample_is_a_plain_scan(plans_of):
-    (plan,) = plans_of(splitting.stratified_sample)
-    assert "Exchange" not in plan and "Sort" not in plan
+    assert not any("Exchange" in plan or "Sort" in plan for plan in plans_of(splitting.stratified_sample))
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [(tuning.cross_validated_lambda, 4), (splitting.holdout_split, 4), (adapting.stream_weekly_refit, 2)],
+)
+def test_how_often_the_ratings_are_read(spark, plans_of, monkeypatch, job, most):
+    collected = []
+
+    def recording(action):
+        return lambda frame: collected.append(plan_of(frame)) or action(frame)
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans = plans_of(job) + collected
+    assert 2 <= sum(plan.count("/ratings.parquet") for plan in plans) <= most
+
+
+def test_no_table_is_measured_twice_and_a_sweep_measures_only_the_catalogue(spark, small_data, monkeypatch):
+    measured, total_bytes = [], sizes.total_bytes
+    monkeypatch.setattr(sizes, "total_bytes", lambda schema: measured.append(schema.names) or total_bytes(schema))
+    tuning.lambda_sweep(spark, small_data).collect()
+    assert measured == [["movie_id", "genres", "year"]]
+    study.model_comparison(spark, small_data, grid=[1])
+    assert len(measured) - 1 == len(set(map(tuple, measured)))
+
+
+def test_no_rating_carries_its_genres_in_a_fit(plans_of):
+    (plan,) = (plan for plan in plans_of(fitting.year_effect) if "genres:string" in plan and rating_scans([plan]))
+    per_movie = plan[plan.index("HashAggregate(keys=[movie_id") : plan.index("rating:double")]
+    assert "genres" not in per_movie
+
+
+def test_peeling_regroups_only_the_links_of_those_that_leave(plans_of):
+    _, _, *levels = plans_of(quality.dense_rating_core)
+    regrouping = [plan[plan.index("partial_count") :] for plan in levels if "partial_count" in plan]
+    assert regrouping and all(plan.count("LeftSemi") == 2 for plan in regrouping)
 
 
 @pytest.mark.parametrize(
