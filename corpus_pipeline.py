@@ -23,8 +23,7 @@ from halfstar.llm.privacy import sanitise
 from halfstar.llm.quality_rules import apply_quality_rules
 from halfstar.llm.tokens import default_tokenizer, token_pieces
 from halfstar.session import create_session
-from halfstar.sources.tables import table_path
-from halfstar.storage.files import fingerprint
+from halfstar.sources.tables import fingerprints
 from halfstar.storage.store import Store
 
 
@@ -90,7 +89,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Given the same ``output`` folder and unchanged input, a rerun skips the stages that are finished.
     """
-    inputs = {name: fingerprint(spark, table_path(sf_dir, name)) for name in ("documents", "benchmark")}
+    inputs = fingerprints(spark, sf_dir, "documents", "benchmark")
     store, docs = Store(spark, output).resume(**inputs), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         docs = store.stage(name, partial(stage, spark, docs, sf_dir))

@@ -78,7 +78,8 @@ def read_turns(text: Column) -> Column:
 
     def parsed(turn: Column) -> Column:
         parts = F.split(F.substr(turn, F.lit(len(TURN_START) + 1)), ROLE_END, 2)
-        return F.struct(_unescaped(parts[0], ROLE_ESCAPES).alias("role"), _unescaped(parts[1], TEXT_ESCAPES).alias("text"))
+        role, said = _unescaped(parts[0], ROLE_ESCAPES), _unescaped(parts[1], TEXT_ESCAPES)
+        return F.struct(role.alias("role"), said.alias("text"))
 
     return F.transform(F.array_remove(F.split(text, TURN_END), ""), parsed)
 
@@ -95,7 +96,8 @@ def _paths(messages: DataFrame) -> DataFrame:
     that reach and the known length of all paths, so a depth of a million takes twenty joins.
     """
     ids = messages.select(MESSAGE)
-    replies = messages.where("parent_id IS NOT NULL").selectExpr("conv_id", "message_id AS origin", "parent_id AS message_id")
+    replies = messages.selectExpr("conv_id", "message_id AS origin", "parent_id AS message_id")
+    replies = replies.where("message_id IS NOT NULL")
     jumps, seen = materialize_with(salted_join(replies, ids, MESSAGE, "left_semi", null_safe=True), jumps="count(*)")
     has_parent = jumps.selectExpr("conv_id", "origin AS message_id", "false AS is_root")
     leaves = salted_join(ids, jumps.select(MESSAGE).distinct(), MESSAGE, "left_anti", null_safe=True)

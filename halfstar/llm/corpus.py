@@ -96,4 +96,5 @@ def stretches(text: Column, spans: Column) -> Column:
         # The decoder swallows one leading byte order mark, which must not be the text's own.
         return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, start, length)), "UTF-32")
 
-    return let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span)))
+    encoded = F.encode(F.make_valid_utf8(text), "UTF-32")
+    return let(encoded, lambda wide: F.transform(spans, lambda span: cut(wide, span)))

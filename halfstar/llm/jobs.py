@@ -100,7 +100,7 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     return read_back.selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256) AS turns_sha256",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
         "bigint(length(text)) AS formatted_chars",

@@ -87,7 +87,9 @@ class LanguageIdentifier:
     def logits(self, words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The logits of the runs of words between ``bounds``, and the number of subwords in each."""
         distinct = words.spelled().dictionary_encode()
-        numbers, sums = distinct.indices.to_numpy().astype(np.intp), [np.zeros((len(self.embeddings) + 1, 0), np.float32)]
+        numbers = distinct.indices.to_numpy().astype(np.intp)
+        # Each distinct word gets a column: its number of subwords, and below that the sum of their embeddings.
+        sums = [np.zeros((len(self.embeddings) + 1, 0), np.float32)]
         for rows in block_slices(distinct.dictionary):
             spelled = Words.of(distinct.dictionary[rows], LETTERS)
             buckets, counts = _subwords(spelled, slice(None), self.embeddings.shape[1])
@@ -159,7 +161,8 @@ def training_sample(docs: DataFrame, training: Training) -> pa.Table:
     order = [F.col("size") > training.sample_bytes // training.per_language * 8, F.xxhash64(*KEY, F.lit(training.seed))]
     drawn = top_k(tickets, ["lang"], order, training.per_language)
     in_turns = Window.orderBy(order[0], "rank", "size", "lang")
-    drawn = materialize(drawn.withColumn("filled", F.sum("size").over(in_turns)).where(f"filled <= {training.sample_bytes}"))
+    filled = drawn.withColumn("filled", F.sum("size").over(in_turns))
+    drawn = materialize(filled.where(F.col("filled") <= training.sample_bytes))
     texts = join_by_document(labelled.drop("lang"), F.broadcast(drawn), "inner").dropDuplicates(["lang", "rank"])
     return texts.select("lang", "rank", "text").toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
 

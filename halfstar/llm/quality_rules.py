@@ -118,10 +118,11 @@ def _covered(runs: Column) -> Column:
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:
     """One narrow row per line: its page, ``position``, number of ``words`` and the ``line_hash`` of its plain form."""
-    lines = keyed(docs).select(*PAGE, F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("position", "line"))
+    numbered = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n"))
+    lines = keyed(docs).select(*PAGE, numbered.alias("position", "line"))
     plain = F.regexp_replace(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{M}\p{N}]+", ""), r"\p{N}+", "0")
     line_hash = let(plain, lambda form: F.when(form != "", F.xxhash64(form)))
-    return lines.select(*PAGE, "position", line_hash.alias("line_hash"), F.regexp_count("line", F.lit(WORD)).alias("words"))
+    return lines.withColumns({"line_hash": line_hash, "words": F.regexp_count("line", F.lit(WORD))}).drop("line")
 
 
 def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:

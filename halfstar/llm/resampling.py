@@ -44,7 +44,9 @@ class ImportanceModel:
         return np.where(words.counts > 0, weights, -np.inf)
 
 
-def fit_importance(target: DataFrame, raw: DataFrame, buckets: int = 1 << 18, smoothing: float = 0.01) -> ImportanceModel:
+def fit_importance(
+    target: DataFrame, raw: DataFrame, buckets: int = 1 << 18, smoothing: float = 0.01
+) -> ImportanceModel:
     """Count the n-grams of every ``text`` of both tables. Null texts have none, and repeated rows count each time.
 
     :param buckets: the size of each model, whatever the size of the corpus.
@@ -82,7 +84,8 @@ def resample(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
-            yield block.select(KEY).append_column("log_weight", pa.array(model.log_weights(block["text"], example_words)))
+            weights = model.log_weights(block["text"], example_words)
+            yield block.select(KEY).append_column("log_weight", pa.array(weights))
 
     texts = keyed(docs).selectExpr("bigint(doc_id) AS doc_id", "text_hash", "text")
     weighed = texts.mapInArrow(weigh, "doc_id bigint, text_hash bigint, log_weight double").dropDuplicates(KEY)

@@ -145,7 +145,8 @@ def _duplicate_spans(passages: DataFrame, window: int) -> DataFrame:
     """Ranges of words that cover exactly the repeated windows; they may overlap."""
     columns = [*KEY, "start", "length"]
     blocks = passages.where("words IS NOT NULL AND NOT crowded").select(*columns, "anchor", "words")
-    factors = blocks.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(partial(_parse, window=window), SPAN)
+    blocks = blocks.repartition("anchor").sortWithinPartitions("anchor")
+    factors = blocks.mapInArrow(partial(_parse, window=window), SPAN)
 
     # A single window is a long factor exactly if it occurs twice, and counting needs no task to see all its copies.
     windows = passages.where("words IS NOT NULL AND crowded")
@@ -213,12 +214,14 @@ def _spell(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         lengths = np.full(len(split), window)
         digests = map(xxhash.xxh3_128_digest, _joined(words, words.bounds[rows[split]] + starts, lengths))
         fields = {"anchor": anchors[split], "crowded": crowded[split], "twin": ~crowded[split]}
-        yield _spans_of(block, rows[split], start=starts, length=lengths, **fields, words=pa.array(digests, pa.binary()))
+        fields["words"] = pa.array(digests, pa.binary())
+        yield _spans_of(block, rows[split], start=starts, length=lengths, **fields)
 
 
 def _joined(words: Words, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     """Runs of words, with one space between each two."""
-    runs = map(words.data.__getitem__, map(slice, words.starts[starts].tolist(), words.ends[starts + lengths - 1].tolist()))
+    places = map(slice, words.starts[starts].tolist(), words.ends[starts + lengths - 1].tolist())
+    runs = (words.data[place] for place in places)
     return [b" ".join(run.split()) if b"  " in run else run for run in runs]
 
 

@@ -12,7 +12,7 @@ from halfstar.llm.corpus import read_corpus
 from halfstar.llm.tokens import default_tokenizer
 from halfstar.storage.store import Store
 from tests.llm.corpora import CLASHING, odd_documents, prose, write_corpus
-from tests.support import assert_same_rows, plan_of
+from tests.support import plan_of
 
 REPORTS = [
     jobs.repeated_passage_report,
@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_resumes(spark, tmp_path
     pieces = despite_stops(output, lambda: corpus_pipeline.run(spark, data_dir, str(output))).collect()
 
     stages = [Store(spark, str(output)).read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
-    assert [{row.doc_id for row in stage.collect()} - set(clean) for stage in stages] == [{32, 33, 34, 35}, {34, 35}, {35}, {35}]
+    planted_left = [{row.doc_id for row in stage.collect()} - set(clean) for stage in stages]
+    assert planted_left == [{32, 33, 34, 35}, {34, 35}, {35}, {35}]
     assert all(stage.dtypes == read_corpus(spark, data_dir).dtypes for stage in stages)
     assert all(stage.where("n_chars != length(text)").isEmpty() for stage in stages)
     tokenizer = Tokenizer.from_file(default_tokenizer())
@@ -49,7 +50,9 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_resumes(spark, tmp_path
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize(("name", "rows"), [("quality_rules", 7), ("near_duplicates", 12), ("decontamination", 13), ("personal_data", 13)])
+@pytest.mark.parametrize(
+    ("name", "rows"), [("quality_rules", 7), ("near_duplicates", 12), ("decontamination", 13), ("personal_data", 13)]
+)
 def test_stages_return_their_columns_whatever_the_rows_and_names(spark, tmp_path, name, rows):
     data_dir = write_corpus(tmp_path, documents=odd_documents())
     extras = [*CLASHING, "kept", "spans", "n_words", "contaminated", "component_id"]
@@ -75,4 +78,5 @@ def test_the_operators_of_built_in_functions_run_no_python(spark, small_data, mo
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     chats = jobs.chat_round_trip(read_corpus(spark, small_data, "conversations"))
     plans += map(plan_of, [chats, jobs.quality_report(spark, small_data), jobs.personal_data_report(spark, small_data)])
-    assert len(plans) > 10 and not any(node in plan for plan in plans for node in ("Python", "Arrow", "Pandas", "Cartesian"))
+    assert len(plans) > 10
+    assert not any(node in plan for plan in plans for node in ("Python", "Arrow", "Pandas", "Cartesian"))

@@ -37,7 +37,7 @@ def is_held_out(doc_id):
 def test_held_out_documents_are_right_and_teach_nothing(spark, medium_data, tmp_path):
     rows, report = stored_rows(medium_data, "documents", "doc_id", "text", "lang"), language_report(spark, medium_data)
     answers = {row.doc_id: row for row in report.collect()}
-    assert all(answers[doc_id].held_out == is_held_out(doc_id) and 0 <= answers[doc_id].score <= 1 for doc_id, *_ in rows)
+    assert all(answer.held_out == is_held_out(doc_id) and 0 <= answer.score <= 1 for doc_id, answer in answers.items())
     assert mean(answers[doc_id].lang_pred == lang for doc_id, _, lang in rows if is_held_out(doc_id)) > 0.98
     # The held-out labels are deliberately corrupted.
     tampered = [(doc_id, text, "wrong" if is_held_out(doc_id) else lang) for doc_id, text, lang in rows]

@@ -77,9 +77,10 @@ def test_entities_are_replaced_also_where_they_overlap_or_abound(spark):
 def test_terms_go_by_how_much_they_disclose(sessions, session):
     # Of 400 documents 4 have the address, so it carries ln 100. "Quillon" occurs only there and reveals
     # all of it; "oboist" and "Zell" occur in 8 and reveal 1 - ln 2 / ln 100 = 0.85; "the" reveals nothing.
-    rows = [(at, f"{prose(at, 1)} the oboist Quillon, Zell: quillon@example.com {prose(at + 500, 20)} QUILLON") for at in range(4)]
+    person = "the oboist Quillon, Zell: quillon@example.com"
+    rows = [(at, f"{prose(at, 1)} {person} {prose(at + 500, 20)} QUILLON") for at in range(4)]
     expected = [(at, f"{prose(at, 1)} the musician , [TERM]: [EMAIL] {prose(at + 500, 20)} ") for at in range(4)]
-    untouched = [(at, f"the oboist in Zell {prose(at, 5)}" if at < 8 else f"the {prose(at, 5)}") for at in range(4, 370)]
+    untouched = [(at, f"the {'oboist in Zell' if at < 8 else 'rest'} {prose(at, 5)}") for at in range(4, 370)]
     rows += untouched + [(at, "Copied Wording 10.0.0.9") for at in range(370, 400)]
     expected += untouched + [(at, "Copied Wording [IP]") for at in range(370, 400)]
     cleaned = sanitise(documents(sessions[session], rows), Disclosure(broader_terms={"oboist": "musician"}))

@@ -11,7 +11,15 @@ import pytest
 
 from halfstar.llm.jobs import quality_selection
 from halfstar.llm.resampling import ImportanceModel, fit_importance, resample
-from tests.llm.corpora import assert_carries_columns, documents, odd_documents, prose, stored_rows, words_of, write_corpus
+from tests.llm.corpora import (
+    assert_carries_columns,
+    documents,
+    odd_documents,
+    prose,
+    stored_rows,
+    words_of,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -27,7 +35,8 @@ def ngrams(text):
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     raw = [(seed, prose(seed, seed, 3 + seed % 4)) for seed in range(1, 40)] + [(40, "A b"), (41, None)]
     model = fit_importance(documents(spark, raw[3::4]), documents(spark, raw))
-    target_counts, raw_counts = (Counter(gram for _, text in rows for gram in ngrams(text)) for rows in (raw[3::4], raw))
+    target_counts = Counter(gram for _, text in raw[3::4] for gram in ngrams(text))
+    raw_counts = Counter(gram for _, text in raw for gram in ngrams(text))
 
     def log_chance(counts, text):
         return sum(math.log(0.99 * counts[gram] / counts.total() + 0.01 / 2**18) for gram in ngrams(text))
@@ -60,13 +69,13 @@ def test_odd_rows_are_all_answered_and_texts_without_words_never_drawn(spark):
 
 
 def test_other_columns_pass_through(spark):
-    assert_carries_columns(lambda rows: resample(rows, INDIFFERENT, 0.5), documents(spark, [(1, "a"), (2, "b")]), "rank")
+    docs = documents(spark, [(1, "a"), (2, "b")])
+    assert_carries_columns(lambda rows: resample(rows, INDIFFERENT, 0.5), docs, "rank")
 
 
-def test_the_selection_agrees_with_labels_that_it_has_not_seen(spark, datasets, tmp_path):
-    data_dir = datasets["medium"].replace("sf0.01", "sf0.1")
-    labels = stored_rows(data_dir, "labels", "doc_id", "quality", "toxic")
-    folder = write_corpus(tmp_path, documents=stored_rows(data_dir), labels=labels[::2])
+def test_the_selection_agrees_with_labels_that_it_has_not_seen(spark, large_data, tmp_path):
+    labels = stored_rows(large_data, "labels", "doc_id", "quality", "toxic")
+    folder = write_corpus(tmp_path, documents=stored_rows(large_data), labels=labels[::2])
     kept = {row.doc_id: row.kept for row in quality_selection(spark, folder).collect()}
     bad, good = (mean(kept[doc_id] for doc_id, quality, _ in labels[1::2] if quality == label) for label in (0, 1))
     assert good > 0.93 and bad < 0.3

@@ -69,8 +69,9 @@ def test_planted_passages_among_odd_rows(spark, block_passages):
 @pytest.mark.side_by_side
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, "One\ttwo\na b c\nthree  four"), (2, "a  b c end"), (3, None), (4, " as\nit is ")]
-    cleaned = remove_repeated_passages(documents(spark, rows), 3).selectExpr("doc_id", "text", "removed.start", "removed.end")
-    expected = [(1, "One\ttwo\nthree  four", [2], [5]), (2, "end", [0], [3]), (3, None, [], []), (4, " as\nit is ", [], [])]
+    cleaned = remove_repeated_passages(documents(spark, rows), 3)
+    cleaned = cleaned.select("doc_id", "text", "removed.start", "removed.end")
+    expected = [(1, "One\ttwo\nthree  four", [2], [5]), (2, "end", [0], [3]), *((*row, [], []) for row in rows[2:])]
     assert_same_rows(cleaned, expected)
 
 
