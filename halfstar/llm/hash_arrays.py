@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from halfstar.llm.words import changes
+from halfstar.session import shuffle_partitions
 from halfstar.storage import files
 
 SUBTOTALS = "shard int, size bigint, hashes binary, values binary"
@@ -31,18 +32,22 @@ EXACT_BELOW = 1 << 24
 
 @dataclass(frozen=True)
 class HashTable:
-    """A stored table: the files of its ``shards`` in order, none for an empty one, and its number of value columns."""
+    """A stored table: its ``folder``, and its numbers of ``shards`` and of value columns."""
 
-    shards: list[str | None]
+    folder: str
+    shards: int
     width: int
 
+    def path(self, shard: int) -> str:
+        """The file of a shard."""
+        return f"{self.folder}/{shard:06d}.arrow"
+
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The values of each hash, one row per column, and zeros for a hash that the table lacks."""
         distinct, places = np.unique(hashes, return_inverse=True)
         values = np.zeros((self.width, len(distinct)))
-        for shard, rows in _by_shard(distinct, len(self.shards)):
-            if self.shards[shard]:
-                values[:, rows] = _search(self.shards[shard], distinct[rows], self.width)
+        for shard, rows in _by_shard(distinct, self.shards):
+            values[:, rows] = _search(self.path(shard), distinct[rows], self.width)
         return values.take(places, axis=1)
 
 
@@ -70,32 +75,34 @@ def write_table(
     finish: Callable[[np.ndarray], tuple[np.ndarray, list[int]]],
     *,
     whole_hashes: bool,
-) -> tuple[HashTable, list[list[int]]]:
+) -> tuple[HashTable, list[int]]:
     """Add up the :func:`subtotals` in ``parts``, and store each shard from its own task.
 
-    Every attempt of a task writes a new file and only the successful one's name is kept, so a lost
-    or repeated task does no harm.
+    A shard gets its name only once it is complete, so a lost or repeated task does no harm.
 
     :param finish: turns a shard's sums into the values to store and a few numbers to report.
     :param whole_hashes: store all 64 bits. Otherwise only 32 beyond the directory slot are stored,
         and about one absent hash in 300 million is taken for a present one, at every table size.
-    :return: the table, and what ``finish`` reported for each shard.
+    :return: the table, and the sums of what ``finish`` reported.
     """
-    system, location = files.locate(parts.sparkSession, folder)
+    spark = parts.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} is already in use")
+    system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    address = system.makeQualified(location).toUri().toASCIIString()
+    table = HashTable(system.makeQualified(location).toUri().toASCIIString(), shards, width)
 
     def store(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sums = _merged(batches, width)
         values, report = finish(sums)
-        path = f"{address}/{key[0].as_py():06d}-{uuid4().hex}.arrow"
-        _write_shard(path, hashes, values, np.uint64 if whole_hashes else np.uint32)
-        yield pa.record_batch({"shard": [key[0]], "path": [path], "report": [report]})
+        _write_shard(table.path(key[0].as_py()), hashes, values, np.uint64 if whole_hashes else np.uint32)
+        yield pa.record_batch({"place": np.arange(len(report)), "total": report})
 
-    dealt = parts.repartitionById(shards, "shard").groupBy("shard")
-    stored = dealt.applyInArrow(store, "shard int, path string, report array<bigint>").collect()
-    paths = {row.shard: row.path for row in stored}
-    return HashTable([paths.get(shard) for shard in range(shards)], width), [row.report for row in stored]
+    # A row without hashes for every shard makes sure that each has a file.
+    parts = parts.unionByName(spark.range(shards).selectExpr("int(id) AS shard"), allowMissingColumns=True)
+    dealt = parts.repartitionById(min(shards, shuffle_partitions(spark)), "shard").groupBy("shard")
+    reports = dealt.applyInArrow(store, "place bigint, total bigint")
+    return table, [total for _, total in sorted(reports.groupBy("place").sum("total").collect())]
 
 
 def _by_shard(ordered: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -111,13 +118,15 @@ def _summed(hashes: np.ndarray, columns: list[np.ndarray] | np.ndarray) -> tuple
 
 def _merged(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, values, waiting = [], [], 0
-    for row in (row for batch in batches for row in batch.to_pylist()):
+    for row in (row for batch in batches for row in batch.drop_null().to_pylist()):
         if waiting >= MERGE_EVERY:
             distinct, sums = _summed(np.concatenate(hashes), np.hstack(values))
             hashes, values, waiting = [distinct], [sums], 0
         hashes.append(np.cumsum(_unpacked(row["hashes"], np.uint64, row["size"])))
         values.append(_unpacked(row["values"], np.float32, width * row["size"]).reshape(width, -1))
         waiting += row["size"]
+    if not hashes:
+        return np.zeros(1, np.uint64), np.zeros((width, 1))
     return _summed(np.concatenate(hashes), np.hstack(values))
 
 
@@ -155,8 +164,10 @@ def _write_shard(path: str, hashes: np.ndarray, values: np.ndarray, kind: type)
     }
     shard = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
     system, location = fs.FileSystem.from_uri(path)
-    with system.open_output_stream(location) as stream, pa.ipc.new_file(stream, shard.schema) as writer:
+    draft = f"{location}.{uuid4().hex}"
+    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, shard.schema) as writer:
         writer.write_batch(shard)
+    system.move(draft, location)
 
 
 def _search(path: str, hashes: np.ndarray, width: int) -> np.ndarray:

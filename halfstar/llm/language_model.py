@@ -133,7 +133,7 @@ def train_language_model(
     A null text counts as an empty one, which is just an end token. Repeated rows count each time,
     and other columns are ignored. A model of no texts gives every token the probability 1.
 
-    :param folder: where the model is kept; by default in scratch space. All executors must reach
+    :param folder: a new folder for the model; by default in scratch space. All executors must reach
         it. A mounted folder is memory-mapped, while other stores are read a shard at a time.
     :param shard_bytes: each table gets one shard for this much text, which bounds a task's memory.
     """
@@ -147,9 +147,8 @@ def train_language_model(
         above = levels[0] if levels else None
         parts = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS)
         path, width = f"{folder}/{length}-grams", DISCOUNTED + 1 if above else 1
-        table, reports = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1)
-        occurrences, adjusted_total, *spectrum = np.sum([_finish(np.zeros((1, 0)))[1], *reports], axis=0).tolist()
-        levels.insert(0, Level(table, occurrences, adjusted_total, spectrum))
+        table, totals = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1)
+        levels.insert(0, Level(table, totals[0], totals[1], totals[2:]))
     model = LanguageModel(levels)
     files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(model)))
     return model
@@ -177,7 +176,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def _count(batches: Iterator[pa.RecordBatch], length: int, above: Level | None, shards: int) -> Iterator[pa.RecordBatch]:
+def _count(
+    batches: Iterator[pa.RecordBatch], length: int, above: Level | None, shards: int
+) -> Iterator[pa.RecordBatch]:
     for texts in text_blocks((batch["text"] for batch in batches), SHARED_BYTES):
         tokens = Tokens(texts, length + 1)
         columns = [tokens.predicted]

@@ -24,7 +24,8 @@ class Textbook:
         counts, self.levels = Counter(gram for text in texts for gram in self.grams(text)), []
         for _ in range(order):
             n, totals, freed = Counter(counts.values()), Counter(), Counter()
-            cuts = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] * n[2] * n[3] * n[4]]
+            estimable = (1, 2, 3) if n[1] * n[2] * n[3] * n[4] else ()
+            cuts = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in estimable]
             cuts = [0, *cuts] if cuts and min(cuts) > 0 else [0, 0.5, 1, 1.5]
             for gram, count in counts.items():
                 totals[gram[:-1]] += count
@@ -73,7 +74,7 @@ def test_the_definition_is_a_distribution():
 def test_sharded_models_of_any_order_match_the_definition(spark, order):
     rows = [*enumerate(skewed_texts(400)), *odd_documents()[: None if order == 3 else -1]]
     model = train_language_model(documents(spark, rows[50:]), order, shard_bytes=60_000)
-    assert len(model.levels[0].table.shards) > 2
+    assert model.levels[0].table.shards > 2
     scored = score_documents(documents(spark, rows), model).collect()
     assert len(scored) == len(rows)
     assert_scores(scored, [row.text for row in scored], Textbook([text for _, text in rows[50:]], order))
@@ -98,7 +99,7 @@ def test_a_table_returns_sums_for_its_hashes_and_zero_for_others(spark, tmp_path
     hashes = np.concatenate([present, present[:100]])
     rows = [tuple(row.values()) for part in subtotals(hashes, [np.ones(len(hashes))], 7) for row in part.to_pylist()]
     parts = small_table(spark, rows * 2, SUBTOTALS)
-    table, _ = write_table(parts, str(tmp_path), 7, 1, lambda sums: (sums, [0]), whole_hashes=whole_hashes)
+    table, _ = write_table(parts, str(tmp_path / "t"), 7, 1, lambda sums: (sums, [0]), whole_hashes=whole_hashes)
     assert table.get(present)[0].tolist() == [4] * 100 + [2] * 19_900 and not table.get(absent).any()
 
 
