@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from halfstar.llm.words import changes
 from halfstar.session import shuffle_partitions
 from halfstar.storage import files
+from halfstar.storage.scratch import materialize
 
 SUBTOTALS = "shard int, size bigint, hashes binary, values binary"
 # A directory slot covers about this many hashes. That fixes the bits that need not be stored for each.
@@ -101,7 +102,7 @@ def write_table(
     # A row without hashes for every shard makes sure that each has a file.
     parts = parts.unionByName(spark.range(shards).selectExpr("int(id) AS shard"), allowMissingColumns=True)
     dealt = parts.repartitionById(min(shards, shuffle_partitions(spark)), "shard").groupBy("shard")
-    reports = dealt.applyInArrow(store, "place bigint, total bigint")
+    reports = materialize(dealt.applyInArrow(store, "place bigint, total bigint"))
     return table, [total for _, total in sorted(reports.groupBy("place").sum("total").collect())]
 
 
