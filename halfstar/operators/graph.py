@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from halfstar.functions.expressions import named, stack
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import lookup
+from halfstar.session import rows_per_task
 from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.storage.sizes import no_larger_than
+
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def dense_core(pairs: DataFrame, min_movies: int, min_users: int) -> DataFrame:
@@ -72,32 +83,48 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that an edge from ``a`` to ``b`` links to another one a ``label`` for its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node moves to the
-    one with the lowest hash among itself and its neighbours, and edges that become loops vanish.
-    A constant share of the nodes goes each time, so even a long chain takes few steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). The edges are dealt into
+    shards of bounded size. Every node moves to the one with the lowest hash that any shard connects
+    it with, and edges that become loops vanish. At least a constant share of the nodes goes each
+    time, so even a long chain takes few steps.
     """
     moves: list[DataFrame] = []
     edges, remaining = _simplified(edges)
     while remaining:
-        seed = len(moves)
+        seed, shards = len(moves), math.ceil(remaining / rows_per_task(edges.sparkSession))
+        ranks = (f"xxhash64({end}, {seed}) AS rank_{end}" for end in "ab")
         move = materialize(
-            edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+            edges.selectExpr("a", "b", *ranks, f"pmod(xxhash64(a, b, {seed}), {shards}) AS shard")
+            .groupBy("shard")
+            .applyInArrow(_lowest_connected, "node bigint, label bigint, rank bigint")
             .groupBy("node")
-            .agg(*named(best=f"min_by(other, xxhash64(other, {seed}))"))
-            .selectExpr("node", f"if(xxhash64(best, {seed}) < xxhash64(node, {seed}), best, node) AS label")
+            .agg(*named(label="min_by(label, rank)"))
         )
         moves.append(move)
-        moved = lookup(edges, move.toDF("a", "new_a"), "a")
-        moved = lookup(moved, move.toDF("b", "new_b"), "b", origin=edges)
+        moved = lookup(edges, no_larger_than(move, move.toDF("a", "new_a")), "a")
+        moved = lookup(moved, no_larger_than(move, move.toDF("b", "new_b")), "b", origin=edges)
         edges, remaining = _simplified(moved.selectExpr("new_a AS a", "new_b AS b"))
 
     labels = moves.pop() if moves else edges.toDF("node", "label")
     for move in reversed(moves):
-        followed = lookup(move, labels.toDF("label", "final"), "label")
+        followed = lookup(move, no_larger_than(labels, labels.toDF("label", "final")), "label")
         labels = materialize(followed.selectExpr("node", "coalesce(final, label) AS label"))
     return labels
 
 
+def _lowest_connected(shard: pa.Table) -> pa.Table:
+    """For each node of a shard's edges, the node of lowest rank that they connect it with, and that rank."""
+    ranks, firsts, ends = np.unique(np.append(shard["rank_a"], shard["rank_b"]), return_index=True, return_inverse=True)
+    nodes, lowest, ends = np.append(shard["a"], shard["b"])[firsts], np.arange(len(ranks)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"node": nodes, "label": nodes[lowest], "rank": ranks[lowest]})
+
+
 def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store the edges without loops, repeats or direction, and count them."""
     plain = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

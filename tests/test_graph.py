@@ -55,7 +55,8 @@ def test_components_equal_plain_merging(cramped, awkward_data):
     assert_same_rows(rating_graph_components(cramped, awkward_data), list(islands(pairs)))
 
 
-def test_a_long_chain_is_one_component_and_equal_ids_are_different_nodes(spark):
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_a_long_chain_is_one_component_and_equal_ids_are_different_nodes(sessions, session):
     movies = random.Random(3).sample(range(1000), 300)
     pairs = [(user, movie) for user in range(299) for movie in movies[user : user + 2]] + [(5000, 6000), (6000, 5000)]
-    assert_same_rows(rating_components(small_table(spark, pairs, PAIRS)), list(islands(pairs)))
+    assert_same_rows(rating_components(small_table(sessions[session], pairs, PAIRS)), list(islands(pairs)))
