@@ -36,7 +36,9 @@ BRIDGE_EVERY = 8
 
 
 @reads_only("doc_id", "text")
-def mark_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_nodes: int = 256) -> DataFrame:
+def mark_near_duplicates(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_nodes: int = 256
+) -> DataFrame:
     """Put documents into one group if a chain of links by ``similarity`` connects them.
 
     A to Z are lower-cased and ASCII white space separates words. A null or empty text has an empty
@@ -53,21 +55,20 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
     nodes = materialize(
         sketches.groupBy("digest")
-        .agg(*named(first_id="min(doc_id)", example="min(struct(doc_id, text_hash, signature))"))
-        .selectExpr("monotonically_increasing_id() AS node", "digest", "first_id", "example.*")
+        .agg(*named(first_id="min(doc_id)", copies="count(*)", example="min(struct(doc_id, text_hash, signature))"))
+        .selectExpr("monotonically_increasing_id() AS node", "digest", "first_id", "copies", "example.*")
     )
     labels = _connect(nodes, texts, similarity, tile_nodes)
 
-    labelled = materialize(nodes.join(labels, "node").select("digest", "first_id", "label"))
+    not_alone = nodes.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
+    labelled = materialize(not_alone.selectExpr("digest", "first_id", "coalesce(label, node) AS label"))
     smallest = materialize(labelled.groupBy("label").agg(*named(component_id="min(first_id)")))
-    grouped = salted_join(labelled, smallest, "label").select("digest", "component_id")
-    components = materialize(
-        nodes.join(grouped, "digest", "left").selectExpr("digest", "coalesce(component_id, first_id) AS component_id")
-    )
+    components = salted_join(labelled, smallest, "label").select("digest", "component_id")
     found = salted_join(sketches, components, "digest").select(*KEY, "n_shingles", "component_id").distinct()
     return (
         join_by_document(keyed(docs), found)
-        .withColumns({"n_shingles": F.expr("coalesce(n_shingles, 0)"), "component_id": F.coalesce("component_id", "doc_id")})
+        .fillna(0, ["n_shingles"])
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .withColumn("kept", F.expr("doc_id <=> component_id"))
         .drop("text_hash")
     )
