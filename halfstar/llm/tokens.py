@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from halfstar.llm.words import SPACE, as_bytes, binary_array, edges_of, ranges, row_blocks
 
@@ -23,8 +26,15 @@ ID = np.dtype("<u4")
 # Each distinct word of this much text is encoded once.
 SHARED_BYTES = 16 << 20
 WORDS_PER_CALL = 256
+# Byte-level BPE never lets a token reach from a letter into one of these.
+STOPS = b".,:;!?"
+# It also never splits such a word before merging, so its costly search for splits can be skipped.
+LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# Unsplit words are encoded many to a call, kept apart by a character that takes part in no merge.
+SEPARATOR = "\x01"
 # The bytes with which a white space character can begin in UTF-8.
-WHITESPACE_LEADS = sorted({chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()})
+WHITESPACE_LEADS = bytes({chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()})
+LETTERS = string.ascii_letters.encode()
 
 
 def default_tokenizer() -> str:
@@ -57,61 +67,77 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = _keeps_words_apart(json.loads(definition))
-        vocabulary = self.tokenizer.get_vocab()
-        # A byte-level token spells each of its bytes as one character.
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        if self.by_word:
+            self.unsplit = Tokenizer(self.tokenizer.model)
+            self.unsplit.pre_tokenizer = _byte_speller()
+            (self.separator_id,) = self.unsplit.encode(SEPARATOR).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the edges between the texts."""
         if not self.by_word:
-            ids = [np.array(self._ids(text), ID) for text in as_bytes(texts)]
+            ids = [np.array(*_ids(self.tokenizer, [text.decode()]), ID) for text in as_bytes(texts)]
             return np.concatenate(ids), edges_of(list(map(len, ids)))
         raw = as_bytes(texts)
         data, text_edges = np.frombuffer(b"".join(raw), np.uint8), edges_of(list(map(len, raw)))
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[_word_openings(data)] = is_edge[text_edges] = True
+        is_edge[_safe_cuts(data)] = is_edge[text_edges] = True
         word_edges = np.flatnonzero(is_edge)
         words = binary_array(data, word_edges).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids, order = self._encode_words(words.dictionary.cast(pa.large_string()))
+        ids = ids.take(np.argsort(order)[words.indices])
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_edges, text_edges)]
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
-        edges = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1)
-        data = np.frombuffer(words.buffers()[2] or b"", np.uint8, edges[-1])
-        may_follow = np.isin(edges[:-1], _word_openings(data)) & (np.diff(edges) > 1)
-        may_follow[::WORDS_PER_CALL] = False
-        calls = binary_array(data, edges[np.append(~may_follow, True)]).to_pylist()
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID)
-        return pa.LargeListArray.from_arrays(np.searchsorted(edges_of(self.token_bytes[ids]), edges), ids)
+    def _encode_words(self, words: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
+        """The ids of each word, and the order in which the words have been taken."""
+        latin = np.asarray(pc.match_substring_regex(words, LATIN_WORD))
+        calls = (SEPARATOR.join([*some, ""]) for some in batched(words.filter(latin).to_pylist(), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(_ids(self.unsplit, [call])[0] for call in calls), ID)
+        separators = np.flatnonzero(ids == self.separator_id)
+        edges = np.append(0, separators - np.arange(len(separators)))
+        parts = [pa.LargeListArray.from_arrays(edges, np.delete(ids, separators))]
+        for some in batched(words.filter(~latin).to_pylist(), WORDS_PER_CALL):
+            parts.append(pa.array(_ids(self.tokenizer, some), parts[0].type))
+        return pa.concat_arrays(parts), np.argsort(~latin, kind="stable")
 
-    def _ids(self, text: bytes) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
+def _ids(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _byte_speller() -> pre_tokenizers.ByteLevel:
+    return pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
-    """Tell whether a tokenizer is plain byte-level BPE, whose tokens never reach across the space before a word."""
+    """Tell whether a tokenizer is plain byte-level BPE, whose tokens never reach across :func:`_safe_cuts`."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    ((separator, _),) = _byte_speller().pre_tokenize_str(SEPARATOR)
     return (
         model["type"] == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and sum(len(token) == 1 for token in model["vocab"]) == 256
+        and not model.get("ignore_merges")
+        and [token for token in model["vocab"] if separator in token] == [separator]
         and definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch(r"<[\w|/]+>", token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_openings(data: np.ndarray) -> np.ndarray:
-    """The spaces that are certainly not followed by more white space."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """The spaces that are certainly not followed by more white space, and the stops after an ASCII letter."""
     spaces = np.flatnonzero(data[:-1] == SPACE)
-    return spaces[~np.isin(data[spaces + 1], WHITESPACE_LEADS)]
+    stops = np.flatnonzero(_among(data[1:], STOPS)) + 1
+    return np.append(spaces[~_among(data[spaces + 1], WHITESPACE_LEADS)], stops[_among(data[stops - 1], LETTERS)])
+
+
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from halfstar.storage.store import small_table
 from tests.llm.corpora import assert_carries_columns, documents, odd_documents, stored_rows
 from tests.support import assert_same_rows
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", "　", "\x1c", "\x85", "'s", "the", "é", "12", "!", "😀", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\u00a0\u3000\x1c\x85\x01.,!×é😀", "'s", "the", "12", "<|endoftext|>"]
 
 
 @cache
