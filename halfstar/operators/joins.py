@@ -7,6 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from halfstar.functions.expressions import double
 from halfstar.session import rows_per_task, shuffle_partitions
@@ -150,8 +151,10 @@ def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None
         .limit(MOST_HOT_KEYS)
         .selectExpr(*keys, f"int(least({tasks}, {4 * shuffle_partitions(spark)})) AS _salts")
     )
-    found = heaviest.toArrow()
-    return spark.createDataFrame(found, heaviest.schema) if found.num_rows else None
+    # As a literal, the keys need no storage and cannot change between the two sides of a join.
+    found = heaviest.selectExpr("to_json(collect_list(struct(*)))").first()[0]
+    parsed = F.inline(F.from_json(F.lit(found), ArrayType(heaviest.schema)))
+    return None if found == "[]" else spark.range(1, numPartitions=1).select(parsed)
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
