@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.expressions import double
 from halfstar.llm.corpus import KEY, join_by_document, keyed, reads_only, with_fields
 from halfstar.llm.words import (
     GOLDEN,
@@ -30,6 +31,7 @@ from halfstar.llm.words import (
     struct_array,
     text_blocks,
 )
+from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.storage.scratch import materialize
 
@@ -39,9 +41,12 @@ LETTERS = alphabet(PUNCTUATION_AND_WHITESPACE + b"0123456789", lower=True)
 # Subwords are runs of so many bytes of a word and the spaces around it.
 SUBWORD_BYTES = (2, 3, 4)
 PREDICTION = "lang_pred string, score double, accepted boolean"
-# Each distinct word of this much text is embedded once.
+# Each distinct word of this much text is embedded once, so many bytes of them at a time.
 SHARED_BYTES = 4 << 20
+EMBEDDED_BYTES = 1 << 16
 
+# A text is bulky if it has so many times its share of the sample's bytes.
+BULKY = 8
 EXAMPLES_PER_STEP = 64
 CALIBRATE_EVERY = 8
 CALIBRATION_WORDS = (1, 2, 4, 8, 16, 32, 64)
@@ -90,7 +95,7 @@ class LanguageIdentifier:
         numbers = distinct.indices.to_numpy().astype(np.intp)
         # Each distinct word gets a column: its number of subwords, and below that the sum of their embeddings.
         sums = [np.zeros((len(self.embeddings) + 1, 0), np.float32)]
-        for rows in block_slices(distinct.dictionary):
+        for rows in block_slices(distinct.dictionary, EMBEDDED_BYTES):
             spelled = Words.of(distinct.dictionary[rows], LETTERS)
             buckets, counts = _subwords(spelled, slice(None), self.embeddings.shape[1])
             sums.append(np.vstack([counts.astype(np.float32), _sums(self.embeddings, buckets, edges_of(counts))]))
@@ -156,11 +161,15 @@ def training_sample(docs: DataFrame, training: Training) -> pa.Table:
     """Draw the sample on keys and sizes alone, and then fetch its texts."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     labelled = keyed(docs.select("doc_id", "text", "lang").where(usable))
-    tickets = labelled.select(*KEY, "lang", F.octet_length("text").alias("size")).distinct()
     # Texts too long to leave room for the other languages are drawn only for lack of shorter ones.
-    order = [F.col("size") > training.sample_bytes // training.per_language * 8, F.xxhash64(*KEY, F.lit(training.seed))]
-    drawn = top_k(tickets, ["lang"], order, training.per_language)
-    in_turns = Window.orderBy(order[0], "rank", "size", "lang")
+    bulky = f"octet_length(text) > {BULKY * training.sample_bytes // training.per_language} AS bulky"
+    ticket = f"xxhash64(doc_id, text_hash, {training.seed}) / {double(2**64)} + 0.5D AS ticket"
+    tickets = materialize(labelled.selectExpr(*KEY, "lang", "octet_length(text) AS size", bulky, ticket).distinct())
+    # Only the low tickets of a language can win, so no task has to rank all of its documents.
+    crowds = materialize(tickets.groupBy("lang", "bulky").count())
+    hopeful = lookup(tickets, crowds, ["lang", "bulky"]).where(f"ticket * count <= {2 * training.per_language + 50}")
+    drawn = top_k(hopeful, ["lang"], ["bulky", "ticket"], training.per_language)
+    in_turns = Window.orderBy("bulky", "rank", "size", "lang")
     filled = drawn.withColumn("filled", F.sum("size").over(in_turns))
     drawn = materialize(filled.where(F.col("filled") <= training.sample_bytes))
     texts = join_by_document(labelled.drop("lang"), F.broadcast(drawn), "inner").dropDuplicates(["lang", "rank"])
