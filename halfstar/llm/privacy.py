@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +68,7 @@ DETECTORS = {
     "card": Detector(r"[0-9](?:[\x20-]?[0-9])++", _is_card, _digits),
     "phone": Detector(r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: F.length(_digits(match)).between(9, 15), _digits),
 }
+# Every entity has one of these, and most texts have none.
 ANY_ENTITY = "[0-9@]"
 
 
@@ -106,17 +109,22 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = DEFAULT_DISCLOSURE) -> Da
         ordered by start, the longer first. One that lies within an earlier one has no replacement.
     """
     texts = keyed(docs).select(*KEY, "text")
-    suspects = materialize(texts.where(F.col("text").rlike(ANY_ENTITY)).groupBy(*KEY, "text").agg(*named(copies="count(*)")))
-    mentions = materialize(_mentions(suspects, disclosure.context_terms))
+    holders = materialize(texts.where(_has_entity()).groupBy(*KEY, "text").agg(*named(copies="count(*)")))
+    mentions = materialize(_mentions(holders, disclosure.context_terms))
     spans = mentions.selectExpr(*KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
     revealing, seen = materialize_with(_revealing_terms(texts, mentions, disclosure), terms="count(*)")
     if seen["terms"]:
-        spans = spans.unionByName(_term_spans(suspects, revealing, disclosure))
+        spans = spans.unionByName(_term_spans(holders, revealing, disclosure))
     found = join_by_document(keyed(docs), materialize(_by_document(spans)))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_rewritten(F.col("text"), F.col("spans")))
     return found.withColumns({"text": text, "spans": F.coalesce("spans", F.array().cast(SPANS))}).drop("text_hash")
 
 
+def _has_entity() -> Column:
+    found = (F.exists(F.regexp_extract_all("text", F.lit(kind.pattern), 0), kind.valid) for kind in DETECTORS.values())
+    return F.col("text").rlike(ANY_ENTITY) & reduce(or_, found)
+
+
 def _located(rows: DataFrame, within: list[str]) -> DataFrame:
     """Give matches their ``start`` and ``end``, from their ``place`` in a text and the ``gap`` before each."""
     so_far = Window.partitionBy(within).orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -143,8 +151,8 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), 0)
 
 
-def _mentions(suspects: DataFrame, reach: int) -> DataFrame:
-    """Every valid match with its ``entity`` and the terms of its ``context``, which ends at the next match of the kind."""
+def _mentions(holders: DataFrame, reach: int) -> DataFrame:
+    """Every valid match with its ``entity`` and the terms of its ``context``, up to the next match of its kind."""
 
     def last(terms: Column) -> Column:
         return F.slice(terms, F.greatest(F.size(terms) - reach + 1, F.lit(1)), reach)
@@ -157,13 +165,13 @@ def _mentions(suspects: DataFrame, reach: int) -> DataFrame:
 
         return _matches(detector.pattern, describe)
 
-    matches = suspects.select(*KEY, "copies", F.inline(F.concat(*map(of_kind, DETECTORS, DETECTORS.values()))))
+    matches = holders.select(*KEY, "copies", F.inline(F.concat(*map(of_kind, DETECTORS, DETECTORS.values()))))
     located = _located(matches, [*KEY, "kind"]).where("context IS NOT NULL")
     return located.select(*KEY, "copies", "kind", "start", "end", "entity", "context")
 
 
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """For each document, each ``term`` that discloses too much of an entity beside it, and the highest ``disclosure``."""
+    """Per document, each ``term`` that discloses too much of an entity beside it, and the highest ``disclosure``."""
     together = materialize(
         mentions.selectExpr(*KEY, "copies", "entity", "xxhash64(context) AS wording", "explode(context) AS term")
         .groupBy(*KEY, "copies", "entity", F.lower("term").alias("term"))
@@ -171,8 +179,8 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosu
     )
     pairs = together.groupBy("entity", "term").agg(*named(both="sum(copies)", wordings="count(DISTINCT wording)"))
     pairs = materialize(pairs.where(F.col("wordings") >= disclosure.min_contexts))
-    holders = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = materialize(holders.groupBy("entity").agg(*named(with_entity="sum(copies)")))
+    mentioned = mentions.select(*KEY, "copies", "entity").distinct()
+    entities = materialize(mentioned.groupBy("entity").agg(*named(with_entity="sum(copies)")))
     terms = texts.select(F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term"))
     terms = terms.groupBy("term").agg(*named(with_term="count(*)"))
     terms = materialize(terms.where(F.col("with_term") >= disclosure.min_contexts))
@@ -186,9 +194,9 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosu
     return exposed.groupBy(*KEY, "term").agg(*named(disclosure="max(disclosure)"))
 
 
-def _term_spans(suspects: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
+def _term_spans(holders: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
     """A span for every occurrence of a document's revealing terms."""
-    affected = join_by_document(suspects, revealing.select(KEY), "left_semi")
+    affected = join_by_document(holders, revealing.select(KEY), "left_semi")
     terms = _located(affected.select(*KEY, F.inline(_matches(TERM, lambda match, *_: {"term": F.lower(match)}))), KEY)
     occurrences = join_by_document(terms, revealing, "inner", also=["term"])
     removed = F.col("disclosure") >= disclosure.remove_from
@@ -206,14 +214,16 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return (
         spans.withColumns({"replacement": replacement, "place": F.row_number().over(in_order)})
         .where(F.col("replacement").isNotNull() | F.col("kind").isin(*DETECTORS))
+        .withColumn("span", F.struct("kind", "start", "end", "replacement"))
         .groupBy(KEY)
-        .agg(*named(spans="sort_array(collect_list(struct(place, struct(kind, start, end, replacement) AS span))).span"))
+        .agg(*named(spans="sort_array(collect_list(struct(place, span))).span"))
     )
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
     def replaced(edits: Column) -> Column:
-        starts, ends = F.array_prepend(edits["end"], F.lit(0).cast("bigint")), F.array_append(edits["start"], F.length(text))
+        starts = F.array_prepend(edits["end"], F.lit(0).cast("bigint"))
+        ends = F.array_append(edits["start"], F.length(text))
         between = stretches(text, F.arrays_zip(starts.alias("start"), ends.alias("end")))
         return F.array_join(F.zip_with(between, edits["replacement"], lambda kept, new: F.concat_ws("", kept, new)), "")
 
