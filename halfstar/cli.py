@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,16 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages whose first arguments are ``spark`` and ``data_dir``."""
-    modules = (
+    """The jobs on ratings, by name."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of the modules whose first arguments are ``spark`` and ``data_dir``."""
     return {
         name: function
         for module in modules
@@ -37,9 +42,9 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the start of its result."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of the ``jobs``, by default those on ratings, and show the start of its result."""
+    jobs = jobs or find_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
     job, settings = jobs[options.job], dict(options.set)
@@ -64,7 +69,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="halfstar",
-        description="Run a rating analytics job on Spark.",
+        description="Run a job on Spark.",
         epilog="jobs:\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
