@@ -43,7 +43,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     # The listing crosses from the JVM as one string, instead of in two calls per entry.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return f",{listing[1:-1]}".split(f",{system.makeQualified(location).toString()}/")[1:]
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:] if len(paths) else []
 
 
 def read_text(spark: SparkSession, path: str) -> str:
