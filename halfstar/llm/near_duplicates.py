@@ -78,7 +78,10 @@ def mark_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, with the columns of ``docs`` and a repeated row only once."""
     kept = mark_near_duplicates(docs, similarity).where("kept")
-    return keyed(kept).dropDuplicates(KEY).select(docs.columns)
+    # Reading the ids is far cheaper than a second shuffle of all texts.
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = keyed(kept).dropDuplicates(KEY)
+    return kept.select(docs.columns)
 
 
 def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
