@@ -77,15 +77,10 @@ class Encoder:
         if not self.by_word:
             ids = [np.array(*_ids(self.tokenizer, [text.decode()]), ID) for text in as_bytes(texts)]
             return np.concatenate(ids), edges_of(list(map(len, ids)))
-        raw = as_bytes(texts)
-        data, text_edges = np.frombuffer(b"".join(raw), np.uint8), edges_of(list(map(len, raw)))
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[_safe_cuts(data)] = is_edge[text_edges] = True
-        word_edges = np.flatnonzero(is_edge)
-        words = binary_array(data, word_edges).dictionary_encode()
+        words, first_words = _distinct_words(texts)
         ids, order = self._encode_words(words.dictionary.cast(pa.large_string()))
-        ids = ids.take(np.argsort(order)[words.indices])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_edges, text_edges)]
+        ids = ids.take(np.argsort(order)).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _encode_words(self, words: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
         """The ids of each word, and the order in which the words have been taken."""
@@ -129,6 +124,17 @@ def _keeps_words_apart(definition: dict) -> bool:
     )
 
 
+def _distinct_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, end to end, and the edges between the texts."""
+    raw = as_bytes(texts)
+    data, text_edges = np.frombuffer(b"".join(raw), np.uint8), edges_of(list(map(len, raw)))
+    raw.clear()
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[_safe_cuts(data)] = is_edge[text_edges] = True
+    word_edges = np.flatnonzero(is_edge)
+    return binary_array(data, word_edges).dictionary_encode(), np.searchsorted(word_edges, text_edges)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """The spaces that are certainly not followed by more white space, and the stops after an ASCII letter."""
     spaces = np.flatnonzero(data[:-1] == SPACE)
@@ -147,6 +153,8 @@ def _cut(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, max_to
     for block in row_blocks(batches, SHARED_BYTES):
         ids, edges = encoder.encode(block["text"])
         ids, sizes = np.insert(ids, edges[1:], end_id), np.diff(edges) + 1
+        # Spark reuses its Python workers, and Arrow would otherwise keep their largest buffers for good.
+        pa.default_memory_pool().release_unused()
         counts = -(-sizes // max_tokens)
         rows, pieces = np.repeat(np.arange(len(block)), counts), ranges(np.zeros_like(counts), counts)
         ends = sizes[rows] - (counts[rows] - 1 - pieces) * max_tokens
