@@ -2,27 +2,34 @@
 
 A table is cut by hash range into shards of bounded size, each one Arrow file. Tasks send their
 subtotals as one packed row per shard, so a frequent hash costs no more than a rare one.
+
+:meth:`HashTable.get` maps every shard in the task that asks. For a table too large for that,
+:func:`route_lookups` sends the hashes to their shards instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from halfstar.llm.words import changes
+from halfstar.llm.words import binary_array, block_slices, changes, edges_of
 from halfstar.session import shuffle_partitions
 from halfstar.storage import files
 from halfstar.storage.scratch import materialize
 
-SUBTOTALS = "shard int, size bigint, hashes binary, values binary"
+SUBTOTALS = "shard int, size bigint, packed boolean, hashes binary, values binary"
+ADDRESS = "block bigint, table_number bigint, shard int"
+# Rows are compressed one by one, which pays only if they hold this many hashes on average.
+PACK_FROM = 128
 # A directory slot covers about this many hashes. That fixes the bits that need not be stored for each.
 HASHES_PER_SLOT = 16
 # Subtotals that have arrived are added up whenever they have grown by this many hashes.
@@ -30,6 +37,8 @@ MERGE_EVERY = 1 << 21
 # Single-precision subtotals hold every whole number below this exactly.
 EXACT_BELOW = 1 << 24
 
+Lookup = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class HashTable:
@@ -47,8 +56,9 @@ class HashTable:
         """The values of each hash, one row per column, and zeros for a hash that the table lacks."""
         distinct, places = np.unique(hashes, return_inverse=True)
         values = np.zeros((self.width, len(distinct)))
-        for shard, rows in _by_shard(distinct, self.shards):
-            values[:, rows] = _search(self.path(shard), distinct[rows], self.width)
+        numbers, edges = _by_shard(distinct, self.shards)
+        for shard, rows in zip(numbers.tolist(), map(slice, edges, edges[1:]), strict=True):
+            values[:, rows] = _search(_open_shard(self.path(shard)), distinct[rows], self.width)
         return values.take(places, axis=1)
 
 
@@ -56,16 +66,65 @@ def subtotals(hashes: np.ndarray, values: list[np.ndarray], shards: int) -> Iter
     """Add up each column of ``values``, which lie between 0 and 1, by hash, as rows of :data:`SUBTOTALS`."""
     for part in (slice(at, at + EXACT_BELOW) for at in range(0, len(hashes), EXACT_BELOW)):
         distinct, sums = _summed(hashes[part], [column[part] for column in values])
-        rows = [
-            {
-                "shard": np.int32(shard),
-                "size": rows.stop - rows.start,
-                "hashes": _packed(np.diff(distinct[rows], prepend=np.uint64(0))),
-                "values": _packed(sums[:, rows].astype(np.float32)),
-            }
-            for shard, rows in _by_shard(distinct, shards)
-        ]
-        yield pa.RecordBatch.from_pylist(rows)
+        (numbers, edges), sums = _by_shard(distinct, shards), sums.astype(np.float32)
+        if packed := len(distinct) >= PACK_FROM * len(numbers):
+            keys = [_packed(np.diff(piece, prepend=np.uint64(0))) for piece in np.split(distinct, edges[1:-1])]
+            totals = [_packed(piece) for piece in np.split(sums, edges[1:-1], axis=1)]
+        else:
+            keys, totals = _pieces(distinct, edges), _pieces(sums.T, edges)
+        described = {"shard": numbers, "size": np.diff(edges), "packed": np.full(len(numbers), packed)}
+        yield pa.record_batch({**described, "hashes": keys, "values": totals})
+
+
+def route_lookups(
+    blocks: DataFrame,
+    tables: Sequence[HashTable],
+    wanted: Callable[[pa.Table], Iterable[np.ndarray]],
+    use: Callable[[pa.Table, list[Lookup]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``use`` to each block of rows, after fetching its hashes' values through two shuffles.
+
+    Each shard is mapped once, by one task, and a block asks for each hash once however often it has it.
+
+    :param blocks: stored rows with the number of their ``block``, whose size must be bounded.
+    :param wanted: gives, for each table, the hashes that a block needs: at least one.
+    :param use: gets the block and, for each table, a :meth:`HashTable.get` for exactly those hashes.
+    """
+
+    def ask(block: pa.Table) -> pa.Table:
+        questions = []
+        for number, (table, hashes) in enumerate(zip(tables, wanted(block), strict=True)):
+            ordered = np.sort(hashes)
+            distinct = ordered[changes(ordered)]
+            shards, edges = _by_shard(distinct, table.shards)
+            sender = {"block": pa.repeat(block["block"][0], len(shards)), "table_number": np.full(len(shards), number)}
+            questions.append(pa.table({**sender, "shard": shards, "hashes": _pieces(distinct, edges)}))
+        return pa.concat_tables(questions)
+
+    def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = tables[key[0].as_py()]
+        shard = _open_shard(table.path(key[1].as_py()))
+        for asked in (batch[rows] for batch in batches for rows in block_slices(batch["hashes"])):
+            hashes = _joined(asked["hashes"], np.uint64)
+            edges = edges_of(pc.binary_length(asked["hashes"]).to_numpy()) // hashes.itemsize
+            values = _pieces(_search(shard, hashes, table.width).T, edges)
+            yield asked.drop_columns("hashes").append_column("values", values)
+
+    def resume(block: pa.Table, answers: pa.Table) -> pa.Table:
+        def get(number: int, hashes: np.ndarray) -> np.ndarray:
+            pieces = answers.filter(pc.equal(answers["table_number"], number)).sort_by("shard")["values"]
+            values = _joined(pieces, np.float64).reshape(-1, tables[number].width).T
+            return values.take(np.unique(hashes, return_inverse=True)[1], axis=1)
+
+        return use(block, [partial(get, number) for number in range(len(tables))])
+
+    # With a stated number of partitions, Spark does not merge these costly tasks for being small in bytes.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    gathered = blocks.repartition(tasks, "block").groupBy("block")
+    questions = gathered.applyInArrow(ask, f"{ADDRESS}, hashes binary").repartition(tasks, "table_number", "shard")
+    answers = questions.groupBy("table_number", "shard").applyInArrow(answer, f"{ADDRESS}, values binary")
+    return gathered.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(resume, schema)
 
 
 def write_table(
@@ -106,10 +165,11 @@ def write_table(
     return table, [total for _, total in sorted(reports.groupBy("place").sum("total").collect())]
 
 
-def _by_shard(ordered: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+def _by_shard(ordered: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted hashes belong to, and the edges between their hashes."""
     numbers = (ordered >> 32) * np.uint64(shards) >> 32
-    cuts = [*np.flatnonzero(changes(numbers)).tolist(), len(ordered)]
-    return ((int(numbers[first]), slice(first, beyond)) for first, beyond in pairwise(cuts))
+    firsts = np.flatnonzero(changes(numbers))
+    return numbers[firsts].astype(np.int32), np.append(firsts, len(ordered))
 
 
 def _summed(hashes: np.ndarray, columns: list[np.ndarray] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,18 +179,36 @@ def _summed(hashes: np.ndarray, columns: list[np.ndarray] | np.ndarray) -> tuple
 
 def _merged(batches: Iterator[pa.RecordBatch], width: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, values, waiting = [], [], 0
-    for row in (row for batch in batches for row in batch.drop_null().to_pylist()):
+    for more_hashes, more_values in _received(batches, width):
         if waiting >= MERGE_EVERY:
             distinct, sums = _summed(np.concatenate(hashes), np.hstack(values))
             hashes, values, waiting = [distinct], [sums], 0
-        hashes.append(np.cumsum(_unpacked(row["hashes"], np.uint64, row["size"])))
-        values.append(_unpacked(row["values"], np.float32, width * row["size"]).reshape(width, -1))
-        waiting += row["size"]
+        hashes.append(more_hashes)
+        values.append(more_values)
+        waiting += len(more_hashes)
     if not hashes:
         return np.zeros(1, np.uint64), np.zeros((width, 1))
     return _summed(np.concatenate(hashes), np.hstack(values))
 
 
+def _received(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        if len(plain := batch.filter(pc.invert(batch["packed"]))):
+            yield _joined(plain["hashes"], np.uint64), _joined(plain["values"], np.float32).reshape(-1, width).T
+        for row in batch.filter(batch["packed"]).to_pylist():
+            values = _unpacked(row["values"], np.float32, width * row["size"]).reshape(width, -1)
+            yield np.cumsum(_unpacked(row["hashes"], np.uint64, row["size"])), values
+
+
+def _pieces(rows: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the rows between consecutive edges, at no cost in Python for each piece."""
+    return binary_array(np.ascontiguousarray(rows), edges * rows[0].nbytes).cast(pa.binary())
+
+
+def _joined(pieces: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_numpy(zero_copy_only=False)), kind)
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Compress numbers with their first bytes together, then their second ones, since these resemble each other."""
     planes = numbers.ravel().view(np.uint8).reshape(-1, numbers.itemsize).T
@@ -171,12 +249,15 @@ def _write_shard(path: str, hashes: np.ndarray, values: np.ndarray, kind: type)
     system.move(draft, location)
 
 
-def _search(path: str, hashes: np.ndarray, width: int) -> np.ndarray:
-    """Look hashes up in one shard, by a binary search within each one's directory slot."""
+def _open_shard(path: str) -> pa.RecordBatch:
     system, location = fs.FileSystem.from_uri(path)
     mappable = isinstance(system, fs.LocalFileSystem)
     with pa.memory_map(location) if mappable else system.open_input_file(location) as source:
-        shard = pa.ipc.open_file(source).get_batch(0)
+        return pa.ipc.open_file(source).get_batch(0)
+
+
+def _search(shard: pa.RecordBatch, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Look hashes up in one shard, by a binary search within each one's directory slot."""
     (shift, first_slot), directory, remainders, codes, palette = (column.values.to_numpy() for column in shard.columns)
 
     slots, wanted = _split(hashes, int(shift), remainders.dtype)

@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), to score texts by perplexity.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
-No n-gram is pruned. Each order is a :mod:`~halfstar.llm.hash_arrays` table, so scoring needs no shuffle.
+No n-gram is pruned. Each order is a :mod:`~halfstar.llm.hash_arrays` table. Every worker maps a model
+of bounded size whole and needs no shuffle; the n-grams travel to the shards of a larger one.
 
 A lower order counts the *distinct* longer n-grams around each of its own. Orders are counted from
 the top down, and each occurrence of a longer n-gram contributes the reciprocal of its count. So
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import reads_only, with_fields
-from halfstar.llm.hash_arrays import SUBTOTALS, HashTable, subtotals, write_table
+from halfstar.llm.hash_arrays import SUBTOTALS, HashTable, Lookup, route_lookups, subtotals, write_table
 from halfstar.llm.words import Words, alphabet, edges_of, ranges, run_hashes, struct_array, text_blocks
 from halfstar.storage import files
-from halfstar.storage.scratch import scratch_path
+from halfstar.storage.scratch import materialize_with, scratch_path
 
 LOWER_CASE = alphabet(lower=True)
 START, END = 1, 2
@@ -33,6 +34,9 @@ MANIFEST = "model.json"
 SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 # The n-grams of this much text are counted, or looked up, together.
 SHARED_BYTES = 4 << 20
+ROW_OVERHEAD_BYTES = 16
+# Every worker may map tables of up to this many shards, which by default hold the n-grams of 8 GiB of text.
+MAPPED_SHARDS = 1024
 
 # An n-gram's values: how often it occurs, and after how many distinct tokens; and as a context, the
 # adjusted counts and the discounts of all that follows it. The highest order has only the first.
@@ -80,14 +84,15 @@ class LanguageModel:
         """The number of tokens that the model has learned from."""
         return self.levels[0].occurrences
 
-    def score_texts(self, texts: pa.Array) -> pa.StructArray:
-        """The :data:`SCORES` of a block of texts."""
+    def score_texts(self, texts: pa.Array, lookups: Sequence[Lookup] = ()) -> pa.StructArray:
+        """The :data:`SCORES` of a block of texts, from the mapped tables or else from one of ``lookups`` for each."""
+        lookups = lookups or [level.table.get for level in self.levels]
         tokens, unigrams = Tokens(texts, len(self.levels)), self.levels[0]
         outcomes = sum(unigrams.spectrum) + 1
         chances = np.full(len(tokens.predicted), 1 / outcomes)
         total, discounted = unigrams.adjusted_total, np.dot(unigrams.discounts[[1, 2, 3, 3, 3]], unigrams.spectrum)
-        for length, level in enumerate(self.levels, 1):
-            values = level.table.get(tokens.ending_here(length))
+        for length, (level, get) in enumerate(zip(self.levels, lookups, strict=True), 1):
+            values = get(tokens.ending_here(length))
             adjusted, discounts = level.adjusted(values)
             np.divide(adjusted - discounts + discounted * chances, total, out=chances, where=total > 0)
             if length == 1:
@@ -126,7 +131,11 @@ class Tokens:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 8 << 20
+    docs: DataFrame,
+    order: int = 3,
+    folder: str | None = None,
+    shard_bytes: int = 8 << 20,
+    mapped_shards: int = MAPPED_SHARDS,
 ) -> LanguageModel:
     """Count every n-gram of every ``text``, in one pass over ``docs`` for each order.
 
@@ -136,6 +145,7 @@ def train_language_model(
     :param folder: a new folder for the model; by default in scratch space. All executors must reach
         it. A mounted folder is memory-mapped, while other stores are read a shard at a time.
     :param shard_bytes: each table gets one shard for this much text, which bounds a task's memory.
+    :param mapped_shards: tables with more shards are searched through shuffles. It changes only the plan.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -143,9 +153,13 @@ def train_language_model(
     folder = folder or scratch_path(spark, "language-model")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     shards, levels = max(math.ceil(size / shard_bytes), 1), []
+    blocks = _in_blocks(texts) if order > 1 and shards > mapped_shards else None
     for length in range(order, 0, -1):
         above = levels[0] if levels else None
-        parts = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS)
+        if above and blocks:
+            parts = _routed_counts(blocks, length, above)
+        else:
+            parts = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS)
         path, width = f"{folder}/{length}-grams", DISCOUNTED + 1 if above else 1
         table, totals = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1)
         levels.insert(0, Level(table, totals[0], totals[1], totals[2:]))
@@ -161,9 +175,10 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 @reads_only("text")
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_documents(docs: DataFrame, model: LanguageModel, mapped_shards: int = MAPPED_SHARDS) -> DataFrame:
     """Score every whole text, a null one as empty. Other odd rows and columns follow :mod:`halfstar.llm.corpus`.
 
+    :param mapped_shards: as in :func:`train_language_model`.
     :return: ``docs`` with ``n_tokens``; ``n_known`` of them that were seen in training; the log10
         probability of the text under add-one unigrams, ``base_score``, and under the model,
         ``score``; and the model's ``perplexity`` per token.
@@ -172,22 +187,60 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(model.score_texts, text_blocks(columns, SHARED_BYTES))
 
-    scored = with_fields(docs, F.arrow_udf(score, SCORES)("text"))
+    if model.levels[0].table.shards > mapped_shards:
+        scored = _routed_scores(_in_blocks(docs), model)
+    else:
+        scored = with_fields(docs, F.arrow_udf(score, SCORES)("text"))
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """Store ``docs``, with a number for each ``row``, and deal them into a ``block`` at random, copies included."""
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    stored, seen = materialize_with(numbered, size=f"sum(coalesce(octet_length(text), 0L) + {ROW_OVERHEAD_BYTES})")
+    count = math.ceil((seen["size"] or 1) / SHARED_BYTES)
+    return stored.withColumn("block", F.expr(f"pmod(xxhash64(row), {count})"))
+
+
+def _ngrams(block: pa.Table, lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    return map(Tokens(block["text"], max(lengths)).ending_here, lengths)
+
+
+def _routed_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    def score(block: pa.Table, lookups: list[Lookup]) -> pa.Table:
+        return pa.Table.from_struct_array(model.score_texts(block["text"], lookups)).append_column("row", block["row"])
+
+    tables = [level.table for level in model.levels]
+    wanted = partial(_ngrams, lengths=range(1, len(tables) + 1))
+    scores = route_lookups(blocks.select("block", "row", "text"), tables, wanted, score, f"{SCORES}, row bigint")
+    return blocks.join(scores, "row").drop("block", "row")
+
+
+def _routed_counts(blocks: DataFrame, length: int, above: Level) -> DataFrame:
+    def count(block: pa.Table, lookups: list[Lookup]) -> pa.Table:
+        return pa.Table.from_batches(_count_block(block["text"], length, above, above.table.shards, *lookups))
+
+    return route_lookups(blocks, [above.table], partial(_ngrams, lengths=[length + 1]), count, SUBTOTALS)
+
+
 def _count(
     batches: Iterator[pa.RecordBatch], length: int, above: Level | None, shards: int
 ) -> Iterator[pa.RecordBatch]:
     for texts in text_blocks((batch["text"] for batch in batches), SHARED_BYTES):
-        tokens = Tokens(texts, length + 1)
-        columns = [tokens.predicted]
-        if above:
-            longer = above.table.get(tokens.ending_here(length + 1))
-            share = tokens.predicted / np.maximum(longer[COUNT], 1)
-            # What ends at one position is the context of what ends at the next.
-            columns += [share, *(np.roll(share * value, -1) for value in above.adjusted(longer))]
-        yield from subtotals(tokens.ending_here(length), columns, shards)
+        yield from _count_block(texts, length, above, shards)
+
+
+def _count_block(
+    texts: pa.Array, length: int, above: Level | None, shards: int, get: Lookup | None = None
+) -> Iterator[pa.RecordBatch]:
+    tokens = Tokens(texts, length + 1)
+    columns = [tokens.predicted]
+    if above:
+        longer = (get or above.table.get)(tokens.ending_here(length + 1))
+        share = tokens.predicted / np.maximum(longer[COUNT], 1)
+        # What ends at one position is the context of what ends at the next.
+        columns += [share, *(np.roll(share * value, -1) for value in above.adjusted(longer))]
+    return subtotals(tokens.ending_here(length), columns, shards)
 
 
 def _adjusted_counts(values: np.ndarray) -> np.ndarray:

@@ -80,6 +80,29 @@ def test_sharded_models_of_any_order_match_the_definition(spark, order):
     assert_scores(scored, [row.text for row in scored], Textbook([text for _, text in rows[50:]], order))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("session", "shard_bytes"), [("roomy", 4 << 20), ("cramped", 100_000)])
+def test_a_model_too_large_to_map_whole_matches_the_definition(sessions, session, shard_bytes):
+    # The padding makes several blocks out of few tokens.
+    padded = [(number, text + " " * 25_000) for number, text in enumerate(skewed_texts(400))]
+    rows, spark = [*padded, *odd_documents()[:-1], *[(7, "b b c")] * 200], sessions[session]
+    model = train_language_model(documents(spark, rows[50:]), shard_bytes=shard_bytes, mapped_shards=1)
+    scored = score_documents(documents(spark, rows), model, mapped_shards=1).collect()
+    assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
+    assert_scores(scored, [row.text for row in scored], Textbook([text for _, text in rows[50:]], 3))
+
+
+@pytest.mark.side_by_side
+def test_scoring_through_shuffles_takes_long_texts_other_columns_and_an_empty_table(spark):
+    docs = documents(spark, odd_documents())
+    model = train_language_model(docs, order=2)
+    mapped, routed = score_documents(docs, model), score_documents(docs, model, mapped_shards=0)
+    assert routed.dtypes == mapped.dtypes and Counter(routed.collect()) == Counter(mapped.collect())
+    assert score_documents(documents(spark, []), model, mapped_shards=0).collect() == []
+    short = documents(spark, [(1, "a b c"), (2, None)])
+    assert_carries_columns(lambda rows: score_documents(rows, model, mapped_shards=0), short, "score")
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("texts", [[], [None], ["a a b"]])
 def test_tiny_models_can_be_stored_and_loaded(spark, tmp_path, texts):
@@ -91,6 +114,21 @@ def test_tiny_models_can_be_stored_and_loaded(spark, tmp_path, texts):
     assert_carries_columns(lambda rows: score_documents(rows, model), docs, "score")
 
 
+@pytest.mark.side_by_side
+def test_compressed_and_plain_subtotals_add_up_in_one_table(spark, tmp_path):
+    hashes = np.random.default_rng(0).integers(0, 2**64, 2_000, np.uint64)
+    rows = [
+        row
+        for some in (hashes, hashes[:30])
+        for part in subtotals(some, [np.ones(len(some)), np.full(len(some), 0.25)], 3)
+        for row in part.to_pylist()
+    ]
+    assert {row["packed"] for row in rows} == {True, False}
+    parts = small_table(spark, [tuple(row.values()) for row in rows], SUBTOTALS)
+    table, _ = write_table(parts, str(tmp_path / "t"), 3, 2, lambda sums: (sums, [0]), whole_hashes=True)
+    assert table.get(hashes).T.tolist() == [[2, 0.5]] * 30 + [[1, 0.25]] * 1_970
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("whole_hashes", [False, True])
 def test_a_table_returns_sums_for_its_hashes_and_zero_for_others(spark, tmp_path, whole_hashes):
