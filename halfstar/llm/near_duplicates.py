@@ -7,6 +7,9 @@ tile's task, which emits no more links than it needs to connect its nodes.
 A large bucket is nearly always one large group. Its nodes are first compared only within their own
 tiles, which is enough to connect such a group. Every node outside the bucket's main group is then
 compared with the whole bucket, so that no link between two groups is lost.
+
+Pages made from one template fill large buckets without being linked. Before such a bucket is
+compared, an exact bound rules out the pairs with too many shingles that no other group has.
 """
 
 from __future__ import annotations
@@ -23,16 +26,20 @@ from pyspark.sql import functions as F
 from halfstar.functions.expressions import named
 from halfstar.llm.corpus import KEY, join_by_document, keyed, reads_only
 from halfstar.llm.minhash import BAND_HASHES, Similarity, survivors
-from halfstar.llm.words import group_blocks, row_blocks
+from halfstar.llm.words import edges_of, group_blocks, row_blocks
 from halfstar.operators.graph import connected_labels
-from halfstar.operators.joins import salted_join
-from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.operators.joins import lookup, salted_join
+from halfstar.storage.scratch import materialize, materialize_with, result_only
 
 DEFAULT_SIMILARITY = Similarity()
 # Two nodes of a tile are compared unless they have the same label or the same side.
 TILE = ["tile", "band", "node", "label", "side"]
 # One node in so many joins a second tile of its bucket, and so connects the tiles with each other.
 BRIDGE_EVERY = 8
+# With more chunks than this outside its main group, bounding a bucket's nodes costs less than comparing them.
+CROWDED_ABOVE = 8
+# Nodes that cannot be linked with each other take this label, which spares them being compared.
+ALOOF = -1
 
 
 @reads_only("doc_id", "text")
@@ -105,12 +112,20 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_no
     sizes, seen = materialize_with(sizes, largest="coalesce(max(size), 0)")
     members = materialize(salted_join(members, sizes, "bucket", "inner"))
     labels = connected_labels(links_in(_own_tiles(members, tile_nodes)))
-    if seen["largest"] > tile_nodes:
-        crossing = _crossing_tiles(members.where(f"size > {tile_nodes}"), labels, tile_nodes)
-        links, seen = materialize_with(links_in(crossing), links="count(*)")
-        if seen["links"]:
-            labels = connected_labels(links.union(labels.select("node", "label")))
-    return labels
+    if seen["largest"] <= tile_nodes:
+        return labels
+
+    large = members.where(f"size > {tile_nodes}").join(labels, "node", "left")
+    large = materialize(large.withColumn("label", F.coalesce("label", "node")))
+    mixed, most_chunks = _mixed_buckets(large, tile_nodes)
+    if most_chunks > CROWDED_ABOVE:
+        crowded = mixed.where(f"other_chunks > {CROWDED_ABOVE}").select("bucket")
+        large = result_only(nodes.sparkSession, partial(_cleared, large, crowded, nodes, texts, similarity))
+        mixed, most_chunks = _mixed_buckets(large, tile_nodes)
+    if not most_chunks:
+        return labels
+    links, seen = materialize_with(links_in(_crossing_tiles(large, mixed)), links="count(*)")
+    return connected_labels(links.union(labels.select("node", "label"))) if seen["links"] else labels
 
 
 def _own_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
@@ -120,10 +135,9 @@ def _own_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
     return placed.selectExpr("xxhash64(bucket, chunk) AS tile", "band", "node", "node AS label", "node AS side")
 
 
-def _crossing_tiles(members: DataFrame, labels: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles that pair each chunk of the nodes outside a bucket's main group with every chunk of the bucket."""
-    members = materialize(members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    mixed = materialize(
+def _mixed_buckets(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
+    """The buckets of several groups, with their chunks inside and outside the ``main`` one; and the most outside."""
+    mixed = (
         members.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
@@ -136,6 +150,38 @@ def _crossing_tiles(members: DataFrame, labels: DataFrame, tile_nodes: int) -> D
         )
         .where("other_chunks > 0")
     )
+    mixed, seen = materialize_with(mixed, most="coalesce(max(other_chunks), 0)")
+    return mixed, seen["most"]
+
+
+def _cleared(
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """``members`` without those of ``crowded`` buckets that cannot be linked with another group there.
+
+    A node's intersection with a node of another group holds only shingles that several groups have.
+    Their union holds the whole node and all shingles that only the other's group has. So two nodes
+    cannot be linked if each would fall short with a partner like itself; they are labelled :data:`ALOOF`.
+    """
+    inside = materialize(lookup(members, crowded, "bucket", "left_semi"))
+    wanted = inside.select("node", "label").distinct().join(nodes.select("node", *KEY), "node")
+    spelled = join_by_document(texts, wanted, "inner").select("node", "label", "text").distinct()
+    schema = "node bigint, label bigint, shingles array<bigint>"
+    sets = materialize(spelled.mapInArrow(partial(_list_shingles, similarity=similarity), schema))
+    held = sets.selectExpr("node", "label", "explode(shingles) AS shingle")
+    common = materialize(held.groupBy("shingle").agg(*named(common="min(label) < max(label)")).where("common"))
+    counts = lookup(held, common, "shingle").groupBy("node").agg(*named(total="count(*)", shared="count(common)"))
+    counted = materialize(inside.join(counts, "node"))
+    least = materialize(counted.groupBy("bucket").agg(*named(fewest_unshared="min(total - shared)")))
+    within_reach = f"100 * shared >= {similarity.min_percent} * (total + fewest_unshared)"
+    label = F.expr(f"if(100 * shared >= {similarity.min_percent} * (2 * total - shared), label, {ALOOF})")
+    linkable = lookup(counted, least, "bucket", "inner").where(within_reach)
+    linkable = linkable.withColumn("label", label).select(members.columns)
+    return lookup(members, crowded, "bucket", "left_anti").unionByName(linkable)
+
+
+def _crossing_tiles(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles that pair each chunk of the nodes outside a bucket's main group with every chunk of the bucket."""
     chunk = "if(label = main, other_chunks + pmod(xxhash64(node), main_chunks), pmod(xxhash64(node), other_chunks))"
     return (
         salted_join(members, mixed, "bucket", "inner")
@@ -163,6 +209,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield pa.record_batch({**{name: block[name] for name in KEY}, **sketches}).filter(sizes > 0)
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for block in row_blocks(batches):
+        sets = similarity.shingle_sets(block["text"])
+        shingles = pa.ListArray.from_arrays(edges_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        yield block.drop_columns("text").append_column("shingles", shingles)
+
+
 def _surviving_pairs(block: pa.RecordBatch, least_matches: dict[int, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Test the pairs of all tiles of a block: first those of neighbouring rows, then those two apart, and so on."""
     tiles, bands, _, labels, sides = (block[name].to_numpy() for name in TILE)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from halfstar.llm import near_duplicates
 from halfstar.llm.jobs import near_duplicate_report
 from halfstar.llm.minhash import BAND_HASHES, Similarity, survivors
 from halfstar.llm.near_duplicates import drop_near_duplicates, mark_near_duplicates
@@ -77,6 +78,25 @@ def test_families_around_the_threshold_lose_no_link_however_buckets_are_cut(sess
     assert_same_rows(marked.drop("text"), list(grouped(rows, 5)))
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs_and_lose_no_link(spark, monkeypatch):
+    template, compared = prose(0, 84), []
+    rows = [(page, f"{template} {prose(page, 16 + page % 9)}") for page in range(1, 301)]
+    # With 80 shingles in common and 5 and 15 of their own, these two are exactly at the threshold.
+    rows += [(401, f"{template} {prose(401, 5)}"), *[(402, f"{template} {prose(402, 15)}")] * 2]
+    rows += [(500 + page, f"{text} again") for page, text in rows[:20]]
+    crossing_tiles = near_duplicates._crossing_tiles
+
+    def watched(members, mixed):
+        compared.append(mixed.selectExpr("max(other_chunks)").first()[0])
+        return crossing_tiles(members, mixed)
+
+    monkeypatch.setattr(near_duplicates, "_crossing_tiles", watched)
+    expected = list(grouped(rows, 5))
+    assert (402, 95, 401, False) in expected
+    assert_same_rows(mark_near_duplicates(documents(spark, rows), tile_nodes=2).drop("text"), expected)
+    assert 0 < max(compared) <= near_duplicates.CROWDED_ABOVE
+
+
 @pytest.mark.side_by_side
 def test_short_texts_the_exact_threshold_and_odd_rows(spark):
     rows = [(1, "a b"), (2, "A\nB"), (3, "a b c"), (None, "a b"), (4, "É"), (5, "é"), (6, ""), (7, None)]
