@@ -1,4 +1,4 @@
-"""Alerts for movies whose arriving ratings depart from the model, as in a rating campaign."""
+"""Alerts for movies whose arriving ratings depart from the model, as in a campaign, and the users behind them."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE_AND_USER, EffectsModel
 from halfstar.operators.joins import lookup
 from halfstar.sources.tables import read_rated
 from halfstar.storage.keyed import DELETED, KeyedTable
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 from halfstar.streaming.feed import Feed
 
@@ -44,8 +44,7 @@ def stream_rating_shocks(
     spread = store.stage("spread", lambda: model.attach(ratings).agg(*named(rmse=root_mean_square(model.residual()))))
     limit = f"{double(deviations)} * {double(spread.first().rmse)} * sqrt(n)"
     errors = KeyedTable(store, "daily_errors", "movie_id bigint, day date, n bigint, error double", MOVIE_DAY)
-    raters = KeyedTable(store, "raters", "day date, movie_id bigint, user_id bigint", ["day", "movie_id", "user_id"])
-    alerts = KeyedTable(store, "alerts", ALERT_SCHEMA, SPELL)
+    raters, alerts = _raters(store), KeyedTable(store, "alerts", ALERT_SCHEMA, SPELL)
 
     def update_alerts(events: DataFrame, number: int) -> None:
         scored = model.attach(events).where("n_m > 0").withColumn("day", utc_day())
@@ -70,6 +69,33 @@ def stream_rating_shocks(
     return alerts.read()
 
 
+def campaign_accounts(
+    spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.5, **monitor: Any
+) -> DataFrame:
+    """List the users who rate mostly inside alert spells, so that they can be reviewed before the next refit.
+
+    It first catches up with the feed through :func:`stream_rating_shocks`, whose settings ``monitor``
+    holds and whose ``output`` folder it may continue. A user's ratings of one movie on one day count
+    once. Stores ``campaign_accounts``.
+
+    :return: each user with more than ``share`` of their ``n`` monitored ratings in a spell: those are
+        ``n_alerted``, in so many ``spells``, and ``n_history`` counts their fitted ratings.
+    """
+    store = Store(spark, output)
+    alerts = stream_rating_shocks(spark, data_dir, store.root, **monitor)
+    with scratch_scope(spark):
+        days = materialize(alerts.selectExpr(*SPELL, "explode(sequence(first_day, last_day)) AS day"))
+        counts = named(n="count(*)", n_alerted="count(first_day)", spells="count(DISTINCT movie_id, first_day)")
+        users = lookup(_raters(store).read(), days, MOVIE_DAY).groupBy("user_id").agg(*counts)
+        history = read_rated(spark, data_dir).groupBy("user_id").agg(*named(n_history="count(*)"))
+        suspects = users.where(f"n_alerted > {double(share)} * n").join(history, "user_id", "left")
+        return store.write("campaign_accounts", suspects.fillna(0, ["n_history"]))
+
+
+def _raters(store: Store) -> KeyedTable:
+    return KeyedTable(store, "raters", "day date, movie_id bigint, user_id bigint", ["day", "movie_id", "user_id"])
+
+
 def _shock_days(days: DataFrame, limit: str) -> DataFrame:
     """The days whose error is beyond the limit, with their ``direction`` and their spell's ``first_day``.
 

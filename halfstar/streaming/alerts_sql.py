@@ -1,9 +1,8 @@
-"""The DuckDB statement for the final table of the job in :mod:`halfstar.streaming.alerts`."""
+"""The DuckDB statements for the final tables of the jobs in :mod:`halfstar.streaming.alerts`."""
 
 from halfstar.plans.shared_sql import DATED, DAY, FITTED, RMSE, once, scored
 
-STREAM_RATING_SHOCKS = f"""
-WITH {FITTED},
+_SPELLS = f"""{FITTED},
     errors AS (
         SELECT movie_id, user_id, {DAY} AS day, rating - pred AS error
         FROM {scored("fit", once("rated_events"), "mu")} WHERE {DATED} AND n_m > 0),
@@ -13,7 +12,18 @@ WITH {FITTED},
         HAVING abs(sum(error)) > 3 * (SELECT {RMSE} FROM {scored("fit", once("rated"), "mu")}) * sqrt(count(*))),
     spells AS (
         SELECT *, day - CAST(row_number() OVER (PARTITION BY movie_id, direction ORDER BY day) AS INTEGER) AS spell
-        FROM shocks)
+        FROM shocks)"""
+
+STREAM_RATING_SHOCKS = f"""
+WITH {_SPELLS}
 SELECT movie_id, min(day) AS first_day, max(day) AS last_day, direction,
        count(*) AS n, count(DISTINCT user_id) AS users, avg(error) AS mean_error
 FROM errors JOIN spells USING (movie_id, day) GROUP BY movie_id, direction, spell"""
+
+CAMPAIGN_ACCOUNTS = f"""
+WITH {_SPELLS}
+SELECT user_id, count(*) AS n, count(spell) AS n_alerted,
+       count(DISTINCT (movie_id, direction, spell)) FILTER (WHERE spell IS NOT NULL) AS spells,
+       (SELECT count(*) FROM rated WHERE rated.user_id = raters.user_id) AS n_history
+FROM (SELECT DISTINCT movie_id, user_id, day FROM errors) raters LEFT JOIN spells USING (movie_id, day)
+GROUP BY user_id HAVING 2 * count(spell) > count(*)"""

@@ -119,3 +119,16 @@ def test_late_events_join_split_and_cancel_alerts(spark, tmp_path):
         deliver(data_dir, events)
         found = alerts.stream_rating_shocks(spark, data_dir, output)
         assert_same_rows(found.selectExpr("unix_date(first_day)", "unix_date(last_day)", "direction"), spells)
+
+
+def test_only_users_who_rate_mostly_inside_spells_are_campaign_accounts(spark, tmp_path):
+    # Days 1 and 2 are one spell and day 5 another, while day 3 is calm. Exactly half of user 2's days are alerted.
+    given = [(1, 1, 5.0), (1, 1, 5.0), (1, 2, 5.0), (1, 3, 3.0), (1, 5, 1.0), (2, 1, 5.0), (2, 3, 3.0), (3, 2, 5.0)]
+    events = [
+        (number, user, 1, rating, day * DAY, datetime.fromtimestamp(NOW, UTC))
+        for number, (user, day, rating) in enumerate(given)
+    ]
+    data_dir = write_data(tmp_path / "data", ratings=[(1, 1, 1, 2.5, 5), (2, 1, 1, 3.5, 5)], rating_feed=events)
+    alerts.stream_rating_shocks(spark, data_dir, str(tmp_path / "out"))
+    found = alerts.campaign_accounts(spark, data_dir, str(tmp_path / "out"))
+    assert_same_rows(found, [(1, 4, 3, 2, 2), (3, 1, 1, 1, 0)])
