@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 import numpy as np
@@ -30,6 +30,8 @@ SUBTOTALS = "shard int, size bigint, packed boolean, hashes binary, values binar
 ADDRESS = "block bigint, table_number bigint, shard int"
 # Rows are compressed one by one, which pays only if they hold this many hashes on average.
 PACK_FROM = 128
+# Routed hashes and their values take several times the room of their text, so the blocks take turns.
+ROUTING_PASSES = 4
 # A directory slot covers about this many hashes. That fixes the bits that need not be stored for each.
 HASHES_PER_SLOT = 16
 # Subtotals that have arrived are added up whenever they have grown by this many hashes.
@@ -85,7 +87,8 @@ def route_lookups(
 ) -> DataFrame:
     """Apply ``use`` to each block of rows, after fetching its hashes' values through two shuffles.
 
-    Each shard is mapped once, by one task, and a block asks for each hash once however often it has it.
+    In each pass a shard is mapped by one task, and a block asks for each hash once however often it
+    has it. A pass stores its result and frees its shuffles before the next begins.
 
     :param blocks: stored rows with the number of their ``block``, whose size must be bounded.
     :param wanted: gives, for each table, the hashes that a block needs: at least one.
@@ -119,12 +122,15 @@ def route_lookups(
 
         return use(block, [partial(get, number) for number in range(len(tables))])
 
-    # With a stated number of partitions, Spark does not merge these costly tasks for being small in bytes.
-    tasks = shuffle_partitions(blocks.sparkSession)
-    gathered = blocks.repartition(tasks, "block").groupBy("block")
-    questions = gathered.applyInArrow(ask, f"{ADDRESS}, hashes binary").repartition(tasks, "table_number", "shard")
-    answers = questions.groupBy("table_number", "shard").applyInArrow(answer, f"{ADDRESS}, values binary")
-    return gathered.cogroup(answers.repartition(tasks, "block").groupBy("block")).applyInArrow(resume, schema)
+    def one_pass(turn: int) -> DataFrame:
+        # With a stated number of partitions, Spark does not merge these costly tasks for being small in bytes.
+        tasks, shard = shuffle_partitions(blocks.sparkSession), ["table_number", "shard"]
+        gathered = blocks.where(f"block % {ROUTING_PASSES} = {turn}").repartition(tasks, "block").groupBy("block")
+        questions = gathered.applyInArrow(ask, f"{ADDRESS}, hashes binary").repartition(tasks, *shard)
+        answers = questions.groupBy(shard).applyInArrow(answer, f"{ADDRESS}, values binary").repartition(tasks, "block")
+        return materialize(gathered.cogroup(answers.groupBy("block")).applyInArrow(resume, schema))
+
+    return reduce(DataFrame.union, map(one_pass, range(ROUTING_PASSES)))
 
 
 def write_table(
