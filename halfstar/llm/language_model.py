@@ -26,7 +26,7 @@ from halfstar.llm.corpus import reads_only, with_fields
 from halfstar.llm.hash_arrays import SUBTOTALS, HashTable, Lookup, route_lookups, subtotals, write_table
 from halfstar.llm.words import Words, alphabet, edges_of, ranges, run_hashes, struct_array, text_blocks
 from halfstar.storage import files
-from halfstar.storage.scratch import materialize_with, scratch_path
+from halfstar.storage.scratch import materialize_with, scratch_path, scratch_scope
 
 LOWER_CASE = alphabet(lower=True)
 START, END = 1, 2
@@ -153,16 +153,21 @@ def train_language_model(
     folder = folder or scratch_path(spark, "language-model")
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     shards, levels = max(math.ceil(size / shard_bytes), 1), []
-    blocks = _in_blocks(texts) if order > 1 and shards > mapped_shards else None
-    for length in range(order, 0, -1):
-        above = levels[0] if levels else None
+
+    def counted(length: int, above: Level | None, blocks: DataFrame | None) -> Level:
         if above and blocks:
             parts = _routed_counts(blocks, length, above)
         else:
             parts = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS)
         path, width = f"{folder}/{length}-grams", DISCOUNTED + 1 if above else 1
         table, totals = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1)
-        levels.insert(0, Level(table, totals[0], totals[1], totals[2:]))
+        return Level(table, totals[0], totals[1], totals[2:])
+
+    with scratch_scope(spark):
+        blocks = _in_blocks(texts) if order > 1 and shards > mapped_shards else None
+        for length in range(order, 0, -1):
+            with scratch_scope(spark):
+                levels.insert(0, counted(length, levels[0] if levels else None, blocks))
     model = LanguageModel(levels)
     files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(model)))
     return model
