@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -57,14 +57,36 @@ def result_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back, on leaving the block, the space of the tables materialized inside it."""
+    with _passing_folder(spark) as folder, _writing_under(folder):
+        yield
+
+
+@contextmanager
+def borrowed(spark: SparkSession, build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """Lend the block what ``build`` returns. Its tables go afterwards, while those made inside the block stay."""
+    with _passing_folder(spark) as folder:
+        with _writing_under(folder):
+            frame = build()
+        yield frame
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession) -> Iterator[str]:
     folder = scratch_path(spark, "scope")
+    try:
+        yield folder
+    finally:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+
+
+@contextmanager
+def _writing_under(folder: str) -> Iterator[None]:
     token = _open_scope.set(folder)
     try:
         yield
     finally:
         _open_scope.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
 
 
 def _write(

@@ -11,6 +11,7 @@ from halfstar.session import concurrently
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.scratch import (
     RELEASE_SHUFFLES,
+    borrowed,
     materialize,
     materialize_with,
     result_only,
@@ -118,6 +119,12 @@ def test_a_scope_removes_only_its_own_tables(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_borrowed_table_goes_while_what_was_made_from_it_stays(spark):
+    with borrowed(spark, lambda: materialize(spark.range(3))) as lent:
+        lent_file, made = first_file(lent), materialize(lent.where("id > 0"))
+    assert not lent_file.exists() and made.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
