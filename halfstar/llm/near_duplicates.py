@@ -34,6 +34,7 @@ from halfstar.storage.scratch import materialize, materialize_with, result_only
 DEFAULT_SIMILARITY = Similarity()
 # Two nodes of a tile are compared unless they have the same label or the same side.
 TILE = ["tile", "band", "node", "label", "side"]
+TILE_NODES = 256
 # One node in so many joins a second tile of its bucket, and so connects the tiles with each other.
 BRIDGE_EVERY = 8
 # With more chunks than this outside its main group, bounding a bucket's nodes costs less than comparing them.
@@ -42,9 +43,26 @@ CROWDED_ABOVE = 8
 ALOOF = -1
 
 
+class Texts:
+    """The texts of a table, to be fetched by document: each once, however often its row is repeated."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        self.rows = keyed(docs).selectExpr("bigint(doc_id) AS doc_id", "text_hash", "text")
+        # Reading the ids is far cheaper than shuffling texts to merge copies that do not exist.
+        self.repeat_an_id = docs.groupBy("doc_id").count().where("count > 1").count() > 0
+
+    def fetched_for(self, wanted: DataFrame) -> DataFrame:
+        """Add ``text`` to distinct rows that each name a document."""
+        return self.once(join_by_document(self.rows, wanted, "inner"))
+
+    def once(self, derived: DataFrame) -> DataFrame:
+        """Merge the equal rows that repeated documents have led to, first within each task."""
+        return derived.distinct() if self.repeat_an_id else derived
+
+
 @reads_only("doc_id", "text")
 def mark_near_duplicates(
-    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_nodes: int = 256
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, tile_nodes: int = TILE_NODES
 ) -> DataFrame:
     """Put documents into one group if a chain of links by ``similarity`` connects them.
 
@@ -57,9 +75,20 @@ def mark_near_duplicates(
     :return: ``docs`` with the size ``n_shingles`` of each set, the group's smallest id as
         ``component_id``, and ``kept`` where that is the document's own.
     """
-    texts = keyed(docs).selectExpr("bigint(doc_id) AS doc_id", "text_hash", "text")
+    return _marked(docs, Texts(docs), similarity, tile_nodes)
+
+
+@reads_only("doc_id", "text")
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """The rows that :func:`mark_near_duplicates` keeps, with the columns of ``docs`` and a repeated row only once."""
+    texts = Texts(docs)
+    kept = _marked(docs, texts, similarity, TILE_NODES).where("kept")
+    return (keyed(kept).dropDuplicates(KEY) if texts.repeat_an_id else kept).select(docs.columns)
+
+
+def _marked(docs: DataFrame, texts: Texts, similarity: Similarity, tile_nodes: int) -> DataFrame:
     schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
-    sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
+    sketches = materialize(texts.rows.mapInArrow(partial(_sketch, similarity=similarity), schema))
     nodes = materialize(
         sketches.groupBy("digest")
         .agg(*named(first_id="min(doc_id)", copies="count(*)", example="min(struct(doc_id, text_hash, signature))"))
@@ -71,7 +100,7 @@ def mark_near_duplicates(
     labelled = materialize(not_alone.selectExpr("digest", "first_id", "coalesce(label, node) AS label"))
     smallest = materialize(labelled.groupBy("label").agg(*named(component_id="min(first_id)")))
     components = salted_join(labelled, smallest, "label").select("digest", "component_id")
-    found = salted_join(sketches, components, "digest").select(*KEY, "n_shingles", "component_id").distinct()
+    found = texts.once(salted_join(sketches, components, "digest").select(*KEY, "n_shingles", "component_id"))
     return (
         join_by_document(keyed(docs), found)
         .fillna(0, ["n_shingles"])
@@ -81,17 +110,7 @@ def mark_near_duplicates(
     )
 
 
-@reads_only("doc_id", "text")
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """The rows that :func:`mark_near_duplicates` keeps, with the columns of ``docs`` and a repeated row only once."""
-    kept = mark_near_duplicates(docs, similarity).where("kept")
-    # Reading the ids is far cheaper than a second shuffle of all texts.
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        kept = keyed(kept).dropDuplicates(KEY)
-    return kept.select(docs.columns)
-
-
-def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _connect(nodes: DataFrame, texts: Texts, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """A ``label`` for the group of every ``node`` that has a link."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -100,7 +119,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_no
             signed.mapInArrow(partial(_prune, similarity=similarity), signed.schema), rows="count(*)"
         )
         # Only now are texts fetched, and each once per tile instead of once per pair.
-        wanted = join_by_document(texts if seen["rows"] else texts.limit(0), open_rows, "inner")
+        wanted = texts.fetched_for(open_rows if seen["rows"] else open_rows.limit(0))
         return _by_tile(wanted).mapInArrow(partial(_verify, similarity=similarity), "a bigint, b bigint")
 
     members = (
@@ -155,7 +174,7 @@ def _mixed_buckets(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]
 
 
 def _cleared(
-    members: DataFrame, crowded: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, texts: Texts, similarity: Similarity
 ) -> DataFrame:
     """``members`` without those of ``crowded`` buckets that cannot be linked with another group there.
 
@@ -165,7 +184,7 @@ def _cleared(
     """
     inside = materialize(lookup(members, crowded, "bucket", "left_semi"))
     wanted = inside.select("node", "label").distinct().join(nodes.select("node", *KEY), "node")
-    spelled = join_by_document(texts, wanted, "inner").select("node", "label", "text").distinct()
+    spelled = texts.fetched_for(wanted).select("node", "label", "text")
     schema = "node bigint, label bigint, shingles array<bigint>"
     sets = materialize(spelled.mapInArrow(partial(_list_shingles, similarity=similarity), schema))
     held = sets.selectExpr("node", "label", "explode(shingles) AS shingle")

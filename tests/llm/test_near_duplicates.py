@@ -97,6 +97,19 @@ def test_pages_of_one_template_are_not_compared_in_pairs_and_lose_no_link(spark,
     assert 0 < max(compared) <= near_duplicates.CROWDED_ABOVE
 
 
+def test_a_repeated_row_reaches_each_tile_only_once(spark, monkeypatch):
+    rows, most_copies = [(1, f"{prose(1, 60)} more"), *[(2, prose(1, 60)), (None, f"{prose(1, 60)} too")] * 200], []
+    by_tile = near_duplicates._by_tile
+
+    def watched(tiles):
+        most_copies.append(tiles.groupBy("tile", "node").count().selectExpr("max(count)").first()[0])
+        return by_tile(tiles)
+
+    monkeypatch.setattr(near_duplicates, "_by_tile", watched)
+    assert_same_rows(mark_near_duplicates(documents(spark, rows)).drop("text"), list(grouped(rows, 5)))
+    assert set(most_copies) == {1}
+
+
 @pytest.mark.side_by_side
 def test_short_texts_the_exact_threshold_and_odd_rows(spark):
     rows = [(1, "a b"), (2, "A\nB"), (3, "a b c"), (None, "a b"), (4, "É"), (5, "é"), (6, ""), (7, None)]
