@@ -31,7 +31,7 @@ ADDRESS = "block bigint, table_number bigint, shard int"
 # Rows are compressed one by one, which pays only if they hold this many hashes on average.
 PACK_FROM = 128
 # Routed hashes and their values take several times the room of their text, so the blocks take turns.
-ROUTING_PASSES = 4
+ROUTING_PASSES = 8
 # A directory slot covers about this many hashes. That fixes the bits that need not be stored for each.
 HASHES_PER_SLOT = 16
 # Subtotals that have arrived are added up whenever they have grown by this many hashes.
@@ -141,6 +141,7 @@ def write_table(
     finish: Callable[[np.ndarray], tuple[np.ndarray, list[int]]],
     *,
     whole_hashes: bool,
+    passes: int = 1,
 ) -> tuple[HashTable, list[int]]:
     """Add up the :func:`subtotals` in ``parts``, and store each shard from its own task.
 
@@ -149,6 +150,8 @@ def write_table(
     :param finish: turns a shard's sums into the values to store and a few numbers to report.
     :param whole_hashes: store all 64 bits. Otherwise only 32 beyond the directory slot are stored,
         and about one absent hash in 300 million is taken for a present one, at every table size.
+    :param passes: the shards take this many turns, each of which reads ``parts`` and frees its shuffle.
+        That keeps subtotals that are already stored from lying on disk twice.
     :return: the table, and the sums of what ``finish`` reported.
     """
     spark = parts.sparkSession
@@ -164,10 +167,15 @@ def write_table(
         _write_shard(table.path(key[0].as_py()), hashes, values, np.uint64 if whole_hashes else np.uint32)
         yield pa.record_batch({"place": np.arange(len(report)), "total": report})
 
-    # A row without hashes for every shard makes sure that each has a file.
-    parts = parts.unionByName(spark.range(shards).selectExpr("int(id) AS shard"), allowMissingColumns=True)
-    dealt = parts.repartitionById(min(shards, shuffle_partitions(spark)), "shard").groupBy("shard")
-    reports = materialize(dealt.applyInArrow(store, "place bigint, total bigint"))
+    def one_pass(first: int, beyond: int) -> DataFrame:
+        # A row without hashes for every shard makes sure that each has a file.
+        blanks = spark.range(first, beyond).selectExpr("int(id) AS shard")
+        due = parts.where(f"shard >= {first} AND shard < {beyond}").unionByName(blanks, allowMissingColumns=True)
+        dealt = due.repartitionById(min(beyond - first, shuffle_partitions(spark)), "shard").groupBy("shard")
+        return materialize(dealt.applyInArrow(store, "place bigint, total bigint"))
+
+    edges = sorted({shards * turn // passes for turn in range(passes + 1)})
+    reports = reduce(DataFrame.union, map(one_pass, edges, edges[1:]))
     return table, [total for _, total in sorted(reports.groupBy("place").sum("total").collect())]
 
 

@@ -26,7 +26,7 @@ from halfstar.llm.corpus import reads_only, with_fields
 from halfstar.llm.hash_arrays import SUBTOTALS, HashTable, Lookup, route_lookups, subtotals, write_table
 from halfstar.llm.words import Words, alphabet, edges_of, ranges, run_hashes, struct_array, text_blocks
 from halfstar.storage import files
-from halfstar.storage.scratch import materialize_with, scratch_path, scratch_scope
+from halfstar.storage.scratch import borrowed, materialize_with, scratch_path, scratch_scope
 
 LOWER_CASE = alphabet(lower=True)
 START, END = 1, 2
@@ -37,6 +37,8 @@ SHARED_BYTES = 4 << 20
 ROW_OVERHEAD_BYTES = 16
 # Every worker may map tables of up to this many shards, which by default hold the n-grams of 8 GiB of text.
 MAPPED_SHARDS = 1024
+# Counts that were routed are already stored, so only a part of them is shuffled at a time.
+STORING_PASSES = 4
 
 # An n-gram's values: how often it occurs, and after how many distinct tokens; and as a context, the
 # adjusted counts and the discounts of all that follows it. The highest order has only the first.
@@ -154,20 +156,18 @@ def train_language_model(
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     shards, levels = max(math.ceil(size / shard_bytes), 1), []
 
-    def counted(length: int, above: Level | None, blocks: DataFrame | None) -> Level:
-        if above and blocks:
-            parts = _routed_counts(blocks, length, above)
+    def counted(length: int, above: Level | None) -> Level:
+        if above and shards > mapped_shards:
+            parts, passes = _routed_counts(texts, length, above), STORING_PASSES
         else:
-            parts = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS)
+            parts, passes = texts.mapInArrow(partial(_count, length=length, above=above, shards=shards), SUBTOTALS), 1
         path, width = f"{folder}/{length}-grams", DISCOUNTED + 1 if above else 1
-        table, totals = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1)
+        table, totals = write_table(parts, path, shards, width, _finish, whole_hashes=length == 1, passes=passes)
         return Level(table, totals[0], totals[1], totals[2:])
 
-    with scratch_scope(spark):
-        blocks = _in_blocks(texts) if order > 1 and shards > mapped_shards else None
-        for length in range(order, 0, -1):
-            with scratch_scope(spark):
-                levels.insert(0, counted(length, levels[0] if levels else None, blocks))
+    for length in range(order, 0, -1):
+        with scratch_scope(spark):
+            levels.insert(0, counted(length, levels[0] if levels else None))
     model = LanguageModel(levels)
     files.write_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(model)))
     return model
@@ -221,11 +221,12 @@ def _routed_scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
     return blocks.join(scores, "row").drop("block", "row")
 
 
-def _routed_counts(blocks: DataFrame, length: int, above: Level) -> DataFrame:
+def _routed_counts(texts: DataFrame, length: int, above: Level) -> DataFrame:
     def count(block: pa.Table, lookups: list[Lookup]) -> pa.Table:
         return pa.Table.from_batches(_count_block(block["text"], length, above, above.table.shards, *lookups))
 
-    return route_lookups(blocks, [above.table], partial(_ngrams, lengths=[length + 1]), count, SUBTOTALS)
+    with borrowed(texts.sparkSession, partial(_in_blocks, texts)) as blocks:
+        return route_lookups(blocks, [above.table], partial(_ngrams, lengths=[length + 1]), count, SUBTOTALS)
 
 
 def _count(
