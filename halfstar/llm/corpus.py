@@ -63,7 +63,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def join_by_document(rows: DataFrame, findings: DataFrame, how: str = "left", also: Sequence[str] = ()) -> DataFrame:
-    """Join two tables on :data:`KEY` and the columns in ``also``, with a null id equal to a null id."""
+    """Join two tables on :data:`KEY` and the columns in ``also``, with a null id equal to a null id.
+
+    Copies of a text have keys of their own, so only a repeated row can make a key hot. Spark's
+    adaptive skew handling then splits it, as it does for any plain join.
+    """
     twins = {name: f"found_{name}" for name in [*KEY, *also]}
     same = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
     return rows.join(findings.withColumnsRenamed(twins), same, how).drop(*twins.values())
