@@ -46,8 +46,7 @@ def summarize_columns(rows: DataFrame, columns: Sequence[str], numbers_from: Dat
 def frequencies(rows: DataFrame, column: str) -> DataFrame:
     """Count each value of ``column`` in ``n`` and give its ``share``. Null and NaN are left out."""
     counts = rows.dropna(subset=[column]).groupBy(column).agg(*named(n="count(*)"))
-    counts, overall = materialize_with(counts, total="sum(n)")
-    return counts.withColumn("share", F.expr(f"n / {double(overall['total'])}"))
+    return counts.withColumn("share", F.col("n") / counts.selectExpr("sum(n)").scalar())
 
 
 def log_histogram(counts: DataFrame, label: str, bins: int = 10) -> DataFrame:

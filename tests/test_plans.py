@@ -1,5 +1,8 @@
 """What the physical plans of the jobs must and must not contain."""
 
+import io
+from contextlib import redirect_stdout
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
@@ -42,6 +45,15 @@ def test_a_fit_pushes_the_scale_filter_down_and_reads_only_its_columns(plans_of)
     assert "GreaterThanOrEqual(rating,0.5)" in scan and scan.endswith("struct<movie_id:bigint,rating:double>")
 
 
+def test_frequencies_store_nothing_and_total_the_counts_that_they_have_shuffled(spark, small_data, plans_of):
+    assert len(plans_of(exploration.rating_frequencies)) == 1
+    shares = exploration.rating_frequencies(spark, small_data)
+    shares.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        shares.explain("formatted")
+    assert "ReusedExchange" in plan.getvalue()
+
+
 def test_a_stratified_sample_is_a_plain_scan(plans_of):
     assert not any("Exchange" in plan or "Sort" in plan for plan in plans_of(splitting.stratified_sample))
 
