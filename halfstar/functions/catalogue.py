@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Genre labels are joined by a vertical bar; a movie without any carries a placeholder.
 GENRE_SEPARATOR = "[|]"
 NO_GENRES = "(no genres listed)"
+# An English article at the start of a lower-case title, or moved to the end of the name as in ``Ferry, The (2003)``.
+ARTICLE = r"^ *(the|an|a) |, (the|an|a) *([(（]|\z)"
 
 
 def release_text(title: str = "title") -> Column:
@@ -21,6 +23,12 @@ def year_of(title: str = "title") -> Column:
     return F.when(text.rlike("[0-9]{4}"), text.try_cast("int"))
 
 
+def title_key(title: str = "title") -> Column:
+    """What the spellings of a title share: its words and year in lower case, without an article. Null if nothing."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(title), ARTICLE, " "), r"[\p{P}\p{Z}\p{Cc}]+", " ")
+    return F.nullif(F.trim(words), F.lit(""))
+
+
 def genre_pieces(genres: str = "genres") -> Column:
     """Every piece of a genres string in order, as exact text, empty and repeated ones included."""
     return F.split(genres, GENRE_SEPARATOR)

@@ -49,3 +49,8 @@ def dot(left: Sequence[str], right: Sequence[str]) -> str:
 def root_mean_square(error: str) -> str:
     """SQL that aggregates an error to its root mean square, skipping nulls."""
     return f"sqrt(avg(pow({error}, 2)))"
+
+
+def power_of_ten(count: str) -> str:
+    """SQL for the largest power of ten not above a positive whole number, or 0 for a missing one."""
+    return f"coalesce(bigint(rpad('1', length(string({count})), '0')), 0)"

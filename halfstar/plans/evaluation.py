@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named, root_mean_square, stack
+from halfstar.functions.expressions import double, named, power_of_ten, root_mean_square, stack
+from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING, MIDDLE_RATING, clip_to_scale
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.effects import DEFAULT_LAMBDA, KNOWN, MOVIE, MOVIE_AND_USER, fit_effects, with_target_met
 from halfstar.models.evaluation import ablate, bootstrap_by_user, discounted_gain, paired_gains
+from halfstar.models.intervals import conformal_margins
 from halfstar.models.tuning import ERROR_DECIMALS
+from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import best_first, top_k
 from halfstar.operators.splits import flag_known
 from halfstar.sources.tables import read_catalogue, read_rated, read_table, read_train_and_test
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, result_only
 
 
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +73,9 @@ def error_by_support(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LA
 
     A band is the largest power of ten not above that number, or 0 for an unseen user or movie.
     """
-
-    def band(count: str) -> str:
-        return f"coalesce(bigint(rpad('1', length(string({count})), '0')), 0)"
-
     return (
         _probe_errors(spark, data_dir, lam, known_only=False)
-        .groupBy(*named(user_band=band("n_u"), movie_band=band("n_m")))
+        .groupBy(*named(user_band=power_of_ten("n_u"), movie_band=power_of_ten("n_m")))
         .agg(*named(n="count(*)", bias="avg(error)", mae="avg(abs(error))", rmse=root_mean_square("error")))
     )
 
@@ -94,6 +93,37 @@ def prediction_calibration(spark: SparkSession, data_dir: str, lam: float = DEFA
     )
 
 
+def prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    lam: float = DEFAULT_LAMBDA,
+    percent: int = 90,
+    share: float = 0.1,
+    seed: int = 1,
+) -> DataFrame:
+    """Predict every probe row by the movie and user model, with a range that should hold ``percent`` of the ratings.
+
+    A random ``share`` of the ratings is kept out of the fit, and its errors set the margins: one for
+    each ``user_band`` of :func:`error_by_support`. A band with too few of them gets the whole scale.
+    The probe ratings themselves are not read.
+    """
+    if not 0 < share < 1:
+        raise ValueError(f"the share must lie between 0 and 1, not {share}")
+    ratings = read_rated(spark, data_dir)
+    kept_out = F.expr(f"md5(concat('{int(seed)}:', rating_id)) < '{int(share * 16**8):08x}'")
+    model = fit_effects(ratings.where(~kept_out), effects=MOVIE_AND_USER, lam=lam)
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        pred = clip_to_scale(F.coalesce(F.expr(model.prediction()), F.lit(MIDDLE_RATING)))
+        return model.attach(rows).withColumns({"pred": pred, "user_band": F.expr(power_of_ten("n_u"))})
+
+    errors = predicted(ratings.where(kept_out)).withColumn("error", F.expr("rating - pred"))
+    margins = result_only(spark, lambda: conformal_margins(errors, "user_band", percent))
+    ends = named(low=f"greatest(pred - margin, {LOWEST_RATING}D)", high=f"least(pred + margin, {HIGHEST_RATING}D)")
+    probes = predicted(read_table(spark, data_dir, "probe_ratings"))
+    return lookup(probes, margins, "user_band").select("probe_id", "user_band", "pred", *ends)
+
+
 def worst_predicted_movies(
     spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAMBDA, top: int = 100, min_ratings: int = 5
 ) -> DataFrame:

@@ -5,6 +5,9 @@ from halfstar.plans.shared_sql import DATED, DAY, FITTED, KNOWN, RMSE, TABLES, f
 _FOUR_EFFECTS = scored("fit", once("rated_probes"))
 _TWO_EFFECTS = scored("fit", once("rated_probes"), "mu")
 _ABLATIONS = {"none": "mugy", "movie": "ugy", "user": "mgy", "genres": "muy", "year": "mug"}
+_KEPT_OUT = "md5('1:' || rating_id) < '19999999'"
+_BANDED = """CAST(coalesce(pow(10, floor(log10(n_u))), 0) AS BIGINT) AS user_band,
+               greatest(least(coalesce(pred, 2.75), 5), 0.5) AS clipped"""
 
 MEAN_BASELINE = f"""
 WITH {FITTED}
@@ -65,6 +68,15 @@ SELECT floor(2 * pred + 0.5) / 2 AS band, count(*) AS n, avg(pred) AS mean_pred,
        {RMSE} AS rmse
 FROM {_FOUR_EFFECTS} WHERE {KNOWN} GROUP BY 1"""
 
+PREDICTION_INTERVALS = f"""
+WITH {TABLES}, fitted AS (FROM rated WHERE NOT {_KEPT_OUT}), {fit("fit", once("fitted"), effects="mu")},
+    kept_out AS (SELECT rating, {_BANDED} FROM {scored("fit", once("rated"), "mu")} WHERE {_KEPT_OUT}),
+    margins AS (
+        SELECT user_band, list_sort(list(abs(rating - clipped)))[CAST(ceil((count(*) + 1) * 0.9) AS BIGINT)] AS margin
+        FROM kept_out GROUP BY user_band)
+SELECT probe_id, user_band, clipped AS pred, greatest(pred - margin, 0.5) AS low, least(pred + margin, 5) AS high
+FROM (SELECT probe_id, {_BANDED} FROM {scored("fit", once("probes"), "mu")}) LEFT JOIN margins USING (user_band)"""
+
 WORST_PREDICTED_MOVIES = f"""
 WITH {FITTED}
 SELECT movie_id, CAST(row_number() OVER (ORDER BY round({RMSE}, 9) DESC, movie_id) AS INTEGER) AS rank, title,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalogue import NO_GENRES
+from halfstar.functions.catalogue import NO_GENRES, title_key
 from halfstar.functions.expressions import double, named
 from halfstar.functions.ratings import PAIR, RATING_FIELDS, RATING_STEPS
 from halfstar.functions.times import plausible_time, utc_year
@@ -34,6 +34,21 @@ def rating_quality_audit(spark: SparkSession, data_dir: str, output: str | None
     return counts.unpivot([], checks, "check_name", "n").withColumn("share", share)
 
 
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalogue entries that may be one movie under several ids, which splits its ratings.
+
+    Their titles, year included, differ at most in case, spacing, punctuation or an article. Each has
+    its ``n`` on-scale ratings, the ``n_merged`` of its group, and the group's ``main_id``: that of
+    the most rated entry, ties to the smaller id.
+    """
+    movies = read_table(spark, data_dir, "movies").select("movie_id", "title", title_key().alias("name"))
+    counts = read_rated(spark, data_dir).groupBy("movie_id").agg(*named(n="count(*)"))
+    entries = materialize(movies.where("name IS NOT NULL").join(counts, "movie_id", "left").fillna(0, ["n"]))
+    measures = named(entries="count(*)", main_id="min_by(movie_id, struct(-n, movie_id))", n_merged="sum(n)")
+    groups = materialize(entries.groupBy("name").agg(*measures).where("entries > 1"))
+    return lookup(entries, groups, "name", "inner").select("movie_id", "title", "main_id", "n", "n_merged")
+
+
 def dense_rating_core(spark: SparkSession, data_dir: str, min_movies: int = 20, min_users: int = 20) -> DataFrame:
     """Keep the largest set of user and movie pairs in which everyone has enough partners to be modelled."""
     pairs = read_rated(spark, data_dir).groupBy(PAIR).agg(*named(n="count(*)", mean_rating="avg(rating)"))

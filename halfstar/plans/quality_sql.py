@@ -1,4 +1,4 @@
-"""The DuckDB statement for the audit in :mod:`halfstar.plans.quality`."""
+"""DuckDB statements for the audits in :mod:`halfstar.plans.quality`."""
 
 from halfstar.plans.shared_sql import DATED, DAY, TABLES
 
@@ -19,3 +19,14 @@ WITH {TABLES},
     totals AS (SELECT count(nullif(COLUMNS(*), false)) FROM outcomes)
 SELECT check_name, n, n / nullif((SELECT count(*) FROM ratings), 0) AS share
 FROM (UNPIVOT totals ON COLUMNS(*) INTO NAME check_name VALUE n)"""
+
+DUPLICATE_MOVIES = rf"""
+WITH {TABLES},
+    entries AS (
+        SELECT movie_id, title, (SELECT count(*) FROM rated WHERE rated.movie_id = movies.movie_id) AS n,
+               regexp_replace(lower(title), '^ *(the|an|a) |, (the|an|a) *([(（]|$)', ' ', 'g') AS bare,
+               regexp_extract_all(bare, '[^\pP\pZ\p{{Cc}}]+') AS words
+        FROM movies)
+SELECT movie_id, title, first_value(movie_id) OVER (PARTITION BY words ORDER BY n DESC, movie_id) AS main_id, n,
+       CAST(sum(n) OVER (PARTITION BY words) AS BIGINT) AS n_merged
+FROM entries WHERE len(words) > 0 QUALIFY count(*) OVER (PARTITION BY words) > 1"""

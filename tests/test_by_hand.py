@@ -6,7 +6,7 @@ from statistics import mean, stdev
 
 import pytest
 
-from halfstar.plans import evaluation, exploration, quality, recommending, splitting, trends, tuning
+from halfstar.plans import evaluation, exploration, histories, quality, recommending, splitting, trends, tuning
 from halfstar.storage.store import Store
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, write_data
@@ -108,3 +108,33 @@ def test_the_stored_profile_is_that_of_the_development_rows(spark, awkward_data,
         assert_same_rows(profile.table(name), getattr(exploration, name)(spark, alone))
     first_rows = [(row.rating_id, row.title) for row in development[:6]]
     assert_same_rows(profile.table("preview").select("rating_id", "title"), first_rows)
+
+
+def test_features_know_only_earlier_days(spark, tmp_path):
+    ratings = numbered((1, 1, 5.0, 2021), (1, 2, 2.0, 2021), (1, 2, 4.0, 2022), (2, 2, 1.0, 2023), (2, 1, 99.0, 2020))
+    features = histories.point_in_time_features(spark, write_data(tmp_path, ratings=ratings)).drop("day", "rating")
+    unknown = (0, None, None)
+    expected = [(0, *unknown * 2), (1, *unknown * 2), (2, 2, 3.5, 365, 1, 2.0, 365), (3, *unknown, 2, 3.0, 365)]
+    assert_same_rows(features, expected)
+
+
+def test_noise_comes_from_a_users_own_changes_between_days(spark, tmp_path):
+    # The first day's two ratings count as a 4. The changes are then -2 and 1 after a year, and 2 after ten years.
+    one = [(1, 1, 5.0, 2020), (1, 1, 3.0, 2020), (1, 1, 2.0, 2021), (1, 1, 3.0, 2022)]
+    ratings = numbered(*one, (2, 1, 1.0, 2010), (2, 1, 3.0, 2020), (3, 1, 5.0))
+    expected = [(100, 2, -0.5, math.sqrt(5 / 4)), (1000, 1, 2.0, math.sqrt(2))]
+    assert_same_rows(histories.rerating_noise(spark, write_data(tmp_path, ratings=ratings)), expected)
+
+
+def test_a_cohort_is_followed_from_its_first_year(spark, tmp_path):
+    ratings = numbered(*OPPOSITES, (1, 2, 4.0, 2022), (1, 3, 3.0, 2022), (3, 1, 2.0, 2022))
+    expected = [(2020, 2020, 2, 2, 3.0, 1.0), (2020, 2022, 1, 2, 3.5, 0.5), (2022, 2022, 1, 1, 2.0, 1.0)]
+    assert_same_rows(histories.cohort_retention(spark, write_data(tmp_path, ratings=ratings)), expected)
+
+
+def test_spellings_of_one_title_are_duplicates_but_a_remake_is_not(spark, tmp_path):
+    titles = ["The Ferry (2003)", "Ferry, The (2003)", " FERRY!（2003）", "Ferry, The (1961)", "?", "!", None, None]
+    movies = [(movie, title, None) for movie, title in enumerate(titles)]
+    data_dir = write_data(tmp_path, movies=movies, ratings=numbered((1, 1, 4.0), (1, 2, 4.0), (1, 0, 99.0)))
+    expected = [(0, 1, 0, 2), (1, 1, 1, 2), (2, 1, 1, 2)]
+    assert_same_rows(quality.duplicate_movies(spark, data_dir).drop("title"), expected)
