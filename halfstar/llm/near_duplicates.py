@@ -75,18 +75,26 @@ def mark_near_duplicates(
     :return: ``docs`` with the size ``n_shingles`` of each set, the group's smallest id as
         ``component_id``, and ``kept`` where that is the document's own.
     """
-    return _marked(docs, Texts(docs), similarity, tile_nodes)
+    return (
+        join_by_document(keyed(docs), _grouped(Texts(docs), similarity, tile_nodes))
+        .fillna(0, ["n_shingles"])
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumn("kept", F.expr("doc_id <=> component_id"))
+        .drop("text_hash")
+    )
 
 
 @reads_only("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, with the columns of ``docs`` and a repeated row only once."""
     texts = Texts(docs)
-    kept = _marked(docs, texts, similarity, TILE_NODES).where("kept")
-    return (keyed(kept).dropDuplicates(KEY) if texts.repeat_an_id else kept).select(docs.columns)
+    surplus = _grouped(texts, similarity, TILE_NODES).where("component_id IS NOT NULL AND NOT doc_id <=> component_id")
+    kept = lookup(keyed(docs), materialize(surplus.select(KEY)), KEY, "left_anti", null_safe=True)
+    return (kept.dropDuplicates(KEY) if texts.repeat_an_id else kept).select(docs.columns)
 
 
-def _marked(docs: DataFrame, texts: Texts, similarity: Similarity, tile_nodes: int) -> DataFrame:
+def _grouped(texts: Texts, similarity: Similarity, tile_nodes: int) -> DataFrame:
+    """Each document that has words, with ``n_shingles`` and, unless it is alone in its group, the ``component_id``."""
     schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, signature binary"
     sketches = materialize(texts.rows.mapInArrow(partial(_sketch, similarity=similarity), schema))
     nodes = materialize(
@@ -100,14 +108,7 @@ def _marked(docs: DataFrame, texts: Texts, similarity: Similarity, tile_nodes: i
     labelled = materialize(not_alone.selectExpr("digest", "first_id", "coalesce(label, node) AS label"))
     smallest = materialize(labelled.groupBy("label").agg(*named(component_id="min(first_id)")))
     components = salted_join(labelled, smallest, "label").select("digest", "component_id")
-    found = texts.once(salted_join(sketches, components, "digest").select(*KEY, "n_shingles", "component_id"))
-    return (
-        join_by_document(keyed(docs), found)
-        .fillna(0, ["n_shingles"])
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
-        .drop("text_hash")
-    )
+    return texts.once(salted_join(sketches, components, "digest").select(*KEY, "n_shingles", "component_id"))
 
 
 def _connect(nodes: DataFrame, texts: Texts, similarity: Similarity, tile_nodes: int) -> DataFrame:

@@ -124,6 +124,13 @@ def test_dropping_leaves_one_row_of_a_group(spark):
     assert_same_rows(drop_near_duplicates(documents(spark, rows)), [(2, "same text"), (4, None), (5, None)])
 
 
+@pytest.mark.side_by_side
+def test_dropping_without_broadcasts_takes_hot_rows_and_null_and_shared_ids(cramped):
+    kept = [(1, "a b"), (2, "c d"), (None, "e f"), (None, None)]
+    rows = [*kept, (None, "A b"), *[(2, "a  B"), (2, "c d"), (None, None)] * 60]
+    assert_same_rows(drop_near_duplicates(documents(cramped, rows)), kept)
+
+
 @pytest.mark.side_by_side
 def test_other_columns_pass_through(spark):
     assert_carries_columns(mark_near_duplicates, documents(spark, [(1, "a b"), (2, "a b")]), "kept")
