@@ -28,7 +28,7 @@ from halfstar.llm.corpus import KEY, join_by_document, keyed, reads_only
 from halfstar.llm.minhash import BAND_HASHES, Similarity, survivors
 from halfstar.llm.words import edges_of, group_blocks, row_blocks
 from halfstar.operators.graph import connected_labels
-from halfstar.operators.joins import lookup, salted_join
+from halfstar.operators.joins import fits_broadcast, lookup, salted_join
 from halfstar.storage.scratch import materialize, materialize_with, result_only
 
 DEFAULT_SIMILARITY = Similarity()
@@ -52,8 +52,10 @@ class Texts:
         self.repeat_an_id = docs.groupBy("doc_id").count().where("count > 1").count() > 0
 
     def fetched_for(self, wanted: DataFrame) -> DataFrame:
-        """Add ``text`` to distinct rows that each name a document."""
-        return self.once(join_by_document(self.rows, wanted, "inner"))
+        """Add ``text`` to stored, distinct rows that each name a document. If they are few, no other text moves."""
+        keys = wanted.select(KEY)
+        rows = join_by_document(self.rows, F.broadcast(keys), "left_semi") if fits_broadcast(keys) else self.rows
+        return self.once(join_by_document(rows, wanted, "inner"))
 
     def once(self, derived: DataFrame) -> DataFrame:
         """Merge the equal rows that repeated documents have led to, first within each task."""
