@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import named
+from halfstar.functions.expressions import double, named
 from halfstar.llm.corpus import KEY, join_by_document, keyed, let, reads_only, stretches
 from halfstar.operators.joins import salted_join
 from halfstar.storage.scratch import materialize, materialize_with
@@ -78,15 +78,13 @@ class Disclosure:
 
     :param generalise_from: a term with at least this disclosure is replaced by a broader one,
     :param remove_from: and one with at least this is removed.
-    :param context_terms: a term occurs with an entity if it is among this many before or after it.
-    :param min_contexts: it must do so in this many different wordings. One coincidence, however
-        often it is copied, is no evidence.
+    :param min_contexts: it must share this many differently worded documents with the entity. One
+        coincidence, however often it is copied, is no evidence.
     :param broader_terms: replacements by lower-case term. Any other term becomes ``[TERM]``.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    context_terms: int = 16
     min_contexts: int = 3
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
@@ -99,7 +97,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = DEFAULT_DISCLOSURE) -> Da
     """Replace entities by their kind, and generalise or remove the terms that reveal them.
 
     Each kind's matches are the leftmost ones that do not overlap, and an invalid one is dropped
-    without a retry. Where a revealing term occurs with its entity, it goes from the whole document;
+    without a retry. A revealing term goes from every document that holds its entity, at any distance;
     documents without an entity stay as they are, null and empty ones among them. Long texts are
     read whole. A disclosure exactly at a threshold reaches it. Repeated rows count each time in the
     probabilities. Other odd rows and columns follow :mod:`halfstar.llm.corpus`.
@@ -110,9 +108,9 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = DEFAULT_DISCLOSURE) -> Da
     """
     texts = keyed(docs).select(*KEY, "text")
     holders = materialize(texts.where(_has_entity()).groupBy(*KEY, "text").agg(*named(copies="count(*)")))
-    mentions = materialize(_mentions(holders, disclosure.context_terms))
+    mentions = materialize(_mentions(holders))
     spans = mentions.selectExpr(*KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
-    revealing, seen = materialize_with(_revealing_terms(texts, mentions, disclosure), terms="count(*)")
+    revealing, seen = materialize_with(_revealing_terms(texts, holders, mentions, disclosure), terms="count(*)")
     if seen["terms"]:
         spans = spans.unionByName(_term_spans(holders, revealing, disclosure))
     found = join_by_document(keyed(docs), materialize(_by_document(spans)))
@@ -132,12 +130,11 @@ def _located(rows: DataFrame, within: list[str]) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.length("match"))
 
 
-def _matches(pattern: str, describe: Callable[[Column, Column, Column], dict[str, Column]]) -> Column:
-    """A struct for each match in ``text``, with what ``describe`` makes of it and of the text before and after."""
+def _matches(pattern: str, describe: Callable[[Column], dict[str, Column]]) -> Column:
+    """A struct for each match in ``text``, with what ``describe`` makes of it."""
 
     def described(gaps: Column, match: Column, place: Column) -> Column:
-        fields = {"place": place, "gap": F.length(gaps[place]), "match": match}
-        fields |= describe(match, gaps[place], gaps[place + 1])
+        fields = {"place": place, "gap": F.length(gaps[place]), "match": match} | describe(match)
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def each(found: Column) -> Column:
@@ -148,56 +145,76 @@ def _matches(pattern: str, describe: Callable[[Column, Column, Column], dict[str
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
+    """The distinct terms of a text. They are set apart first, since punctuation can change a letter's lower case."""
+    spaced = F.array_join(F.regexp_extract_all(text, F.lit(TERM), 0), " ")
+    return F.array_remove(F.array_distinct(F.split(F.lower(spaced), " ")), "")
 
 
-def _mentions(holders: DataFrame, reach: int) -> DataFrame:
-    """Every valid match with its ``entity`` and the terms of its ``context``, up to the next match of its kind."""
-
-    def last(terms: Column) -> Column:
-        return F.slice(terms, F.greatest(F.size(terms) - reach + 1, F.lit(1)), reach)
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Every valid match with its ``entity``."""
 
     def of_kind(kind: str, detector: Detector) -> Column:
-        def describe(match: Column, before: Column, after: Column) -> dict[str, Column]:
-            context = F.concat(let(_terms(before), last), F.slice(_terms(after), 1, reach))
+        def describe(match: Column) -> dict[str, Column]:
             entity = F.xxhash64(F.lit(kind), detector.identity(match))
-            return {"kind": F.lit(kind), "entity": entity, "context": F.when(detector.valid(match), context)}
+            return {"kind": F.lit(kind), "entity": entity, "valid": detector.valid(match)}
 
         return _matches(detector.pattern, describe)
 
     matches = holders.select(*KEY, "copies", F.inline(F.concat(*map(of_kind, DETECTORS, DETECTORS.values()))))
-    located = _located(matches, [*KEY, "kind"]).where("context IS NOT NULL")
-    return located.select(*KEY, "copies", "kind", "start", "end", "entity", "context")
+    return _located(matches, [*KEY, "kind"]).where("valid").select(*KEY, "copies", "kind", "start", "end", "entity")
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per document, each ``term`` that discloses too much of an entity beside it, and the highest ``disclosure``."""
-    together = materialize(
-        mentions.selectExpr(*KEY, "copies", "entity", "xxhash64(context) AS wording", "explode(context) AS term")
-        .groupBy(*KEY, "copies", "entity", F.lower("term").alias("term"))
-        .agg(*named(wording="min(wording)"))
-    )
-    pairs = together.groupBy("entity", "term").agg(*named(both="sum(copies)", wordings="count(DISTINCT wording)"))
-    pairs = materialize(pairs.where(F.col("wordings") >= disclosure.min_contexts))
+def _revealing_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Per document, each ``term`` that discloses too much of one of its entities, and the highest ``disclosure``."""
+    total, term = texts.count(), F.explode(_terms(F.col("text"))).alias("term")
     mentioned = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = materialize(mentioned.groupBy("entity").agg(*named(with_entity="sum(copies)")))
-    terms = texts.select(F.explode(F.array_distinct(_terms(F.lower("text")))).alias("term"))
-    terms = terms.groupBy("term").agg(*named(with_term="count(*)"))
-    terms = materialize(terms.where(F.col("with_term") >= disclosure.min_contexts))
-
-    counted = salted_join(salted_join(pairs, entities, "entity", "inner"), terms, "term", "inner", origin=pairs)
+    entities, seen = materialize_with(_entities(mentioned, total, disclosure), commonest="max(commonest)")
+    held = materialize(salted_join(mentioned, entities, "entity", "inner", origin=mentions))
+    terms = texts.select(term).groupBy("term").agg(*named(with_term="count(*)"))
+    terms = materialize(terms.where(F.col("with_term").between(disclosure.min_contexts, F.lit(seen["commonest"]))))
+
+    present = join_by_document(holders, held.select(KEY), "left_semi")
+    present = present.withColumn("wording", F.xxhash64(_terms(F.col("text")))).select(*KEY, "wording", term)
+    candidates = materialize(salted_join(present, terms, "term", "inner"))
+    together = join_by_document(candidates, held, "inner").where("with_term <= commonest")
+    pairs = (
+        together.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(*named(both="sum(copies)", wordings="count(DISTINCT wording)"))
+        .where(F.col("wordings") >= disclosure.min_contexts)
+    )
     # The ratio is written as one less the share of the information that the term leaves open.
-    left_open = F.try_divide(F.expr("ln(with_term / both)"), F.expr(f"ln({texts.count()} / with_entity)"))
-    risky = counted.select("entity", "term", (1 - left_open).alias("disclosure"))
+    left_open = F.try_divide(F.expr("ln(with_term / both)"), F.expr(f"ln({total} / with_entity)"))
+    risky = pairs.select("entity", "term", (1 - left_open).alias("disclosure"))
     risky = materialize(risky.where(F.col("disclosure") >= disclosure.generalise_from))
     exposed = salted_join(together, risky, ["entity", "term"], "inner")
     return exposed.groupBy(*KEY, "term").agg(*named(disclosure="max(disclosure)"))
 
 
+def _entities(mentioned: DataFrame, total: int, disclosure: Disclosure) -> DataFrame:
+    """The entities that a term could reveal, with the number of documents that the ``commonest`` such term is in.
+
+    A term shares no more documents with an entity than the entity has, so a commoner one cannot reach
+    the threshold. Entities that are in just the same documents have the same disclosures, and one
+    stands for all: a mirrored directory does not pair each of its addresses with each of its names.
+    """
+    counted = mentioned.groupBy("entity").agg(
+        *named(with_entity="sum(copies)", documents="count(DISTINCT text_hash)"),
+        F.bit_xor(F.xxhash64(*KEY)).alias("holders_hash"),
+    )
+    # The added document keeps rounding from ruling out a term exactly at the threshold.
+    commonest = f"with_entity * pow({total} / with_entity, {double(1 - disclosure.generalise_from)}) + 1"
+    return (
+        counted.where((F.col("documents") >= disclosure.min_contexts) & (F.col("with_entity") < total))
+        .groupBy("holders_hash", "with_entity")
+        .agg(*named(entity="min(entity)"))
+        .select("entity", "with_entity", *named(commonest=commonest))
+    )
+
+
 def _term_spans(holders: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
     """A span for every occurrence of a document's revealing terms."""
     affected = join_by_document(holders, revealing.select(KEY), "left_semi")
-    terms = _located(affected.select(*KEY, F.inline(_matches(TERM, lambda match, *_: {"term": F.lower(match)}))), KEY)
+    terms = _located(affected.select(*KEY, F.inline(_matches(TERM, lambda match: {"term": F.lower(match)}))), KEY)
     occurrences = join_by_document(terms, revealing, "inner", also=["term"])
     removed = F.col("disclosure") >= disclosure.remove_from
     broader = F.create_map(*(F.lit(word) for pair in disclosure.broader_terms.items() for word in pair))

@@ -1,8 +1,11 @@
 """Entities against the plain patterns, and hand-worked disclosures. All personal data here is made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -89,6 +92,49 @@ def test_terms_go_by_how_much_they_disclose(sessions, session):
     assert kinds == ["generalised", "removed", "generalised", "email", "removed"]
 
 
+@pytest.mark.parametrize("beside", [0, 3, 5])
+def test_a_term_goes_however_far_it_is_from_its_entity(spark, beside):
+    bodies = [prose(at, 2 if at < beside else 40) for at in range(6)]
+    others = [(at, "nothing") for at in range(6, 200)]
+    rows = [(at, f"Quillon\n{body} ann@example.com") for at, body in enumerate(bodies)]
+    expected = [(at, f"\n{body} [EMAIL]") for at, body in enumerate(bodies)]
+    assert_same_rows(sanitise(documents(spark, rows + others)).select("doc_id", "text"), expected + others)
+
+
+def test_another_match_does_not_hide_a_term_from_its_entity(spark):
+    rows = [(at, f"Quillon 10.0.1.{at} {prose(at, 1)} 10.0.0.1") for at in range(3)] + [(3, "nothing")]
+    expected = [(at, f" [IP] {prose(at, 1)} [IP]") for at in range(3)] + [(3, "nothing")]
+    assert_same_rows(sanitise(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_revealing_terms_equal_those_from_counting_every_pair(sessions, session):
+    draw, rows = random.Random(0), []
+    for at in range(500):
+        people = [person for person in range(12) if draw.random() < 0.3 / (1 + person) ** 1.5]
+        names = [prose(1000 + person, 1) for person in range(12) if draw.random() < (0.9 if person in people else 0.01)]
+        addresses = [f"10.0.{network}.{person}" for person in people for network in range(1 + person % 2)]
+        rows.append((at if at % 50 else None, " , ".join([*names, prose(at, 30, 2000), *addresses])))
+    rows += rows[:40]
+    found = [(set(re.findall(r"[0-9.]+", text)), set(re.findall("[a-zé]+", text))) for _, text in rows]
+    alone = Counter(item for entities, terms in found for item in entities | terms)
+    both, texts = (Counter(pair for held in part for pair in product(*held)) for part in (found, found[:500]))
+
+    def disclosed(entity, term):
+        revealed = math.log(both[entity, term] * len(rows) / (alone[entity] * alone[term]))
+        return revealed / math.log(len(rows) / alone[entity]) if texts[entity, term] >= 3 else 0
+
+    expected = [
+        (doc_id, "removed" if most >= 0.95 else "generalised", *match.span())
+        for (doc_id, text), (entities, _) in zip(rows, found, strict=True)
+        for match in re.finditer("[a-zé]+", text)
+        if (most := max((disclosed(entity, match[0]) for entity in entities), default=0)) >= 0.8
+    ]
+    spans = sanitise(documents(sessions[session], rows)).selectExpr("doc_id", "inline(spans)")
+    assert_same_rows(spans.where("kind != 'ip'").drop("replacement"), expected)
+    assert {kind for _, kind, *_ in expected} == {"removed", "generalised"}
+
+
 def test_an_entity_in_every_document_has_nothing_to_reveal(spark):
     rows = [(at, f"{prose(at, 2)} contact us@example.com") for at in range(5)]
     assert sanitise(documents(spark, rows)).where("text LIKE '%contact [EMAIL]'").count() == 5
