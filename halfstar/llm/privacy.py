@@ -78,14 +78,14 @@ class Disclosure:
 
     :param generalise_from: a term with at least this disclosure is replaced by a broader one,
     :param remove_from: and one with at least this is removed.
-    :param min_contexts: it must share this many differently worded documents with the entity. One
-        coincidence, however often it is copied, is no evidence.
+    :param min_documents: it must share this many documents with the entity, as fewer may be chance.
+        Equal texts count as one here; documents that only have a passage in common each count.
     :param broader_terms: replacements by lower-case term. Any other term becomes ``[TERM]``.
     """
 
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    min_contexts: int = 3
+    min_documents: int = 3
     broader_terms: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -171,16 +171,15 @@ def _revealing_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame,
     entities, seen = materialize_with(_entities(mentioned, total, disclosure), commonest="max(commonest)")
     held = materialize(salted_join(mentioned, entities, "entity", "inner", origin=mentions))
     terms = texts.select(term).groupBy("term").agg(*named(with_term="count(*)"))
-    terms = materialize(terms.where(F.col("with_term").between(disclosure.min_contexts, F.lit(seen["commonest"]))))
+    terms = materialize(terms.where(F.col("with_term").between(disclosure.min_documents, F.lit(seen["commonest"]))))
 
-    present = join_by_document(holders, held.select(KEY), "left_semi")
-    present = present.withColumn("wording", F.xxhash64(_terms(F.col("text")))).select(*KEY, "wording", term)
+    present = join_by_document(holders, held.select(KEY), "left_semi").select(*KEY, term)
     candidates = materialize(salted_join(present, terms, "term", "inner"))
     together = join_by_document(candidates, held, "inner").where("with_term <= commonest")
     pairs = (
         together.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(*named(both="sum(copies)", wordings="count(DISTINCT wording)"))
-        .where(F.col("wordings") >= disclosure.min_contexts)
+        .agg(*named(both="sum(copies)", documents="count(DISTINCT text_hash)"))
+        .where(F.col("documents") >= disclosure.min_documents)
     )
     # The ratio is written as one less the share of the information that the term leaves open.
     left_open = F.try_divide(F.expr("ln(with_term / both)"), F.expr(f"ln({total} / with_entity)"))
@@ -204,7 +203,7 @@ def _entities(mentioned: DataFrame, total: int, disclosure: Disclosure) -> DataF
     # The added document keeps rounding from ruling out a term exactly at the threshold.
     commonest = f"with_entity * pow({total} / with_entity, {double(1 - disclosure.generalise_from)}) + 1"
     return (
-        counted.where((F.col("documents") >= disclosure.min_contexts) & (F.col("with_entity") < total))
+        counted.where((F.col("documents") >= disclosure.min_documents) & (F.col("with_entity") < total))
         .groupBy("holders_hash", "with_entity")
         .agg(*named(entity="min(entity)"))
         .select("entity", "with_entity", *named(commonest=commonest))

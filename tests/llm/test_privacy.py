@@ -135,6 +135,14 @@ def test_revealing_terms_equal_those_from_counting_every_pair(sessions, session)
     assert {kind for _, kind, *_ in expected} == {"removed", "generalised"}
 
 
+@pytest.mark.parametrize(("holders", "left"), [(2, "Quillon"), (3, "")])
+def test_each_document_with_a_copied_passage_is_evidence(spark, holders, left):
+    others = [(at, f"Invoice {at}") for at in range(holders, 50)]
+    rows = [(at, f"Invoice {at}: Quillon, ann@example.com") for at in range(holders)]
+    expected = [(at, f"Invoice {at}: {left}, [EMAIL]") for at in range(holders)]
+    assert_same_rows(sanitise(documents(spark, rows + others)).select("doc_id", "text"), expected + others)
+
+
 def test_an_entity_in_every_document_has_nothing_to_reveal(spark):
     rows = [(at, f"{prose(at, 2)} contact us@example.com") for at in range(5)]
     assert sanitise(documents(spark, rows)).where("text LIKE '%contact [EMAIL]'").count() == 5
