@@ -29,6 +29,8 @@ class QualityLimits:
     :param min_words: a document needs this many words, both with and without its boilerplate.
     :param min_left_percent: at least this share of its words must be outside boilerplate.
     :param max_repeat_percent: at most this share of its words may lie in repeated five-word runs.
+    :param phrase_documents: a phrase needs no share of its host if more documents than this have it.
+    :param phrase_words: a line is a phrase if it has at least this many words.
     """
 
     line_documents: int = 10
@@ -36,6 +38,8 @@ class QualityLimits:
     min_words: int = 10
     min_left_percent: int = 20
     max_repeat_percent: int = 20
+    phrase_documents: int = 50
+    phrase_words: int = 3
 
 
 DEFAULT_LIMITS = QualityLimits()
@@ -130,11 +134,17 @@ def _removals(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     hosts = lines.where("position = 0").groupBy("source").agg(*named(host_documents="count(DISTINCT text_hash)"))
     hosts = materialize(hosts.where(F.col("host_documents") > limits.line_documents))
     lines = lines.where("line_hash IS NOT NULL")
-    counted = lines.groupBy("source", "line_hash").agg(*named(documents="count(DISTINCT text_hash)"))
+    counted = (
+        lines.groupBy(*PAGE, "line_hash")
+        .agg(*named(words="max(words)"))
+        .groupBy("source", "line_hash")
+        .agg(*named(documents="count(*)", as_phrase=f"count_if(words >= {limits.phrase_words})"))
+    )
     frequent = materialize(counted.where(F.col("documents") > limits.line_documents))
+    widespread = F.col("documents") > limits.line_share * F.col("host_documents")
     boilerplate = materialize(
         lookup(frequent, hosts, "source", "inner", null_safe=True)
-        .where(F.col("documents") > limits.line_share * F.col("host_documents"))
+        .where(widespread | (F.col("as_phrase") > limits.phrase_documents))
         .select("source", "line_hash")
     )
     return (

@@ -58,6 +58,16 @@ def test_the_limit_grows_with_the_host(spark, limits, rejected):
     assert apply_quality_rules(small_table(spark, rows, PAGES), limits).where("depleted").count() == rejected
 
 
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_the_boilerplate_of_a_small_section_of_a_hot_host_goes(sessions, session):
+    # Each line is in under 1% of the host's documents. The second is exactly at the limit, and the third is no phrase.
+    lines = [prose(10_000, 60)] * 51 + [prose(10_001, 60)] * 50 + ["Further reading"] * 60
+    rows = [(seed, "hot", f"{prose(seed, 12)}\n{line}") for seed, line in enumerate(lines)]
+    rows += [rows[60]] * 5 + [(seed, "hot", prose(seed, 12)) for seed in range(len(lines), 7000)]
+    judged = apply_quality_rules(small_table(sessions[session], rows, PAGES)).where("n_removed_lines > 0 OR NOT kept")
+    assert_same_rows(judged.select("doc_id", "text", "depleted"), [(seed, prose(seed, 12), True) for seed in range(51)])
+
+
 def test_other_columns_pass_through(spark):
     assert_carries_columns(apply_quality_rules, small_table(spark, [(1, "host", "a b")], PAGES), "n_words")
 
