@@ -1,6 +1,7 @@
 """The learned models beat their baselines on ratings that they have not seen, and cope with awkward rows."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,6 +90,19 @@ def test_settings_are_compared_on_ratings_kept_back(spark, small_data, model, gr
     assert best == {name: tried[-1] for name, tried in grid.items()}
 
 
+def test_settings_of_all_models_are_compared_unless_one_is_named(spark, small_data):
+    trials = learning.learned_model_settings(spark, small_data).collect()
+    points = {"factors": 8, "neighbours": 3, "liking": 6, "audiences": 3, "content": 3}
+    assert Counter(row.model for row in trials) == points
+    lowest = [(model, min(row.loss for row in trials if row.model == model)) for model in points]
+    assert sorted((row.model, row.loss) for row in trials if row.best) == sorted(lowest)
+
+
+def test_a_grid_needs_its_model(spark, small_data):
+    with pytest.raises(ValueError, match="name the model"):
+        learning.learned_model_settings(spark, small_data, grid={"penalty": [1]})
+
+
 def test_with_much_data_lists_are_twice_as_varied_and_unrated_movies_beat_the_mean(spark, large_data, tmp_path):
     learning.personal_recommendations(spark, large_data, str(tmp_path / "lists"))
     popular, personal = sorted(report_of(spark, tmp_path / "lists"))
