@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from halfstar.functions.expressions import double
+from halfstar.functions.expressions import double, named
 from halfstar.session import rows_per_task, shuffle_partitions
 from halfstar.storage.files import stored_bytes
+from halfstar.storage.scratch import materialize_with
 from halfstar.storage.sizes import known_bytes, unpacked_bytes
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -79,6 +81,43 @@ def salted_join(
     return _join(rows, table, keys, how, null_safe).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """An inner join on keys that repeat on both sides, for a result that is filtered or summed at once.
+
+    A key with a few thousand rows on each side is no skew that Spark could see, yet it makes millions
+    of pairs in one task. Both sides of such a key are cut into strips, and the tiles in which two
+    strips meet are dealt out over all tasks. The sides are read twice, so they should be stored.
+    """
+    keys, spark = _checked(keys, "inner"), left.sparkSession
+    capacity, tasks = rows_per_task(spark), shuffle_partitions(spark)
+    sides = left.select(*keys, *named(_left="true")).union(right.select(*keys, *named(_left="false")))
+    strips = {name: f"int(least(ceil({name} / {math.isqrt(capacity)}), {4 * tasks}))" for name in ("_down", "_across")}
+    grids, seen = materialize_with(
+        sides.groupBy(keys)
+        .agg(*named(_down="count_if(_left)", _across="count_if(NOT _left)"))
+        .withColumn("_pairs", F.expr("double(_down) * _across"))
+        .where(F.col("_pairs") > capacity)
+        .orderBy(F.desc("_pairs"))
+        .limit(MOST_HOT_KEYS)
+        .select(*keys, *named(**strips)),
+        keys="count(*)",
+    )
+    if not seen["keys"]:
+        return _join(left, right, keys, "inner", False)
+    tile = [*keys, *strips]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            _join(rows, F.broadcast(grids), keys, "left", False)
+            .withColumn(own, F.pmod(F.hash(*rows.columns), F.expr(f"coalesce({own}, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
+            .repartition(tasks, *tile)
+        )
+
+    pairs = _join(dealt(left, "_down", "_across"), dealt(right, "_across", "_down"), tile, "inner", False)
+    return pairs.drop(*strips)
+
+
 def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows together, those of a hot key in several pieces.
 

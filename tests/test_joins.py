@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins
-from halfstar.operators.joins import fits_broadcast, gather, hot_keys, lookup
+from halfstar.operators.joins import fits_broadcast, gather, hot_keys, lookup, tiled_join
 from halfstar.storage.files import stored_bytes
 from halfstar.storage.scratch import materialize
 from tests.support import assert_same_rows, configured, plan_of
@@ -82,3 +82,16 @@ def test_text_that_only_compresses_well_is_not_broadcast(spark, monkeypatch):
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(*skewed(spark), "key", "full")
+
+
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_a_tiled_join_equals_a_plain_join(sessions, session):
+    rows, _ = skewed(sessions[session])
+    others = rows.where("id < 100").toDF("other", "key")
+    assert_same_rows(tiled_join(rows, others, "key"), rows.join(others, "key").select("id", "key", "other"))
+
+
+def test_the_pairs_of_one_small_key_reach_all_tasks(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "7 AS key")
+    sizes = tiled_join(rows, rows.toDF("other", "key"), "key").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 4 and sum(size for _, size in sizes) == 3000**2
