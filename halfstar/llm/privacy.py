@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
 from halfstar.llm.corpus import KEY, join_by_document, keyed, let, reads_only, stretches
-from halfstar.operators.joins import salted_join
+from halfstar.operators.joins import salted_join, tiled_join
 from halfstar.storage.scratch import materialize, materialize_with
 
 TERM = r"[\p{L}\p{M}]++"
@@ -110,8 +110,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = DEFAULT_DISCLOSURE) -> Da
     holders = materialize(texts.where(_has_entity()).groupBy(*KEY, "text").agg(*named(copies="count(*)")))
     mentions = materialize(_mentions(holders))
     spans = mentions.selectExpr(*KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
-    revealing, seen = materialize_with(_revealing_terms(texts, holders, mentions, disclosure), terms="count(*)")
-    if seen["terms"]:
+    if (revealing := _revealing_terms(texts, holders, mentions, disclosure)) is not None:
         spans = spans.unionByName(_term_spans(holders, revealing, disclosure))
     found = join_by_document(keyed(docs), materialize(_by_document(spans)))
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_rewritten(F.col("text"), F.col("spans")))
@@ -164,29 +163,51 @@ def _mentions(holders: DataFrame) -> DataFrame:
     return _located(matches, [*KEY, "kind"]).where("valid").select(*KEY, "copies", "kind", "start", "end", "entity")
 
 
-def _revealing_terms(texts: DataFrame, holders: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Per document, each ``term`` that discloses too much of one of its entities, and the highest ``disclosure``."""
+def _revealing_terms(
+    texts: DataFrame, holders: DataFrame, mentions: DataFrame, disclosure: Disclosure
+) -> DataFrame | None:
+    """Each ``term`` that discloses too much of an entity of its document, with the highest ``disclosure``.
+
+    One document stands for all copies of a text. The result is ``None`` if there is no such term.
+    """
     total, term = texts.count(), F.explode(_terms(F.col("text"))).alias("term")
     mentioned = mentions.select(*KEY, "copies", "entity").distinct()
     entities, seen = materialize_with(_entities(mentioned, total, disclosure), commonest="max(commonest)")
-    held = materialize(salted_join(mentioned, entities, "entity", "inner", origin=mentions))
+    held = materialize(
+        salted_join(mentioned, entities, "entity", "inner", origin=mentions)
+        .groupBy("text_hash", *entities.columns)
+        .agg(*named(doc_id="min(doc_id)", copies="sum(copies)"))
+    )
     terms = texts.select(term).groupBy("term").agg(*named(with_term="count(*)"))
     terms = materialize(terms.where(F.col("with_term").between(disclosure.min_documents, F.lit(seen["commonest"]))))
 
     present = join_by_document(holders, held.select(KEY), "left_semi").select(*KEY, term)
     candidates = materialize(salted_join(present, terms, "term", "inner"))
-    together = join_by_document(candidates, held, "inner").where("with_term <= commonest")
     pairs = (
-        together.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(*named(both="sum(copies)", documents="count(DISTINCT text_hash)"))
+        tiled_join(candidates, held.drop("doc_id"), "text_hash")
+        .where("with_term <= commonest")
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(*named(both="sum(copies)", documents="count(*)"))
         .where(F.col("documents") >= disclosure.min_documents)
     )
     # The ratio is written as one less the share of the information that the term leaves open.
     left_open = F.try_divide(F.expr("ln(with_term / both)"), F.expr(f"ln({total} / with_entity)"))
     risky = pairs.select("entity", "term", (1 - left_open).alias("disclosure"))
-    risky = materialize(risky.where(F.col("disclosure") >= disclosure.generalise_from))
-    exposed = salted_join(together, risky, ["entity", "term"], "inner")
-    return exposed.groupBy(*KEY, "term").agg(*named(disclosure="max(disclosure)"))
+    risky, seen = materialize_with(risky.where(F.col("disclosure") >= disclosure.generalise_from), pairs="count(*)")
+    return materialize(_exposures(candidates, held, risky)) if seen["pairs"] else None
+
+
+def _exposures(candidates: DataFrame, held: DataFrame, risky: DataFrame) -> DataFrame:
+    """Find the documents of the ``risky`` pairs again, from those pairs instead of from all.
+
+    A term that never occurs without some entity is revealing wherever it is. Any other is offered
+    the entities that it reveals, and counts where the document holds one of them.
+    """
+    certain = materialize(risky.where("disclosure = 1").select("term", "disclosure").distinct())
+    offered = tiled_join(candidates, materialize(salted_join(risky, certain, "term", "left_anti")), "term")
+    confirmed = offered.join(held, ["text_hash", "entity"], "left_semi")
+    highest = confirmed.groupBy(*KEY, "term").agg(*named(disclosure="max(disclosure)"))
+    return highest.union(salted_join(candidates, certain, "term", "inner").select(highest.columns))
 
 
 def _entities(mentioned: DataFrame, total: int, disclosure: Disclosure) -> DataFrame:
@@ -211,7 +232,7 @@ def _entities(mentioned: DataFrame, total: int, disclosure: Disclosure) -> DataF
 
 
 def _term_spans(holders: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """A span for every occurrence of a document's revealing terms."""
+    """A span for every occurrence of a document's revealing terms, in all copies of its text."""
     affected = join_by_document(holders, revealing.select(KEY), "left_semi")
     terms = _located(affected.select(*KEY, F.inline(_matches(TERM, lambda match: {"term": F.lower(match)}))), KEY)
     occurrences = join_by_document(terms, revealing, "inner", also=["term"])
@@ -219,7 +240,8 @@ def _term_spans(holders: DataFrame, revealing: DataFrame, disclosure: Disclosure
     broader = F.create_map(*(F.lit(word) for pair in disclosure.broader_terms.items() for word in pair))
     general = F.coalesce(broader.cast("map<string, string>")[F.col("term")], F.lit(UNSPECIFIC))
     kind, replacement = F.when(removed, REMOVED).otherwise(GENERALISED), F.when(removed, "").otherwise(general)
-    return occurrences.select(*KEY, kind.alias("kind"), "start", "end", replacement.alias("replacement"))
+    spans = occurrences.select("text_hash", kind.alias("kind"), "start", "end", replacement.alias("replacement"))
+    return salted_join(holders.select(KEY), spans, "text_hash", "inner")
 
 
 def _by_document(spans: DataFrame) -> DataFrame:

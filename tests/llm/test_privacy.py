@@ -11,7 +11,15 @@ import pytest
 
 from halfstar.llm.jobs import personal_data_report
 from halfstar.llm.privacy import Disclosure, sanitise
-from tests.llm.corpora import assert_carries_columns, documents, odd_documents, prose, stored_rows, write_corpus
+from tests.llm.corpora import (
+    assert_carries_columns,
+    documents,
+    odd_documents,
+    prose,
+    spelled,
+    stored_rows,
+    write_corpus,
+)
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.side_by_side
@@ -143,6 +151,17 @@ def test_each_document_with_a_copied_passage_is_evidence(spark, holders, left):
     assert_same_rows(sanitise(documents(spark, rows + others)).select("doc_id", "text"), expected + others)
 
 
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_every_name_goes_from_overlapping_address_lists_and_their_copies(sessions, session):
+    draw = random.Random(0)
+    lists = [[person for person in range(500) if draw.random() < 0.7] for _ in range(20)]
+    lists += lists[:2]
+    others = [(at, "nothing") for at in range(100, 200)]
+    rows = [(at, " ".join(f"{spelled(n)} 10.0.{n // 99}.{n % 99}" for n in people)) for at, people in enumerate(lists)]
+    expected = [(at, " ".join([" [IP]"] * len(people))) for at, people in enumerate(lists)]
+    assert_same_rows(sanitise(documents(sessions[session], rows + others)).select("doc_id", "text"), expected + others)
+
+
 def test_an_entity_in_every_document_has_nothing_to_reveal(spark):
     rows = [(at, f"{prose(at, 2)} contact us@example.com") for at in range(5)]
     assert sanitise(documents(spark, rows)).where("text LIKE '%contact [EMAIL]'").count() == 5
