@@ -42,17 +42,20 @@ def packing_report(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), TRAINING_SEQUENCE)
 
 
-def quality_selection(spark: SparkSession, data_dir: str, share: float | None = None, seed: int = 0) -> DataFrame:
+def quality_selection(
+    spark: SparkSession, data_dir: str, share: float | None = None, seed: int = 0, example_words: int | None = None
+) -> DataFrame:
     """Draw the documents that resemble those labelled as good and not toxic.
 
     By default it draws the ``share`` that is good among the labelled documents, or all if there are no labels.
+    With few labels the plain ratio counts against long documents; ``example_words`` evens that out.
     """
     docs, labels = read_corpus(spark, data_dir).select("doc_id", "text"), read_corpus(spark, data_dir, "labels")
     if share is None:
         share = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()[0]
     good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
     model = fit_importance(lookup(docs, good, "doc_id", "left_semi"), docs)
-    return resample(docs, model, share, seed).drop("text")
+    return resample(docs, model, share, seed, example_words).drop("text")
 
 
 def contamination_report(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:

@@ -66,7 +66,7 @@ def fit_importance(
 
 @reads_only("doc_id", "text")
 def resample(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, example_words: int | None = 256
+    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, example_words: int | None = None
 ) -> DataFrame:
     """Draw a ``share`` of the documents, rounded to the nearest number, by their importance weights.
 
@@ -75,8 +75,8 @@ def resample(
     Ties go to the smaller ``doc_id``, nulls first. A repeated row takes part once, and its copies
     share the outcome. Other odd rows and columns follow :mod:`halfstar.llm.corpus`.
 
-    :param example_words: a longer text is weighed like an average stretch of this many of its
-        words, so that sheer length does not decide. ``None`` leaves the plain ratio.
+    :param example_words: if given, a longer text is weighed like an average stretch of this many of
+        its words. Sheer length then decides less, but the draw no longer follows the plain ratio.
     :return: ``docs`` with ``log_weight``, the ``rank`` in the draw from 1, and ``kept`` for those drawn.
     """
     if not 0 <= share <= 1:

@@ -8,6 +8,7 @@ from statistics import mean
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from halfstar.llm.jobs import quality_selection
 from halfstar.llm.resampling import ImportanceModel, fit_importance, resample
@@ -32,15 +33,15 @@ def ngrams(text):
     return [*words, *pairwise(words)]
 
 
+def log_chance(counts, text):
+    return sum(math.log(0.99 * counts[gram] / counts.total() + 0.01 / 2**18) for gram in ngrams(text))
+
+
 def test_a_weight_is_the_ratio_of_the_two_models(spark):
     raw = [(seed, prose(seed, seed, 3 + seed % 4)) for seed in range(1, 40)] + [(40, "A b"), (41, None)]
     model = fit_importance(documents(spark, raw[3::4]), documents(spark, raw))
     target_counts = Counter(gram for _, text in raw[3::4] for gram in ngrams(text))
     raw_counts = Counter(gram for _, text in raw for gram in ngrams(text))
-
-    def log_chance(counts, text):
-        return sum(math.log(0.99 * counts[gram] / counts.total() + 0.01 / 2**18) for gram in ngrams(text))
-
     texts = [text for _, text in raw[:-1]]
     expected = np.array([log_chance(target_counts, text) - log_chance(raw_counts, text) for text in texts])
     np.testing.assert_allclose(model.log_weights(pa.array(texts), None), expected)
@@ -54,6 +55,28 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert drawn.total() == 1600 and drawn["a"] / 1600 == pytest.approx(0.75, abs=0.035)
 
 
+def gumbel_noise(doc_id, text, seed=0):
+    state = 42
+    for value in (doc_id, xxhash.xxh64_intdigest(text.encode(), 42), seed):
+        state = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), state)
+    return -math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+
+def test_the_selection_is_the_gumbel_top_k_of_the_plain_ratio(spark, tmp_path):
+    rows = [(seed, prose(seed, 5 + 17 * seed, 4)) for seed in range(60)]
+    labels = [(doc_id, int(doc_id % 3 == 0), 0) for doc_id, _ in rows]
+    target, raw = (Counter(gram for _, text in part for gram in ngrams(text)) for part in (rows[::3], rows))
+    weights = {doc_id: log_chance(target, text) - log_chance(raw, text) for doc_id, text in rows}
+    order = sorted(rows, key=lambda row: -weights[row[0]] - gumbel_noise(*row))
+    expected = [(doc_id, weights[doc_id], rank, rank <= 20) for rank, (doc_id, _) in enumerate(order, 1)]
+    assert_same_rows(quality_selection(spark, write_corpus(tmp_path, documents=rows, labels=labels)), expected)
+
+
+def test_ties_go_to_the_smaller_id_and_null_comes_first(spark):
+    ranked = resample(documents(spark, [(2, ""), (None, " "), (1, None), (3, "word")]), INDIFFERENT, 1)
+    assert_same_rows(ranked.select("doc_id", "rank"), [(3, 1), (None, 2), (1, 3), (2, 4)])
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(spark):
     docs = documents(spark, [(doc_id, "same") for doc_id in range(50)])
     drawn = resample(docs, INDIFFERENT, 0.5)
@@ -73,9 +96,16 @@ def test_other_columns_pass_through(spark):
     assert_carries_columns(lambda rows: resample(rows, INDIFFERENT, 0.5), docs, "rank")
 
 
-def test_the_selection_agrees_with_labels_that_it_has_not_seen(spark, large_data, tmp_path):
+def test_the_selection_by_the_plain_ratio_agrees_with_its_labels(spark, large_data):
+    labels = stored_rows(large_data, "labels", "doc_id", "quality")
+    kept = {row.doc_id: row.kept for row in quality_selection(spark, large_data).collect()}
+    bad, good = (mean(kept[doc_id] for doc_id, quality in labels if quality == label) for label in (0, 1))
+    assert good > 0.93 and bad < 0.3
+
+
+def test_the_selection_evened_for_length_agrees_with_labels_that_it_has_not_seen(spark, large_data, tmp_path):
     labels = stored_rows(large_data, "labels", "doc_id", "quality", "toxic")
     folder = write_corpus(tmp_path, documents=stored_rows(large_data), labels=labels[::2])
-    kept = {row.doc_id: row.kept for row in quality_selection(spark, folder).collect()}
+    kept = {row.doc_id: row.kept for row in quality_selection(spark, folder, example_words=256).collect()}
     bad, good = (mean(kept[doc_id] for doc_id, quality, _ in labels[1::2] if quality == label) for label in (0, 1))
     assert good > 0.93 and bad < 0.3
