@@ -7,6 +7,7 @@ of bounded size; part of the sample is kept back to calibrate the probabilities
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
@@ -14,7 +15,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double
@@ -45,8 +46,6 @@ PREDICTION = "lang_pred string, score double, accepted boolean"
 SHARED_BYTES = 4 << 20
 EMBEDDED_BYTES = 1 << 16
 
-# A text is bulky if it has so many times its share of the sample's bytes.
-BULKY = 8
 EXAMPLES_PER_STEP = 64
 CALIBRATE_EVERY = 8
 CALIBRATION_WORDS = (1, 2, 4, 8, 16, 32, 64)
@@ -58,7 +57,8 @@ class Training:
     """How a model is fitted.
 
     :param per_language: the sample takes at most this many documents of each language, at random,
-    :param sample_bytes: and at most this much text in all, in turns from the languages.
+    :param sample_bytes: and at most this much text in all, of which each language has an equal part.
+        A language none of whose drawn texts fits still gets the shortest of them.
     :param example_words: a sampled text is cut into examples of 1 up to this many words, so that
         the model also learns to tell short texts apart.
     :param min_score: a prediction is rejected if its calibrated chance of being right is below this.
@@ -161,19 +161,48 @@ def training_sample(docs: DataFrame, training: Training) -> pa.Table:
     """Draw the sample on keys and sizes alone, and then fetch its texts."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     labelled = keyed(docs.select("doc_id", "text", "lang").where(usable))
-    # Texts too long to leave room for the other languages are drawn only for lack of shorter ones.
-    bulky = f"octet_length(text) > {BULKY * training.sample_bytes // training.per_language} AS bulky"
     ticket = f"xxhash64(doc_id, text_hash, {training.seed}) / {double(2**64)} + 0.5D AS ticket"
-    tickets = materialize(labelled.selectExpr(*KEY, "lang", "octet_length(text) AS size", bulky, ticket).distinct())
+    tickets = materialize(labelled.selectExpr(*KEY, "lang", "octet_length(text) AS size", ticket).distinct())
     # Only the low tickets of a language can win, so no task has to rank all of its documents.
-    crowds = materialize(tickets.groupBy("lang", "bulky").count())
-    hopeful = lookup(tickets, crowds, ["lang", "bulky"]).where(f"ticket * count <= {2 * training.per_language + 50}")
-    drawn = top_k(hopeful, ["lang"], ["bulky", "ticket"], training.per_language)
-    in_turns = Window.orderBy("bulky", "rank", "size", "lang")
-    filled = drawn.withColumn("filled", F.sum("size").over(in_turns))
-    drawn = materialize(filled.where(F.col("filled") <= training.sample_bytes))
-    texts = join_by_document(labelled.drop("lang"), F.broadcast(drawn), "inner").dropDuplicates(["lang", "rank"])
-    return texts.select("lang", "rank", "text").toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    crowds = materialize(tickets.groupBy("lang").count())
+    hopeful = lookup(tickets, crowds, "lang").where(f"ticket * count <= {2 * training.per_language + 50}")
+    drawn = top_k(hopeful, ["lang"], ["ticket"], training.per_language).toArrow().sort_by(_ascending("rank", "lang"))
+    ranks = _admitted(drawn["lang"].to_pylist(), drawn["size"].to_pylist(), training.sample_bytes)
+    admitted = drawn.select([*KEY, "lang"]).append_column("rank", [ranks]).filter(ranks > 0)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(admitted))
+    texts = join_by_document(labelled, wanted, "inner", also=["lang"]).dropDuplicates(["lang", "rank"])
+    return texts.select("lang", "rank", "text").toArrow().sort_by(_ascending("lang", "rank"))
+
+
+def _ascending(*columns: str) -> list[tuple[str, str]]:
+    return [(column, "ascending") for column in columns]
+
+
+def _admitted(languages: list[str], sizes: list[int], budget: int) -> np.ndarray:
+    """Number each language's texts that get into the sample from 1; the others get 0.
+
+    Every language first fills its own part of the ``budget``, and what is left over then goes to any.
+    """
+    ranks, texts, used = np.zeros(len(sizes), np.int64), Counter(), Counter()
+
+    def admit(at: int) -> None:
+        texts[languages[at]] += 1
+        used[languages[at]] += sizes[at]
+        ranks[at] = texts[languages[at]]
+
+    part = budget // max(len(set(languages)), 1)
+    for at, language in enumerate(languages):
+        if used[language] + sizes[at] <= part:
+            admit(at)
+    for at in np.argsort(sizes, kind="stable"):
+        if not texts[languages[at]]:
+            admit(at)
+    left = budget - used.total()
+    for at in np.flatnonzero(ranks == 0):
+        if sizes[at] <= left:
+            admit(at)
+            left -= sizes[at]
+    return ranks
 
 
 def _subwords(words: Words, positions: np.ndarray | slice, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -202,9 +231,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _descend(
     model: LanguageIdentifier, words: Words, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> None:
-    """Lower the cross-entropy of random examples in place, at a rate that falls to zero."""
+    """Lower the cross-entropy of random examples in place, at a rate that falls to zero.
+
+    The ``labels`` are sorted. Every language is drawn equally often, however few texts it has.
+    """
+    edges = edges_of(np.bincount(labels))
     for step in range(training.steps):
-        texts = random.integers(len(labels), size=EXAMPLES_PER_STEP)
+        languages = random.integers(len(model.languages), size=EXAMPLES_PER_STEP)
+        texts = random.integers(edges[languages], edges[languages + 1])
         lengths = np.minimum(random.integers(1, training.example_words + 1, len(texts)), words.counts[texts])
         starts = words.bounds[texts] + random.integers(words.counts[texts] - lengths + 1)
         buckets, counts = _subwords(words, ranges(starts, lengths), training.buckets)

@@ -1,16 +1,25 @@
 """Language identification, held to its accuracy and calibration on texts that it has not seen."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.jobs import language_report
-from halfstar.llm.language_id import Training, fit_language_identifier, identify_languages, training_sample
+from halfstar.llm.language_id import (
+    LanguageIdentifier,
+    Training,
+    fit_language_identifier,
+    identify_languages,
+    training_sample,
+)
+from halfstar.llm.words import GOLDEN
 from halfstar.storage.store import small_table
 from tests.llm.corpora import assert_carries_columns, documents, odd_documents, stored_rows, write_corpus
 from tests.support import assert_same_rows
@@ -80,3 +89,39 @@ def test_the_sample_keeps_to_both_bounds(spark):
     assert set(Counter(training_sample(docs, Training(per_language=7))["lang"].to_pylist()).values()) == {7}
     sample = training_sample(docs, Training(sample_bytes=2000))
     assert 1700 < len("".join(sample["text"].to_pylist()).encode()) <= 2000 and len(sample["lang"].unique()) == 3
+
+
+def test_a_language_of_long_texts_is_learned_while_short_texts_could_fill_the_sample(spark):
+    rows = [(doc_id, f"{text} " * 60, lang) for doc_id, text, lang in scripted(1500) if lang != "greek"]
+    rows += [(doc_id, f"{text} " * 430, lang) for doc_id, text, lang in scripted(30) if lang == "greek"]
+    model = fit_language_identifier(small_table(spark, rows, LABELLED))
+    _, texts, truth = zip(*scripted(1510)[-30:], strict=True)
+    assert model.predict(pa.array(texts)).field("lang_pred").to_pylist() == list(truth)
+
+
+def test_a_language_whose_only_text_exceeds_the_whole_sample_is_learned(spark):
+    docs = small_table(spark, [(1, "abc def " * 1_200_000, "latin"), (2, "αβγ δεζ", "greek")], LABELLED)
+    answers = identify_languages(docs, fit_language_identifier(docs, Training(steps=100)))
+    assert_same_rows(answers.select("doc_id", "lang_pred"), [(1, "latin"), (2, "greek")])
+
+
+def test_a_prediction_is_the_softmax_of_the_mean_subword_embedding():
+    draw = np.random.default_rng(0)
+    embeddings, weights = draw.normal(size=(4, 256)).astype(np.float32), draw.normal(size=(4, 3)).astype(np.float32)
+    model = LanguageIdentifier(["a", "b", "c"], embeddings, weights, min_score=0.6, sharpness=0.7, growth=0.5)
+
+    def predicted(text):
+        words = [b" " + word + b" " for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+        subwords = [word[at : at + size] for word in words for size in (2, 3, 4) for at in range(len(word) - size + 1)]
+        buckets = [int.from_bytes(subword, "little") * int(GOLDEN) % 2**64 >> 56 for subword in subwords]
+        odds = np.exp(embeddings[:, buckets].mean(axis=1) @ weights * 0.7 * len(buckets) ** 0.5)
+        score = odds.max() / odds.sum()
+        return {"lang_pred": "abc"[odds.argmax()], "score": pytest.approx(score, abs=1e-4), "accepted": score >= 0.6}
+
+    texts = ["x", "It's 2 o'clock, Émile", *(text for _, text, _ in scripted(10))]
+    assert model.predict(pa.array(texts)).to_pylist() == list(map(predicted, texts))
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first():
+    undecided = LanguageIdentifier(["de", "en"], np.zeros((2, 16), np.float32), np.ones((2, 2), np.float32), 0.9)
+    assert undecided.predict(pa.array(["so"])).to_pylist() == [{"lang_pred": "de", "score": 0.5, "accepted": False}]
