@@ -119,3 +119,27 @@ def test_the_report_wastes_next_to_no_space(spark, medium_data):
     assert_same_rows(report.drop("sequence_id", "offset"), expected)
     filled = list(map(sum, sequences_of(report)))
     assert max(filled) <= 1024 and len(filled) <= 1.005 * math.ceil(sum(filled) / 1024)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 11), min_size=1, max_size=40), st.sampled_from(["norm", "dot"]))
+def test_each_piece_gets_the_sequence_that_trying_all_would_give(lengths, rule):
+    # Capacities that are powers of two keep every misfit exact, and with it every tie.
+    capacity, weights, sequences, expected = (16, 4, 128), (1.0, 0.5, 2.0), [], []
+
+    def load(pieces):
+        return [used / most for used, most in zip((sum(pieces), len(pieces), np.dot(pieces, pieces)), capacity)]
+
+    def misfit(pieces, length):
+        if rule == "norm":
+            return sum(weight * (1 - used) ** 2 for weight, used in zip(weights, load([*pieces, length])))
+        return -sum(weight * (1 - used) * need for weight, used, need in zip(weights, load(pieces), load([length])))
+
+    for length in lengths:
+        fitting = [at for at, pieces in enumerate(sequences) if max(load([*pieces, length])) <= 1]
+        chosen = min(fitting, key=lambda at: misfit(sequences[at], length), default=len(sequences))
+        if not fitting:
+            sequences.append([])
+        expected.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*BestFit(*capacity, rule, weights).place(np.array(lengths)), strict=True)) == expected

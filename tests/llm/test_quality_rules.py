@@ -1,5 +1,6 @@
 """Text statistics against plain Python, and hand-worked cases of boilerplate."""
 
+import random
 import re
 from collections import Counter
 
@@ -68,6 +69,45 @@ def test_the_boilerplate_of_a_small_section_of_a_hot_host_goes(sessions, session
     assert_same_rows(judged.select("doc_id", "text", "depleted"), [(seed, prose(seed, 12), True) for seed in range(51)])
 
 
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_removed_lines_and_verdicts_equal_those_from_counting_every_line(sessions, session):
+    draw, rows = random.Random(0), []
+    stock = [prose(1000 + at, 1 + at % 3 * 9) for at in range(30)]
+    for doc_id in range(400):
+        lines = [line for at, line in enumerate(stock) if draw.random() < 0.5 / (1 + at)]
+        lines = [draw.choice([line, line.title(), f"{line}!", f"{line} {doc_id}"]) for line in lines]
+        text = "\n".join([*lines, "--", prose(doc_id, draw.randrange(25))])
+        rows.append((doc_id, draw.choice(["big", "big", "big", "small", None]), text))
+    rows += rows[:30]
+
+    def plain(line):
+        return re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line.lower())))
+
+    pages = {(host, text) for _, host, text in rows}
+    hosts = Counter(host for host, _ in pages)
+    anyhow, as_phrase = (
+        Counter(
+            (host, form)
+            for host, text in pages
+            for form in {plain(line) for line in text.split("\n") if len(words_of(line)) >= fewest}
+        )
+        for fewest in (0, 3)
+    )
+
+    def judged(doc_id, host, text):
+        def goes(form):
+            return form and (anyhow[host, form] > max(4, 0.1 * hosts[host]) or as_phrase[host, form] > 8)
+
+        cleaned = "\n".join(line for line in text.split("\n") if not goes(plain(line)))
+        words, left = len(words_of(text)), len(words_of(cleaned))
+        return doc_id, cleaned, not statistics(text)[-1] and left >= 10 and 100 * left >= 20 * words
+
+    limits, expected = QualityLimits(4, 0.1, phrase_documents=8), [judged(*row) for row in rows]
+    result = apply_quality_rules(small_table(sessions[session], rows, PAGES), limits)
+    assert_same_rows(result.select("doc_id", "text", "kept"), expected)
+    assert 100 < sum(kept for *_, kept in expected) < 350
+
+
 def test_other_columns_pass_through(spark):
     assert_carries_columns(apply_quality_rules, small_table(spark, [(1, "host", "a b")], PAGES), "n_words")
 
