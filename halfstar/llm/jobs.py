@@ -5,6 +5,9 @@ They return counts and digests instead of texts, so that two runs are cheap to s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,13 @@ from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language_id import fit_language_identifier, identify_languages
 from halfstar.llm.language_model import score_documents, train_language_model
 from halfstar.llm.minhash import Similarity
+from halfstar.llm.mixing import Recipe, mix_sources, rotating_weights
 from halfstar.llm.near_duplicates import mark_near_duplicates
 from halfstar.llm.packing import BestFit, pack_pieces
 from halfstar.llm.privacy import DETECTORS, GENERALISED, REMOVED, sanitise
 from halfstar.llm.quality_rules import apply_quality_rules
 from halfstar.llm.resampling import fit_importance, resample
+from halfstar.llm.spelling import Spelling, group_variants, word_occurrences
 from halfstar.llm.substrings import remove_repeated_passages
 from halfstar.llm.tokens import default_tokenizer, token_pieces
 from halfstar.operators.joins import lookup
@@ -128,6 +133,21 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collocation_report(spark: SparkSession, data_dir: str, top: int = 2000, **rules: int) -> DataFrame:
+    """Rank each language's phrases of two or three words by how seldom their parts occur apart."""
+    return strongest_collocations(find_collocations(read_corpus(spark, data_dir), PhraseRules(**rules)), top)
+
+
+def mixing_report(spark: SparkSession, data_dir: str, weights: Sequence[float] = (1, 2, 3), **recipe: Any) -> DataFrame:
+    """Mix the sources by ``weights`` that are handed out in turn, and count the words taken from each document."""
+    return mix_sources(read_corpus(spark, data_dir), rotating_weights(weights), Recipe(**recipe)).usage()
+
+
+def spelling_report(spark: SparkSession, data_dir: str, **spelling: Any) -> DataFrame:
+    """Lead every word of the documents to its common form, if it is one edit from a much more frequent word."""
+    return group_variants(word_occurrences(read_corpus(spark, data_dir)), Spelling(**spelling))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document's id puts it in one of several folds. One without an id is in none."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")

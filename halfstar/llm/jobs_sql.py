@@ -62,3 +62,58 @@ WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_BETWEEN
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
        min(other) AS component_id, doc_id = component_id AS kept
 FROM reached GROUP BY doc_id"""
+
+COLLOCATION_REPORT = rf"""
+WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+        FROM (SELECT lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+    counts AS (
+        SELECT lang, run AS phrase, count(*) AS f
+        FROM (SELECT lang, {_runs("size")} FROM pieces, range(1, 4) AS sizes(size)) GROUP BY ALL),
+    candidates AS (
+        SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE f >= 10 AND len(words) > 1),
+    cuts AS (
+        SELECT c.lang, c.phrase, a, head.f AS l, tail.f AS r,
+               CAST(1000000 * CAST(a AS HUGEINT) * a // (CAST(l AS HUGEINT) * r) AS BIGINT) AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+        JOIN counts head ON head.lang = c.lang AND head.phrase = array_to_string(words[:k], ' ')
+        JOIN counts tail ON tail.lang = c.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+        QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = cuts.lang AND longer.phrase != cuts.phrase AND 100 * longer.a >= 50 * cuts.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' '))
+QUALIFY rank <= 2000"""
+
+WORD_OCCURRENCES = f"(SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents)"
+
+
+def spelling_variants(occurrences: str) -> str:
+    """The groups of variants in a table of words. Two words are near if they fit one pattern with a single blank."""
+    return f"""
+WITH RECURSIVE words AS (
+        SELECT word, count(*) AS n FROM {occurrences} WHERE length(word) >= 5 GROUP BY word HAVING n >= 3),
+    patterns AS (
+        SELECT word, n, left(word, place) || '_' || substr(word, place + 1 + covered) AS pattern
+        FROM (SELECT *, unnest(range(length(word) + 1)) AS place FROM words), range(2) AS blanks(covered)),
+    near AS (
+        SELECT DISTINCT a.word, b.word AS other, b.n FROM patterns a JOIN patterns b USING (pattern)
+        WHERE a.word != b.word),
+    nearest AS (
+        SELECT word, count(*) AS others, first(other ORDER BY n DESC, other) AS best, max(n) AS most
+        FROM near GROUP BY word),
+    forms AS (
+        SELECT word, if(most >= 2 * n, best, NULL) AS form, n, coalesce(others, 0) AS n_near,
+               if(most >= 2 * n, most, NULL) AS form_n
+        FROM words LEFT JOIN nearest USING (word)),
+    roots AS (
+        SELECT word, word AS root FROM forms WHERE form IS NULL
+        UNION ALL
+        SELECT forms.word, root FROM forms JOIN roots ON forms.form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
+
+
+SPELLING_REPORT = spelling_variants(WORD_OCCURRENCES)

@@ -18,8 +18,10 @@ from tests.support import assert_same_rows
         (jobs.repeated_passage_report, jobs_sql.REPEATED_PASSAGE_REPORT),
         (jobs.contamination_report, jobs_sql.CONTAMINATION_REPORT),
         (jobs.near_duplicate_report, jobs_sql.NEAR_DUPLICATE_REPORT),
+        (jobs.collocation_report, jobs_sql.COLLOCATION_REPORT),
+        (jobs.spelling_report, jobs_sql.SPELLING_REPORT),
     ],
-    ids=["passages", "contamination", "near_duplicates"],
+    ids=["passages", "contamination", "near_duplicates", "collocations", "spelling"],
 )
 def test_a_report_equals_its_statement(spark, small_data, job, statement):
     database = duckdb.connect()
