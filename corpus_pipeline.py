@@ -30,7 +30,8 @@ from halfstar.storage.store import Store
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove boilerplate lines, and drop the documents that the quality rules reject.
 
-    Null and empty texts go. Null sources are one host, and repeated rows all stay or all go.
+    Null and empty texts go. Null sources are one host, and repeated rows all stay or all go. A count
+    that ties with a limit is within it.
     """
 
     @reads_only("text", "source", "n_chars")
@@ -41,12 +42,18 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and a repeated row once. Texts without words stay."""
+    """Keep the smallest id of each group of near duplicates, and a repeated row once.
+
+    A similarity that ties with the threshold links. Null and empty texts link with nothing and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every row that holds a passage of the folder's ``benchmark``. Null and empty texts stay."""
+    """Drop every row that holds a passage of the folder's ``benchmark``. Null and empty texts stay.
+
+    Each row is judged alone, so there are no ties, and repeated rows all stay or all go.
+    """
 
     @reads_only("doc_id", "text")
     def clean(docs: DataFrame) -> DataFrame:
@@ -57,7 +64,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it. Every row stays, and a null text stays null."""
+    """Replace personal data and the terms that reveal it. Every row stays, and a null text stays null.
+
+    Repeated rows are changed alike, and a disclosure that ties with a threshold reaches it.
+    """
 
     @reads_only("doc_id", "text", "n_chars")
     def sanitised(docs: DataFrame) -> DataFrame:
@@ -69,7 +79,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a training sequence.
 
-    Every row is packed, a null text as an empty one.
+    Every row is packed, also a repeated one, and a null text as an empty one. Of sequences that tie
+    as the best fit, a piece takes the oldest. Only ``doc_id`` and ``text`` are read.
     """
     pieces = token_pieces(docs, default_tokenizer(), END_ID, TRAINING_SEQUENCE.longest_piece)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), TRAINING_SEQUENCE)
