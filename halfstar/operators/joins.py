@@ -114,8 +114,9 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
             .repartition(tasks, *tile)
         )
 
-    pairs = _join(dealt(left, "_down", "_across"), dealt(right, "_across", "_down"), tile, "inner", False)
-    return pairs.drop(*strips)
+    # Spark does not count the copies when it estimates a side, and might broadcast one.
+    across = dealt(right, "_across", "_down").hint("merge")
+    return _join(dealt(left, "_down", "_across"), across, tile, "inner", False).drop(*strips)
 
 
 def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
