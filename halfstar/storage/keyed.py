@@ -1,134 +1,117 @@
-"""A stored table with one row per key that takes upserts without being read or rewritten as a whole."""
+"""A Parquet table with one row per key, partitioned by key bucket so that an upsert merges only those it touches."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.session import rows_per_task
-from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
-from halfstar.storage.store import ROWS, Store, small_table
+from halfstar.session import shuffle_partitions
+from halfstar.storage import files
+from halfstar.storage.scratch import materialize_with, scratch_scope
+from halfstar.storage.store import ROWS, Store, Version, small_table
 
-DELETED = "deleted"
-PART, WRITTEN = "part", "written"
-TASKS_PER_PART = 8
-# Beyond this many parts, they grow instead of multiplying, so that a manifest stays small.
-MOST_PARTS = 1 << 14
-
-
-class Layer(NamedTuple):
-    """What one version wrote to one part. A manifest leaves the ``folder`` of its own version empty."""
-
-    folder: str
-    rows: int
+DELETED, BUCKET = "deleted", "bucket"
+# So many of the newest versions stay readable, for replays and for readers that are still at work.
+KEPT_VERSIONS = 4
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Rows divided into *parts* by a hash of their first key; the parts double as the table grows.
+    """Each version holds the buckets that one upsert rewrote, and names the folders of all the others.
 
-    A part is a stack of layers, and of a key's rows the newest is current. An upsert adds a layer
-    to the parts that it touches. Where a stack has reached ``most_layers``, its small top layers
-    are merged into the new one, so a row is rewritten only a logarithmic number of times.
-    Keys are never null.
+    There are as many buckets as the session that first writes the table has shuffle partitions. The
+    first key picks a short run of them and the other keys one within it, so the rows of a day or a
+    user can be read without the rest, yet never crowd into one bucket. Keys are never null.
     """
 
     store: Store
     name: str
     schema: str
     keys: Sequence[str]
-    most_layers: int = 16
+    _written: set[str] = field(default_factory=set, init=False, compare=False)
 
     def read(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before the upsert numbered ``before``.
+        """The current rows, or those from before the upsert numbered ``before``, which must be a recent one.
 
         :param matching: some key columns, the first among them. Only rows that equal one of its
-            rows are returned, and only their parts are read.
+            rows are returned, and only their buckets are read.
         """
-        parts, stacks = self._layout(before)
-        if matching is not None and parts > 1:
-            stacks = {part: stacks[part] for part in self._rows_per_part(matching, parts) if part in stacks}
-
-        def stored(which: slice) -> DataFrame:
-            rows = self._layers({part: stack[which] for part, stack in stacks.items()})
-            if matching is None:
-                return rows
-            return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
-
-        current = stored(slice(1))
-        if any(len(stack) > 1 for stack in stacks.values()):
-            changes = stored(slice(1, None))
-            untouched = current.join(changes, list(self.keys), "left_anti").select(current.columns)
-            current = untouched.unionByName(self._newest(changes))
-        return current.where(f"NOT {DELETED}").drop(DELETED, WRITTEN)
+        versions = self.store.newest_first(self.name)
+        version = next((version for version in versions if before is None or version.number < before), None)
+        if version is None:
+            return small_table(self.store.spark, [], self.schema)
+        if matching is None:
+            return self._rows(version, range(version.info["buckets"]))
+        touched = self._bucketed(matching, version.info["buckets"]).select(BUCKET).distinct().collect()
+        rows = self._rows(version, (bucket for (bucket,) in touched))
+        return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``, one per key; those with a true ``deleted`` column are removed.
 
         Nothing is published for no rows, or for a ``number`` that is not beyond all applied so far.
         """
-        following = next((version.number + 1 for version in self.store.newest_first(self.name)), 0)
-        number = following if number is None else number
-        if number < following:
+        spark, latest = self.store.spark, next(self.store.newest_first(self.name), None)
+        if latest and number is not None and number <= latest.number:
             return
+        count = latest.info["buckets"] if latest else shuffle_partitions(spark)
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        changes = changes.withColumn(WRITTEN, F.lit(number)).to(self._layers({}).schema)
-        with scratch_scope(self.store.spark):
-            changes, seen = materialize_with(changes, rows="count(*)")
-            if seen["rows"]:
-                self._publish(changes, seen["rows"], number)
-
-    def _publish(self, changes: DataFrame, count: int, number: int) -> None:
-        parts, stacks = self._layout()
-        count += sum(layer.rows for stack in stacks.values() for layer in stack)
-        needed = min(math.ceil(count / (TASKS_PER_PART * rows_per_task(self.store.spark))), MOST_PARTS)
-        if needed > parts:
-            if stacks:
-                changes = materialize(self._newest(self._layers(stacks).unionByName(changes)).where(f"NOT {DELETED}"))
-            parts, stacks = 1 << (needed - 1).bit_length(), {}
-
-        absorbed: dict[int, list[Layer]] = {}
-        for part, rows in self._rows_per_part(changes, parts).items():
-            stack = stacks.setdefault(part, [])
-            while len(stack) >= self.most_layers or (part in absorbed and stack and stack[-1].rows <= 2 * rows):
-                rows += stack[-1].rows
-                absorbed.setdefault(part, []).append(stack.pop())
-            stack.append(Layer("", rows))
-        if absorbed:
-            changes = self._newest(self._layers(absorbed).unionByName(changes))
-        layer = changes.withColumn(PART, self._part(parts))
-        tables = {ROWS: layer.hint("rebalance", PART) if parts > 1 else layer}
-        layout = {"parts": parts, "stacks": stacks}
-        self.store.publish(self.name, tables, layout, number=number, partition_by=PART)
-
-    def _layout(self, before: int | None = None) -> tuple[int, dict[int, list[Layer]]]:
-        """The number of parts, and the layers of each part that has any, oldest first."""
-        for version in self.store.newest_first(self.name):
-            if before is None or version.number < before:
-                stacks = {
-                    int(part): [Layer(folder or version.folder, rows) for folder, rows in stack]
-                    for part, stack in version.info["stacks"].items()
-                }
-                return version.info["parts"], stacks
-        return 1, {}
-
-    def _layers(self, stacks: dict[int, list[Layer]]) -> DataFrame:
-        spark, schema = self.store.spark, f"{self.schema}, {DELETED} boolean, {WRITTEN} bigint"
-        root = f"{self.store.root}/{self.name}"
-        paths = [f"{root}/{layer.folder}/{ROWS}/{PART}={part}" for part, stack in stacks.items() for layer in stack]
-        return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [F.max_by(column, WRITTEN).alias(column) for column in rows.columns if column not in self.keys]
-        return rows.groupBy(*self.keys).agg(*values)
-
-    def _part(self, parts: int) -> Column:
-        return F.expr(f"int(pmod(xxhash64(string({self.keys[0]})), {parts}))")
-
-    def _rows_per_part(self, rows: DataFrame, parts: int) -> dict[int, int]:
-        return dict(rows.groupBy(self._part(parts)).count().collect())
+        changes = changes.to(small_table(spark, [], f"{self.schema}, {DELETED} boolean").schema)
+        with scratch_scope(spark):
+            changes, seen = materialize_with(self._bucketed(changes, count), touched=f"to_json(collect_set({BUCKET}))")
+            if not (touched := json.loads(seen["touched"])):
+                return
+            if latest:
+                # Only the changes have a value for ``deleted``, which is how they win over the stored rows.
+                rivals = changes.unionByName(self._bucketed(self._rows(latest, touched), count), True)
+                values = (column for column in rivals.columns if column not in self.keys)
+                changes = rivals.groupBy(*self.keys).agg(*(F.max_by(v, F.isnotnull(DELETED)).alias(v) for v in values))
+            tables = {ROWS: changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).hint("rebalance", BUCKET)}
+            info = {"buckets": count, "folders": (self._folders(latest) if latest else {}) | dict.fromkeys(touched)}
+            version = self.store.publish(self.name, tables, info, number=number, partition_by=BUCKET)
+        self._written.add(self._folder(version))
+        self._remove_superseded()
+
+    @property
+    def _root(self) -> str:
+        return f"{self.store.root}/{self.name}/"
+
+    def _folder(self, version: Version) -> str:
+        return version.path.removeprefix(self._root)
+
+    def _folders(self, version: Version) -> dict[int, str]:
+        """Where each bucket lies as of a version, whose manifest leaves its own folder unnamed."""
+        return {int(bucket): folder or self._folder(version) for bucket, folder in version.info["folders"].items()}
+
+    def _rows(self, version: Version, buckets: Iterable[int]) -> DataFrame:
+        spark, folders = self.store.spark, self._folders(version)
+        wanted = {f"{BUCKET}={at}": f"{self._root}{folders[at]}/{ROWS}" for at in buckets if at in folders}
+        # A bucket that has lost all its rows has no folder.
+        filled = {parent: set(files.names_in(spark, parent)) for parent in set(wanted.values())}
+        paths = [f"{parent}/{name}" for name, parent in wanted.items() if name in filled[parent]]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, [], self.schema)
+
+    def _bucketed(self, rows: DataFrame, count: int) -> DataFrame:
+        """Add each row's bucket. A row that lacks a key is repeated for all the buckets that it may mean."""
+        first, *others = (f"string({key})" for key in self.keys)
+        run = math.isqrt(count) if others else 1
+        own_step, every_step = f"pmod(hash({', '.join([first, *others])}), {run})", f"explode(sequence(0, {run - 1}))"
+        step = own_step if set(self.keys) <= set(rows.columns) else every_step
+        bucket = F.expr(f"int((pmod(xxhash64({first}), {count}) + {BUCKET}) % {count})")
+        return rows.withColumn(BUCKET, F.expr(step)).withColumn(BUCKET, bucket)
+
+    def _remove_superseded(self) -> None:
+        """Give back the versions that this very object wrote and that no recent version has a bucket in."""
+        if len(self._written) > KEPT_VERSIONS:
+            recent = islice(self.store.newest_first(self.name), KEPT_VERSIONS)
+            needed = {folder for kept in recent for folder in [self._folder(kept), *self._folders(kept).values()]}
+            for folder in self._written - needed:
+                system, location = files.locate(self.store.spark, f"{self._root}{folder}")
+                system.delete(location, True)
+            self._written.intersection_update(needed)

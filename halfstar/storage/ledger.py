@@ -1,38 +1,52 @@
-"""The ids of the events that have been counted, kept in storage rather than in a stream's state."""
+"""The ids of the events that have been counted, kept as append-only Parquet rather than in a stream's state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from halfstar.functions.times import utc_date
-from halfstar.storage.keyed import KeyedTable
+from halfstar.storage import files
 from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
 
+# Ids are given on receipt, so filing them in runs lets a batch touch only a few of its day's buckets.
+BUCKETS_PER_DAY, IDS_PER_RUN = 16, 4096
+PARTITION = ["day", "bucket"]
+
 
 class EventLedger:
     """Tells first deliveries from repeated ones, however late either comes.
 
-    The copies of an event share their ``received_at``, so ids are filed under their day of receipt
-    and a batch is compared only with the parts that hold its own days.
+    The copies of an event share their ``received_at``, so ids are partitioned by day of receipt and
+    by bucket, and a batch lists and reads only the partitions that its own ids belong to.
     """
 
     def __init__(self, store: Store, name: str) -> None:
-        self._store = store
-        self._ids = KeyedTable(store, name, "day date, event_id bigint", ["day", "event_id"])
+        self._spark, self._folder = store.spark, f"{store.root}/{name}"
 
     def unseen(self, deliveries: DataFrame, before: int | None = None) -> DataFrame:
         """Store one copy of each event that was not recorded, or not under a number below ``before``."""
-        events = materialize(deliveries.dropDuplicates(["event_id"]), self._store.spark)
-        if not self._store.has(self._ids.name):
+        events = materialize(deliveries.dropDuplicates(["event_id"]), self._spark)
+        if not (paths := self._partitions_of(events)):
             return events
-        known = self._ids.read(matching=_entries(events), before=before)
+        known = self._spark.read.schema("event_id bigint, number bigint").parquet(*paths)
+        known = known if before is None else known.where(F.col("number") < before)
         return materialize(events.join(known, "event_id", "left_anti"))
 
     def record(self, events: DataFrame, number: int) -> None:
-        """Enter a batch of events; entering a ``number`` again changes nothing."""
-        self._ids.upsert(_entries(events), number)
+        """Enter a batch of events. Entering it again under its ``number``, whole or in part, changes no answer."""
+        entries = _entries(events).selectExpr("*", f"{number}L AS number").hint("rebalance", *PARTITION)
+        entries.write.parquet(self._folder, mode="append", partitionBy=PARTITION)
+
+    def _partitions_of(self, events: DataFrame) -> list[str]:
+        if not files.exists(self._spark, self._folder):
+            return []
+        touched = _entries(events).select(PARTITION).distinct().collect()
+        paths = (f"{self._folder}/day={day}/bucket={bucket}" for day, bucket in touched)
+        return [path for path in paths if files.exists(self._spark, path)]
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    return events.select(utc_date("received_at").alias("day"), "event_id")
+    bucket = F.expr(f"pmod(hash(event_id div {IDS_PER_RUN}), {BUCKETS_PER_DAY})")
+    return events.select("event_id", utc_date("received_at").cast("string").alias("day"), bucket.alias("bucket"))

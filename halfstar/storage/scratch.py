@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from threading import Lock
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +22,8 @@ from halfstar.functions.expressions import named
 from halfstar.storage import files
 from halfstar.storage.sizes import cheap_to_measure, known_bytes, total_bytes
 
+Lent = TypeVar("Lent")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,12 +64,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def borrowed(spark: SparkSession, build: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+def borrowed(spark: SparkSession, build: Callable[[], Lent]) -> Iterator[Lent]:
     """Lend the block what ``build`` returns. Its tables go afterwards, while those made inside the block stay."""
     with _passing_folder(spark) as folder:
         with _writing_under(folder):
-            frame = build()
-        yield frame
+            lent = build()
+        yield lent
 
 
 @contextmanager

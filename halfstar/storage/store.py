@@ -2,7 +2,8 @@
 
 Each write goes to a new folder, ``<root>/<name>/v<number>-<attempt>``, and counts only once its
 manifest has been added. Readers take the highest number that has one. So a rerun replaces a result
-in one step, a stop leaves the earlier result usable, and nothing is ever overwritten or deleted.
+in one step, a stop leaves the earlier result usable, and nothing is ever overwritten.
+From the hundredth on, versions lie in nested folders ``from-<number>``, so finding the newest lists only a few.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -22,9 +24,11 @@ from pyspark.sql.types import StructType
 
 from halfstar.session import concurrently
 from halfstar.storage import files
+from halfstar.storage.bucketed import Bucketing
 from halfstar.storage.scratch import scratch_path, scratch_scope
 
-VERSION_FOLDER = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]+")
+VERSION_OR_SHELF = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]+|from-(?P<shelf>[0-9]+)")
+SHELF_SIZES = (100, 100**2, 100**3)
 MANIFEST = "_manifest.json"
 SETTINGS = "_settings.json"
 ROWS = "rows"
@@ -85,7 +89,7 @@ class Store:
         newest = next(self.newest_first(name), None)
         if newest is None:
             return []
-        earlier = (attempt for attempt in reversed(self._attempts(name)) if attempt.number < newest.number)
+        earlier = (attempt for attempt in reversed([*self._attempts(name)]) if attempt.number < newest.number)
         return [*(attempt for attempt in earlier if attempt.folder not in newest.abandoned), newest]
 
     def has(self, name: str) -> bool:
@@ -107,11 +111,12 @@ class Store:
         *,
         number: int | None = None,
         partition_by: str | None = None,
+        bucketing: Mapping[str, Bucketing] | None = None,
     ) -> Version:
         """Write ``tables`` and ``info`` as the next version of a result: all of them, or none.
 
         If ``number`` is given and that version exists, nothing is written. Numbering versions by
-        micro-batch therefore makes the replay of a batch harmless.
+        micro-batch therefore makes the replay of a batch harmless. The tables named in ``bucketing`` are bucketed.
         """
         newest = next(self.newest_first(name), None)
         following = newest.number + 1 if newest else 0
@@ -121,13 +126,20 @@ class Store:
             if nearest is None or nearest.number != number:
                 raise ValueError(f"{name} has reached version {newest.number}, so {number} cannot be added")
             return nearest
-        since = (attempt for attempt in self._attempts(name) if attempt.number >= following - 1 and attempt != newest)
+        recent = takewhile(lambda attempt: attempt.number >= following - 1, self._attempts(name))
+        since = (attempt for attempt in recent if attempt != newest)
         abandoned = sorted({*(newest.abandoned if newest else []), *(attempt.folder for attempt in since)})
 
-        path = f"{self.root}/{name}/v{number:06d}-{uuid4().hex[:8]}"
-        concurrently(
-            self.spark, lambda part: tables[part].write.parquet(f"{path}/{part}", partitionBy=partition_by), tables
-        )
+        shelves = (f"from-{first:06d}" for first in sorted({number - number % size for size in SHELF_SIZES} - {0}))
+        path = "/".join([self.root, name, *shelves, f"v{number:06d}-{uuid4().hex[:8]}"])
+
+        def write(part: str) -> None:
+            if bucketing and part in bucketing:
+                bucketing[part].write(tables[part], f"{path}/{part}")
+            else:
+                tables[part].write.parquet(f"{path}/{part}", partitionBy=partition_by)
+
+        concurrently(self.spark, write, tables)
         schemas = {part: table.schema.jsonValue() for part, table in tables.items()}
         manifest = {"info": dict(info or {}), "schemas": schemas, "abandoned": abandoned}
         files.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
@@ -164,11 +176,14 @@ class Store:
             raise ValueError(f"{self.root} holds a run with settings {found}; use a new folder for {wanted}")
         return self
 
-    def _attempts(self, name: str) -> list[Version]:
-        parent = f"{self.root}/{name}"
-        folders = filter(None, map(VERSION_FOLDER.fullmatch, files.names_in(self.spark, parent)))
-        attempts = (Version(self.spark, int(folder["number"]), f"{parent}/{folder.string}") for folder in folders)
-        return sorted(attempts, key=lambda attempt: attempt.number, reverse=True)
+    def _attempts(self, name: str) -> Iterator[Version]:
+        """Complete and abandoned writes, newest first. A shelf is listed only when the caller reads that far."""
+        entries = filter(None, map(VERSION_OR_SHELF.fullmatch, files.names_in(self.spark, f"{self.root}/{name}")))
+        for entry in sorted(entries, key=lambda entry: int(entry["number"] or entry["shelf"]), reverse=True):
+            if entry["shelf"]:
+                yield from self._attempts(f"{name}/{entry.string}")
+            else:
+                yield Version(self.spark, int(entry["number"]), f"{self.root}/{name}/{entry.string}")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

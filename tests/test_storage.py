@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from halfstar.session import concurrently
-from halfstar.storage.keyed import KeyedTable
+from halfstar.storage import files
+from halfstar.storage.keyed import KEPT_VERSIONS, KeyedTable
+from halfstar.storage.ledger import EventLedger
 from halfstar.storage.scratch import (
     RELEASE_SHUFFLES,
     borrowed,
@@ -19,7 +21,7 @@ from halfstar.storage.scratch import (
     scratch_scope,
 )
 from halfstar.storage.store import Store, small_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 
 @pytest.fixture
@@ -62,9 +64,8 @@ def test_a_folder_is_not_resumed_with_other_settings(store):
         store.resume(lam=4)
 
 
-@pytest.mark.parametrize("most_layers", [2, 16])
-def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store, most_layers):
-    table = KeyedTable(store, "table", "key int, value string", ["key"], most_layers)
+def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store):
+    table = KeyedTable(store, "table", "key int, value string", ["key"])
     assert table.read().count() == 0
     batches = [
         (0, [(1, "a", False), (2, "b", False), (3, "c", False), (5, "e", False)]),
@@ -79,20 +80,60 @@ def test_keyed_table_inserts_updates_deletes_and_ignores_replays(spark, store, m
     assert_same_rows(table.read(matching=small_table(spark, [(2,), (4,), (4,)], "key int")), [(4, "newer")])
 
 
-def test_a_small_upsert_reads_and_writes_only_its_own_part(cramped, tmp_path):
-    table = KeyedTable(Store(cramped, str(tmp_path)), "table", "key bigint, value bigint", ["key"], most_layers=3)
+def buckets_of(rows):
+    return len({Path(file).parent.name for file in rows.inputFiles()})
+
+
+def test_a_small_upsert_reads_and_writes_only_its_own_bucket(cramped, tmp_path):
+    table = KeyedTable(Store(cramped, str(tmp_path)), "table", "key bigint, value bigint", ["key"])
     for rows in (100, 1000):
         table.upsert(cramped.range(rows).selectExpr("id AS key", "0L AS value"))
     for value in range(1, 5):
         table.upsert(small_table(cramped, [(7, value)], table.schema))
-    assert [version.table().count() for version in table.store.versions("table")] == [100, 1000, 1, 1, 1, 1]
+    written = {version.number: buckets_of(version.table()) for version in table.store.versions("table")}
+    assert written == {1: 4, 2: 1, 3: 1, 4: 1, 5: 1}
     one, everything = table.read(matching=small_table(cramped, [(7,)], "key int")), table.read()
-    assert [len({Path(file).parent.name for file in rows.inputFiles()}) for rows in (one, everything)] == [1, 8]
+    assert (buckets_of(one), buckets_of(everything)) == (1, 4)
     assert_same_rows(one, [(7, 4)])
     assert_same_rows(everything.selectExpr("count(*)", "sum(value)"), [(1000, 4)])
     assert_same_rows(table.read(before=4).where("value > 0"), [(7, 2)])
 
 
+def test_one_day_spans_several_buckets_but_not_all(spark, store):
+    table = KeyedTable(store, "table", "day bigint, id bigint", ["day", "id"])
+    with configured(spark, {"spark.sql.shuffle.partitions": 16}):
+        table.upsert(spark.range(5000).selectExpr("least(id, 100) AS day", "id"))
+    busy = table.read(matching=small_table(spark, [(100,)], "day int"))
+    assert (busy.count(), buckets_of(busy), buckets_of(table.read())) == (4900, 4, 16)
+
+
+def test_a_table_removes_only_superseded_versions_that_it_wrote_itself(spark, store):
+    earlier, later = (KeyedTable(store, "table", "key int, value int", ["key"]) for _ in range(2))
+    for value, table in enumerate([earlier, *[later] * (KEPT_VERSIONS + 1)]):
+        table.upsert(small_table(spark, [(1, value)], table.schema))
+    assert [version.number for version in store.versions("table")] == [0, *range(2, KEPT_VERSIONS + 2)]
+    later.upsert(small_table(spark, [(1, 0, True)], f"{later.schema}, deleted boolean"))
+    assert later.read().isEmpty()
+
+
+def test_the_ledger_spreads_a_day_over_buckets_and_survives_a_replay(spark, store, tmp_path):
+    ledger = EventLedger(store, "ledger")
+    events = spark.range(50_000).selectExpr("id AS event_id", "timestamp_seconds(id) AS received_at")
+    for number, batch in [(1, "event_id < 30000"), *[(2, "event_id BETWEEN 30000 AND 39999")] * 2]:
+        ledger.record(events.where(batch), number)
+    assert [ledger.unseen(events, before).count() for before in (1, 2, 3, None)] == [50_000, 20_000, 10_000, 10_000]
+    assert len(list(tmp_path.glob("ledger/day=1970-01-01/bucket=*"))) > 4
+
+
+def test_finding_the_newest_of_many_versions_lists_few_of_them(store, monkeypatch):
+    numbers, listed, names_in = [*range(0, 300, 5), 10_050, 12_345], [], files.names_in
+    for number in numbers:
+        store.publish("log", {}, number=number)
+    assert [version.number for version in store.versions("log")] == numbers
+    monkeypatch.setattr(files, "names_in", lambda *folder: listed.extend(names := names_in(*folder)) or names)
+    assert store.latest("log").number == 12_345 and len(listed) < len(numbers) / 2
+
+
 def test_only_the_result_of_a_job_stays_and_no_setting_changes(spark):
     steps = []
 
