@@ -13,12 +13,14 @@ way, at one pass each. A missing rating makes the mean and every effect that dep
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from itertools import groupby
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ class Effect:
         """The key's columns."""
         return [self.key] if isinstance(self.key, str) else list(self.key)
 
+    def reads(self, column: str) -> bool:
+        """Tell whether a column is part of the key, or is named in the SQL that derives a part."""
+        mention = re.compile(rf"(?<!\w){re.escape(column)}(?!\w)", re.IGNORECASE)
+        return column in set(self.keys) - set(self.derived) or any(map(mention.search, self.derived.values()))
+
 
 MOVIE = Effect("movie", "movie_id", "n_m", "b_m")
 USER = Effect("user", "user_id", "n_u", "b_u")
@@ -111,14 +118,23 @@ class EffectsModel:
         """SQL for an effect's value: its column, which is an array if there are several variants."""
         return effect.column if len(self.variants) == 1 else f"{effect.column}[{index}]"
 
-    def attach(self, rows: DataFrame, catalogue: DataFrame | None = None, *, known_only: bool = False) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        catalogue: DataFrame | None = None,
+        *,
+        known_only: bool = False,
+        coming: Sequence[Effect] = (),
+    ) -> DataFrame:
         """Add every effect and its count to ``rows``; both are null for a key that the fit never saw.
 
-        :param catalogue: where to find ``genres`` and ``year``, if the rows do not carry them.
+        :param catalogue: where to find ``genres``, ``year`` and any other column that an effect reads,
+            if the rows do not carry them.
         :param known_only: drop the rows whose user or movie the fit never saw.
+        :param coming: effects that are yet to be fitted, whose columns are wanted too.
         """
         result, leads_with_movie = rows, MOVIE in self.effects[:1]
-        for table in self._movie_tables(catalogue):
+        for table in self._movie_tables(_traits(catalogue, rows, [*GENRES_AND_YEAR, *self.effects, *coming])):
             result = lookup(result, table, MOVIE.key, origin=rows)
         for effect in self.effects:
             if effect != MOVIE or not leads_with_movie:
@@ -171,9 +187,8 @@ class EffectsModel:
                 fit().save(store, name)
         return cls.load(store.latest(name))
 
-    def _movie_tables(self, catalogue: DataFrame | None) -> list[DataFrame]:
+    def _movie_tables(self, traits: list[DataFrame]) -> list[DataFrame]:
         """What rows look up by movie. Two tables that would each shuffle the rows are merged first."""
-        traits = [] if catalogue is None else [narrowed(catalogue, MOVIE.key, GENRES.key, YEAR.key)]
         if MOVIE not in self.effects[:1]:
             return traits
         # Two totals stand in for the movie effects of all variants until the shuffles are over.
@@ -205,8 +220,8 @@ def fit_variants(
 ) -> EffectsModel:
     """Fit several variants in the same passes over ``ratings``.
 
-    :param catalogue: where to find ``genres`` and ``year``, if the ratings do not carry them. Null
-        is a key like any other, and unlisted movies share it.
+    :param catalogue: where to find the columns that effects read and the ratings do not carry, such
+        as ``genres`` or ``title``. Null is a key like any other, and unlisted movies share it.
     :param effects: all that the variants may name, in the order in which they are fitted.
     :param mu: a mean to keep instead of the mean of these ratings.
     """
@@ -293,7 +308,17 @@ def _first_pass(ratings: DataFrame, variants: Sequence[Variant], with_movies: bo
 def _with_keys(rows: DataFrame, effect: Effect) -> DataFrame:
     if missing := set(effect.keys).difference(rows.columns, effect.derived):
         raise ValueError(f"the effect {effect.name} needs the columns {sorted(missing)}, which the rows lack")
-    return rows.withColumns({name: F.expr(sql) for name, sql in effect.derived.items()}) if effect.derived else rows
+    try:
+        return rows.withColumns({name: F.expr(sql) for name, sql in effect.derived.items()}) if effect.derived else rows
+    except AnalysisException as problem:
+        raise ValueError(f"the key of the effect {effect.name} cannot be derived: {problem.getMessage()}") from problem
+
+
+def _traits(catalogue: DataFrame | None, rows: DataFrame, effects: Sequence[Effect]) -> list[DataFrame]:
+    """The catalogue, cut down to what the effects read and the rows lack, or nothing if they lack nothing."""
+    lacking = [] if catalogue is None else [column for column in catalogue.columns if column not in rows.columns]
+    needed = [column for column in lacking if any(effect.reads(column) for effect in effects)]
+    return [narrowed(catalogue, MOVIE.key, *needed)] if needed else []
 
 
 def _attached_for(effect: Effect, model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None) -> DataFrame:
@@ -304,8 +329,8 @@ def _attached_for(effect: Effect, model: EffectsModel, ratings: DataFrame, catal
             # The lookup has scattered each user's rows, and a partial sum per variant would outweigh them.
             rows = gather(rows, USER.key, origin=ratings)
         return _with_movie_effects(rows, model)
-    at_hand = all(key in ratings.columns for used in [*model.effects, effect] for key in used.keys)
-    return _with_keys(model.attach(ratings, None if at_hand else catalogue), effect)
+    at_hand = not _traits(catalogue, ratings, [*model.effects, effect])
+    return _with_keys(model.attach(ratings, None if at_hand else catalogue, coming=[effect]), effect)
 
 
 def _cells(model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None, effects: list[Effect]) -> DataFrame:

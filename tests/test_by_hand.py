@@ -6,7 +6,8 @@ from statistics import mean, stdev
 
 import pytest
 
-from halfstar.plans import evaluation, exploration, histories, quality, recommending, splitting, trends, tuning
+from halfstar.models.effects import Effect
+from halfstar.plans import evaluation, exploration, fitting, histories, quality, recommending, splitting, trends, tuning
 from halfstar.storage.store import Store
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, write_data
@@ -138,3 +139,29 @@ def test_spellings_of_one_title_are_duplicates_but_a_remake_is_not(spark, tmp_pa
     data_dir = write_data(tmp_path, movies=movies, ratings=numbered((1, 1, 4.0), (1, 2, 4.0), (1, 0, 99.0)))
     expected = [(0, 1, 0, 2), (1, 1, 1, 2), (2, 1, 1, 2)]
     assert_same_rows(quality.duplicate_movies(spark, data_dir).drop("title"), expected)
+
+
+def feed_of(*pairs):
+    return [(place, *pair, 3.0, 1, datetime(2025, 1, 1, tzinfo=UTC)) for place, pair in enumerate(pairs)]
+
+
+def test_the_balance_of_a_split_counts_each_sides_ratings(spark, tmp_path):
+    # The lower quartile parts the values. Of 10 twos, 1 validates and 2 of the other 9 test; of 30 fours, 3 and 5.
+    ratings = numbered(*[(1, 1, 2.0)] * 10, *[(1, 1, 4.0)] * 30)
+    sides = {"validation": (1, 3, 0.0), "test": (2, 5, 1 / 28), "train": (7, 22, 1 / 116), "dropped": (0, 0, None)}
+    expected = [(side, stars, row[at], row[2]) for side, row in sides.items() for at, stars in enumerate((2.0, 4.0))]
+    balance = splitting.split_balance(spark, write_data(tmp_path, ratings=ratings))
+    assert_same_rows(balance.select("side", "rating", "n", "distance"), expected)
+
+
+def test_models_on_titles_are_tuned_refitted_saved_and_used(spark, tmp_path):
+    # The probe is met exactly at a penalty of 1. Refitted around the mean of 3, "Ash" gets (2 + 1) / (2 + 1).
+    tables = {"ratings": numbered(*OPPOSITES), "probe_ratings": numbered((1, 1, 4.0))}
+    movies = [(1, "Ash", None), (2, "Birch", None), (3, "Ash", None), (4, "Beech", None)]
+    data_dir = write_data(tmp_path, **tables, movies=movies, rating_feed=feed_of((9, 3), (9, 4), (9, 5)))
+    models = {"title": ["title"], "initial": [Effect.on(initial="left(title, 1)")]}
+    predicted = {"title": (4.0, 3.0, 3.0), "initial": (4.0, 2.0, 3.0)}
+    expected = [(name, event, 1.0, pred) for name, preds in predicted.items() for event, pred in enumerate(preds)]
+    assert_same_rows(fitting.custom_effects_model(spark, data_dir, models=models, grid=[0, 1, 2]), expected)
+    with pytest.raises(ValueError, match="cannot be derived"):
+        fitting.custom_effects_model(spark, data_dir, models={"odd": [Effect.on(initial="left(director, 1)")]})
