@@ -13,7 +13,15 @@ from halfstar.functions.ratings import RATING_FIELDS, on_scale
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.session import concurrently
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, chunk_lines, chunk_problems, read_archives, unzip
+from halfstar.sources.archives import (
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    checksum,
+    chunk_lines,
+    chunk_problems,
+    read_archives,
+    unzip,
+)
 from halfstar.sources.delimited import parse_movies, parse_ratings, read_lines
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
@@ -84,11 +92,11 @@ def archive_ingest(
 
     Every run adds a version to ``loads``: the ``archives`` that it tried with their ``status``, and
     ``ratings``, ``rejected_archives``, ``rejected_lines`` and ``repeated_movies``. No archive is
-    loaded twice, and a rejected one is tried again once its content has changed.
+    loaded twice, and a rejected one is tried again once its content or a member's name has changed.
     """
     store, uploads = Store(spark, output), read_archives(spark, data_dir)
     tried, number = store.read_all("loads", ATTEMPT_SCHEMA, part="archives"), len(store.versions("loads"))
-    archives = uploads.withColumn("checksum", F.xxhash64("content"))
+    archives = uploads.withColumn("checksum", checksum(uploads, [ratings_member, movies_member]))
     if number:
         archives = lookup(archives, tried.where("status = 'loaded'").select("archive_id"), "archive_id", "left_anti")
         archives = archives.join(tried, ["archive_id", "checksum"], "left_anti")

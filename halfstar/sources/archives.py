@@ -1,6 +1,6 @@
 """Text members of zip archives.
 
-A zip member can only be inflated from its start, so one task reads one archive. It does no more
+A zip member can only be inflated from its start, so one task reads one member. It does no more
 than that: it hands the text on in bounded chunks, and Spark spreads those over the cluster before
 they are cut into lines and parsed. One huge archive therefore does not make one huge task.
 """
@@ -8,53 +8,24 @@ they are cut into lines and parsed. One huge archive therefore does not make one
 from __future__ import annotations
 
 import io
-import lzma
-import sys
-import zipfile
-import zlib
+import json
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.expressions import named
 from halfstar.operators.joins import lookup
 from halfstar.sources.tables import read_table, table_path
+from halfstar.sources.zips import ARROW_CHUNK_SCHEMA, CHUNK_SCHEMA, TASK_BYTES, ZipMembers, in_batches, member_chunks
 from halfstar.storage import files
-
-# Tasks get this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from halfstar.storage.scratch import materialize
 
 RATINGS_MEMBER = "export/ratings.dat"
 MOVIES_MEMBER = "export/movies.dat"
-
-CHUNK_CHARACTERS = 1 << 17
-CHUNKS_PER_BATCH = 128
-CHUNK_SCHEMA = "archive_id bigint, file_name string, member string, first_line bigint, text string, problem string"
-_ARROW_CHUNK_SCHEMA = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "file_name": pa.string(),
-        "member": pa.string(),
-        "first_line": pa.int64(),
-        "text": pa.string(),
-        "problem": pa.string(),
-    }
-)
-
-# What the standard library raises for damaged, encrypted or unsupported archives.
-_ZIP_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
+# The setting for the size up to which a zip file is read whole. A larger one is read in ranges.
+WHOLE_ZIP_BYTES = "spark.halfstar.wholeZipBytes"
 
 
 def archives_path(spark: SparkSession, data_dir: str, name: str = "rating_archives") -> str:
@@ -69,13 +40,21 @@ def read_archives(spark: SparkSession, data_dir: str, name: str = "rating_archiv
 
 
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of zip files, each under 2 GiB, as ``archive_id``, ``file_name`` and ``content``.
+    """List a folder of zip files as ``archive_id`` and ``file_name``, with the ``content`` of the small ones.
 
-    The id is a hash of the file name, so it stays the same when other files are added.
+    A large file has instead its path, length and modification time in ``file``. The id is a hash of
+    the file name, so it stays the same when other files are added.
     """
     uploads = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
-    file_name = F.substring_index("path", "/", -1)
-    return uploads.select(F.xxhash64(file_name).alias("archive_id"), file_name.alias("file_name"), "content")
+    is_small = F.col("length") <= int(spark.conf.get(WHOLE_ZIP_BYTES, str(TASK_BYTES)))
+    names = named(archive_id="xxhash64(substring_index(path, '/', -1))", file_name="substring_index(path, '/', -1)")
+    large = uploads.where(~is_small).select(*names, *named(file="struct(path, length, modificationTime)"))
+    return uploads.where(is_small).select(*names, "content").unionByName(large, allowMissingColumns=True)
+
+
+def checksum(archives: DataFrame, members: Sequence[str]) -> Column:
+    """A number that changes with an archive, and with the names of the ``members`` that are wanted from it."""
+    return F.xxhash64(*(name for name in ("content", "file") if name in archives.columns), F.lit(list(members)))
 
 
 def unzip(archives: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -85,8 +64,23 @@ def unzip(archives: DataFrame, members: Sequence[str]) -> DataFrame:
     ``no_content`` and ``not_a_complete_zip`` for the archive, ``missing_member`` for one member.
     Damage may show only at a member's end, so an archive's problem can follow some of its text.
     """
-    columns = archives.select("archive_id", "file_name", "content")
-    return columns.mapInArrow(partial(_unzip_batches, members=tuple(members)), CHUNK_SCHEMA).hint("rebalance")
+    if "file" not in archives.columns:
+        return _unzip_contents(archives, members).hint("rebalance")
+    chunks = _unzip_contents(archives.where("file IS NULL"), members)
+    # These are some of the names that Spark has already listed on the driver.
+    if paths := [path for (path,) in archives.where("file IS NOT NULL").select("file.path").collect()]:
+        from_files = _unzip_files(archives.sparkSession, paths, members)
+        chunks = chunks.unionByName(from_files.withColumn("archive_id", F.xxhash64("file_name")))
+    return chunks.hint("rebalance")
+
+
+def read_zip_lines(spark: SparkSession, path: str, members: Sequence[str]) -> DataFrame:
+    """Read members of a zip file, or of a folder of them, as ``file_name``, ``member``, ``line_no`` and ``line``.
+
+    Files may have any size, since no task holds one. A damaged file gives no lines.
+    """
+    chunks = materialize(_unzip_files(spark, [path], members).hint("rebalance"))
+    return chunk_lines(chunks.withColumnRenamed("file_name", "archive_id")).withColumnRenamed("archive_id", "file_name")
 
 
 def chunk_lines(chunks: DataFrame, fatal: str = "problem = 'not_a_complete_zip'") -> DataFrame:
@@ -101,41 +95,24 @@ def chunk_lines(chunks: DataFrame, fatal: str = "problem = 'not_a_complete_zip'"
 
 def chunk_problems(chunks: DataFrame) -> DataFrame:
     """List what :func:`unzip` could not read: ``archive_id``, ``file_name``, ``member`` and ``reason``."""
-    return chunks.where("problem IS NOT NULL").selectExpr("archive_id", "file_name", "member", "problem AS reason")
-
-
-def _unzip_batches(batches: Iterator[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        for archive_id, file_name, content in zip(*batch.columns, strict=True):
-            for row in _unzip_archive(content.as_py(), members):
-                pending.append({"archive_id": archive_id.as_py(), "file_name": file_name.as_py(), **row})
-                if len(pending) == CHUNKS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _ARROW_CHUNK_SCHEMA)
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, _ARROW_CHUNK_SCHEMA)
-
-
-def _unzip_archive(content: bytes | None, members: Sequence[str]) -> Iterator[dict]:
-    if content is None:
-        yield {"problem": "no_content"}
-        return
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        for member in members:
-            if member in archive.namelist():
-                yield from _member_chunks(archive, member)
+    problems = chunks.where("problem IS NOT NULL")
+    return problems.selectExpr("archive_id", "file_name", "member", "problem AS reason").distinct()
+
+
+def _unzip_files(spark: SparkSession, paths: list[str], members: Sequence[str]) -> DataFrame:
+    spark.dataSource.register(ZipMembers)
+    return spark.read.format(ZipMembers.name()).option("members", json.dumps(list(members))).load(paths)
+
+
+def _unzip_contents(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for archive_id, file_name, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            named_as = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
+            if content.is_valid:
+                yield from (named_as | row for row in member_chunks(io.BytesIO(content.as_py()), members))
             else:
-                yield {"member": member, "problem": "missing_member"}
-    except _ZIP_ERRORS:
-        yield {"problem": "not_a_complete_zip"}
-
-
-def _member_chunks(archive: zipfile.ZipFile, member: str) -> Iterator[dict]:
-    first_line = 1
-    # With newline=None, the endings LF, CRLF and CR all arrive as LF.
-    with io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace", newline=None) as stream:
-        while text := stream.read(CHUNK_CHARACTERS) + stream.readline():
-            yield {"member": member, "first_line": first_line, "text": text.removesuffix("\n")}
-            first_line += text.count("\n")
+                yield named_as | {"problem": "no_content"}
+
+    schema = ARROW_CHUNK_SCHEMA.insert(0, pa.field("archive_id", pa.int64()))
+    contents = archives.select("archive_id", "file_name", "content")
+    return contents.mapInArrow(lambda batches: in_batches(rows(batches), schema), f"archive_id bigint, {CHUNK_SCHEMA}")

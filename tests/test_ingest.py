@@ -11,7 +11,7 @@ from halfstar.plans.ingest import (
     scan_zip_member,
     text_export_ingest,
 )
-from halfstar.sources import archives
+from halfstar.sources import archives, zips
 from halfstar.sources.delimited import parse_movies, parse_ratings, read_text_files
 from halfstar.storage.store import Store, small_table
 from tests.support import assert_same_rows, configured, write_data, zipped
@@ -75,10 +75,10 @@ def test_an_export_loads_from_text_folders_and_a_rerun_replaces_it(spark, tmp_pa
     assert_same_rows(stored.table("repeated_movies").select("movie_id", "listings"), [(7, 2)])
 
 
-@pytest.mark.parametrize("chunk", [3, archives.CHUNK_CHARACTERS])
+@pytest.mark.parametrize("chunk", [3, zips.CHUNK_CHARACTERS])
 def test_members_are_cut_at_every_kind_of_line_ending(spark, tmp_path, monkeypatch, chunk):
-    monkeypatch.setattr(archives, "CHUNK_CHARACTERS", chunk)
-    monkeypatch.setattr(archives, "CHUNKS_PER_BATCH", 2)
+    monkeypatch.setattr(zips, "CHUNK_CHARACTERS", chunk)
+    monkeypatch.setattr(zips, "CHUNKS_PER_BATCH", 2)
     text = "ab\r\nc\rd\n\n é\u2028f \r\r\n".encode() + b"\xffg"
     content = zipped({RATINGS: text, MOVIES: "\n", f"backup/{RATINGS}": "ignored"})
     lines = scan_zip_member(spark, write_data(tmp_path, rating_archives=[(5, "a.zip", content)]))
@@ -157,3 +157,11 @@ def test_damage_at_the_end_of_a_long_member_takes_back_all_its_lines(spark, tmp_
     content = zipped({RATINGS: "1::2::3::4\n" * 40_000 + "last", MOVIES: "2::a::b"}, zipfile.ZIP_STORED)
     data = write_data(tmp_path, rating_archives=[(1, "a.zip", content.replace(b"last", b"lost"))])
     assert scan_zip_member(spark, data).isEmpty()
+
+
+def test_a_rerun_with_corrected_member_names_gives_the_rows_of_a_fresh_run(spark, tmp_path):
+    content = zipped({"site/ratings.dat": "1::2::3::4\n5::2::4::6", "site/movies.dat": "2::a::b"})
+    data, output = write_data(tmp_path / "data", rating_archives=[(1, "a.zip", content)]), str(tmp_path / "out")
+    assert archive_ingest(spark, data, output).isEmpty()
+    loaded = archive_ingest(spark, data, output, "site/ratings.dat", "site/movies.dat")
+    assert_same_rows(loaded, [(1, 1, 1, 2, 3.0, 4, "a", "b"), (1, 2, 5, 2, 4.0, 6, "a", "b")])
