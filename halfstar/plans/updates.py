@@ -11,13 +11,14 @@ from halfstar.functions.expressions import double, named
 from halfstar.functions.ratings import PAIR, on_scale
 from halfstar.functions.times import plausible_time
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, USER, EffectsModel, fit_effects
+from halfstar.models.rating_matrix import RatingMatrix
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
 from halfstar.sources.tables import read_rated, read_table, table_path
 from halfstar.storage.files import fingerprint
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.ledger import EventLedger
-from halfstar.storage.scratch import scratch_scope
+from halfstar.storage.scratch import result_only, scratch_scope
 from halfstar.storage.store import Store
 
 
@@ -59,6 +60,30 @@ def fold_in_user_effects(
     return effects.read()
 
 
+def rating_matrix_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = 3,
+    buckets: int | None = None,
+    lam: float = DEFAULT_LAMBDA,
+) -> DataFrame:
+    """Store the user-by-movie matrix for repeated fits, extend it with the feed, and predict every rated pair from it.
+
+    The ratings are read only if ``output`` has no ``matrix`` yet. The feed is added in ``batches``
+    equal spans of its ids; an event adds to its pair and replaces nothing, and a rerun adds only what is new.
+    """
+    matrix, feed = RatingMatrix(Store(spark, output)), read_rated(spark, data_dir, "rating_feed")
+    if not matrix.is_started:
+        matrix.start_from(read_rated(spark, data_dir), buckets)
+    first, last = feed.selectExpr("min(event_id)", "max(event_id)").first()
+    if first is not None:
+        span = (last - first) // batches + 1
+        for start in range(first, last + 1, span):
+            matrix.add(feed.where(F.col("event_id").between(start, min(start + span - 1, last))))
+    return result_only(spark, lambda: matrix.predict(matrix.fit(lam)))
+
+
 class CurrentRatings:
     """The latest word of each user on each movie.
 

@@ -1,6 +1,6 @@
 """DuckDB statements for the jobs in :mod:`halfstar.plans.updates`."""
 
-from halfstar.plans.shared_sql import DATED, FITTED, ON_SCALE, once, scored
+from halfstar.plans.shared_sql import DATED, FITTED, ON_SCALE, TABLES, fit, once, scored
 
 CURRENT_RATINGS_UPSERT = f"""
 WITH candidates AS (
@@ -22,3 +22,21 @@ WITH {FITTED},
 SELECT user_id, count(*) AS n, sum(rating - pred) / (count(*) + 5) AS b_u,
        CASE WHEN bool_and(fed) THEN 'new' WHEN bool_or(fed) THEN 'updated' ELSE 'kept' END AS status
 FROM {scored("fit", once("pooled"), "m")} GROUP BY user_id"""
+
+
+def _numbering(side: str) -> str:
+    order = f"CASE WHEN count(event_id) = count(*) THEN min(event_id) END NULLS FIRST, {side}_id"
+    return f"(SELECT {side}_id, row_number() OVER (ORDER BY {order}) - 1 AS {side}_no FROM counted GROUP BY {side}_id)"
+
+
+RATING_MATRIX_STORE = f"""
+WITH {TABLES},
+    counted AS (
+        SELECT user_id, movie_id, rating, event_id FROM rated_events
+        UNION ALL
+        SELECT user_id, movie_id, rating, NULL FROM rated),
+    {fit("fit", once("counted"), effects="mu")}
+SELECT user_id, movie_id, user_no, movie_no, count(*) AS n, avg(rating) AS mean_rating, any_value(pred) AS pred
+FROM {scored("fit", once("counted"), "mu")}
+JOIN {_numbering("user")} USING (user_id) JOIN {_numbering("movie")} USING (movie_id)
+GROUP BY user_id, movie_id, user_no, movie_no"""
