@@ -29,6 +29,11 @@ def title_key(title: str = "title") -> Column:
     return F.nullif(F.trim(words), F.lit(""))
 
 
+def title_words(title: str = "title") -> Column:
+    """The runs of letters and numbers in a title, in lower case. Accents stay, and the year is a word too."""
+    return F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def genre_pieces(genres: str = "genres") -> Column:
     """Every piece of a genres string in order, as exact text, empty and repeated ones included."""
     return F.split(genres, GENRE_SEPARATOR)
