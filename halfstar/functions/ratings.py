@@ -37,3 +37,8 @@ def clip_to_scale(prediction: Column) -> Column:
         .when(prediction > HIGHEST_RATING, HIGHEST_RATING)
         .otherwise(prediction)
     )
+
+
+def nearest_step(rating: str = "rating") -> Column:
+    """The half step that is nearest to a rating on the scale; halfway rounds up."""
+    return F.expr(f"floor(2 * {rating} + 0.5D) / 2")
