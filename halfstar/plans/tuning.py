@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.effects import ALL_EFFECTS
 from halfstar.models.tuning import (
     LAMBDA_GRID,
     leave_one_out_curve,
     lowest_points,
+    score_predictions,
     search_penalty,
     tuning_curves,
     two_way_grid,
 )
 from halfstar.models.validation import cross_validate
+from halfstar.models.variances import fit_with_own_penalties
+from halfstar.session import concurrently
 from halfstar.sources.tables import read_catalogue, read_rated, read_train_and_test
 from halfstar.storage.scratch import result_only, scratch_scope
-from halfstar.storage.store import Store
+from halfstar.storage.store import Store, small_table
+
+VARIANCES = "model int, effect string, levels bigint, var_effect double, var_noise double, lam double"
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str, grid: Sequence[float] = LAMBDA_GRID) -> DataFrame:
@@ -60,3 +67,27 @@ def lambda_search(
     with scratch_scope(spark):
         trials = search_penalty(*read_train_and_test(spark, data_dir), catalogue, highest, step)
         return store.write("penalties_tried", trials).where("chosen").select("n", "lam", "rmse")
+
+
+def estimated_penalties(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid: Sequence[float] = LAMBDA_GRID
+) -> DataFrame:
+    """Estimate each effect's own penalty from the variances in the ratings, with no grid and no tuning split.
+
+    ``rmse`` is the probe error of the model up to that effect. Stores ``report``, which sets beside it
+    the lowest error that one penalty from the ``grid`` gives the same model, as ``grid_rmse`` at ``grid_lam``.
+    """
+    store, catalogue = Store(spark, output), read_catalogue(spark, data_dir)
+    train, test = read_train_and_test(spark, data_dir)
+
+    def estimate() -> DataFrame:
+        fit, found = fit_with_own_penalties(train, catalogue)
+        rows = [(model, name, *variances, variances.lam) for model, (name, variances) in enumerate(found.items(), 2)]
+        residuals = {str(model): fit.residual(effects=ALL_EFFECTS[: model - 1]) for model, *_ in rows}
+        scores = score_predictions(fit, test, catalogue, "model", residuals)
+        return small_table(spark, rows, VARIANCES).join(scores.drop("n"), "model")
+
+    with scratch_scope(spark):
+        estimates, curves = concurrently(spark, call, [estimate, lambda: tuning_curves(train, test, catalogue, grid)])
+        swept = lowest_points(curves).selectExpr("model", "lam AS grid_lam", "rmse AS grid_rmse")
+        return store.write("report", estimates.join(swept, "model")).drop(*swept.columns)

@@ -32,5 +32,6 @@ def test_a_job_equals_its_statement(sessions, datasets, session, data, name):
 @pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
 def test_a_job_without_a_statement_survives_empty_tables(spark, empty_data, name):
     fixed_rows = {"archive_to_model_report": 6, "approx_column_profile": 4, "bootstrap_rmse": 1, "lambda_search": 1}
+    fixed_rows["estimated_penalties"] = 4
     fixed_rows["learned_model_settings"] = sum(math.prod(map(len, trial.grid.values())) for trial in TRIALS.values())
     assert len(JOBS[name](spark, empty_data).collect()) == fixed_rows.get(name, 0)
