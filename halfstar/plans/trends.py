@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.expressions import double, named
 from halfstar.functions.times import plausible_time, utc_month
+from halfstar.operators.change_points import steady_periods
 from halfstar.operators.movies import movie_summary, per_genre
 from halfstar.operators.ranking import running_totals
 from halfstar.operators.sketches import heavy_hitters, rolling_distinct, sketch_columns
-from halfstar.sources.tables import read_catalogue, read_rated, read_table
+from halfstar.sources.tables import read_catalogue, read_rated, read_rated_events, read_table
 from halfstar.storage.scratch import materialize_with
 
 
@@ -33,6 +34,19 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def movie_mean_shifts(spark: SparkSession, data_dir: str, penalty: float = 10.0) -> DataFrame:
+    """Find when each movie's mean rating shifted, by cutting its months into periods of steady level.
+
+    A cut must save more than ``penalty`` in squared error. The feed's events count beside the ratings,
+    each once, and a month without ratings ends no period. A movie that never shifted has one period.
+    """
+    tables = read_rated(spark, data_dir), read_rated_events(spark, data_dir)
+    rows = DataFrame.union(*(table.select("movie_id", "rating", "ts") for table in tables)).where(plausible_time())
+    months = rows.groupBy("movie_id", utc_month().alias("step")).agg(*named(n="count(*)", total="sum(rating)"))
+    periods = steady_periods(months, "movie_id", penalty)
+    return periods.withColumnsRenamed({"first": "first_month", "last": "last_month", "mean": "mean_rating"})
+
+
 def genre_decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross genre with release decade, with subtotals, weighting by movie and by rating side by side.
 
