@@ -112,14 +112,15 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = DEFAULT_DISCLOSURE) -> Da
     spans = mentions.selectExpr(*KEY, "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
     if (revealing := _revealing_terms(texts, holders, mentions, disclosure)) is not None:
         spans = spans.unionByName(_term_spans(holders, revealing, disclosure))
-    found = join_by_document(keyed(docs), materialize(_by_document(spans)))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_rewritten(F.col("text"), F.col("spans")))
-    return found.withColumns({"text": text, "spans": F.coalesce("spans", F.array().cast(SPANS))}).drop("text_hash")
+    # Only the documents with an entity meet the spans, so the texts of all others are never shuffled.
+    found = join_by_document(keyed(docs.where(_has_entity())), materialize(_by_document(spans)), "inner")
+    changed = found.withColumn("text", _rewritten(F.col("text"), F.col("spans"))).drop("text_hash")
+    return changed.unionByName(docs.where(~_has_entity()).withColumn("spans", F.array().cast(SPANS)))
 
 
 def _has_entity() -> Column:
     found = (F.exists(F.regexp_extract_all("text", F.lit(kind.pattern), 0), kind.valid) for kind in DETECTORS.values())
-    return F.col("text").rlike(ANY_ENTITY) & reduce(or_, found)
+    return F.isnotnull("text") & F.col("text").rlike(ANY_ENTITY) & reduce(or_, found)
 
 
 def _located(rows: DataFrame, within: list[str]) -> DataFrame:
