@@ -2,11 +2,13 @@
 
 A turn is written as ``### role: text</turn>`` and a line break. Within roles and texts, the control
 strings are replaced by entities as in XML, so that no message can forge a turn and all can be read
-back. Everything here is a built-in Spark function, so no Python runs on the executors.
+back. Paths are found and ranked on ids alone, and the texts join them in the one shuffle that brings
+each conversation together. Everything here is a built-in Spark function, so no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import named
 from halfstar.llm.corpus import stretches
-from halfstar.operators.joins import salted_join
+from halfstar.operators.joins import hot_keys, lookup, salted_join
 from halfstar.operators.ranking import running_totals, top_k
-from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.storage.scratch import materialize, materialize_with, result_only
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 # What is replaced inside texts, in this order. A role may not hold a colon either.
@@ -25,6 +27,7 @@ ROLE_ESCAPES = {**TEXT_ESCAPES, ":": "&colon;"}
 
 MESSAGE = ["conv_id", "message_id"]
 BRANCH = ["conv_id", "leaf_id"]
+CONTENT = ["conv_id", "content"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
@@ -34,7 +37,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, trained_ro
     root and is left out. Branches are ranked by the mean of their scores that are not null; those
     without any come last, and ties go to the smaller leaf. A null role or text counts as empty, and
     long texts are kept whole. Null ids are ids like any other. Of the rows that share a message id,
-    the smallest by parent, role, text and score counts. An empty table gives an empty one.
+    the smallest by parent, hash of role and text, and score counts. An empty table gives an empty one.
 
     :param messages: ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
         Other columns are ignored.
@@ -43,34 +46,30 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, trained_ro
         and as ``loss_spans`` where the texts of ``trained_role`` lie in it, in code points from 0
         with exclusive ends.
     """
-    fields = "struct(parent_id, coalesce(role, '') AS role, coalesce(text, '') AS text, double(score) AS score)"
-    messages = materialize(messages.groupBy(MESSAGE).agg(*named(first=f"min({fields})")).select(*MESSAGE, "first.*"))
-    steps = _paths(messages)
-    scored = (
-        _along(steps, messages.select(*MESSAGE, "score"))
-        .groupBy(BRANCH)
-        .agg(*named(score="avg(nanvl(score, NULL))", rooted="bool_or(is_root)"))
-        .where("rooted")
-    )
-    order = [F.round("score", 9).desc_nulls_last(), F.col("leaf_id")]
-    if branches is None:
-        ranked = running_totals(scored.withColumn("tree", F.struct("conv_id")), order, ["tree"], rank="1")
-    else:
-        ranked = top_k(scored, ["conv_id"], order, branches)
-    chosen = materialize(ranked.selectExpr(*BRANCH, "bigint(rank) AS rank", "score"))
-    steps = materialize(salted_join(steps, chosen, BRANCH, "inner", null_safe=True))
-    return _formatted(_along(steps, messages.select(*MESSAGE, "role", "text")), trained_role)
+    said = _said(messages, "message_id", "parent_id", F.col("score").cast("double"))
+    first = said.groupBy(MESSAGE).agg(*named(first="min(struct(parent_id, content, score))"))
+    return _format_trees(lambda: first.select(*MESSAGE, "first.*"), said, branches, trained_role)
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """See rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row replies to the one before.
+def format_conversations(conversations: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each replies to the one before.
 
-    Every row is a message, also a repeated one. Null turns come last, and ties are ordered by role and text.
+    Every row is a message, also a repeated one. Null turns come last, and ties are ordered by role and
+    text. All else is as in :func:`format_reply_trees`.
     """
-    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), F.coalesce("text", F.lit(""))]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = conversations.select("conv_id", "role", "text", place.alias("message_id"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+    said = _said(conversations, "turn", F.col("role").alias("speaker"))
+
+    def chains() -> DataFrame:
+        slot, rows = ["conv_id", "turn", "speaker"], said.withColumn("tie_break", F.lit(""))
+        tied = said.groupBy(slot).agg(*named(tied="min(content.hash) < max(content.hash)")).where("tied")
+        tied, seen = materialize_with(tied, slots="count(*)")
+        if seen["slots"]:
+            rows = lookup(said, tied, slot, null_safe=True).withColumn("tie_break", F.expr("if(tied, text, '')"))
+        in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "speaker", "tie_break"]))
+        numbered = rows.select("conv_id", "content", F.row_number().over(in_order).alias("message_id"))
+        return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "double(NULL) AS score")
+
+    return _format_trees(chains, said, 1, trained_role)
 
 
 def read_turns(text: Column) -> Column:
@@ -89,6 +88,52 @@ def read_trained_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(stretches(text, loss_spans), lambda stretch: _unescaped(stretch, TEXT_ESCAPES))
 
 
+def _said(rows: DataFrame, place: str, *others: Column | str) -> DataFrame:
+    """The rows without null roles and texts, and with a short ``content`` that names these within a conversation."""
+    filled = rows.select("conv_id", place, *others, *named(role="coalesce(role, '')", text="coalesce(text, '')"))
+    return filled.withColumn("content", F.struct(place, F.xxhash64("role", "text").alias("hash")))
+
+
+def _format_trees(
+    links: Callable[[], DataFrame], said: DataFrame, branches: int | None, trained_role: str
+) -> DataFrame:
+    """Format the trees that ``links`` gives, whose messages have a ``content`` in place of role and text."""
+    steps = result_only(said.sparkSession, lambda: _chosen_steps(materialize(links()), branches))
+    said = said.select(*CONTENT, "role", "text")
+    large = hot_keys(said, ["conv_id"])
+    if large is None:
+        return _formatted(_spoken_in_place(steps, said), trained_role)
+
+    def of_trees(how: str) -> list[DataFrame]:
+        return [lookup(rows, large.select("conv_id"), "conv_id", how, null_safe=True) for rows in (steps, said)]
+
+    # A tree with too many messages for one task is joined message by message, and only its chosen paths are gathered.
+    large_steps, large_said = of_trees("left_semi")
+    spoken = salted_join(large_steps, large_said.distinct(), CONTENT, "inner", null_safe=True)
+    return _formatted(spoken, trained_role).union(_formatted(_spoken_in_place(*of_trees("left_anti")), trained_role))
+
+
+def _chosen_steps(messages: DataFrame, branches: int | None) -> DataFrame:
+    """The ``height`` and ``content`` of each message on the best paths, with its path's ``rank`` and ``score``."""
+    steps = result_only(messages.sparkSession, lambda: _along(_paths(messages), messages.drop("parent_id")))
+    scored = steps.groupBy(BRANCH).agg(*named(score="avg(nanvl(score, NULL))", rooted="bool_or(is_root)"))
+    scored, order = scored.where("rooted"), [F.round("score", 9).desc_nulls_last(), F.col("leaf_id")]
+    if branches is None:
+        ranked = running_totals(scored.withColumn("tree", F.struct("conv_id")), order, ["tree"], rank="1")
+    else:
+        ranked = top_k(scored, ["conv_id"], order, branches)
+    chosen = materialize(ranked.selectExpr(*BRANCH, "bigint(rank) AS rank", "score"))
+    return salted_join(steps.select(*BRANCH, "height", "content"), chosen, BRANCH, "inner", null_safe=True)
+
+
+def _spoken_in_place(steps: DataFrame, said: DataFrame) -> DataFrame:
+    """Give each step its role and text. Unlike a join, this leaves every conversation together for formatting."""
+    rows = steps.unionByName(said, allowMissingColumns=True).repartition("conv_id")
+    text_first = Window.partitionBy(CONTENT).orderBy(F.asc_nulls_first("height"))
+    spoken = rows.withColumns({name: F.first(name).over(text_first) for name in ("role", "text")})
+    return spoken.where("height IS NOT NULL")
+
+
 def _paths(messages: DataFrame) -> DataFrame:
     """One row for each leaf and each message on its way up, with its ``height`` above the leaf and ``is_root``.
 
@@ -113,7 +158,7 @@ def _paths(messages: DataFrame) -> DataFrame:
         lifted, seen = materialize_with(lifted, jumps="count_if(height IS NULL)")
         steps, jumps = steps.unionByName(lifted.where("height IS NOT NULL")), lifted.where("height IS NULL")
     steps = salted_join(steps, has_parent, MESSAGE, null_safe=True).fillna({"is_root": True})
-    return materialize(steps.withColumnRenamed("origin", "leaf_id"))
+    return steps.withColumnRenamed("origin", "leaf_id")
 
 
 def _along(steps: DataFrame, by_message: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.chat import as_reply_chains, format_reply_trees, read_trained_texts, read_turns
+from halfstar.llm.chat import format_conversations, read_trained_texts, read_turns
+from halfstar.llm.collocations import PhraseRules, find_collocations, strongest_collocations
 from halfstar.llm.corpus import read_corpus
 from halfstar.llm.decontamination import find_contamination
 from halfstar.llm.language_id import fit_language_identifier, identify_languages
@@ -100,7 +101,7 @@ def near_duplicate_report(spark: SparkSession, data_dir: str, shingle_words: int
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the result."""
-    formatted = format_reply_trees(as_reply_chains(conversations))
+    formatted = format_conversations(conversations)
     text = F.col("text")
     read_back = formatted.withColumns(
         {"turns": read_turns(text), "trained": F.array_join(read_trained_texts(text, F.col("loss_spans")), "")}

@@ -12,7 +12,7 @@ from halfstar.llm.corpus import read_corpus
 from halfstar.llm.tokens import default_tokenizer
 from halfstar.storage.store import Store
 from tests.llm.corpora import CLASHING, odd_documents, prose, write_corpus
-from tests.support import plan_of
+from tests.support import assert_same_rows, configured, plan_of
 
 REPORTS = [
     jobs.repeated_passage_report,
@@ -62,13 +62,26 @@ def test_stages_return_their_columns_whatever_the_rows_and_names(spark, tmp_path
     assert [list(row[-len(extras) :]) for row in result.collect()] == [extras] * rows
 
 
+@pytest.mark.side_by_side
+def test_packing_takes_every_odd_row_whatever_the_names(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=odd_documents())
+    extras = [*CLASHING, "ids", "piece", "length", "offset", "sequence_id", "ids_crc32"]
+    docs = read_corpus(spark, data_dir)
+    crowded = docs.select("*", *(F.lit(extra).alias(extra) for extra in extras))
+    plain, packed = (corpus_pipeline.pack_sequences(spark, rows, data_dir) for rows in (docs, crowded))
+    assert_same_rows(packed, plain)
+    assert packed.where("piece = 0").count() == len(odd_documents())
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("job", REPORTS)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
-def test_the_operators_of_built_in_functions_run_no_python(spark, small_data, monkeypatch):
+@pytest.fixture
+def plans(monkeypatch):
+    """The plan of every table that has been written."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording(writer, *args, **kwargs):
@@ -76,6 +89,25 @@ def test_the_operators_of_built_in_functions_run_no_python(spark, small_data, mo
         write(writer, *args, **kwargs)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_texts_without_personal_data_are_not_shuffled(cramped, small_data):
+    plan = plan_of(corpus_pipeline.remove_personal_data(cramped, read_corpus(cramped, small_data), small_data))
+    holders, others = plan.split("\n   +- ")
+    assert "Union" in holders and "RLIKE" in holders.partition("Exchange")[2].partition("FileScan")[0]
+    assert "documents.parquet" in others and "Exchange" not in others
+
+
+def test_chat_texts_are_never_stored_and_shuffled_once(spark, small_data, plans):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}):
+        final = plan_of(jobs.chat_round_trip(read_corpus(spark, small_data, "conversations")))
+    scans = [line for plan in [*plans, final] for line in plan.splitlines() if "text:string" in line]
+    assert final.count("Exchange") == 1 and all("conversations.parquet" in scan for scan in scans)
+    assert not any("text#" in plan.rpartition("Exchange")[0] for plan in plans)
+
+
+def test_the_operators_of_built_in_functions_run_no_python(spark, small_data, plans):
     chats = jobs.chat_round_trip(read_corpus(spark, small_data, "conversations"))
     plans += map(plan_of, [chats, jobs.quality_report(spark, small_data), jobs.personal_data_report(spark, small_data)])
     assert len(plans) > 10
