@@ -92,6 +92,6 @@ def test_a_tiled_join_equals_a_plain_join(sessions, session):
 
 
 def test_the_pairs_of_one_small_key_reach_all_tasks(spark):
-    rows = spark.range(3000, numPartitions=1).selectExpr("id", "7 AS key")
+    rows = materialize(spark.range(3000, numPartitions=1).selectExpr("id", "7 AS key"))
     sizes = tiled_join(rows, rows.toDF("other", "key"), "key").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 4 and sum(size for _, size in sizes) == 3000**2
