@@ -223,4 +223,6 @@ def _pieces(documents: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFram
         )
     )
     same = blocks["source"].eqNullSafe(offered["offered"]) & (blocks["block"] == offered["block"])
-    return blocks.join(offered, same).select("shard", "source", blocks["block"], "offset", "row", "start", "length")
+    # Spark would judge the blocks by the size of the quotas that they come from, and broadcast them.
+    pieces = blocks.join(offered.hint("merge"), same)
+    return pieces.select("shard", "source", blocks["block"], "offset", "row", "start", "length")
