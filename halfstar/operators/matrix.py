@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import named
 from halfstar.operators.joins import MOST_HOT_KEYS, fits_broadcast, gather
-from halfstar.session import concurrently, rows_per_task, shuffle_partitions
+from halfstar.session import concurrently, shuffle_partitions
 from halfstar.storage.bucketed import Bucketing
 from halfstar.storage.scratch import scratch_path
 
 SLICE = "slice"
+# Slices may be far smaller than a task, because a stored matrix adds batch after batch to the same buckets.
+SMALLEST_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class Layout:
 
         Slices are only ever added, so cells that were written under the earlier layout fit the new one.
         """
-        capacity = max(rows_per_task(cells.sparkSession), count // self.buckets)
+        capacity = max(SMALLEST_SLICE, count // self.buckets)
         if count <= capacity:
             return self
         heavy = cells.groupBy(self.key).count().where(F.col("count") > capacity).orderBy(F.desc("count"))
@@ -108,8 +110,8 @@ class SparseMatrix:
     def sums(self, key: str, measures: Mapping[str, str], given: DataFrame | None = None) -> DataFrame:
         """Sum SQL ``measures`` per ``key``. They may use the columns of a ``given`` table on the other key.
 
-        If that table can be broadcast, no cell is shuffled. Otherwise it is joined with the copy that
-        is grouped its way, and one shuffle takes either the partial sums or, if narrower, the joined cells.
+        If that table can be broadcast, only the partial sums of split keys are shuffled. Otherwise it is joined
+        with the copy that is grouped its way, and one shuffle takes the partial sums or, if narrower, the cells.
         """
         own, (other,) = self.sides[key], (side for name, side in self.sides.items() if name != key)
         if given is None:

@@ -64,9 +64,13 @@ def test_effects_are_unchanged_and_either_side_is_joined_and_summed_in_place(cra
         assert shuffles_of_cells(totals) == [0] and "Broadcast" not in plan_of(totals)
 
 
-@pytest.mark.parametrize(("session", "shuffles"), [("roomy", [0]), ("cramped", [1])])
-def test_sums_that_need_the_other_side_shuffle_at_most_once(sessions, session, shuffles):
-    cells = sessions[session].range(900, numPartitions=6).selectExpr("least(id, 500) AS a", "least(id % 70, 40) AS b")
+@pytest.mark.parametrize(
+    ("session", "key", "shuffles"),
+    [("roomy", "id % 500", [0]), ("roomy", "least(id, 500)", [0, 1]), ("cramped", "least(id, 500)", [1])],
+    ids=["in place", "only a split key is regrouped", "without broadcasts"],
+)
+def test_sums_that_need_the_other_side_shuffle_at_most_once(sessions, session, key, shuffles):
+    cells = sessions[session].range(900, numPartitions=6).selectExpr(f"{key} AS a", "least(id % 70, 40) AS b")
     weights = sessions[session].range(41).selectExpr("id AS b", "id * id AS weight")
     sums = SparseMatrix.in_scratch(cells, ["a", "b"], 900).sums("a", {"total": "weight"}, weights)
     assert shuffles_of_cells(sums) == shuffles
