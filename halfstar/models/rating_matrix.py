@@ -6,7 +6,8 @@ Every batch adds one version of ``matrix``, all or nothing, and rewrites nothing
 - ``by_user`` and ``by_movie``: its cells of ``user_no``, ``movie_no``, ``n`` ratings and their ``total``;
 - ``events``: the ids of its events, by which a later delivery of them is recognised.
 
-All versions have the same buckets, so together they are still one bucketed table for each side.
+All versions have the same buckets, so together they are still one bucketed table for each side. A matrix
+that has taken many batches, or outgrown its buckets, is merged into a new folder by :meth:`RatingMatrix.copy_to`.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ class RatingMatrix:
     def start_from(self, ratings: DataFrame, buckets: int | None = None) -> None:
         """Store the first cells, numbering users and movies by id, unless the matrix has been started.
 
-        :param buckets: is fixed for good, so size it for growth. By default, the shuffle partitions.
+        :param buckets: is fixed for this folder, so size it for growth. By default, the shuffle partitions.
         """
         if not self.is_started:
-            layouts = {side: Layout(f"{side}_no", buckets or shuffle_partitions(self._spark)) for side in SIDES}
+            rows = ratings.selectExpr(*PAIR, "rating", "bigint(NULL) AS event_id")
             with scratch_scope(self._spark):
-                self._publish(ratings.selectExpr(*PAIR, "rating", "bigint(NULL) AS event_id"), layouts, {})
+                self._add_batch(rows, self._new_layouts(buckets), {})
 
     def add(self, events: DataFrame) -> None:
         """Add the events that have not been added before. New users and movies are numbered by their first one.
@@ -60,11 +61,28 @@ class RatingMatrix:
             events = events.select("event_id", *PAIR, "rating").dropDuplicates(["event_id"])
             events, seen = materialize_with(events, low="min(event_id)", high="max(event_id)")
             # Parquet's statistics skip the stored ids outside the batch's range.
-            known = self._store.read_all(NAME, "event_id bigint", "events")
-            known = known.where(F.col("event_id").between(F.lit(seen["low"]), F.lit(seen["high"])))
+            known = self._events().where(F.col("event_id").between(F.lit(seen["low"]), F.lit(seen["high"])))
             fresh, seen = materialize_with(events.join(known, "event_id", "left_anti"), rows="count(*)")
             if seen["rows"]:
-                self._publish(fresh, self._layouts(), self._store.latest(NAME).info["numbered"])
+                self._add_batch(fresh, self._layouts(), self._store.latest(NAME).info["numbered"])
+
+    def copy_to(self, store: Store, buckets: int | None = None) -> RatingMatrix:
+        """Write all batches as one to a folder that has no matrix, and return that copy. This one stays as it is.
+
+        The copy has one cell for each pair and one file for each bucket, and splits the keys that are heavy
+        by now. It keeps all numbers and knows the same events, so fitted models and the feed carry on with it.
+
+        :param buckets: by default, as many as this matrix has.
+        """
+        copy, info = RatingMatrix(store), self._store.latest(NAME).info
+        if copy.is_started:
+            raise FileExistsError(f"{store.root} already holds a matrix")
+        by_user, layouts = self.read().sides["user_no"], self._new_layouts(buckets or info["buckets"])
+        tables = {"events": self._events()} | {f"{side}s": self.numbering(side) for side in SIDES}
+        with scratch_scope(self._spark):
+            cells = by_user.sums(by_user.cells, {"n": "n", "total": "total"}, ["movie_no"])
+            copy._publish(cells, tables, layouts, info["numbered"])
+        return copy
 
     def numbering(self, side: str) -> DataFrame:
         """The id and the number of every ``user`` or every ``movie``."""
@@ -101,21 +119,33 @@ class RatingMatrix:
         rows = lookup(pairs, movies, "movie_no", "inner", origin=by_user.cells)
         return rows.select(*PAIR, "user_no", "movie_no", "n", *named(mean_rating="total / n", pred=model.prediction()))
 
+    def _events(self) -> DataFrame:
+        return self._store.read_all(NAME, "event_id bigint", "events")
+
+    def _new_layouts(self, buckets: int | None) -> dict[str, Layout]:
+        return {side: Layout(f"{side}_no", buckets or shuffle_partitions(self._spark)) for side in SIDES}
+
     def _layouts(self) -> dict[str, Layout]:
         info = self._store.latest(NAME).info
         return {side: Layout(f"{side}_no", info["buckets"], dict(info["splits"][side])) for side in SIDES}
 
-    def _publish(self, rows: DataFrame, layouts: dict[str, Layout], numbered: dict[str, int]) -> None:
-        pairs = rows.groupBy(PAIR).agg(*named(n="count(*)", total="sum(rating)", first="min(event_id)"))
-        pairs, seen = materialize_with(pairs, cells="count(*)")
-        tables, cells = {"events": rows.select("event_id").dropna()}, pairs
-        info = {"buckets": layouts[USER.name].buckets, "numbered": {}, "splits": {}}
+    def _add_batch(self, rows: DataFrame, layouts: dict[str, Layout], given: dict[str, int]) -> None:
+        pairs = materialize(rows.groupBy(PAIR).agg(*named(n="count(*)", total="sum(rating)", first="min(event_id)")))
+        tables, cells, numbered = {"events": rows.select("event_id").dropna()}, pairs, {}
 
-        newcomers = concurrently(self._spark, lambda side: self._newcomers(pairs, side, numbered.get(side, 0)), SIDES)
+        newcomers = concurrently(self._spark, lambda side: self._newcomers(pairs, side, given.get(side, 0)), SIDES)
         for side, (numbers, count) in zip(SIDES, newcomers, strict=True):
-            tables[f"{side}s"], info["numbered"][side] = numbers, count
+            tables[f"{side}s"], numbered[side] = numbers, count
             cells = lookup(cells, self.numbering(side).union(numbers), f"{side}_id", "inner", origin=pairs)
-        cells, bucketing = materialize(cells.select("user_no", "movie_no", "n", "total")), {}
+        self._publish(cells, tables, layouts, numbered)
+
+    def _publish(
+        self, cells: DataFrame, tables: dict[str, DataFrame], layouts: dict[str, Layout], numbered: dict[str, int]
+    ) -> None:
+        """Write ``cells`` once for either side, in one version with the other ``tables``."""
+        cells, seen = materialize_with(cells.select("user_no", "movie_no", "n", "total"), cells="count(*)")
+        info = {"buckets": layouts[USER.name].buckets, "numbered": numbered, "splits": {}}
+        tables, bucketing = dict(tables), {}
         for side in SIDES:
             layout = layouts[side].fitted_to(cells, seen["cells"])
             tables[f"by_{side}"], bucketing[f"by_{side}"] = layout.sliced(cells), layout.bucketing

@@ -45,6 +45,35 @@ def test_numbers_follow_ids_and_then_first_events_and_never_change(spark, tmp_pa
     assert len(store.versions("matrix")) == 3
 
 
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_a_copy_merges_the_batches_into_new_buckets_and_carries_on_where_they_ended(sessions, session):
+    spark = sessions[session]
+    matrix = RatingMatrix(Store(spark))
+    # Movie 7 is no heavier than the one bucket at first, but too heavy for one of four.
+    matrix.start_from(small_table(spark, [(0, user, 7, 1.0 + user % 5) for user in range(300)], EVENTS), buckets=1)
+    delivered = [(1, 5, 7, 4.0), (2, 900, 8, 2.0)]
+    matrix.add(small_table(spark, delivered, EVENTS))
+    model, copy = matrix.fit(), matrix.copy_to(Store(spark), buckets=4)
+
+    assert_same_rows(copy.predict(model), matrix.predict(model))
+    by_user, by_movie = (copy.read().sides[key] for key in ("user_no", "movie_no"))
+    assert by_user.cells.count() == by_movie.cells.count() == 301
+    assert len(by_user.cells.inputFiles()) == 4 and list(by_movie.layout.splits) == [0]
+
+    copy.add(small_table(spark, [*delivered, (3, -1, 9, 3.0)], EVENTS))
+    touched = copy.predict(copy.fit()).where("user_id IN (5, 900, -1)").drop("pred")
+    assert_same_rows(touched, [(5, 7, 5, 0, 2, 2.5), (900, 8, 300, 1, 1, 2.0), (-1, 9, 301, 2, 1, 3.0)])
+    assert matrix.read().sides["user_no"].cells.count() == 302
+
+
+def test_an_empty_matrix_is_copied_but_not_over_another(spark):
+    matrix, store = RatingMatrix(Store(spark)), Store(spark)
+    matrix.start_from(small_table(spark, [], EVENTS))
+    assert matrix.copy_to(store).read().sides["movie_no"].cells.isEmpty()
+    with pytest.raises(FileExistsError):
+        matrix.copy_to(store)
+
+
 def test_the_feed_is_added_without_the_ratings_despite_stops(spark, awkward_data, tmp_path, despite_stops):
     output = tmp_path / "out"
     RatingMatrix(Store(spark, str(output))).start_from(read_rated(spark, awkward_data))
