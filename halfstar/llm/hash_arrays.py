@@ -13,17 +13,15 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from halfstar.llm.arrow_files import new_folder, open_arrays, write_arrays
 from halfstar.llm.words import binary_array, block_slices, changes, edges_of
 from halfstar.session import shuffle_partitions
-from halfstar.storage import files
 from halfstar.storage.scratch import materialize
 
 SUBTOTALS = "shard int, size bigint, packed boolean, hashes binary, values binary"
@@ -60,7 +58,7 @@ class HashTable:
         values = np.zeros((self.width, len(distinct)))
         numbers, edges = _by_shard(distinct, self.shards)
         for shard, rows in zip(numbers.tolist(), map(slice, edges, edges[1:]), strict=True):
-            values[:, rows] = _search(_open_shard(self.path(shard)), distinct[rows], self.width)
+            values[:, rows] = _search(open_arrays(self.path(shard)), distinct[rows], self.width)
         return values.take(places, axis=1)
 
 
@@ -107,7 +105,7 @@ def route_lookups(
 
     def answer(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tables[key[0].as_py()]
-        shard = _open_shard(table.path(key[1].as_py()))
+        shard = open_arrays(table.path(key[1].as_py()))
         for asked in (batch[rows] for batch in batches for rows in block_slices(batch["hashes"])):
             hashes = _joined(asked["hashes"], np.uint64)
             edges = edges_of(pc.binary_length(asked["hashes"]).to_numpy()) // hashes.itemsize
@@ -155,11 +153,7 @@ def write_table(
     :return: the table, and the sums of what ``finish`` reported.
     """
     spark = parts.sparkSession
-    if files.exists(spark, folder):
-        raise FileExistsError(f"{folder} is already in use")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    table = HashTable(system.makeQualified(location).toUri().toASCIIString(), shards, width)
+    table = HashTable(new_folder(spark, folder), shards, width)
 
     def store(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sums = _merged(batches, width)
@@ -255,24 +249,12 @@ def _write_shard(path: str, hashes: np.ndarray, values: np.ndarray, kind: type)
         "codes": combinations.indices.to_numpy().astype(np.min_scalar_type(len(combinations.dictionary) - 1)),
         "palette": palette,
     }
-    shard = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
-    system, location = fs.FileSystem.from_uri(path)
-    draft = f"{location}.{uuid4().hex}"
-    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, shard.schema) as writer:
-        writer.write_batch(shard)
-    system.move(draft, location)
+    write_arrays(path, arrays)
 
 
-def _open_shard(path: str) -> pa.RecordBatch:
-    system, location = fs.FileSystem.from_uri(path)
-    mappable = isinstance(system, fs.LocalFileSystem)
-    with pa.memory_map(location) if mappable else system.open_input_file(location) as source:
-        return pa.ipc.open_file(source).get_batch(0)
-
-
-def _search(shard: pa.RecordBatch, hashes: np.ndarray, width: int) -> np.ndarray:
+def _search(shard: dict[str, pa.Array], hashes: np.ndarray, width: int) -> np.ndarray:
     """Look hashes up in one shard, by a binary search within each one's directory slot."""
-    (shift, first_slot), directory, remainders, codes, palette = (column.values.to_numpy() for column in shard.columns)
+    (shift, first_slot), directory, remainders, codes, palette = (array.to_numpy() for array in shard.values())
 
     slots, wanted = _split(hashes, int(shift), remainders.dtype)
     places, beyond = (directory.take(slots - first_slot + step, mode="clip").astype(np.int64) for step in (0, 1))
