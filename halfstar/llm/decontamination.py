@@ -4,12 +4,15 @@ The algorithm (Wu and Manber, "A Fast Algorithm for Multi-Pattern Searching", 19
 instead of characters. It looks at the last block of words under the cursor. A shift table tells
 how far the cursor may jump without passing a pattern. Where it may not, the block's hash selects a
 bucket of patterns, their first blocks narrow it down, and the words themselves are compared.
+
+The corpus is read once and never shuffled. The tables of a small benchmark travel with the tasks.
+A large one is cut into shares, which tasks index side by side into files of the shared folder.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +20,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import named
-from halfstar.llm.corpus import KEY, join_by_document, keyed, reads_only, with_fields
+from halfstar.llm.arrow_files import new_folder, open_arrays, write_arrays
+from halfstar.llm.corpus import reads_only, with_fields
 from halfstar.llm.words import (
+    BLOCK_BYTES,
     GOLDEN,
     PUNCTUATION_AND_WHITESPACE,
     Words,
     alphabet,
-    block_slices,
     covered_spans,
+    edges_of,
     ranges,
     struct_array,
+    text_blocks,
 )
 from halfstar.operators.ranking import running_totals
-from halfstar.storage.scratch import materialize
+from halfstar.session import shuffle_partitions
+from halfstar.storage.scratch import scratch_path, scratch_scope
 
 LETTERS_AND_DIGITS = alphabet(PUNCTUATION_AND_WHITESPACE, lower=True)
-SPANS = "array<struct<start: bigint, end: bigint>>"
-HITS = f"n_words bigint, hits {SPANS}, items array<string>"
+HITS = "n_words bigint, hits array<struct<start: bigint, end: bigint>>, items array<string>"
 
 BLOCK_WORDS = 2
 # One cursor scans this many positions, and all cursors of a batch move in step.
 LANE_WORDS = 256
 ITEM_OVERHEAD_BYTES = 32
+# Stored tables are opened one at a time, and each searches this much text before the next is opened.
+STRETCH_BYTES = 32 << 20
 
 
 @reads_only("doc_id", "text")
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, pass_bytes: int = 8 << 20) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, share_bytes: int = 8 << 20
+) -> DataFrame:
     """Find every occurrence in ``docs`` of ``window`` consecutive words of a benchmark item.
 
     A to Z are lower-cased, and all other ASCII but letters and digits separates words. An item with
@@ -53,151 +62,198 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     columns follow :mod:`halfstar.llm.corpus`.
 
     :param benchmark: ``item_id`` and ``text``.
-    :param pass_bytes: how much benchmark text is indexed and sent to the executors at once. A
-        larger benchmark takes several passes over the corpus, with the same result.
+    :param share_bytes: how much benchmark text is indexed in one piece. It changes only the plan.
     :return: ``docs`` with ``n_words``, the ``hits`` as spans of words (from 0, end exclusive), the
         ``items`` that occur (sorted as strings), the number ``n_hit`` of words hit, and ``contaminated``.
     """
-    shares = _benchmark_shares(benchmark, pass_bytes)
-    nothing = F.lit(None).cast(SPANS)
-    if len(shares) == 1:
-        searched = with_fields(docs, _search(shares[0], window, nothing))
+    size = f"bigint(octet_length(text)) + {ITEM_OVERHEAD_BYTES} AS size"
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text", size).where("text IS NOT NULL")
+    if items.selectExpr("coalesce(sum(size), 0)").first()[0] <= share_bytes:
+        held = list(_index(items.toArrow(), window))
+        search = _search(lambda: held, BLOCK_BYTES)
     else:
-        texts = keyed(docs).select(*KEY, "text")
-        united = {name: f"array_distinct(flatten(collect_set({name})))" for name in ("hits", "items")}
-        found = None
-        for share in shares[1:]:
-            more = with_fields(texts, _search(share, window, nothing)).where("size(hits) > 0").select(*KEY, *united)
-            found = materialize((found.unionByName(more) if found else more).groupBy(KEY).agg(*named(**united)))
-        earlier = join_by_document(keyed(docs), found.withColumnRenamed("items", "earlier_items"))
-        searched = (
-            with_fields(earlier, _search(shares[0], window, F.col("hits")))
-            .withColumn("items", F.expr("array_union(items, coalesce(earlier_items, array()))"))
-            .select(*docs.columns, "n_words", "hits", "items")
-        )
-    return searched.withColumns(
+        paths = _index_in_shares(items, window, share_bytes)
+        search = _search(lambda: map(PatternSet.load, paths), STRETCH_BYTES)
+    return with_fields(docs, search).withColumns(
         {
-            "items": F.sort_array(F.array_compact("items")),
+            "items": F.sort_array(F.array_distinct(F.array_compact("items"))),
             "n_hit": F.expr("aggregate(hits, 0L, (words, span) -> words + span.end - span.start)"),
             "contaminated": F.expr("size(hits) > 0"),
         }
     )
 
 
+@dataclass(frozen=True)
 class PatternSet:
-    """The search tables for the distinct patterns of one length.
+    """The search tables for the distinct patterns of one ``length``.
 
     The shortest pattern limits every shift, so patterns of other lengths get tables of their own.
+    The ``patterns`` are in the order of their ``bucket_keys``, and ``items`` lists the ids of each one's items.
     """
 
-    def __init__(self, words: Words, hashes: np.ndarray, starts: np.ndarray, length: int, items: np.ndarray) -> None:
-        """Index the runs of ``length`` words at ``starts``, which come from the numbered ``items``."""
-        self.length, self.block = length, min(BLOCK_WORDS, length)
-        distinct = self._spelled(words, starts).dictionary_encode()
-        self.patterns, kinds = distinct.dictionary, distinct.indices.to_numpy()
-        self.items = items[np.argsort(kinds)]
-        _, firsts, self.item_counts = np.unique(kinds, return_index=True, return_counts=True)
-        self.item_starts = np.cumsum(self.item_counts) - self.item_counts
-
-        starts, last_block = starts[firsts], length - self.block
-        self.unused_bits = 64 - (16 * (len(starts) + length)).bit_length()
-        self.shifts = np.full(1 << (64 - self.unused_bits), last_block + 1, np.min_scalar_type(length))
+    length: int
+    shifts: np.ndarray
+    bucket_keys: np.ndarray
+    patterns: pa.Array
+    items: pa.LargeListArray
+
+    @staticmethod
+    def of(words: Words, hashes: np.ndarray, starts: np.ndarray, length: int, items: pa.DictionaryArray) -> PatternSet:
+        """Index the runs of ``length`` words at ``starts``, each of which comes from one of ``items``."""
+        distinct = _spelled(words, starts, length).dictionary_encode()
+        kinds = distinct.indices.to_numpy()
+        _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+        owners = pa.LargeListArray.from_arrays(edges_of(counts), items.take(np.argsort(kinds)))
+
+        starts, last_block = starts[firsts], _last_block(length)
+        shifts = np.full(1 << (16 * (len(starts) + length)).bit_length(), last_block + 1, np.min_scalar_type(length))
         for offset in range(last_block + 1):
-            self.shifts[self._block_hashes(hashes, starts + offset) >> self.unused_bits] = last_block - offset
-        keys = self._bucket_keys(hashes, starts)
-        self.bucketed = np.argsort(keys)
-        self.bucket_keys = keys[self.bucketed]
+            shifts[_slots(_block_hashes(hashes, starts + offset, length), shifts)] = last_block - offset
+        keys = _bucket_keys(hashes, starts, length)
+        order = np.argsort(keys)
+        return PatternSet(length, shifts, keys[order], distinct.dictionary.take(order), owners.take(order))
+
+    def save(self, path: str) -> None:
+        """Store the tables in one file."""
+        write_arrays(path, vars(self) | {"length": np.array([self.length])})
+
+    @staticmethod
+    def load(path: str) -> PatternSet:
+        """Open stored tables without copying them."""
+        length, shifts, bucket_keys, patterns, items = open_arrays(path).values()
+        return PatternSet(length[0].as_py(), shifts.to_numpy(), bucket_keys.to_numpy(), patterns, items)
 
     def search(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start of every occurrence that lies within one text, and the number of its pattern."""
         starts = self._unshifted(hashes)
-        keys = self._bucket_keys(hashes, starts)
+        keys = _bucket_keys(hashes, starts, self.length)
         first = np.searchsorted(self.bucket_keys, keys)
         sizes = np.searchsorted(self.bucket_keys, keys, "right") - first
-        starts, patterns = np.repeat(starts, sizes), self.bucketed[ranges(first, sizes)]
+        starts, patterns = np.repeat(starts, sizes), ranges(first, sizes)
         if not len(starts):
             return starts, patterns
-        same = np.asarray(pc.equal(self._spelled(words, starts), self.patterns.take(patterns)))
+        same = np.asarray(pc.equal(_spelled(words, starts, self.length), self.patterns.take(patterns)))
         confirmed = same & (words.owners(starts) == words.owners(starts + self.length - 1))
         return starts[confirmed], patterns[confirmed]
 
     def _unshifted(self, hashes: np.ndarray) -> np.ndarray:
         """The positions that the shift table cannot rule out."""
-        positions = len(hashes) - self.length + 1
+        positions, last_block = len(hashes) - self.length + 1, _last_block(self.length)
         cursors = np.arange(0, positions, LANE_WORDS)
         limits, found = np.minimum(cursors + LANE_WORDS, positions), [cursors[:0]]
         while len(cursors):
-            shifts = self.shifts[self._block_hashes(hashes, cursors + self.length - self.block) >> self.unused_bits]
+            shifts = self.shifts[_slots(_block_hashes(hashes, cursors + last_block, self.length), self.shifts)]
             found.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             cursors, limits = cursors[cursors < limits], limits[cursors < limits]
         return np.concatenate(found)
 
-    def _block_hashes(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        combined = hashes[starts]
-        for step in range(1, self.block):
-            combined = combined * GOLDEN + hashes[starts + step]
-        return combined
-
-    def _bucket_keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The last block's hash above the first block's: sorted keys form buckets by suffix, ordered by prefix."""
-        suffixes = self._block_hashes(hashes, starts + self.length - self.block)
-        return (suffixes << 32) | (self._block_hashes(hashes, starts) >> 32)
-
-    def _spelled(self, words: Words, starts: np.ndarray) -> pa.Array:
-        spelled = words.spelled((starts[:, None] + np.arange(self.length)).ravel())
-        runs = pa.LargeListArray.from_arrays(np.arange(len(starts) + 1) * self.length, spelled)
-        return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary()))
-
-
-def _benchmark_shares(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
-    """Divide the items into shares that exceed ``pass_bytes`` by at most one item."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").where("text IS NOT NULL")
-    size = f"bigint(octet_length(text)) + {ITEM_OVERHEAD_BYTES}"
-    total = items.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
-    if total <= pass_bytes:
-        return [items]
-    filled = running_totals(items.distinct(), ["item_id", "text"], filled=size)
-    numbered = materialize(filled.selectExpr("item_id", "text", f"(filled - 1) div {pass_bytes} AS share"))
-    return [numbered.where(f"share = {share}").drop("share") for share in range(math.ceil(total / pass_bytes))]
-
-
-def _search(share: DataFrame, window: int, earlier_hits: Column) -> Column:
-    """Index a share of the benchmark, and return the column that searches ``text`` for it."""
-    table = share.toArrow()
-    ids = table["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    words = Words.of(table["text"], LETTERS_AND_DIGITS)
-    hashes, lengths, pattern_sets = words.hashes(), np.minimum(words.counts, window), []
+
+class Findings:
+    """A block of texts, split and hashed once, and what the pattern sets have found in it so far."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words.of(texts, LETTERS_AND_DIGITS)
+        self.hashes, nothing = self.words.hashes(), np.empty(0, np.int64)
+        self.starts, self.ends, self.rows, self.ids = [nothing], [nothing], [nothing], [pa.array([], pa.string())]
+
+    def search_for(self, patterns: PatternSet) -> None:
+        """Add the occurrences of ``patterns``, and each text's items among them."""
+        starts, numbers = patterns.search(self.words, self.hashes)
+        if len(starts):
+            rows, numbers = _distinct_pairs(self.words.owners(starts), numbers)
+            owners = patterns.items.take(numbers)
+            items = owners.flatten()
+            rows, codes = _distinct_pairs(np.repeat(rows, owners.value_lengths()), items.indices.to_numpy())
+            self.starts.append(starts)
+            self.ends.append(starts + patterns.length)
+            self.rows.append(rows)
+            self.ids.append(items.dictionary.take(codes).cast(pa.string()))
+
+    def by_text(self) -> pa.Array:
+        """The :data:`HITS` of each text. An item is listed once for each pattern set that found it."""
+        rows, counts = np.concatenate(self.rows), self.words.counts
+        ids = pa.concat_arrays(self.ids).take(np.argsort(rows))
+        return struct_array(
+            n_words=counts,
+            hits=covered_spans(self.words, np.concatenate(self.starts), np.concatenate(self.ends)),
+            items=pa.ListArray.from_arrays(edges_of(np.bincount(rows, minlength=len(counts))), ids),
+        )
+
+
+def _index(items: pa.Table, window: int) -> Iterator[PatternSet]:
+    """A pattern set for each length of pattern that some items have."""
+    ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    words = Words.of(items["text"], LETTERS_AND_DIGITS)
+    hashes, lengths = words.hashes(), np.minimum(words.counts, window)
     for length in np.unique(lengths[lengths > 0]).tolist():
         counts = np.where(lengths == length, words.counts - length + 1, 0)
-        starts, items = ranges(words.bounds[:-1], counts), np.repeat(ids.indices.to_numpy(), counts)
-        pattern_sets.append(PatternSet(words, hashes, starts, length, items))
-
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier in batches:
-            for rows in block_slices(texts):
-                yield _scan(texts[rows], earlier[rows], pattern_sets, ids.dictionary)
-
-    return F.arrow_udf(scan, HITS)("text", earlier_hits)
-
-
-def _scan(texts: pa.Array, earlier: pa.ListArray, pattern_sets: list[PatternSet], item_ids: pa.Array) -> pa.Array:
-    """Search a block of texts, and merge the hits with those of earlier passes."""
-    words = Words.of(texts, LETTERS_AND_DIGITS)
-    hashes, first_words = words.hashes(), np.repeat(words.bounds[:-1], earlier.value_lengths().fill_null(0))
-    starts, ends = ([first_words + field.to_numpy()] for field in earlier.flatten().flatten())
-    # A text's number in the upper half and a pattern's or item's in the lower one make a pair that sorts by text.
-    pairs = [np.empty(0, np.int64)]
-    for patterns in pattern_sets:
-        found, numbers = patterns.search(words, hashes)
-        starts.append(found)
-        ends.append(found + patterns.length)
-        rows, numbers = np.divmod(np.unique((words.owners(found) << 32) | numbers), 1 << 32)
-        counts = patterns.item_counts[numbers]
-        pairs.append((np.repeat(rows, counts) << 32) | patterns.items[ranges(patterns.item_starts[numbers], counts)])
-    rows, items = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
-    return struct_array(
-        n_words=words.counts,
-        hits=covered_spans(words, np.concatenate(starts), np.concatenate(ends)),
-        items=pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), item_ids.take(items)),
-    )
+        owners = ids.take(np.repeat(np.arange(len(ids)), counts))
+        yield PatternSet.of(words, hashes, ranges(words.bounds[:-1], counts), length, owners)
+
+
+def _index_in_shares(items: DataFrame, window: int, share_bytes: int) -> list[str]:
+    """Index shares that exceed ``share_bytes`` by at most one item, and return the files: ``window`` a share at most."""
+    spark = items.sparkSession
+    folder = new_folder(spark, scratch_path(spark, "patterns"))
+
+    def store(share: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        paths = []
+        for patterns in _index(members, window):
+            paths.append(f"{folder}/{share[0].as_py():06d}-{patterns.length}.arrow")
+            patterns.save(paths[-1])
+        return pa.table({"path": pa.array(paths, pa.string())})
+
+    with scratch_scope(spark):
+        # In order of size, the short items that need tables of their own gather in the first shares.
+        filled = running_totals(items.distinct(), ["size", "item_id", "text"], filled="size")
+        shares = filled.withColumn("share", F.expr(f"(filled - 1) div {share_bytes}"))
+        # With a stated number of partitions, Spark does not merge these costly tasks for being small in bytes.
+        dealt = shares.repartition(shuffle_partitions(spark), "share").groupBy("share")
+        return sorted(path for (path,) in dealt.applyInArrow(store, "path string").collect())
+
+
+def _search(pattern_sets: Callable[[], Iterable[PatternSet]], stretch_bytes: int) -> Column:
+    """The column that searches ``text``, going through the pattern sets once for every ``stretch_bytes`` of it."""
+
+    def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for stretch in text_blocks(columns, stretch_bytes):
+            blocks = [Findings(texts) for texts in text_blocks([stretch])]
+            for patterns in pattern_sets():
+                for block in blocks:
+                    block.search_for(patterns)
+            yield from map(Findings.by_text, blocks)
+
+    return F.arrow_udf(scan, HITS)("text")
+
+
+def _last_block(length: int) -> int:
+    return max(length - BLOCK_WORDS, 0)
+
+
+def _block_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    combined = hashes[starts]
+    for step in range(1, min(BLOCK_WORDS, length)):
+        combined = combined * GOLDEN + hashes[starts + step]
+    return combined
+
+
+def _slots(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The leading bits of each hash, as a place in a table whose size is a power of two."""
+    return hashes >> (64 - (len(table) - 1).bit_length())
+
+
+def _bucket_keys(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """The last block's hash above the first block's: sorted keys form buckets by suffix, ordered by prefix."""
+    suffixes = _block_hashes(hashes, starts + _last_block(length), length)
+    return (suffixes << 32) | (_block_hashes(hashes, starts, length) >> 32)
+
+
+def _spelled(words: Words, starts: np.ndarray, length: int) -> pa.Array:
+    spelled = words.spelled((starts[:, None] + np.arange(length)).ravel())
+    runs = pa.LargeListArray.from_arrays(np.arange(len(starts) + 1) * length, spelled)
+    return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary()))
+
+
+def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique((rows << 32) | numbers), 1 << 32)
