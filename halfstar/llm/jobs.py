@@ -24,10 +24,10 @@ from halfstar.llm.packing import BestFit, pack_pieces
 from halfstar.llm.privacy import DETECTORS, GENERALISED, REMOVED, sanitise
 from halfstar.llm.quality_rules import apply_quality_rules
 from halfstar.llm.resampling import fit_importance, resample
+from halfstar.llm.sieve import sieve
 from halfstar.llm.spelling import Spelling, group_variants, word_occurrences
 from halfstar.llm.substrings import remove_repeated_passages
 from halfstar.llm.tokens import default_tokenizer, token_pieces
-from halfstar.operators.joins import lookup
 
 END_ID = 2
 TRAINING_SEQUENCE = BestFit(tokens=1024, documents=128, attention=1024**2)
@@ -60,7 +60,7 @@ def quality_selection(
     if share is None:
         share = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()[0]
     good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    model = fit_importance(lookup(docs, good, "doc_id", "left_semi"), docs)
+    model = fit_importance(sieve(docs, good), docs)
     return resample(docs, model, share, seed, example_words).drop("text")
 
 

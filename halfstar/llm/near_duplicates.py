@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from halfstar.functions.expressions import named
 from halfstar.llm.corpus import KEY, join_by_document, keyed, reads_only
 from halfstar.llm.minhash import BAND_HASHES, Similarity, survivors
+from halfstar.llm.sieve import sieve
 from halfstar.llm.words import edges_of, group_blocks, row_blocks
 from halfstar.operators.graph import connected_labels
-from halfstar.operators.joins import fits_broadcast, lookup, salted_join
+from halfstar.operators.joins import lookup, salted_join
 from halfstar.storage.scratch import materialize, materialize_with, result_only
 
 DEFAULT_SIMILARITY = Similarity()
@@ -52,9 +53,8 @@ class Texts:
         self.repeat_an_id = docs.groupBy("doc_id").count().where("count > 1").count() > 0
 
     def fetched_for(self, wanted: DataFrame) -> DataFrame:
-        """Add ``text`` to stored, distinct rows that each name a document. If they are few, no other text moves."""
-        keys = wanted.select(KEY)
-        rows = join_by_document(self.rows, F.broadcast(keys), "left_semi") if fits_broadcast(keys) else self.rows
+        """Add ``text`` to stored, distinct rows that each name a document. Other stored texts do not move."""
+        rows = sieve(self.rows, wanted.select(KEY), null_safe=True)
         return self.once(join_by_document(rows, wanted, "inner"))
 
     def once(self, derived: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """The rows that :func:`mark_near_duplicates` keeps, with the columns of ``docs`` and a repeated row only once."""
     texts = Texts(docs)
     surplus = _grouped(texts, similarity, TILE_NODES).where("component_id IS NOT NULL AND NOT doc_id <=> component_id")
-    kept = lookup(keyed(docs), materialize(surplus.select(KEY)), KEY, "left_anti", null_safe=True)
+    kept = sieve(keyed(docs), materialize(surplus.select(KEY)), "left_anti", null_safe=True)
     return (kept.dropDuplicates(KEY) if texts.repeat_an_id else kept).select(docs.columns)
 
 
