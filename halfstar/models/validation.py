@@ -1,93 +1,25 @@
-"""Cross-validating the four-effect model: all folds and all penalties share four passes over the ratings.
-
-Each pass looks a row's movie and user up once, for all folds together. Only then is the row counted
-for every fold that trains on it, so the joins never carry more rows than the ratings have.
-"""
+"""Cross-validating the four-effect model: all folds and all penalties share one shuffle of the ratings."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named, stack
-from halfstar.models.effects import GENRES_AND_YEAR, Effect, EffectsModel, fit_on_cells, variant
+from halfstar.functions.ratings import PAIR
+from halfstar.models.effects import ALL_EFFECTS
+from halfstar.models.sweeps import sweep_folds
 from halfstar.models.tuning import LAMBDA_GRID, mark_best
-from halfstar.operators.joins import fits_broadcast, gather, lookup
-from halfstar.storage.scratch import materialize, materialize_with
-from halfstar.storage.sizes import narrowed
-
-PER_FOLD = [Effect.on("fold", effect.key) for effect in GENRES_AND_YEAR]
 
 
 def cross_validate(
     ratings: DataFrame, catalogue: DataFrame, folds: int, grid: Sequence[float] = LAMBDA_GRID
 ) -> DataFrame:
     """Score the four-effect model on each fold of ``rating_id``: ``lam``, ``mean_rmse``, ``sd_rmse`` and ``best``."""
-    rows = ratings.selectExpr("user_id", "movie_id", "rating", f"int(pmod(rating_id, {folds})) AS own_fold")
-    traits, penalties = narrowed(catalogue, "movie_id", "genres", "year"), list(map(double, grid))
-    movies, means = _movie_totals(rows, folds)
-    mu = f"array({', '.join(map(double, means))})[fold]"
-    less_movie = [f"rating - mu - excess / (n_m + {lam})" for lam in penalties]
-    less_user = [f"{left} - b_u[{index}]" for index, left in enumerate(less_movie)]
-
-    def in_folds(attached: DataFrame, fold: str) -> DataFrame:
-        """Each row as the model of a ``fold`` sees it."""
-        seen = attached.withColumn("fold", F.expr(fold)).selectExpr("*", f"{mu} AS mu", "counts[fold] AS n_m")
-        return seen.selectExpr("*", "totals[fold] - n_m * mu AS excess")
-
-    def in_training(attached: DataFrame) -> DataFrame:
-        return in_folds(attached, f"explode(array_remove(sequence(0, {folds - 1}), own_fold))")
-
-    def together(attached: DataFrame, key: str) -> DataFrame:
-        # Once a lookup has scattered a key's rows, a partial sum per fold and penalty would outweigh them.
-        return attached if fits_broadcast(movies) else gather(attached, key, origin=rows)
-
-    with_movies = lookup(rows, movies, "movie_id")
-    shrunk = (f"sum({left}) / (count(*) + {lam})" for left, lam in zip(less_movie, penalties, strict=True))
-    users = materialize(
-        in_training(together(with_movies, "user_id"))
-        .groupBy("user_id", "fold")
-        .agg(*named(b_u=f"array({', '.join(shrunk)})"))
-        .groupBy("user_id")
-        .agg(*named(**{f"b_u_{fold}": f"first(b_u) FILTER (WHERE fold = {fold})" for fold in range(folds)}))
-    )
-    with_users = lookup(with_movies, users, "user_id", origin=rows)
-    b_u = F.expr(f"CASE fold {' '.join(f'WHEN {fold} THEN b_u_{fold}' for fold in range(folds))} END")
-
-    lefts = [f"left_{index}" for index in range(len(grid))]
-    cells = materialize(
-        in_training(with_users)
-        .withColumn("b_u", b_u)
-        .groupBy("movie_id", "fold")
-        .agg(*named(n="count(*)", **{name: f"sum({left})" for name, left in zip(lefts, less_user, strict=True)}))
-        .join(traits, "movie_id", "left")
-        .groupBy("fold", "genres", "year")
-        .agg(*named(n="sum(n)", **{name: f"sum({name})" for name in lefts}))
-    )
-    last = fit_on_cells(EffectsModel(0.0, 0, [variant(lam, PER_FOLD) for lam in grid]), PER_FOLD, cells)
-
-    held = in_folds(with_users, "own_fold").withColumn("b_u", b_u).where("n_m > 0 AND b_u IS NOT NULL")
-    # Per movie, the errors' number, mean and variance give their squares after any further effect of the movie.
-    moments = {f"{kind}_{at}": f"{kind}({left})" for at, left in enumerate(less_user) for kind in ("avg", "var_pop")}
-    held = materialize(held.groupBy("movie_id", "fold").agg(*named(n="count(*)", **moments)))
-    errors = {
-        f"rmse_{index}": f"sqrt(sum(n * (var_pop_{index} + pow(avg_{index} - {last.prediction(index)}, 2))) / sum(n))"
-        for index in last.indices
-    }
-    points = (f"{lam}, avg({name}), stddev_samp({name})" for lam, name in zip(penalties, errors, strict=True))
-    per_fold = last.attach(held, catalogue).groupBy("fold").agg(*named(**errors))
+    rows = ratings.select(*PAIR, *named(rating="double(rating)", fold=f"int(pmod(rating_id, {folds}))"))
+    sweep = sweep_folds(rows.where("rating IS NOT NULL"), catalogue, folds, grid)
+    errors = {f"rmse_{at}": f"sqrt({sweep.squared_error(len(ALL_EFFECTS), at)} / sum(held))" for at in range(len(grid))}
+    points = (f"{double(lam)}, avg({name}), stddev_samp({name})" for lam, name in zip(grid, errors, strict=True))
+    per_fold = sweep.cells.groupBy("fold").agg(*named(**errors))
     return mark_best(per_fold.selectExpr(stack("lam, mean_rmse, sd_rmse", points)), "mean_rmse", "lam")
-
-
-def _movie_totals(rows: DataFrame, folds: int) -> tuple[DataFrame, list[float | None]]:
-    """Each movie's ``counts`` and ``totals`` of the rows that each fold trains on, and each fold's mean."""
-
-    def per_fold(value: str) -> str:
-        return f"array({', '.join(f'sum(if(own_fold = {fold}, 0, {value}))' for fold in range(folds))})"
-
-    means = {f"mu_{fold}": f"try_divide(sum(totals[{fold}]), sum(counts[{fold}]))" for fold in range(folds)}
-    movies = rows.groupBy("movie_id").agg(*named(counts=per_fold("1"), totals=per_fold("rating")))
-    movies, seen = materialize_with(movies, **means)
-    return movies, [seen[name] for name in means]
