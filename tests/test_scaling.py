@@ -58,3 +58,9 @@ def written(monkeypatch):
 def test_cross_validation_stores_no_user_effects(large, data, written):
     assert JOBS["cross_validated_lambda"](large, data, grid=[0, 2]).where("mean_rmse > 0").count() == 2
     assert written and not any(table.has_arrays_by_user for table in written)
+
+
+def test_tuning_keeps_only_the_combinations_that_it_scores_while_the_refit_keeps_all(large, data, written):
+    JOBS["custom_effects_model"](large, data, models={"own": [["user_id", "genres"]]}, grid=[1, 2])
+    assert [table.rows for table in written if table.has_arrays_by_user] == [2]
+    assert {table.rows for table in written if table.types.get("b_user_id_genres") == "double"} == {11 * 3}
