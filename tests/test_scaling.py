@@ -3,12 +3,15 @@
 from typing import NamedTuple
 from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
-from tests.support import plan_of, write_data
+from halfstar.operators.inner_products import Tuning, top_inner_products
+from halfstar.storage.store import small_table
+from tests.support import assert_same_rows, plan_of, write_data
 
 JOBS = find_jobs()
 
@@ -64,3 +67,17 @@ def test_tuning_keeps_only_the_combinations_that_it_scores_while_the_refit_keeps
     JOBS["custom_effects_model"](large, data, models={"own": [["user_id", "genres"]]}, grid=[1, 2])
     assert [table.rows for table in written if table.has_arrays_by_user] == [2]
     assert {table.rows for table in written if table.types.get("b_user_id_genres") == "double"} == {11 * 3}
+
+
+def test_a_search_stores_a_query_once_per_shelf_and_not_per_cell(spark, written):
+    queries, items = np.random.default_rng(3).normal(size=(2, 500, 6))
+    tables = (
+        small_table(spark, list(enumerate(vectors.tolist())), f"{key} bigint, vector array<double>")
+        for key, vectors in {"query_id": queries, "item_id": items}.items()
+    )
+    nothing = small_table(spark, [], "query_id bigint, item_id bigint")
+    found = top_inner_products(*tables, nothing, 3, Tuning(first_tier=4, tile_side=8))
+    best = np.argsort(-queries @ items.T)[:, :3].tolist()
+    expected = [(query, item, rank) for query, row in enumerate(best) for rank, item in enumerate(row, 1)]
+    assert_same_rows(found.hits.drop("score"), expected)
+    assert max(table.rows for table in written) == 500
