@@ -1,27 +1,28 @@
 """Scoring each year's ratings with a movie and user model that is fitted on all earlier years.
 
-All the fits share two passes over the ratings. A rating tests its own year's model and trains every
-later one. Per user and year, a few sums of both kinds give the user's effect and then the squared
-error, so the user effects are never joined back to the ratings.
+All the fits share one shuffle of the ratings, into blocks of users. A rating tests its own year's model
+and trains every later one. A task takes its block through the models one after the other, so it holds
+one year's user effects at a time, and only each year's counts and squared errors leave it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from halfstar.functions.expressions import double, named, stack
+from halfstar.functions.expressions import double, named
 from halfstar.functions.times import plausible_time, utc_year
-from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize
+from halfstar.operators.user_blocks import Block, UserBlocks
+from halfstar.storage.scratch import borrowed, materialize
 from halfstar.storage.store import small_table
 
 SCHEMA = "test_year int, n_train bigint, n_test bigint, rmse double, n_known bigint, rmse_known double"
-# The parts that a rating can play for the model of ``test_year``.
-ROLES = {"train": "year < test_year", "test": "year = test_year", "known": "year = test_year AND b_m IS NOT NULL"}
+SQUARES = "test_year bigint, n_train bigint, n_test bigint, n_known bigint, of_test double, of_known double"
 
 
 class _Fit(NamedTuple):
@@ -34,26 +35,23 @@ class _Fit(NamedTuple):
 
 def backtest_by_year(ratings: DataFrame, lam: float) -> DataFrame:
     """One row per year but the first, scoring all its ratings and those with a known user and movie."""
-    dated = ratings.where(plausible_time()).select("user_id", "movie_id", "rating", utc_year().alias("year"))
+    dated = ratings.where(plausible_time())
+    dated = dated.select("user_id", "movie_id", *named(rating="double(rating)"), utc_year().alias("year"))
     movie_years = materialize(dated.groupBy("movie_id", "year").agg(*named(n="count(*)", total="sum(rating)")))
     fits = _fits(movie_years)
     if not fits:
         return small_table(ratings.sparkSession, [], SCHEMA)
 
-    models = (f"{fit.test_year}, {fit.n_train}L, {double(fit.mu)}, b_{fit.test_year}" for fit in fits)
-    errors = (
-        lookup(dated, _movie_effects(movie_years, fits, lam), "movie_id")
-        .selectExpr("user_id", "rating", "year", stack("test_year, n_train, mu, b_m", models))
-        .where("year <= test_year")
-        .withColumn("error", F.expr("rating - mu - coalesce(b_m, 0)"))
-    )
+    effects = _movie_effects(movie_years, fits, lam)
     scores = named(
-        n_test="sum(test_n)",
-        rmse=_rmse("test", "true"),
-        n_known="sum(if(train_n > 0, known_n, 0))",
-        rmse_known=_rmse("known", "train_n > 0"),
+        n_test="sum(n_test)",
+        rmse="sqrt(sum(of_test) / sum(n_test))",
+        n_known="sum(n_known)",
+        rmse_known="sqrt(try_divide(sum(of_known), sum(n_known)))",
     )
-    return _user_sums(errors, lam).groupBy("test_year", "n_train").agg(*scores)
+    with borrowed(ratings.sparkSession, lambda: UserBlocks.in_scratch(dated)) as blocks:
+        squares = _squared_errors(blocks, effects, list(map(tuple, fits)), lam)
+        return materialize(squares.groupBy(*named(test_year="int(test_year)"), "n_train").agg(*scores))
 
 
 def _fits(movie_years: DataFrame) -> list[_Fit]:
@@ -77,18 +75,28 @@ def _movie_effects(movie_years: DataFrame, fits: list[_Fit], lam: float) -> Data
     return materialize(movie_years.groupBy("movie_id").agg(*columns))
 
 
-def _user_sums(errors: DataFrame, lam: float) -> DataFrame:
-    """Per model and user, each role's count, sum and sum of squares of ``error``, and the user's effect."""
-    sums = {
-        f"{role}_{name}": f"sum(if({condition}, {term}, 0))"
-        for role, condition in ROLES.items()
-        for name, term in {"n": "1", "sum": "error", "squares": "error * error"}.items()
-    }
-    users = errors.groupBy("test_year", "n_train", "user_id").agg(*named(**sums))
-    return users.withColumn("b_u", F.expr(f"if(train_n > 0, train_sum / (train_n + {double(lam)}), 0)"))
+def _squared_errors(
+    blocks: UserBlocks, effects: DataFrame, fits: list[tuple[int, int, float]], lam: float
+) -> DataFrame:
+    """The :data:`SQUARES` of each block and model. The fits are plain tuples, so tasks need not import this module."""
+
+    def less_movie(part: Block, year: int, mu: float) -> np.ndarray:
+        return part.cells["rating"] - mu - np.nan_to_num(part.of_movies(f"b_{year}"))[part.movie]
+
+    def user_sums(block: Block) -> Iterator[np.ndarray]:
+        for year, _, mu in fits:
+            train = block.where(block.cells["year"] < year)
+            yield train.per_user()
+            yield train.per_user(np.nan_to_num(less_movie(train, year, mu)))
 
+    def squares(block: Block, sums: Iterator[np.ndarray]) -> pa.Table:
+        rows = []
+        for year, n_train, mu in fits:
+            test, n_u, total = block.where(block.cells["year"] == year), next(sums), next(sums)
+            of_test = (less_movie(test, year, mu) - (total / (np.maximum(n_u, 1) + lam))[test.user]) ** 2
+            of_known = of_test[(n_u > 0)[test.user] & ~np.isnan(test.of_movies(f"b_{year}"))[test.movie]]
+            counts = {"test_year": year, "n_train": n_train, "n_test": len(of_test), "n_known": len(of_known)}
+            rows.append(counts | {"of_test": np.nansum(of_test), "of_known": np.nansum(of_known)})
+        return pa.Table.from_pylist(rows)
 
-def _rmse(role: str, which_users: str) -> str:
-    users = f"FILTER (WHERE {which_users})"
-    squares = f"sum({role}_squares - 2 * b_u * {role}_sum + b_u * b_u * {role}_n) {users}"
-    return f"sqrt(try_divide(abs({squares}), sum({role}_n) {users}))"
+    return blocks.map_with_sums(effects, user_sums, squares, SQUARES)

@@ -81,3 +81,10 @@ def test_a_search_stores_a_query_once_per_shelf_and_not_per_cell(spark, written)
     expected = [(query, item, rank) for query, row in enumerate(best) for rank, item in enumerate(row, 1)]
     assert_same_rows(found.hits.drop("score"), expected)
     assert max(table.rows for table in written) == 500
+
+
+def test_a_backtest_keeps_no_sums_for_every_user_and_year(large, data, written):
+    result = JOBS["yearly_backtest"](large, data)
+    plans = [plan_of(result), *(table.plan for table in written)]
+    assert_same_rows(result.select("test_year", "n_train", "n_test"), [(2012, 26, 31), (2013, 57, 13)])
+    assert not any("Aggregate" in line and "user_id" in line for plan in plans for line in plan.splitlines())
