@@ -88,3 +88,15 @@ def test_a_backtest_keeps_no_sums_for_every_user_and_year(large, data, written):
     plans = [plan_of(result), *(table.plan for table in written)]
     assert_same_rows(result.select("test_year", "n_train", "n_test"), [(2012, 26, 31), (2013, 57, 13)])
     assert not any("Aggregate" in line and "user_id" in line for plan in plans for line in plan.splitlines())
+
+
+def test_a_repeated_study_stores_no_user_effects_for_every_penalty(large, data, written):
+    steps = JOBS["repeated_study"](large, data, grid=[0, 2], runs=[(1, 0.1, 0.15)])
+    assert steps.where("rmse > 0").count() == 6
+    assert not any(table.has_arrays_by_user for table in written)
+
+
+@pytest.mark.parametrize("job", ["estimated_penalties", "refit_effects", "validation_predictions"])
+def test_tuning_on_a_split_stores_no_user_effects_for_every_penalty(large, data, written, job):
+    assert JOBS[job](large, data, grid=[0, 2]).count() > 0
+    assert not any(table.has_arrays_by_user for table in written)
