@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import named, stack
-from halfstar.operators.joins import fits_broadcast, lookup, tiled_join
+from halfstar.operators.joins import bounded_tasks, fits_broadcast, lookup, tiled_join
 from halfstar.operators.ranking import SCORE_DECIMALS, running_totals
 from halfstar.operators.sums import sum_arrays
 from halfstar.storage.scratch import materialize, materialize_with
@@ -37,7 +37,8 @@ def compare_within_raters(scores: DataFrame) -> DataFrame:
     :return: for each ``item`` and each later ``rival``, their ``games`` and the item's ``wins``.
     """
     scores = materialize(scores.select("rater", "item", F.round("score", SCORE_DECIMALS).alias("score")))
-    games = tiled_join(scores, scores.toDF("rater", "rival", "rival_score"), "rater").where("item < rival")
+    rivals = scores.toDF("rater", "rival", "rival_score")
+    games = tiled_join(scores, rivals, "rater", bounded_tasks(scores)).where("item < rival")
     return games.groupBy("item", "rival").agg(*named(games="count(*)", wins="sum(1 + sign(score - rival_score)) / 2"))
 
 

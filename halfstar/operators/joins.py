@@ -22,12 +22,15 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 MOST_HOT_KEYS = 10_000
 # How often a key that just fills one task is expected to show up when key frequencies are estimated.
 SIGHTINGS_PER_TASK = 1_000
+# A task that sorts or groups narrow rows gets this many times the rows that a single key may send to it.
+KEYS_PER_TASK = 10
 
 # The partition number separates even identical rows, and is the same when a task is retried.
 _ONE_SALT = "spark_partition_id() % coalesce(_salts, 1)"
 _EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
 
 _known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], DataFrame | None]] = WeakKeyDictionary()
+_known_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def lookup(
@@ -38,6 +41,7 @@ def lookup(
     *,
     null_safe: bool = False,
     origin: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with ``table``. The result equals a plain join's.
 
@@ -50,6 +54,7 @@ def lookup(
     :param null_safe: whether a null key matches a null key.
     :param origin: a frame with all the keys of ``rows`` that is cheaper to inspect; in a chain of
         lookups, the one that the chain starts from.
+    :param tasks: how many tasks a shuffled join has at least, such as :func:`bounded_tasks`.
     """
     keys = _checked(keys, how)
     if fits_broadcast(table):
@@ -61,7 +66,7 @@ def lookup(
     if only_looks_small:
         # Left to itself, Spark would broadcast the table on the strength of its compressed size.
         table = table.hint("merge")
-    return salted_join(rows, table, keys, how, null_safe=null_safe, origin=origin)
+    return salted_join(rows, table, keys, how, null_safe=null_safe, origin=origin, tasks=tasks)
 
 
 def salted_join(
@@ -72,26 +77,29 @@ def salted_join(
     *,
     null_safe: bool = False,
     origin: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The shuffled form of :func:`lookup`, for a table that is known to grow with the rows."""
     keys = _checked(keys, how)
     if (hot := hot_keys(rows if origin is None else origin, keys)) is not None:
         rows, table = _salted(rows, hot, keys, _ONE_SALT), _salted(table, hot, keys, _EVERY_SALT)
         keys = [*keys, "_salt"]
+    rows, table = _in_tasks(rows, keys, tasks), _in_tasks(table, keys, tasks)
     return _join(rows, table, keys, how, null_safe).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], tasks: int | None = None) -> DataFrame:
     """An inner join on keys that repeat on both sides, for a result that is filtered or summed at once.
 
     A key with a few thousand rows on each side is no skew that Spark could see, yet it makes millions
     of pairs in one task. Both sides of such a key are cut into strips, and the tiles in which two
     strips meet are dealt out over all tasks. The sides are read twice, so they should be stored.
+    ``tasks`` is as in :func:`lookup`.
     """
     keys, spark = _checked(keys, "inner"), left.sparkSession
-    capacity, tasks = rows_per_task(spark), shuffle_partitions(spark)
+    capacity, parts = rows_per_task(spark), max(shuffle_partitions(spark), tasks or 1)
     sides = left.select(*keys, *named(_left="true")).union(right.select(*keys, *named(_left="false")))
-    strips = {name: f"int(least(ceil({name} / {math.isqrt(capacity)}), {4 * tasks}))" for name in ("_down", "_across")}
+    strips = {name: f"int(least(ceil({name} / {math.isqrt(capacity)}), {4 * parts}))" for name in ("_down", "_across")}
     grids, seen = materialize_with(
         sides.groupBy(keys)
         .agg(*named(_down="count_if(_left)", _across="count_if(NOT _left)"))
@@ -103,7 +111,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
         keys="count(*)",
     )
     if not seen["keys"]:
-        return _join(left, right, keys, "inner", False)
+        return _join(_in_tasks(left, keys, tasks), _in_tasks(right, keys, tasks), keys, "inner", False)
     tile = [*keys, *strips]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -111,7 +119,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
             _join(rows, F.broadcast(grids), keys, "left", False)
             .withColumn(own, F.pmod(F.hash(*rows.columns), F.expr(f"coalesce({own}, 1)")))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
-            .repartition(tasks, *tile)
+            .repartition(parts, *tile)
         )
 
     # Spark does not count the copies when it estimates a side, and might broadcast one.
@@ -119,16 +127,33 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str]) ->
     return _join(dealt(left, "_down", "_across"), across, tile, "inner", False).drop(*strips)
 
 
-def gather(rows: DataFrame, key: str, origin: DataFrame | None = None) -> DataFrame:
+def gather(rows: DataFrame, key: str, origin: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Bring each key's rows together, those of a hot key in several pieces.
 
     This pays ahead of an aggregation whose state is far wider than its input: narrow rows cross
     the network instead of one wide partial result per key and partition. ``origin`` is as in :func:`lookup`.
+    Without a number of ``tasks``, Spark sizes them by their compressed bytes.
     """
-    hot = hot_keys(rows if origin is None else origin, [key])
+    hot, number = hot_keys(rows if origin is None else origin, [key]), [tasks] if tasks else []
     if hot is None:
-        return rows.repartition(key)
-    return _salted(rows, hot, [key], _ONE_SALT).repartition(key, "_salt").drop("_salt")
+        return rows.repartition(*number, key)
+    return _salted(rows, hot, [key], _ONE_SALT).repartition(*number, key, "_salt").drop("_salt")
+
+
+def bounded_tasks(rows: DataFrame, weight: float = 1) -> int | None:
+    """How many tasks it takes for each to hold a bounded number of ``rows``, or ``None`` if they are few anyway.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times as much once they are sorted or grouped.
+
+    :param rows: are counted once, so they should come from storage.
+    :param weight: for how many narrow rows one of these counts.
+    """
+    if stored_small(rows):
+        return None
+    if rows not in _known_counts:
+        _known_counts[rows] = rows.count()
+    shares = _known_counts[rows] * weight / rows_per_task(rows.sparkSession)
+    return math.ceil(max(shares / KEYS_PER_TASK, min(shares, rows.sparkSession.sparkContext.defaultParallelism), 1))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -197,6 +222,10 @@ def _estimate_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None
     return None if found == "[]" else spark.range(1, numPartitions=1).select(parsed)
 
 
+def _in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     return _join(rows, F.broadcast(hot), keys, "left", True).withColumn("_salt", F.expr(salt)).drop("_salts")
 

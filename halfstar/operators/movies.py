@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import NO_GENRES, genre_labels, genre_pieces, year_of
 from halfstar.functions.expressions import named, strict_sum
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import bounded_tasks, gather, lookup
 from halfstar.operators.ranking import SCORE_DECIMALS, running_totals
 
 # The charts by release year start after this year; earlier ones have too few movies.
@@ -60,3 +60,16 @@ def per_genre(rows: DataFrame, catalogue: DataFrame, origin: DataFrame | None =
     labels = catalogue.select("movie_id", genre_labels().alias("labels"))
     described = lookup(rows, labels, "movie_id", "inner", origin=origin)
     return described.withColumn("genre", F.explode("labels")).drop("labels")
+
+
+def per_user_and_genre(ratings: DataFrame, catalogue: DataFrame, *carried: str, **measures: str) -> DataFrame:
+    """Aggregate the rows of :func:`per_genre` to SQL ``measures`` by ``user_id`` and ``genre``.
+
+    There are nearly as many groups as ratings. So the ratings go to their users' tasks, of bounded size,
+    before they are repeated for each genre. The measures may use the ``carried`` columns of the catalogue.
+    """
+    labels, tasks = catalogue.select("movie_id", *carried, genre_labels().alias("labels")), bounded_tasks(ratings)
+    rows = lookup(ratings, labels, "movie_id", "inner", tasks=tasks)
+    if tasks:
+        rows = gather(rows, "user_id", ratings, tasks)
+    return rows.withColumn("genre", F.explode("labels")).groupBy("user_id", "genre").agg(*named(**measures))

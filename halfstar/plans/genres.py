@@ -12,7 +12,7 @@ from halfstar.functions.catalogue import genre_labels
 from halfstar.functions.expressions import named
 from halfstar.models.preferences import compare_within_raters, fit_strengths
 from halfstar.operators.itemsets import frequent_itemsets, with_lift
-from halfstar.operators.movies import per_genre
+from halfstar.operators.movies import per_user_and_genre
 from halfstar.operators.ranking import running_totals
 from halfstar.sources.tables import read_rated, read_table
 from halfstar.storage.scratch import materialize_with, result_only
@@ -47,8 +47,8 @@ def genre_preference_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def fit() -> DataFrame:
-        rows = per_genre(read_rated(spark, data_dir), read_table(spark, data_dir, "movies"))
-        scores = rows.groupBy(*named(rater="user_id", item="genre")).agg(*named(score="avg(rating)"))
+        ratings, movies = read_rated(spark, data_dir), read_table(spark, data_dir, "movies")
+        scores = per_user_and_genre(ratings, movies, score="avg(rating)").toDF("rater", "item", "score")
         genres = fit_strengths(compare_within_raters(scores)).withColumnRenamed("item", "genre")
         return running_totals(genres, [F.round("strength", STRENGTH_DECIMALS), "genre"], rank="1")
 

@@ -1,5 +1,6 @@
 """What jobs store and shuffle when their input is large, shown on a few rows that are treated as many."""
 
+import re
 from typing import NamedTuple
 from urllib.parse import urlparse
 
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
+from halfstar.operators import joins
 from halfstar.operators.inner_products import Tuning, top_inner_products
+from halfstar.session import DEFAULT_ROWS_PER_TASK
 from halfstar.storage.store import small_table
 from tests.support import assert_same_rows, plan_of, write_data
 
@@ -58,6 +61,16 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def eight_rows_a_task(monkeypatch):
+    monkeypatch.setattr(joins, "KEYS_PER_TASK", 8 / DEFAULT_ROWS_PER_TASK)
+
+
+def fixed_tasks(key, *plans):
+    """The numbers of tasks of the shuffles by one key that Spark may not coalesce."""
+    return set(map(int, re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", "".join(plans))))
+
+
 def test_cross_validation_stores_no_user_effects(large, data, written):
     assert JOBS["cross_validated_lambda"](large, data, grid=[0, 2]).where("mean_rmse > 0").count() == 2
     assert written and not any(table.has_arrays_by_user for table in written)
@@ -100,3 +113,9 @@ def test_a_repeated_study_stores_no_user_effects_for_every_penalty(large, data,
 def test_tuning_on_a_split_stores_no_user_effects_for_every_penalty(large, data, written, job):
     assert JOBS[job](large, data, grid=[0, 2]).count() > 0
     assert not any(table.has_arrays_by_user for table in written)
+
+
+def test_genres_are_averaged_and_compared_in_as_many_tasks_as_the_rows_need(large, data, written, eight_rows_a_task):
+    assert JOBS["genre_preference_strengths"](large, data).count() == 3
+    plans = [table.plan for table in written]
+    assert fixed_tasks("user_id", *plans) == {9} and fixed_tasks("rater", *plans) == {5}
