@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
@@ -99,14 +99,15 @@ class CurrentRatings:
 
     def start_from(self, ratings: DataFrame) -> None:
         """Fill the table from a ratings table, unless that has been done."""
-        self._table.upsert(self._latest(self._candidates(ratings.where(on_scale()), "ratings", "rating_id")), number=0)
+        self._table.start_from(self._candidates(ratings.where(on_scale()), "ratings", "rating_id"), self._by_recency())
 
     def merge(self, events: DataFrame) -> None:
         """Apply a batch of feed events, all or nothing. Only the pairs that it changes are written."""
         incoming = self._candidates(events.where(on_scale() | F.isnull("rating")), "rating_feed", "event_id")
         stored = self._table.read(matching=incoming.select(PAIR))
         rivals = stored.withColumn("is_new", F.lit(False)).unionByName(incoming.withColumn("is_new", F.lit(True)))
-        self._table.upsert(self._latest(rivals, "is_new").where("is_new").drop("is_new"))
+        latest = top_k(rivals, PAIR, [*self._by_recency(), "is_new"], 1)
+        self._table.upsert(latest.where("is_new").drop("rank", "is_new"))
 
     def read(self) -> DataFrame:
         """The ratings that stand, each with the table that it came from as ``origin``."""
@@ -117,10 +118,9 @@ class CurrentRatings:
         return rows.selectExpr(*PAIR, "rating", "ts", f"'{origin}' AS origin", f"{id_column} AS source_id")
 
     @staticmethod
-    def _latest(candidates: DataFrame, *tie_breaks: str) -> DataFrame:
+    def _by_recency() -> list[Column]:
         time = F.when(plausible_time(), F.col("ts")).otherwise(0)
-        order = [time.desc(), F.expr("origin = 'rating_feed'").desc(), F.desc("source_id"), *tie_breaks]
-        return top_k(candidates, PAIR, order, 1).drop("rank")
+        return [time.desc(), F.expr("origin = 'rating_feed'").desc(), F.desc("source_id")]
 
 
 class FoldedUserEffects:

@@ -8,9 +8,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import bounded_tasks, hot_keys, stored_small
+from halfstar.operators.key_filter import sift
+from halfstar.operators.ranking import top_k
 from halfstar.session import shuffle_partitions
 from halfstar.storage import files
 from halfstar.storage.scratch import materialize_with, scratch_scope
@@ -19,6 +22,9 @@ from halfstar.storage.store import ROWS, Store, Version, small_table
 DELETED, BUCKET = "deleted", "bucket"
 # So many of the newest versions stay readable, for replays and for readers that are still at work.
 KEPT_VERSIONS = 4
+# Buckets are regrouped once they average so many more files than their bytes would fill at the smallest good size.
+SPARE_FILES = 8
+SMALLEST_FILE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -48,10 +54,30 @@ class KeyedTable:
             return small_table(self.store.spark, [], self.schema)
         if matching is None:
             return self._rows(version, range(version.info["buckets"]))
-        touched = self._bucketed(matching, version.info["buckets"]).select(BUCKET).distinct().collect()
-        rows = self._rows(version, (bucket for (bucket,) in touched))
+        touched = dict(self._bucketed(matching, version.info["buckets"]).groupBy(BUCKET).count().collect())
+        rows = self._rows(version, touched)
+        if not stored_small(rows):
+            rows, _ = sift(rows, matching, sum(touched.values()))
         return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
 
+    def start_from(self, candidates: DataFrame, order: Sequence[Column | str]) -> None:
+        """Make upsert 0 from each key's first candidate in ``order``, unless the table has been written before.
+
+        Many candidates are ranked by the same shuffle that takes them to their buckets. They are read several times.
+        """
+        if self.store.has(self.name):
+            return
+        spark, tasks = self.store.spark, bounded_tasks(candidates)
+        if not tasks or hot_keys(candidates, self.keys[:1]) is not None or candidates.isEmpty():
+            self.upsert(top_k(candidates, self.keys, order, 1).drop("rank"), number=0)
+            return
+        count = shuffle_partitions(spark)
+        piece = F.pmod(F.hash(self.keys[0]), F.lit(math.ceil(2 * tasks / count)))
+        dealt = self._bucketed(candidates, count).withColumn("_piece", piece).repartition(tasks, BUCKET, "_piece")
+        rows = top_k(dealt, [BUCKET, "_piece", *self.keys], order, 1)
+        rows = rows.to(small_table(spark, [], f"{self.schema}, {BUCKET} int").schema)
+        self._publish(rows, count, dict.fromkeys(range(count)), 0)
+
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``, one per key; those with a true ``deleted`` column are removed.
 
@@ -64,20 +90,32 @@ class KeyedTable:
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         changes = changes.to(small_table(spark, [], f"{self.schema}, {DELETED} boolean").schema)
         with scratch_scope(spark):
-            changes, seen = materialize_with(self._bucketed(changes, count), touched=f"to_json(collect_set({BUCKET}))")
+            changes, seen = materialize_with(
+                self._bucketed(changes, count), touched=f"to_json(collect_set({BUCKET}))", rows="count(*)"
+            )
             if not (touched := json.loads(seen["touched"])):
                 return
+            unchanged = None
             if latest:
+                stored = self._rows(latest, touched)
+                if not stored_small(stored) and not _fragmented(stored, len(touched)):
+                    # Rows that no change can concern are in their buckets already, and are copied without a shuffle.
+                    stored, unchanged = sift(stored, changes.select(*self.keys), seen["rows"])
                 # Only the changes have a value for ``deleted``, which is how they win over the stored rows.
-                rivals = changes.unionByName(self._bucketed(self._rows(latest, touched), count), True)
+                rivals = changes.unionByName(self._bucketed(stored, count), True)
                 values = (column for column in rivals.columns if column not in self.keys)
                 changes = rivals.groupBy(*self.keys).agg(*(F.max_by(v, F.isnotnull(DELETED)).alias(v) for v in values))
-            tables = {ROWS: changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).hint("rebalance", BUCKET)}
-            info = {"buckets": count, "folders": (self._folders(latest) if latest else {}) | dict.fromkeys(touched)}
-            version = self.store.publish(self.name, tables, info, number=number, partition_by=BUCKET)
-        self._written.add(self._folder(version))
+            merged = changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED).hint("rebalance", BUCKET)
+            if unchanged is not None:
+                merged = merged.unionByName(self._bucketed(unchanged, count))
+            self._publish(merged, count, (self._folders(latest) if latest else {}) | dict.fromkeys(touched), number)
         self._remove_superseded()
 
+    def _publish(self, rows: DataFrame, count: int, folders: dict[int, str | None], number: int | None) -> None:
+        info = {"buckets": count, "folders": folders}
+        version = self.store.publish(self.name, {ROWS: rows}, info, number=number, partition_by=BUCKET)
+        self._written.add(self._folder(version))
+
     @property
     def _root(self) -> str:
         return f"{self.store.root}/{self.name}/"
@@ -115,3 +153,7 @@ class KeyedTable:
                 system, location = files.locate(self.store.spark, f"{self._root}{folder}")
                 system.delete(location, True)
             self._written.intersection_update(needed)
+
+
+def _fragmented(rows: DataFrame, buckets: int) -> bool:
+    return len(rows.inputFiles()) > SPARE_FILES * buckets + files.stored_bytes(rows) // SMALLEST_FILE_BYTES

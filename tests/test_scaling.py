@@ -12,8 +12,10 @@ from pyspark.sql import DataFrameWriter
 from halfstar.cli import find_jobs
 from halfstar.operators import joins
 from halfstar.operators.inner_products import Tuning, top_inner_products
+from halfstar.operators.key_filter import sift
 from halfstar.session import DEFAULT_ROWS_PER_TASK
-from halfstar.storage.store import small_table
+from halfstar.storage.keyed import KeyedTable
+from halfstar.storage.store import Store, small_table
 from tests.support import assert_same_rows, plan_of, write_data
 
 JOBS = find_jobs()
@@ -119,3 +121,22 @@ def test_genres_are_averaged_and_compared_in_as_many_tasks_as_the_rows_need(larg
     assert JOBS["genre_preference_strengths"](large, data).count() == 3
     plans = [table.plan for table in written]
     assert fixed_tasks("user_id", *plans) == {9} and fixed_tasks("rater", *plans) == {5}
+
+
+def test_sifting_loses_no_match_and_lets_few_other_rows_pass(spark):
+    rows, keys = spark.range(20_000).toDF("key"), spark.range(0, 20_000, 20).selectExpr("int(id) AS key")
+    possible, others = ({row.key for row in part.collect()} for part in sift(rows, keys, 1000))
+    assert set(range(0, 20_000, 20)) <= possible and len(possible) < 2000
+    assert others == set(range(20_000)) - possible
+
+
+def test_a_keyed_table_is_filled_by_one_shuffle_and_its_unchanged_rows_need_none(large, written, eight_rows_a_task):
+    table = KeyedTable(Store(large), "table", "key bigint, value bigint", ["key"])
+    table.start_from(large.range(200).selectExpr("id % 100 AS key", "id AS value"), ["value"])
+    assert sum(step.plan.count("Exchange hashpartitioning") for step in written) == 1
+    changes = [(1, -1, False), (2, 0, True), (100, 5, False)]
+    table.upsert(small_table(large, changes, f"{table.schema}, deleted boolean"))
+    assert_same_rows(table.read(), [(0, 0), (1, -1), *((key, key) for key in range(3, 100)), (100, 5)])
+    *_, last_branch = re.split(r"\n {3}\+- ", written[-1].plan)
+    above_stored_rows = last_branch.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_stored_rows and "Exchange" not in above_stored_rows
