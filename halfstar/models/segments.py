@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named, stack
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import bounded_tasks, gather, lookup
 from halfstar.operators.ranking import running_totals
 from halfstar.storage.scratch import materialize, materialize_with
 from halfstar.storage.store import small_table
 
 FOLDED_WIDTH = 64
+# A narrow row takes about as much memory as this many places of a mix.
+PLACES_PER_ROW = 8
 # Distances that differ by less than this are the same but for rounding.
 SAME_DISTANCE = 1e-9
 MEMBER_SCHEMA = "user_id bigint, segment int, distance double"
@@ -50,7 +52,7 @@ def segment_users(counts: DataFrame, segments: int, seed: int = 1, unsettled: fl
     while True:
         members, counted = materialize_with(members, **{str(at): f"count_if(segment = {at})" for at in range(segments)})
         sizes = {int(segment): users for segment, users in counted.items() if users}
-        centres, distances = _measure(mixes.join(members, "user_id"), sizes)
+        centres, distances = _measure(_by_user(mixes).join(members, "user_id"), sizes)
         members, seen = materialize_with(distances, unsettled="avg(int(nearest != segment))", worst="max(distance)")
         if len(sizes) < segments and seen["worst"] > SAME_DISTANCE:
             # k-means can leave a segment empty; the user who fits their own segment worst then founds it.
@@ -66,6 +68,12 @@ def segment_users(counts: DataFrame, segments: int, seed: int = 1, unsettled: fl
     return Segmentation(members.drop("nearest"), centres.selectExpr(stack("segment, users, genre, share", shares)))
 
 
+def _by_user(mixes: DataFrame) -> DataFrame:
+    """Deal many users out to tasks of bounded size, ahead of sums that are far wider than their rows."""
+    tasks = bounded_tasks(mixes)
+    return gather(mixes, "user_id", tasks=tasks) if tasks else mixes
+
+
 def _starting_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     """Cluster mixes in which the commonest genres have a place each, and rarer ones share those places."""
     genres, seen = materialize_with(mixes.groupBy("genre").count(), genres="count(*)")
@@ -73,10 +81,15 @@ def _starting_segments(mixes: DataFrame, segments: int, seed: int) -> DataFrame:
     ranked = running_totals(genres, [F.desc("count"), "genre"], rank="1")
     places = ranked.selectExpr("genre", f"rank % {width} AS place")
     sums = ", ".join(f"sum(if(place = {place}, share, 0))" for place in range(width))
-    folded = materialize(lookup(mixes, places, "genre").groupBy("user_id").agg(*named(mix=f"array({sums})")))
-    folded = folded.withColumn("features", array_to_vector("mix"))
+    placed = lookup(_by_user(mixes), places, "genre", origin=mixes)
+    stored = materialize(placed.groupBy("user_id").agg(*named(mix=f"array({sums})")))
+    folded = examples = stored.withColumn("features", array_to_vector("mix"))
+    if tasks := bounded_tasks(stored, 1 + width / PLACES_PER_ROW):
+        # Mixes are mostly zeros, so a small file unfolds into a large block of the dense vectors that MLlib keeps.
+        examples = stored.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+        examples = examples.withColumn("features", array_to_vector("mix"))
     clustering = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
-    return clustering.fit(folded).transform(folded).select("user_id", "segment")
+    return clustering.fit(examples).transform(folded).select("user_id", "segment")
 
 
 def _measure(placed: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow.dataset as ds
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
@@ -140,3 +141,10 @@ def test_a_keyed_table_is_filled_by_one_shuffle_and_its_unchanged_rows_need_none
     *_, last_branch = re.split(r"\n {3}\+- ", written[-1].plan)
     above_stored_rows = last_branch.partition("FileScan")[0]
     assert "BroadcastHashJoin" in above_stored_rows and "Exchange" not in above_stored_rows
+
+
+def test_mixes_are_clustered_in_as_many_tasks_as_the_users_need(large, data, monkeypatch, eight_rows_a_task):
+    plans, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda clustering, rows: plans.append(plan_of(rows)) or fit(clustering, rows))
+    assert JOBS["user_taste_segments"](large, data, segments=2).count() == 11
+    assert fixed_tasks("user_id", *plans) == {2}
