@@ -1,20 +1,35 @@
-"""Iterative fits, in which the effects adjust to one another instead of being fitted once in order."""
+"""Iterative fits, in which the effects adjust to one another instead of being fitted once in order.
+
+The ratings are sorted into blocks of users once. An iteration then moves only figures per movie: the
+users adjust to those inside their blocks, and their effects are stored just once, at the end.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
-from halfstar.models.effects import GENRES, MOVIE, USER, YEAR, fit_effects, shrunk_mean
+from halfstar.functions.ratings import PAIR
+from halfstar.models.effects import GENRES, MOVIE, USER, YEAR, fit_effects
 from halfstar.operators.joins import lookup
+from halfstar.operators.user_blocks import Block, UserBlocks
 from halfstar.storage.scratch import materialize, materialize_with
 
 log = logging.getLogger(__name__)
 
+# A pass holds only a few numbers per rating, and the larger the blocks, the fewer a movie is sent to.
+CELLS_PER_ROW = 50
+
+# Gives, from ratings, what the effects are to explain.
+Target = Callable[[np.ndarray], np.ndarray]
+
 
 class NotConverged(RuntimeError):
     """An iterative fit ran out of iterations."""
@@ -32,19 +47,20 @@ def backfit(ratings: DataFrame, catalogue: DataFrame, lam: float, iterations: in
     """Refit the four effects in turn, each on what the other three leave, watching the training RMSE.
 
     Genres and year belong to the movie, so three of the four updates need only per-movie totals of
-    what the user effects leave. An iteration reads the ratings twice.
+    what the user effects leave. An iteration reads the ratings once.
     """
     if iterations < 1:
         raise ValueError(f"backfitting needs at least one iteration, not {iterations}")
     start = fit_effects(ratings, effects=[MOVIE], lam=lam)
-    deviation, penalty = f"(rating - {double(start.mu)})", double(lam)
+    blocks, deviation, penalty = _in_blocks(ratings), _deviation(start.mu), double(lam)
     movies = lookup(start.tables[MOVIE.name], catalogue.select("movie_id", "genres", "year"), "movie_id")
     movies = materialize(movies.selectExpr("movie_id", "genres", "year", "n_m", "b_m", "0D AS b_g", "0D AS b_y"))
 
     tables, progress = {}, []
     for iteration in range(1, iterations + 1):
-        tables[USER.name] = _user_effects(ratings, movies, "b_m + b_g + b_y", deviation, lam)
-        movies = materialize(_with_leftovers(movies, ratings, tables[USER.name], deviation))
+        if iteration == iterations:
+            tables[USER.name] = _user_effects(blocks, movies, "b_m + b_g + b_y", deviation, lam)
+        movies = materialize(_with_leftovers(blocks, movies, "b_m + b_g + b_y", deviation, lam))
         for effect, other in ((GENRES, YEAR), (YEAR, GENRES)):
             value = f"sum(leftover - n_m * (b_m + {other.column})) / (sum(n_m) + {penalty})"
             columns = named(**{effect.count: "sum(n_m)", effect.column: value})
@@ -64,7 +80,7 @@ def solve_least_squares(ratings: DataFrame, lam: float, tolerance: float, max_it
     """Find the movie and user effects that minimise squared error plus ``lam`` times their squares.
 
     The best user effects follow exactly from the movie effects, which leaves a symmetric linear
-    system in the movie effects alone. Preconditioned conjugate gradients solve it with two passes
+    system in the movie effects alone. Preconditioned conjugate gradients solve it with one pass
     over the ratings per iteration, and need far fewer iterations than updating the two in turn.
 
     The figure watched is the gap: how far any effect is from its best value given the others.
@@ -74,12 +90,12 @@ def solve_least_squares(ratings: DataFrame, lam: float, tolerance: float, max_it
     if lam <= 0:
         raise ValueError(f"the minimum is unique only for a positive penalty, not {lam}")
     start = fit_effects(ratings, effects=[MOVIE], lam=lam)
-    deviation, weight = f"(rating - {double(start.mu)})", f"(n_m + {double(lam)})"
+    blocks, deviation, weight = _in_blocks(ratings), _deviation(start.mu), f"(n_m + {double(lam)})"
 
-    def with_imbalance(movies: DataFrame, name: str, values: str, target: str) -> DataFrame:
+    def with_imbalance(movies: DataFrame, name: str, values: str, target: Target) -> DataFrame:
         """Add how far each movie's equation is off, once the users have adjusted to ``values``."""
-        movies = _with_leftovers(movies, ratings, _user_effects(ratings, movies, values, target, lam), target)
-        return movies.withColumn(name, F.expr(f"leftover - {weight} * {values}")).drop("leftover", "squares")
+        movies = _with_leftovers(blocks, movies, values, target, lam, squares=False)
+        return movies.withColumn(name, F.expr(f"leftover - {weight} * {values}")).drop("leftover")
 
     movies = start.tables[MOVIE.name].selectExpr("movie_id", "n_m", "b_m", "0D AS direction")
     movies = materialize(with_imbalance(movies, "imbalance", "b_m", deviation))
@@ -91,28 +107,75 @@ def solve_least_squares(ratings: DataFrame, lam: float, tolerance: float, max_it
         progress.append(gap)
         log.info("least squares, iteration %d: gap %g", len(progress), gap)
         if gap <= tolerance:
-            users = _user_effects(ratings, movies, "b_m", deviation, lam)
+            users = _user_effects(blocks, movies, "b_m", deviation, lam)
             return JointFit({MOVIE.name: movies.select("movie_id", "n_m", "b_m"), USER.name: users}, progress)
         if len(progress) >= max_iterations:
             raise NotConverged(f"the gap is still {gap:g} after {max_iterations} iterations; wanted {tolerance:g}")
 
         direction = F.expr(f"imbalance / {weight} + {double(size / size_before)} * direction")
-        probed = with_imbalance(movies.withColumn("direction", direction), "change", "direction", "0D")
+        probed = with_imbalance(movies.withColumn("direction", direction), "change", "direction", np.zeros_like)
         probed, along = materialize_with(probed, curvature="-sum(direction * change)")
         step, size_before = double(size / along["curvature"]), size
         moved = named(b_m=f"b_m + {step} * direction", imbalance=f"imbalance + {step} * change")
         movies = probed.select("movie_id", "n_m", "direction", *moved)
 
 
-def _user_effects(ratings: DataFrame, movies: DataFrame, offset: str, target: str, lam: float) -> DataFrame:
-    """Fit the user effects on what each movie's ``offset`` leaves of ``target``."""
-    rows = lookup(ratings, movies.selectExpr("movie_id", f"{offset} AS offset"), "movie_id")
-    effect = shrunk_mean(f"{target} - offset", lam)
-    return materialize(rows.groupBy("user_id").agg(*named(n_u="count(*)", b_u=effect)))
+def _in_blocks(ratings: DataFrame) -> UserBlocks:
+    return UserBlocks.in_scratch(ratings.select(*PAIR, *named(rating="double(rating)")), CELLS_PER_ROW)
+
+
+def _deviation(mu: float | None) -> Target:
+    return lambda ratings: ratings - (np.nan if mu is None else mu)
+
+
+def _once_users_adjust(
+    blocks: UserBlocks,
+    offsets: DataFrame,
+    target: Target,
+    lam: float,
+    report: Callable[[Block, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Fit the user effects on what each movie's ``offset`` leaves of ``target``; ``report`` gets counts and effects."""
+
+    def user_sums(block: Block) -> list[np.ndarray]:
+        left = target(block.cells["rating"]) - block.of_movies("offset")[block.movie]
+        present = ~np.isnan(left)
+        return [block.per_user(), block.per_user(present), block.per_user(np.where(present, left, 0))]
+
+    def kernel(block: Block, sums: Iterator[np.ndarray]) -> pa.Table:
+        n_u, present, total = sums
+        return report(block, n_u, np.where(present > 0, total / (n_u + lam), np.nan))
+
+    return blocks.map_with_sums(offsets, user_sums, kernel, schema)
+
+
+def _user_effects(blocks: UserBlocks, movies: DataFrame, offset: str, target: Target, lam: float) -> DataFrame:
+    """Store the user effects on what each movie's ``offset`` leaves of ``target``."""
+
+    def report(block: Block, n_u: np.ndarray, b_u: np.ndarray) -> pa.Table:
+        columns = {"user_id": block.users, "n_u": n_u.astype(np.int64), "b_u": pa.array(b_u, from_pandas=True)}
+        return pa.table(columns).filter(block.at_home)
+
+    schema = f"user_id {dict(blocks.cells.dtypes)['user_id']}, n_u bigint, b_u double"
+    offsets = movies.select("movie_id", *named(offset=offset))
+    return materialize(_once_users_adjust(blocks, offsets, target, lam, report, schema))
+
+
+def _with_leftovers(
+    blocks: UserBlocks, movies: DataFrame, offset: str, target: Target, lam: float, squares: bool = True
+) -> DataFrame:
+    """Set each movie's ``leftover``, and its sum of ``squares``: what the :func:`_user_effects` leave of ``target``."""
+    powers = {"leftover": 1, "squares": 2} if squares else {"leftover": 1}
 
+    def report(block: Block, _: np.ndarray, b_u: np.ndarray) -> pa.Table:
+        block = block.identified()
+        left, rated = target(block.cells["rating"]) - b_u[block.user], block.per_movie() > 0
+        sums = (np.where(rated, block.per_movie(left**power), np.nan) for power in powers.values())
+        columns = [block.movies["movie_id"], *(pa.array(values, from_pandas=True) for values in sums)]
+        return pa.table(columns, ["movie_id", *powers])
 
-def _with_leftovers(movies: DataFrame, ratings: DataFrame, users: DataFrame, target: str) -> DataFrame:
-    """Set each movie's sum, and sum of ``squares``, of what the user effects leave of ``target``."""
-    rows = lookup(ratings, users.select("user_id", "b_u"), "user_id")
-    sums = rows.groupBy("movie_id").agg(*named(leftover=f"sum({target} - b_u)", squares=f"sum(pow({target} - b_u, 2))"))
-    return movies.drop("leftover", "squares").join(sums, "movie_id")
+    schema = ", ".join([f"movie_id {dict(blocks.cells.dtypes)['movie_id']}", *(f"{name} double" for name in powers)])
+    parts = _once_users_adjust(blocks, movies.select("movie_id", *named(offset=offset)), target, lam, report, schema)
+    sums = materialize(parts.groupBy("movie_id").agg(*named(**{name: f"sum({name})" for name in powers})))
+    return movies.drop(*powers).join(sums, "movie_id")

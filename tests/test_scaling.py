@@ -148,3 +148,11 @@ def test_mixes_are_clustered_in_as_many_tasks_as_the_users_need(large, data, mon
     monkeypatch.setattr(KMeans, "fit", lambda clustering, rows: plans.append(plan_of(rows)) or fit(clustering, rows))
     assert JOBS["user_taste_segments"](large, data, segments=2).count() == 11
     assert fixed_tasks("user_id", *plans) == {2}
+
+
+@pytest.mark.parametrize(
+    ("job", "settings"), [("backfit_effects", {"iterations": 2}), ("penalised_least_squares", {"tolerance": 1e-3})]
+)
+def test_an_iterative_fit_stores_the_user_effects_only_once(large, data, written, job, settings):
+    JOBS[job](large, data, **settings)
+    assert [table.rows for table in written if "b_u" in table.types] == [11]
