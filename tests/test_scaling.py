@@ -156,3 +156,9 @@ def test_mixes_are_clustered_in_as_many_tasks_as_the_users_need(large, data, mon
 def test_an_iterative_fit_stores_the_user_effects_only_once(large, data, written, job, settings):
     JOBS[job](large, data, **settings)
     assert [table.rows for table in written if "b_u" in table.types] == [11]
+
+
+def test_the_age_effect_joins_the_ratings_with_the_user_effects_once(large, data, written):
+    result = JOBS["movie_age_effect"](large, data)
+    plans = [plan_of(result), *(table.plan for table in written)]
+    assert sum(plan.count("Join [user_id") for plan in plans) == 1
