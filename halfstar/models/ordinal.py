@@ -7,7 +7,7 @@ concave and has a few dozen weights, so Newton's method needs only a few passes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,20 +97,7 @@ def fit_ordinal_weights(examples: DataFrame) -> tuple[np.ndarray, list[float]]:
     size = basis.shape[1]
 
     def evaluate(parameters: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
-        weights = (basis @ parameters).reshape(features, values)
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            given, x = batch.column(0).to_numpy(), np.column_stack(batch.columns[1:])
-            logits = x @ weights
-            logits -= logits.max(axis=1, keepdims=True)
-            logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-            chances, actual = np.exp(logits), np.eye(values)[given]
-            spread = (x[:, :, None] * chances[:, None, :]).reshape(len(x), features * values)
-            same_value = np.einsum("jki,kl->jkil", (spread.T @ x).reshape(features, values, features), np.eye(values))
-            hessian = basis.T @ (same_value.reshape(len(basis), -1) - spread.T @ spread) @ basis
-            gradient = (x.T @ (chances - actual)).ravel() @ basis
-            return np.concatenate([[len(x), -(logits * actual).sum()], gradient, hessian.ravel()])
-
+        of_batch = _newton_terms((basis @ parameters).reshape(features, values), basis)
         (rows, loss), gradient, hessian = np.split(sum_arrays(examples, of_batch, 2 + size + size**2), [2, 2 + size])
         penalised = loss + parameters @ parameters / 2
         return max(rows, 1), penalised, gradient + parameters, hessian.reshape(size, size) + np.eye(size)
@@ -127,6 +114,37 @@ def fit_ordinal_weights(examples: DataFrame) -> tuple[np.ndarray, list[float]]:
     return (basis @ (parameters - step)).reshape(features, values), losses
 
 
+def _newton_terms(weights: np.ndarray, basis: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """What gives a batch's count, loss, gradient and Hessian at these ``weights``, all in one array.
+
+    An example's chances are reduced to the three contrasts before they meet its features. So its work
+    grows with the square of the parameters, and not with that of all the weights.
+    """
+    (features, values), size = weights.shape, basis.shape[1]
+    (first, second), each = np.triu_indices(features), np.arange(values)[:, None]
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        given, x = batch.column(0).to_numpy(), np.stack(batch.columns[1:])
+        chances = weights.T @ x
+        chances -= chances.max(axis=0)
+        reached = chances[given, np.arange(len(given))].sum()
+        total = np.exp(chances, out=chances).sum(axis=0)
+        chances /= total
+
+        moments = np.column_stack([chances @ (x[a] * x[b]) for a, b in zip(first, second, strict=True)])
+        same_value = np.zeros((features, values, features, values))
+        same_value[first, each, second, each] = same_value[second, each, first, each] = moments
+        expected, contrasted = np.empty((size, len(given))), CONTRASTS.T @ chances
+        np.multiply(x[0], chances, out=expected[:values])
+        np.multiply(x[1:, None], contrasted, out=expected[values:].reshape(features - 1, *contrasted.shape))
+        hessian = basis.T @ same_value.reshape(len(basis), -1) @ basis - expected @ expected.T
+        actual = np.concatenate([np.bincount(given, feature, values) for feature in x]) @ basis
+        loss = np.log(total).sum() - reached
+        return np.concatenate([[len(given), loss], expected.sum(axis=1) - actual, hessian.ravel()])
+
+    return of_batch
+
+
 def _attached(rows: DataFrame, catalogue: DataFrame, effects: EffectsModel, habits: DataFrame) -> DataFrame:
     return lookup(effects.attach(rows, catalogue), habits, "user_id", origin=rows)
 

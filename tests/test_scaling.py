@@ -1,16 +1,19 @@
 """What jobs store and shuffle when their input is large, shown on a few rows that are treated as many."""
 
 import re
+import tracemalloc
 from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.dataset as ds
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
+from halfstar.models import ordinal
 from halfstar.operators import joins
 from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
@@ -162,3 +165,21 @@ def test_the_age_effect_joins_the_ratings_with_the_user_effects_once(large, data
     result = JOBS["movie_age_effect"](large, data)
     plans = [plan_of(result), *(table.plan for table in written)]
     assert sum(plan.count("Join [user_id") for plan in plans) == 1
+
+
+def test_an_ordinal_fit_never_spreads_an_example_over_all_weights(monkeypatch):
+    draw, rows, peaks = np.random.default_rng(1), 20_000, []
+    given, x = draw.integers(0, 10, rows), np.vstack([np.ones(rows), draw.normal(size=(6, rows))])
+
+    def measured(batch, of_batch, length):
+        tracemalloc.start()
+        sums = of_batch(batch)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return sums
+
+    monkeypatch.setattr(ordinal, "sum_arrays", measured)
+    weights, losses = ordinal.fit_ordinal_weights(pa.record_batch([given, *x], list("vabcdefg")))
+    odds = np.exp(x.T @ weights)
+    assert (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0) == pytest.approx(np.bincount(given) / rows, abs=1e-4)
+    assert len(losses) <= 3 and max(peaks) < rows * weights.nbytes
