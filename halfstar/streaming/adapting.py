@@ -20,7 +20,7 @@ from halfstar.functions.expressions import double, named
 from halfstar.functions.ratings import PAIR, on_scale
 from halfstar.functions.times import utc_week
 from halfstar.models.effects import DEFAULT_LAMBDA, MOVIE, MOVIE_AND_USER, USER, EffectsModel, fit_effects, variant
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import bounded_tasks, fits_broadcast, gather, lookup
 from halfstar.operators.ranking import running_totals
 from halfstar.session import concurrently
 from halfstar.sources.tables import read_rated
@@ -143,8 +143,14 @@ def _fit_weeks(
     )
     means = [double(seen[f"mu_{at}"]) for at in places]
     b_m = [f"(sum_{at} - n_{at} * {means[at]}) / (n_{at} + {double(lam)})" for at in places]
-    rows = lookup(ratings.unionByName(arrived, allowMissingColumns=True), movies, "movie_id")
-    users = materialize(sums(rows, "user_id", "1L", [f"rating - {means[at]} - {b_m[at]}" for at in places]))
+    everything = ratings.unionByName(arrived, allowMissingColumns=True)
+    effects = materialize(movies.select("movie_id", *named(**{f"b_{at}": b_m[at] for at in places})))
+    tasks = None if fits_broadcast(effects) else bounded_tasks(everything)
+    rows = lookup(everything, effects, "movie_id", tasks=tasks)
+    if tasks:
+        # The lookup has scattered each user's rows, so every task would hold sums per week for most of the users.
+        rows = gather(rows, "user_id", everything, tasks)
+    users = materialize(sums(rows, "user_id", "1L", [f"rating - {means[at]} - b_{at}" for at in places]))
 
     def model(at: int) -> EffectsModel:
         movie = named(n_m=f"n_{at}", sum_m=f"sum_{at}", b_m=b_m[at])

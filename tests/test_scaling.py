@@ -18,8 +18,10 @@ from halfstar.operators import joins
 from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
 from halfstar.session import DEFAULT_ROWS_PER_TASK
+from halfstar.sources.tables import read_rated
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.store import Store, small_table
+from halfstar.streaming import adapting
 from tests.support import assert_same_rows, plan_of, write_data
 
 JOBS = find_jobs()
@@ -183,3 +185,14 @@ def test_an_ordinal_fit_never_spreads_an_example_over_all_weights(monkeypatch):
     odds = np.exp(x.T @ weights)
     assert (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0) == pytest.approx(np.bincount(given) / rows, abs=1e-4)
     assert len(losses) <= 3 and max(peaks) < rows * weights.nbytes
+
+
+def test_weekly_fits_join_and_sum_in_as_many_tasks_as_the_rows_need(
+    large, data, written, monkeypatch, eight_rows_a_task
+):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    ratings = read_rated(large, data)
+    totals = ratings.selectExpr("movie_id", "1L AS n", "rating AS total")
+    arrived = small_table(large, [], adapting.WEEKLY_SCHEMA)
+    assert adapting._fit_weeks(ratings, totals, arrived, ["2025-01-06"], 5)["2025-01-06"].n_train == 70
+    assert fixed_tasks("movie_id", written[-1].plan) == fixed_tasks("user_id", written[-1].plan) == {9}
