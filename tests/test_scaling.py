@@ -196,3 +196,10 @@ def test_weekly_fits_join_and_sum_in_as_many_tasks_as_the_rows_need(
     arrived = small_table(large, [], adapting.WEEKLY_SCHEMA)
     assert adapting._fit_weeks(ratings, totals, arrived, ["2025-01-06"], 5)["2025-01-06"].n_train == 70
     assert fixed_tasks("movie_id", written[-1].plan) == fixed_tasks("user_id", written[-1].plan) == {9}
+
+
+@pytest.mark.parametrize("job", ["single_genre_effects", "user_genre_affinity"])
+def test_residuals_by_genre_are_summed_in_as_many_tasks_as_the_rows_need(large, data, eight_rows_a_task, job):
+    plan = plan_of(JOBS[job](large, data))
+    assert fixed_tasks("user_id", plan) == {9}
+    assert not any("Exchange" in line and "user_id" in line and "genre" in line for line in plan.splitlines())
