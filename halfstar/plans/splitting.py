@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.expressions import double, named, stack
 from halfstar.functions.ratings import RATING_FIELDS, on_scale
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import bounded_tasks, lookup
 from halfstar.operators.sampling import stratified_draw
 from halfstar.operators.splits import (
     HOLDOUT,
@@ -50,9 +50,10 @@ def holdout_split(
     ``holdout``, with one partition for each side, and the unusable rows with a reason in ``quarantine``.
     """
     store, split = Store(spark, output), replace(HOLDOUT, share=share, seed=seed)
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings, catalogue = read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir)
     with scratch_scope(spark):
-        sides = lookup(assign_sides(ratings, split), read_catalogue(spark, data_dir), "movie_id", origin=ratings)
+        sides = assign_sides(ratings, split)
+        sides = lookup(sides, catalogue, "movie_id", origin=ratings, tasks=bounded_tasks(ratings))
         sides = sides.select(*ratings.columns, "title", "genres", "year", "drawn", "side")
         holdout = store.write("holdout", sides, partition_by="side")
     store.write("quarantine", unusable_ratings(side_of(holdout, UNUSABLE).select(ratings.columns)))

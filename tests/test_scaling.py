@@ -203,3 +203,9 @@ def test_residuals_by_genre_are_summed_in_as_many_tasks_as_the_rows_need(large,
     plan = plan_of(JOBS[job](large, data))
     assert fixed_tasks("user_id", plan) == {9}
     assert not any("Exchange" in line and "user_id" in line and "genre" in line for line in plan.splitlines())
+
+
+def test_a_split_is_described_in_as_many_tasks_as_the_rows_need(large, data, written, monkeypatch, eight_rows_a_task):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
+    assert JOBS["holdout_split"](large, data).count() == 70
+    assert fixed_tasks("movie_id", *(table.plan for table in written if "title" in table.types)) == {9}
