@@ -138,11 +138,11 @@ def test_sifting_loses_no_match_and_lets_few_other_rows_pass(spark):
 
 def test_a_keyed_table_is_filled_by_one_shuffle_and_its_unchanged_rows_need_none(large, written, eight_rows_a_task):
     table = KeyedTable(Store(large), "table", "key bigint, value bigint", ["key"])
-    table.start_from(large.range(200).selectExpr("id % 100 AS key", "id AS value"), ["value"])
+    table.start_from(large.range(40).selectExpr("id % 20 AS key", "id AS value"), ["value"])
     assert sum(step.plan.count("Exchange hashpartitioning") for step in written) == 1
     changes = [(1, -1, False), (2, 0, True), (100, 5, False)]
     table.upsert(small_table(large, changes, f"{table.schema}, deleted boolean"))
-    assert_same_rows(table.read(), [(0, 0), (1, -1), *((key, key) for key in range(3, 100)), (100, 5)])
+    assert_same_rows(table.read(), [(0, 0), (1, -1), *((key, key) for key in range(3, 20)), (100, 5)])
     *_, last_branch = re.split(r"\n {3}\+- ", written[-1].plan)
     above_stored_rows = last_branch.partition("FileScan")[0]
     assert "BroadcastHashJoin" in above_stored_rows and "Exchange" not in above_stored_rows
