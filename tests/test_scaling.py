@@ -209,3 +209,8 @@ def test_a_split_is_described_in_as_many_tasks_as_the_rows_need(large, data, wri
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 100)
     assert JOBS["holdout_split"](large, data).count() == 70
     assert fixed_tasks("movie_id", *(table.plan for table in written if "title" in table.types)) == {9}
+
+
+def test_factors_of_users_are_stored_once_and_saved_once(large, data, written):
+    JOBS["latent_factor_predictions"](large, data, iterations=2)
+    assert [table.rows for table in written if {"user_id", "f0"} <= set(table.types)] == [11, 11]
