@@ -14,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
 from halfstar.models import ordinal
-from halfstar.operators import joins
+from halfstar.operators import joins, matching
 from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
 from halfstar.session import DEFAULT_ROWS_PER_TASK
@@ -214,3 +214,18 @@ def test_a_split_is_described_in_as_many_tasks_as_the_rows_need(large, data, wri
 def test_factors_of_users_are_stored_once_and_saved_once(large, data, written):
     JOBS["latent_factor_predictions"](large, data, iterations=2)
     assert [table.rows for table in written if {"user_id", "f0"} <= set(table.types)] == [11, 11]
+
+
+def test_only_entries_that_may_weigh_most_leave_their_users_blocks(spark, data, written):
+    assert JOBS["neighbour_predictions"](spark, data, iterations=1).where("because_of IS NOT NULL").count() == 2
+    assert 2 <= max(table.rows for table in written if "pull_f1" in table.types) <= 4
+
+
+def test_a_shortlist_has_every_strongest_entry_and_its_equals():
+    draw = np.random.default_rng(5)
+    held, holder = np.tile(draw.normal(size=(500, 3)), (2, 1)), np.tile(draw.integers(0, 4, 500), 2)
+    asked, own = draw.normal(size=(30, 3)), np.argsort(-np.linalg.norm(held, axis=1))[:30]
+    products = np.abs(asked @ held.T) * (holder[own, None] == holder) * (own[:, None] != np.arange(len(held)))
+    strongest = np.isclose(products, products.max(axis=1, keepdims=True), rtol=1e-12, atol=0).any(axis=0)
+    listed = matching.shortlist(holder[own], asked, own, holder, held)
+    assert set(np.flatnonzero(strongest)) <= set(listed) and len(listed) < 150
