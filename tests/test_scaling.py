@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
-from halfstar.models import ordinal
+from halfstar.models import audiences, ordinal
 from halfstar.operators import joins, matching
 from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
@@ -229,3 +229,15 @@ def test_a_shortlist_has_every_strongest_entry_and_its_equals():
     strongest = np.isclose(products, products.max(axis=1, keepdims=True), rtol=1e-12, atol=0).any(axis=0)
     listed = matching.shortlist(holder[own], asked, own, holder, held)
     assert set(np.flatnonzero(strongest)) <= set(listed) and len(listed) < 150
+
+
+def test_audiences_store_no_memberships_and_do_not_depend_on_the_blocks(spark, cramped, written):
+    columns = "if(id % 2 = 0, -1, id % 11) AS user_id", "id % 7 AS movie_id", "1 + id % 9 / 2 AS rating"
+    whole, dealt = (
+        audiences.train_audiences(session.range(60, numPartitions=1).selectExpr(*columns), groups=3, iterations=2)
+        for session in (spark, cramped)
+    )
+    assert not any({"user_id", "in_0"} <= set(table.types) for table in written)
+    assert dealt.losses == pytest.approx(whole.losses)
+    assert_same_rows(dealt.members, whole.members)
+    assert_same_rows(dealt.scores, whole.scores)
