@@ -9,6 +9,7 @@ That fit reads the ratings three times: for movie totals, for users, and for wha
 from which the last two effects follow. Many *variants*, each with penalties of its own, can share
 those passes, which is what makes tuning cheap. Any other list of effects can be fitted the same
 way, at one pass each. A missing rating makes the mean and every effect that depends on it null.
+A single variant on many ratings is fitted in blocks of users instead of by joins.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named, strict_sum
 from halfstar.functions.times import EARLIEST_TS, LATEST_TS, SECONDS_PER_DAY
+from halfstar.models.residuals import Residuals, suits_blocks
 from halfstar.operators.joins import fits_broadcast, gather, lookup
-from halfstar.storage.scratch import materialize, materialize_with, scratch_scope
+from halfstar.storage.scratch import borrowed, materialize, materialize_with, scratch_scope
 from halfstar.storage.sizes import narrowed
 from halfstar.storage.store import Store, Version
 
@@ -236,6 +238,8 @@ def fit_variants(
     if sorted(effect.name for effect in effects) != sorted(wanted):
         raise ValueError(f"each of the effects {sorted(wanted)} must be listed once")
     model = _first_pass(ratings, variants, MOVIE in effects[:1], mu)
+    if len(variants) == 1 and tuple(effects[:2]) == MOVIE_AND_USER and suits_blocks(ratings):
+        model = _fit_in_blocks(model, ratings, catalogue, list(takewhile(GENRES_AND_YEAR.__contains__, effects[2:])))
     for of_movie, run in groupby(effects[len(model.effects) :], GENRES_AND_YEAR.__contains__):
         if of_movie:
             run = list(run)
@@ -309,6 +313,20 @@ def _first_pass(ratings: DataFrame, variants: Sequence[Variant], with_movies: bo
     return replace(model, effects=[MOVIE], tables={MOVIE.name: _with_movie_effects(totals, model)}, movie_totals=totals)
 
 
+def _fit_in_blocks(
+    model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None, of_movie: list[Effect]
+) -> EffectsModel:
+    """Extend the movie effect by the user's and, given a catalogue, by those ``of_movie``, in one shuffle."""
+    offsets = model.tables[MOVIE.name].select(MOVIE.key, *named(offset=model.prediction()))
+    with borrowed(ratings.sparkSession, lambda: Residuals.in_scratch(ratings, offsets)) as residuals:
+        users = residuals.by_user().select(USER.key, F.col("n").alias(USER.count), _shrunk(model, USER, ["total"], "n"))
+        model = replace(model, effects=[MOVIE, USER], tables={**model.tables, USER.name: materialize(users)})
+        if catalogue is None or not of_movie:
+            return model
+        movies = residuals.by_movie(model.variants[0][USER.name]).selectExpr(MOVIE.key, "n", "total AS left_0")
+        return fit_on_cells(model, of_movie, _pooled(model, movies, catalogue, [effect.key for effect in of_movie]))
+
+
 def _with_keys(rows: DataFrame, effect: Effect) -> DataFrame:
     if missing := set(effect.keys).difference(rows.columns, effect.derived):
         raise ValueError(f"the effect {effect.name} needs the columns {sorted(missing)}, which the rows lack")
@@ -362,6 +380,11 @@ def _cells(model: EffectsModel, ratings: DataFrame, catalogue: DataFrame | None,
     if catalogue is None:
         return materialize(_leftovers(model, reduce(_with_keys, effects, model.attach(ratings)), keys))
     movies = _leftovers(model, _attached_for(MOVIE, model, ratings, catalogue), MOVIE.keys)
+    return _pooled(model, movies, catalogue, keys)
+
+
+def _pooled(model: EffectsModel, movies: DataFrame, catalogue: DataFrame, keys: list[str]) -> DataFrame:
+    """Store the sums of the movies' leftovers by some columns of the catalogue."""
     totals = {f"left_{index}": strict_sum(f"left_{index}") for index in model.indices}
     return materialize(movies.join(catalogue, MOVIE.key, "left").groupBy(keys).agg(*named(n="sum(n)", **totals)))
 

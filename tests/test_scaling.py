@@ -241,3 +241,9 @@ def test_audiences_store_no_memberships_and_do_not_depend_on_the_blocks(spark, c
     assert dealt.losses == pytest.approx(whole.losses)
     assert_same_rows(dealt.members, whole.members)
     assert_same_rows(dealt.scores, whole.scores)
+
+
+def test_user_effects_of_many_ratings_are_fitted_without_a_join(spark, large, data, written):
+    result = JOBS["user_genre_affinity"](large, data)
+    assert ["Join" in table.plan for table in written if "b_u" in table.types] == [False]
+    assert_same_rows(result, JOBS["user_genre_affinity"](spark, data))
