@@ -19,12 +19,14 @@ from halfstar.storage import files
 from halfstar.storage.scratch import materialize_with, scratch_scope
 from halfstar.storage.store import ROWS, Store, Version, small_table
 
-DELETED, BUCKET = "deleted", "bucket"
+DELETED, BUCKET, PENDING = "deleted", "bucket", "pending"
 # So many of the newest versions stay readable, for replays and for readers that are still at work.
 KEPT_VERSIONS = 4
 # Buckets are regrouped once they average so many more files than their bytes would fill at the smallest good size.
 SPARE_FILES = 8
 SMALLEST_FILE_BYTES = 4 << 20
+# Changes wait beside large buckets until they take this share of the bytes that merging them would rewrite.
+PENDING_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,9 @@ class KeyedTable:
     There are as many buckets as the session that first writes the table has shuffle partitions. The
     first key picks a short run of them and the other keys one within it, so the rows of a day or a
     user can be read without the rest, yet never crowd into one bucket. Keys are never null.
+
+    A few scattered changes would rewrite all of a large table. They are kept *pending* instead: the
+    version holds just them, with those that were pending before, and reading applies them.
     """
 
     store: Store
@@ -52,12 +57,19 @@ class KeyedTable:
         version = next((version for version in versions if before is None or version.number < before), None)
         if version is None:
             return small_table(self.store.spark, [], self.schema)
+        pending = self._pending(version)
         if matching is None:
-            return self._rows(version, range(version.info["buckets"]))
+            rows = self._rows(version, range(version.info["buckets"]))
+            if pending is None:
+                return rows
+            rows, unchanged = sift(rows, pending.select(*self.keys), version.info[PENDING])
+            return self._applied(pending, rows).unionByName(unchanged)
         touched = dict(self._bucketed(matching, version.info["buckets"]).groupBy(BUCKET).count().collect())
-        rows = self._rows(version, touched)
+        rows, count = self._rows(version, touched), sum(touched.values())
         if not stored_small(rows):
-            rows, _ = sift(rows, matching, sum(touched.values()))
+            rows, _ = sift(rows, matching, count)
+        if pending is not None:
+            rows = self._applied(sift(pending, matching, count)[0], rows)
         return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
 
     def start_from(self, candidates: DataFrame, order: Sequence[Column | str]) -> None:
@@ -90,17 +102,23 @@ class KeyedTable:
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         changes = changes.to(small_table(spark, [], f"{self.schema}, {DELETED} boolean").schema)
         with scratch_scope(spark):
-            changes, seen = materialize_with(
-                self._bucketed(changes, count), touched=f"to_json(collect_set({BUCKET}))", rows="count(*)"
-            )
-            if not (touched := json.loads(seen["touched"])):
+            changes, touched, size = _staged(self._bucketed(changes, count))
+            if not touched:
+                return
+            at_stake = files.stored_bytes(self._rows(latest, touched)) if latest else 0
+            if latest and (pending := self._pending(latest)) is not None:
+                changes, touched, size = _staged(changes.unionByName(pending.join(changes, list(self.keys), "anti")))
+            if at_stake > SMALLEST_FILE_BYTES and files.stored_bytes(changes) < PENDING_SHARE * at_stake:
+                info = {"buckets": count, "folders": self._folders(latest), PENDING: size}
+                self._written.add(self._folder(self.store.publish(self.name, {PENDING: changes}, info, number=number)))
+                self._remove_superseded()
                 return
             unchanged = None
             if latest:
                 stored = self._rows(latest, touched)
                 if not stored_small(stored) and not _fragmented(stored, len(touched)):
                     # Rows that no change can concern are in their buckets already, and are copied without a shuffle.
-                    stored, unchanged = sift(stored, changes.select(*self.keys), seen["rows"])
+                    stored, unchanged = sift(stored, changes.select(*self.keys), size)
                 # Only the changes have a value for ``deleted``, which is how they win over the stored rows.
                 rivals = changes.unionByName(self._bucketed(stored, count), True)
                 values = (column for column in rivals.columns if column not in self.keys)
@@ -111,6 +129,13 @@ class KeyedTable:
             self._publish(merged, count, (self._folders(latest) if latest else {}) | dict.fromkeys(touched), number)
         self._remove_superseded()
 
+    def _pending(self, version: Version) -> DataFrame | None:
+        return version.table(PENDING) if PENDING in version.info else None
+
+    def _applied(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
+        kept = rows.join(changes, list(self.keys), "anti").select(rows.columns)
+        return kept.union(changes.where(f"{DELETED} IS NOT TRUE").select(rows.columns))
+
     def _publish(self, rows: DataFrame, count: int, folders: dict[int, str | None], number: int | None) -> None:
         info = {"buckets": count, "folders": folders}
         version = self.store.publish(self.name, {ROWS: rows}, info, number=number, partition_by=BUCKET)
@@ -155,5 +180,11 @@ class KeyedTable:
             self._written.intersection_update(needed)
 
 
+def _staged(changes: DataFrame) -> tuple[DataFrame, list[int], int]:
+    """Store changes, and tell which buckets they touch and how many they are."""
+    changes, seen = materialize_with(changes, touched=f"to_json(collect_set({BUCKET}))", rows="count(*)")
+    return changes, json.loads(seen["touched"]), seen["rows"]
+
+
 def _fragmented(rows: DataFrame, buckets: int) -> bool:
     return len(rows.inputFiles()) > SPARE_FILES * buckets + files.stored_bytes(rows) // SMALLEST_FILE_BYTES

@@ -19,6 +19,7 @@ from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
 from halfstar.session import DEFAULT_ROWS_PER_TASK
 from halfstar.sources.tables import read_rated
+from halfstar.storage import keyed
 from halfstar.storage.keyed import KeyedTable
 from halfstar.storage.store import Store, small_table
 from halfstar.streaming import adapting
@@ -247,3 +248,21 @@ def test_user_effects_of_many_ratings_are_fitted_without_a_join(spark, large, da
     result = JOBS["user_genre_affinity"](large, data)
     assert ["Join" in table.plan for table in written if "b_u" in table.types] == [False]
     assert_same_rows(result, JOBS["user_genre_affinity"](spark, data))
+
+
+def test_few_changes_wait_beside_a_large_keyed_table_until_they_are_many(spark, written, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALLEST_FILE_BYTES", 1000)
+    table = KeyedTable(Store(spark), "table", "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(9000).selectExpr("id AS key", "id AS value"))
+    expected, filling = {key: key for key in range(9000)}, len(written)
+    for change in [(1, -1, False), (2, 0, True), (3, 0, True), (-5, 5, False), (2, -2, False)]:
+        table.upsert(small_table(spark, [change], f"{table.schema}, deleted boolean"))
+    assert max(step.rows for step in written[filling:]) == 4
+    expected = {key: value for key, value in expected.items() if key != 3} | {1: -1, 2: -2, -5: 5}
+    assert_same_rows(table.read(), list(expected.items()))
+    assert_same_rows(table.read(spark.range(5).toDF("key")), [(0, 0), (1, -1), (2, -2), (4, 4)])
+    assert_same_rows(table.read(spark.range(5).toDF("key"), before=5), [(0, 0), (1, -1), (4, 4)])
+
+    table.upsert(spark.range(10, 9000).selectExpr("id AS key", "-id AS value"))
+    assert written[-1].rows == len(expected)
+    assert_same_rows(table.read(), list((expected | {key: -key for key in range(10, 9000)}).items()))
