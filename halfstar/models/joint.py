@@ -7,11 +7,14 @@ users adjust to those inside their blocks, and their effects are stored just onc
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +22,14 @@ from halfstar.functions.expressions import double, named
 from halfstar.functions.ratings import PAIR
 from halfstar.models.effects import GENRES, MOVIE, USER, YEAR, fit_effects
 from halfstar.operators.joins import lookup
-from halfstar.operators.user_blocks import Block, UserBlocks
+from halfstar.operators.packed_blocks import Figures, PackedBlocks, Replies, Reply, Shards, reply_with, with_columns
+from halfstar.operators.user_blocks import Block, completed
 from halfstar.storage.scratch import materialize, materialize_with
 
-log = logging.getLogger(__name__)
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A pass holds only a few numbers per rating, and the larger the blocks, the fewer a movie is sent to.
-CELLS_PER_ROW = 50
+log = logging.getLogger(__name__)
 
 # Gives, from ratings, what the effects are to explain.
 Target = Callable[[np.ndarray], np.ndarray]
@@ -58,9 +62,12 @@ def backfit(ratings: DataFrame, catalogue: DataFrame, lam: float, iterations: in
 
     tables, progress = {}, []
     for iteration in range(1, iterations + 1):
+        offsets = blocks.joined(movies.select("movie_id", *named(offset="b_m + b_g + b_y")))
         if iteration == iterations:
-            tables[USER.name] = _user_effects(blocks, movies, "b_m + b_g + b_y", deviation, lam)
-        movies = materialize(_with_leftovers(blocks, movies, "b_m + b_g + b_y", deviation, lam))
+            tables[USER.name] = _user_effects(ratings, blocks, offsets, "offset", deviation, lam)
+        summed = _once_users_adjust(blocks, offsets, "offset", deviation, lam, _with_leftovers, squares=True)
+        summed = materialize(summed.table(leftover="double", squares="double"))
+        movies = materialize(movies.drop("leftover", "squares").join(summed, "movie_id"))
         for effect, other in ((GENRES, YEAR), (YEAR, GENRES)):
             value = f"sum(leftover - n_m * (b_m + {other.column})) / (sum(n_m) + {penalty})"
             columns = named(**{effect.count: "sum(n_m)", effect.column: value})
@@ -90,92 +97,118 @@ def solve_least_squares(ratings: DataFrame, lam: float, tolerance: float, max_it
     if lam <= 0:
         raise ValueError(f"the minimum is unique only for a positive penalty, not {lam}")
     start = fit_effects(ratings, effects=[MOVIE], lam=lam)
-    blocks, deviation, weight = _in_blocks(ratings), _deviation(start.mu), f"(n_m + {double(lam)})"
+    blocks, deviation = _in_blocks(ratings), _deviation(start.mu)
+
+    def weights(movies: pa.Table) -> np.ndarray:
+        return movies["n_m"].to_numpy() + lam
+
+    def begin(movies: pa.Table, leftover: np.ndarray) -> tuple[pa.Table, Figures]:
+        """Add how far each movie's equation is off, once the users have adjusted."""
+        imbalance = leftover - weights(movies) * movies["b_m"].to_numpy()
+        return with_columns(movies, imbalance=imbalance, direction=np.zeros(len(movies))), {}
+
+    def distance(movies: pa.Table) -> Figures:
+        imbalance = np.abs(movies["imbalance"].to_numpy())
+        gaps = imbalance / weights(movies)
+        return {"gap": np.nanmax(gaps, initial=0), "size": np.nansum(imbalance * gaps)}
+
+    def turn(kept: float, movies: pa.Table) -> pa.Table:
+        steepest = movies["imbalance"].to_numpy() / weights(movies)
+        return with_columns(movies, direction=steepest + kept * movies["direction"].to_numpy())
 
-    def with_imbalance(movies: DataFrame, name: str, values: str, target: Target) -> DataFrame:
-        """Add how far each movie's equation is off, once the users have adjusted to ``values``."""
-        movies = _with_leftovers(blocks, movies, values, target, lam, squares=False)
-        return movies.withColumn(name, F.expr(f"leftover - {weight} * {values}")).drop("leftover")
+    def probe(movies: pa.Table, leftover: np.ndarray) -> tuple[pa.Table, Figures]:
+        direction = movies["direction"].to_numpy()
+        change = leftover - weights(movies) * direction
+        return with_columns(movies, change=change), {"curvature": -np.nansum(direction * change)}
 
-    movies = start.tables[MOVIE.name].selectExpr("movie_id", "n_m", "b_m", "0D AS direction")
-    movies = materialize(with_imbalance(movies, "imbalance", "b_m", deviation))
+    def move(step: float, movies: pa.Table) -> pa.Table:
+        moves = {"b_m": "direction", "imbalance": "change"}
+        moved = {name: movies[name].to_numpy() + step * movies[by].to_numpy() for name, by in moves.items()}
+        return with_columns(movies, **moved)
+
+    movies = blocks.joined(start.tables[MOVIE.name].selectExpr("movie_id", "double(n_m) AS n_m", "b_m"))
+    movies = _once_users_adjust(blocks, movies, "b_m", deviation, lam, begin)
     progress, size_before = [], float("inf")
     while True:
-        gap, size = movies.selectExpr(
-            f"coalesce(max(abs(imbalance) / {weight}), 0)", f"sum(imbalance * imbalance / {weight})"
-        ).first()
+        shards = movies.measure(distance)
+        gap, size = max((shard["gap"] for shard in shards), default=0.0), sum(shard["size"] for shard in shards)
         progress.append(gap)
         log.info("least squares, iteration %d: gap %g", len(progress), gap)
         if gap <= tolerance:
-            users = _user_effects(blocks, movies, "b_m", deviation, lam)
-            return JointFit({MOVIE.name: movies.select("movie_id", "n_m", "b_m"), USER.name: users}, progress)
+            users = _user_effects(ratings, blocks, movies, "b_m", deviation, lam)
+            solved = movies.table(n_m="double", b_m="double").where("movie_id IS NOT NULL")
+            solved = solved.selectExpr("movie_id", "bigint(n_m) AS n_m", "b_m")
+            return JointFit({MOVIE.name: solved, USER.name: users}, progress)
         if len(progress) >= max_iterations:
             raise NotConverged(f"the gap is still {gap:g} after {max_iterations} iterations; wanted {tolerance:g}")
 
-        direction = F.expr(f"imbalance / {weight} + {double(size / size_before)} * direction")
-        probed = with_imbalance(movies.withColumn("direction", direction), "change", "direction", np.zeros_like)
-        probed, along = materialize_with(probed, curvature="-sum(direction * change)")
-        step, size_before = double(size / along["curvature"]), size
-        moved = named(b_m=f"b_m + {step} * direction", imbalance=f"imbalance + {step} * change")
-        movies = probed.select("movie_id", "n_m", "direction", *moved)
+        turned = movies.revised(partial(turn, size / size_before))
+        probed = _once_users_adjust(blocks, turned, "direction", np.zeros_like, lam, probe)
+        movies, size_before = probed.revised(partial(move, size / probed.total("curvature"))), size
 
 
-def _in_blocks(ratings: DataFrame) -> UserBlocks:
-    return UserBlocks.in_scratch(ratings.select(*PAIR, *named(rating="double(rating)")), CELLS_PER_ROW)
+def _in_blocks(ratings: DataFrame) -> PackedBlocks:
+    return PackedBlocks.in_scratch(ratings.select(*PAIR, *named(rating="double(rating)")))
 
 
 def _deviation(mu: float | None) -> Target:
     return lambda ratings: ratings - (np.nan if mu is None else mu)
 
 
-def _once_users_adjust(
-    blocks: UserBlocks,
-    offsets: DataFrame,
-    target: Target,
-    lam: float,
-    report: Callable[[Block, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Fit the user effects on what each movie's ``offset`` leaves of ``target``; ``report`` gets counts and effects."""
-
-    def user_sums(block: Block) -> list[np.ndarray]:
-        left = target(block.cells["rating"]) - block.of_movies("offset")[block.movie]
-        present = ~np.isnan(left)
-        return [block.per_user(), block.per_user(present), block.per_user(np.where(present, left, 0))]
+def _user_sums(offset: str, target: Target, block: Block) -> list[np.ndarray]:
+    left = target(block.cells["rating"]) - block.of_movies(offset)[block.movie]
+    present = ~np.isnan(left)
+    return [block.per_user(), block.per_user(present), block.per_user(np.where(present, left, 0))]
 
-    def kernel(block: Block, sums: Iterator[np.ndarray]) -> pa.Table:
-        n_u, present, total = sums
-        return report(block, n_u, np.where(present > 0, total / (n_u + lam), np.nan))
 
-    return blocks.map_with_sums(offsets, user_sums, kernel, schema)
+def _shrunk(sums: Iterator[np.ndarray], lam: float) -> tuple[np.ndarray, np.ndarray]:
+    """The users' counts and effects, from their :func:`_user_sums`."""
+    n_u, present, total = sums
+    return n_u, np.where(present > 0, total / (n_u + lam), np.nan)
 
 
-def _user_effects(blocks: UserBlocks, movies: DataFrame, offset: str, target: Target, lam: float) -> DataFrame:
+def _user_effects(
+    ratings: DataFrame, blocks: PackedBlocks, movies: Shards, offset: str, target: Target, lam: float
+) -> DataFrame:
     """Store the user effects on what each movie's ``offset`` leaves of ``target``."""
 
-    def report(block: Block, n_u: np.ndarray, b_u: np.ndarray) -> pa.Table:
+    def report(block: Block, sums: Iterator[np.ndarray]) -> pa.Table:
+        n_u, b_u = _shrunk(sums, lam)
         columns = {"user_id": block.users, "n_u": n_u.astype(np.int64), "b_u": pa.array(b_u, from_pandas=True)}
         return pa.table(columns).filter(block.at_home)
 
-    schema = f"user_id {dict(blocks.cells.dtypes)['user_id']}, n_u bigint, b_u double"
-    offsets = movies.select("movie_id", *named(offset=offset))
-    return materialize(_once_users_adjust(blocks, offsets, target, lam, report, schema))
-
+    schema = f"user_id {dict(ratings.dtypes)['user_id']}, n_u bigint, b_u double"
+    return materialize(blocks.map_with_sums(movies.select(offset), partial(_user_sums, offset, target), report, schema))
 
-def _with_leftovers(
-    blocks: UserBlocks, movies: DataFrame, offset: str, target: Target, lam: float, squares: bool = True
-) -> DataFrame:
-    """Set each movie's ``leftover``, and its sum of ``squares``: what the :func:`_user_effects` leave of ``target``."""
-    powers = {"leftover": 1, "squares": 2} if squares else {"leftover": 1}
 
-    def report(block: Block, _: np.ndarray, b_u: np.ndarray) -> pa.Table:
+def _once_users_adjust(
+    blocks: PackedBlocks,
+    movies: Shards,
+    offset: str,
+    target: Target,
+    lam: float,
+    revise: Callable[..., tuple[pa.Table, Figures]],
+    squares: bool = False,
+) -> Shards:
+    """``revise`` each shard, given what the user effects leave of ``target`` per movie, and its ``squares``."""
+    user_sums, powers = partial(_user_sums, offset, target), (1, 2) if squares else (1,)
+    totals = blocks.split_totals(movies.select(offset), user_sums)
+
+    def kernel(block: Block) -> tuple[Reply, Figures]:
+        _, b_u = _shrunk(completed(user_sums(block), block.split, totals), lam)
         block = block.identified()
         left, rated = target(block.cells["rating"]) - b_u[block.user], block.per_movie() > 0
-        sums = (np.where(rated, block.per_movie(left**power), np.nan) for power in powers.values())
-        columns = [block.movies["movie_id"], *(pa.array(values, from_pandas=True) for values in sums)]
-        return pa.table(columns, ["movie_id", *powers])
-
-    schema = ", ".join([f"movie_id {dict(blocks.cells.dtypes)['movie_id']}", *(f"{name} double" for name in powers)])
-    parts = _once_users_adjust(blocks, movies.select("movie_id", *named(offset=offset)), target, lam, report, schema)
-    sums = materialize(parts.groupBy("movie_id").agg(*named(**{name: f"sum({name})" for name in powers})))
-    return movies.drop(*powers).join(sums, "movie_id")
+        return reply_with([np.where(rated, block.per_movie(left**power), np.nan) for power in powers]), {}
+
+    def update(shard: pa.Table, replies: Replies) -> tuple[pa.Table, Figures]:
+        sums, rated = np.zeros((len(powers), len(shard))), np.zeros(len(shard), bool)
+        for places, said in replies:
+            sums[:, places] += np.nan_to_num(said)
+            rated[places] |= ~np.isnan(said[0])
+        return revise(shard, *np.where(rated, sums, np.nan))
+
+    return blocks.exchange(movies, [offset], kernel, update)
+
+
+def _with_leftovers(movies: pa.Table, leftover: np.ndarray, squares: np.ndarray) -> tuple[pa.Table, Figures]:
+    return pa.table({"movie_id": movies["movie_id"], "leftover": leftover, "squares": squares}), {}

@@ -266,3 +266,9 @@ def test_few_changes_wait_beside_a_large_keyed_table_until_they_are_many(spark,
     table.upsert(spark.range(10, 9000).selectExpr("id AS key", "-id AS value"))
     assert written[-1].rows == len(expected)
     assert_same_rows(table.read(), list((expected | {key: -key for key in range(10, 9000)}).items()))
+
+
+def test_least_squares_move_no_row_per_movie_between_iterations(large, data, written):
+    JOBS["penalised_least_squares"](large, data)
+    assert sum("movie_id" in table.types for table in written) == 1
+    assert not any("Join" in table.plan for table in written)
