@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.expressions import double, named
 from halfstar.models.effects import ALL_EFFECTS, GENRES, MOVIE, USER, YEAR, Effect, EffectsModel
+from halfstar.models.residuals import Residuals, suits_blocks
 from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize, materialize_with
+from halfstar.storage.scratch import borrowed, materialize, materialize_with
 from halfstar.storage.sizes import no_larger_than
 
 # Variances below this are rounding noise around zero.
@@ -84,7 +85,7 @@ def estimate_variances(groups: DataFrame) -> Variances:
 def fit_with_own_penalties(ratings: DataFrame, catalogue: DataFrame) -> tuple[EffectsModel, dict[str, Variances]]:
     """Fit the four effects in order, each with the penalty estimated from what the earlier ones leave.
 
-    Like a fit with a given penalty, it reads the ratings three times.
+    Like a fit with a given penalty, it shuffles many ratings only once, into blocks of users.
     """
     found, tables = {}, {}
 
@@ -98,12 +99,22 @@ def fit_with_own_penalties(ratings: DataFrame, catalogue: DataFrame) -> tuple[Ef
     movies, seen = materialize_with(movies, n="coalesce(sum(n), 0)", mu="sum(total) / sum(n)")
     mu = double(seen["mu"])
     centred = movies.withColumnRenamed("total", "sum_m").withColumn("total", F.expr(f"sum_m - n * {mu}"))
-    rows = lookup(ratings, fitted(MOVIE, centred, "sum_m"), MOVIE.key)
-    users = materialize(_moments(rows, f"rating - {mu} - b_m", USER.key))
-    rows = lookup(rows, fitted(USER, users), USER.key, origin=ratings)
-
-    movies = _moments(rows, f"rating - {mu} - b_m - b_u", MOVIE.key).join(catalogue, MOVIE.key, "left")
-    cells = materialize(_pooled(movies, [GENRES.key, YEAR.key]))
+    movie_effects = fitted(MOVIE, centred, "sum_m")
+
+    def by_traits(movies: DataFrame) -> DataFrame:
+        return materialize(_pooled(movies.join(catalogue, MOVIE.key, "left"), [GENRES.key, YEAR.key]))
+
+    if suits_blocks(ratings):
+        offsets = movie_effects.select(MOVIE.key, *named(offset=f"{mu} + b_m"))
+        with borrowed(ratings.sparkSession, lambda: Residuals.in_scratch(ratings, offsets)) as residuals:
+            fitted(USER, materialize(residuals.by_user()))
+            lam = found[USER.name].lam
+            cells = by_traits(residuals.by_movie(np.inf if lam is None else lam))
+    else:
+        rows = lookup(ratings, movie_effects, MOVIE.key)
+        users = materialize(_moments(rows, f"rating - {mu} - b_m", USER.key))
+        rows = lookup(rows, fitted(USER, users), USER.key, origin=ratings)
+        cells = by_traits(_moments(rows, f"rating - {mu} - b_m - b_u", MOVIE.key))
     cells = lookup(cells, fitted(GENRES, materialize(_pooled(cells, GENRES.keys))), GENRES.key, null_safe=True)
     fitted(YEAR, materialize(_pooled(cells.withColumn("total", F.expr("total - n * b_g")), YEAR.keys)))
 

@@ -272,3 +272,9 @@ def test_least_squares_move_no_row_per_movie_between_iterations(large, data, wri
     JOBS["penalised_least_squares"](large, data)
     assert sum("movie_id" in table.types for table in written) == 1
     assert not any("Join" in table.plan for table in written)
+
+
+def test_variances_of_many_ratings_need_no_join_with_the_user_effects(spark, large, data, written):
+    result = JOBS["estimated_penalties"](large, data, grid=[1])
+    assert not any("Join [user_id" in table.plan for table in written if "within" in table.types)
+    assert_same_rows(result, JOBS["estimated_penalties"](spark, data, grid=[1]))
