@@ -278,3 +278,9 @@ def test_variances_of_many_ratings_need_no_join_with_the_user_effects(spark, lar
     result = JOBS["estimated_penalties"](large, data, grid=[1])
     assert not any("Join [user_id" in table.plan for table in written if "within" in table.types)
     assert_same_rows(result, JOBS["estimated_penalties"](spark, data, grid=[1]))
+
+
+def test_tuning_sends_no_row_per_movie_and_block(spark, large, data, written):
+    result = JOBS["refit_effects"](large, data, grid=[0, 2])
+    assert not any("explode(user_block" in table.plan for table in written)
+    assert_same_rows(result, JOBS["refit_effects"](spark, data, grid=[0, 2]))
