@@ -284,3 +284,12 @@ def test_tuning_sends_no_row_per_movie_and_block(spark, large, data, written):
     result = JOBS["refit_effects"](large, data, grid=[0, 2])
     assert not any("explode(user_block" in table.plan for table in written)
     assert_same_rows(result, JOBS["refit_effects"](spark, data, grid=[0, 2]))
+
+
+def test_a_study_hashes_all_ratings_once_per_split_and_refits_without_joining_them(spark, large, data, written):
+    result = JOBS["validation_predictions"](large, data, grid=[2])
+    hashing = [table for table in written if "md5(" in table.plan]
+    assert hashing and all("_lot" in table.plan for table in hashing)
+    assert sum("_lot" in table.types for table in hashing) == 2
+    assert not any("Join [user_id" in table.plan for table in written if "left_0" in table.types)
+    assert_same_rows(result, JOBS["validation_predictions"](spark, data, grid=[2]))
