@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrameWriter
 
 from halfstar.cli import find_jobs
-from halfstar.models import audiences, ordinal
+from halfstar.models import audiences, ordinal, selection
 from halfstar.operators import joins, matching
 from halfstar.operators.inner_products import Tuning, top_inner_products
 from halfstar.operators.key_filter import sift
@@ -293,3 +293,12 @@ def test_a_study_hashes_all_ratings_once_per_split_and_refits_without_joining_th
     assert sum("_lot" in table.types for table in hashing) == 2
     assert not any("Join [user_id" in table.plan for table in written if "left_0" in table.types)
     assert_same_rows(result, JOBS["validation_predictions"](spark, data, grid=[2]))
+
+
+def test_settings_share_one_split_and_dampings_one_search(spark, data, written, monkeypatch):
+    grids = {"neighbours": {"damping": [4, 8], "iterations": [1]}, "content": {"penalty": [1]}}
+    for model, trial in list(selection.TRIALS.items()):
+        monkeypatch.setitem(selection.TRIALS, model, trial._replace(grid=grids.get(model, {"seed": []})))
+    assert JOBS["learned_model_settings"](spark, data).count() == 3
+    assert sum("drawn" in table.types for table in written) == 1
+    assert sum("because_of" in table.types for table in written) == 1
